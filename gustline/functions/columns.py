@@ -35,6 +35,11 @@ def one_if(condition: Column) -> Column:
     return F.when(condition, 1).otherwise(0).cast("long")
 
 
+def single_bit(number: Column) -> Column:
+    """A 64-bit word with one bit set: that of a whole number modulo 64."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(number, F.lit(64)).cast("int"))
+
+
 def row_per_label(label: str, rows: Mapping[str | int, Mapping[str, Column]]) -> Column:
     """A generator that turns each input row into one row per entry of ``rows``.
 

@@ -1,10 +1,9 @@
-"""Sums, differences and means of measures as the decimal numbers that were sent.
+"""Differences, sums and means of measures as the decimal numbers that were sent.
 
 Binary floating point puts a mean such as 1.0005 on either side of the half, depending on the
-order of the additions, so a rounded figure could change with the partitioning. Spark's wide
-decimals avoid that but allocate objects for every row. Here a value is split into whole
-millionths and a remainder, which is zero for anything that a sensor sends. Doubles add whole
-numbers exactly (up to totals of nine billion units) and an absurd value cannot overflow them.
+order of the additions, so a rounded figure could change with the partitioning. Here a double
+stands for its shortest decimal form, and halves go away from zero. A value too large for a
+decimal falls back on floating point instead of failing the job.
 """
 
 from __future__ import annotations
@@ -18,60 +17,66 @@ from gustline.functions.columns import ColumnOrName, as_column
 
 _MICROS_PER_UNIT = 10**6
 _REST_PER_MICRO = 10**12
-_WIDE_DECIMAL = "decimal(37,27)"
+
+
+def _decimal(value: ColumnOrName) -> Column:
+    return as_column(value).try_cast("decimal(37,22)")
+
+
+def rounded_difference(value: ColumnOrName, minus: ColumnOrName, places: int) -> Column:
+    """The rounded decimal difference of two values."""
+    exact = F.round(_decimal(value) - _decimal(minus), places).cast("double")
+    return F.coalesce(exact, as_column(value) - as_column(minus))
+
+
+def rounded_range(value: ColumnOrName, places: int) -> Column:
+    """Aggregate: the rounded decimal distance from the lowest value to the highest."""
+    return rounded_difference(F.max(value), F.min(value), places)
+
+
+def exceeds_by(value: ColumnOrName, other: ColumnOrName, margin: float) -> Column:
+    """Whether a value is over a positive margin above another. 32.2 is not over 20 above 12.2."""
+    # The cheap test settles nearly every row.
+    may_exceed = as_column(value) - as_column(other) > margin / 2
+    return may_exceed & (_decimal(value) - _decimal(other) > _decimal(F.lit(margin)))
 
 
 @dataclass(frozen=True, eq=False)
-class Exact:
-    """A decimal number: whole ``micros`` (1e-6) plus a ``rest`` counted in units of 1e-18."""
+class Summand:
+    """A decimal number as whole ``micros`` (1e-6) plus a ``rest`` in units of 1e-18.
+
+    Both are doubles, which add whole numbers exactly up to totals of nine billion units, and about
+    twice as fast as Spark adds wide decimals. The rest is zero for anything that a sensor sends.
+    """
 
     micros: Column
     rest: Column
 
     @classmethod
-    def of(cls, value: ColumnOrName) -> Exact:
-        """The shortest decimal number that reads back as the given double."""
+    def of(cls, value: ColumnOrName) -> Summand:
+        """Split a double."""
         value = as_column(value)
         micros = F.rint(value * _MICROS_PER_UNIT)
         nearest = micros / _MICROS_PER_UNIT
-        beyond = value.try_cast(_WIDE_DECIMAL) - nearest.try_cast(_WIDE_DECIMAL)
-        rest = (beyond * (_MICROS_PER_UNIT * _REST_PER_MICRO)).cast("double")
-        return cls(micros, F.coalesce(F.when(nearest != value, rest), F.lit(0.0)))
-
-    def __sub__(self, other: Exact) -> Exact:
-        return Exact(self.micros - other.micros, self.rest - other.rest)
+        rest = (_decimal(value) - _decimal(nearest)) * (_MICROS_PER_UNIT * _REST_PER_MICRO)
+        return cls(micros, F.coalesce(F.when(nearest != value, rest.cast("double")), F.lit(0.0)))
 
-    def sum(self) -> Exact:
-        """The total over a group."""
-        return Exact(F.sum(self.micros), F.sum(self.rest))
+    def __sub__(self, other: Summand) -> Summand:
+        return Summand(self.micros - other.micros, self.rest - other.rest)
 
-    def exceeds(self, limit: float) -> Column:
-        """Whether the number is above a limit of at most six decimals."""
-        return self.micros - round(limit * _MICROS_PER_UNIT) > -self.rest / _REST_PER_MICRO
+    def sum(self) -> Summand:
+        """Aggregate: the total of a group."""
+        return Summand(F.sum(self.micros), F.sum(self.rest))
 
     def rounded(self, places: int, divided_by: Column | int = 1) -> Column:
-        """The number over a count, to at most five places, with halves away from zero."""
-        if not 0 <= places <= 5:
-            raise ValueError(f"places must lie from 0 to 5, not {places}")
-        fraction = self.rest / _REST_PER_MICRO
-        sign = F.signum(self.micros + fraction)
-        step = F.lit(divided_by) * (_MICROS_PER_UNIT / 10**places)
-        raised = sign * self.micros + F.floor(sign * fraction) + step / 2
-        steps = F.try_divide(raised - F.try_mod(raised, step), step)
-        # Adding zero turns the -0.0 of a small negative number into 0.0.
-        return sign * steps / 10**places + 0.0
+        """The number over a count, rounded to at most six places; null for a count of zero."""
+        count = F.lit(divided_by)
+        fraction = (self.rest / _REST_PER_MICRO).try_cast("decimal(30,14)")
+        quotient = F.try_divide(self.micros.try_cast("decimal(20,0)") + fraction, count)
+        exact = F.round(quotient, places - 6).cast("double")
+        return F.coalesce(exact, F.try_divide(self.micros, count)) / _MICROS_PER_UNIT
 
 
 def rounded_mean(value: ColumnOrName, places: int) -> Column:
     """Aggregate: the rounded decimal mean of the non-null values, null without any."""
-    return Exact.of(value).sum().rounded(places, divided_by=F.count(value))
-
-
-def rounded_difference(value: ColumnOrName, minus: ColumnOrName, places: int) -> Column:
-    """The rounded decimal difference of two values."""
-    return (Exact.of(value) - Exact.of(minus)).rounded(places)
-
-
-def rounded_range(value: ColumnOrName, places: int) -> Column:
-    """Aggregate: the rounded decimal distance from the lowest value to the highest."""
-    return rounded_difference(F.max(value), F.min(value), places)
+    return Summand.of(value).sum().rounded(places, divided_by=F.count(value))

@@ -4,12 +4,15 @@ Stations neither escape nor pad what they send, so nothing is decoded or trimmed
 expression stays inside generated code, and none can fail a job: bad text becomes null.
 """
 
+import math
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from gustline.functions.columns import ColumnOrName, as_column
-from gustline.schema import DOUBLE, INSTANT, INT, TEXT
+from gustline.schema import DOUBLE, INSTANT, INT, Fields, is_measure
 
 # What surrounds the report in a request path or request line.
 _PATH_PREFIX = r"\A[^=&]*[/?]"
@@ -20,9 +23,11 @@ _CAPTURED_REPORT = r"(?s)(stationtype.*) "
 
 # Possessive quantifiers keep matching linear, and off the stack, on values of any length.
 _PAIRS = r"\A[^=&]*+=[^=&]*+(?:&[^=&]*+=[^=&]*+)*+\z"
-_NUMBER = r"\A[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\z"
 _TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 
+# A cast checks the syntax of a number, but by itself also takes NaN, 7d, 0x1p3 and padding.
+_NUMERAL = "[0-9.eE+-]++"
+
 
 def request_payload(request: ColumnOrName) -> Column:
     """The report in a request, which may be a path, a whole request line or the bare report."""
@@ -30,9 +35,8 @@ def request_payload(request: ColumnOrName) -> Column:
 
 
 def capture_payload(capture: ColumnOrName) -> Column:
-    """The report in the raw text of a connection, or null. Spaces separate pieces too."""
-    first_line = F.substring_index(capture, "\n", 1)
-    report = F.nullif(F.regexp_extract(first_line, _CAPTURED_REPORT, 1), F.lit(""))
+    """The report in the raw text of a connection, empty if none. Spaces separate pieces too."""
+    report = F.regexp_extract(F.substring_index(capture, "\n", 1), _CAPTURED_REPORT, 1)
     return F.replace(report, F.lit(" "), F.lit("&"))
 
 
@@ -46,56 +50,56 @@ def key_list(payload: ColumnOrName) -> Column:
     return F.regexp_replace(payload, "=[^&]*+", "")
 
 
-def distinct_keys(keys: ColumnOrName) -> Column:
-    """The different keys of a :func:`key_list`, as an array."""
-    return F.array_distinct(F.split(keys, "&"))
+def last_first(payload: ColumnOrName) -> Column:
+    """The pieces of a payload in reverse, so that the first match of a key is the one that counts."""
+    return F.reverse(F.split(payload, "&"))
 
 
-def searchable(payload: ColumnOrName) -> Column:
-    """A payload in which every piece follows a ``&``, as :func:`value_of` needs it."""
-    return F.concat(F.lit("&"), payload)
+def field_slots(payload: ColumnOrName, fields: Fields) -> Column:
+    """An array with a slot per field: ``=`` and the last value sent, or empty text if none was.
 
+    The value of a measure is left out unless it looks like a number. One pattern walks the payload
+    once, with a group per field; a group that matches again keeps its last match.
+    """
+    value = {True: f"(=(?:{_NUMERAL}(?![^&]))?+)", False: "(=[^&]*+)"}
+    known = "|".join(re.escape(name) + value[is_measure(kind)] for name, kind in fields.items())
+    slots = "&".join(f"${number}" for number in range(1, len(fields) + 1))
+    pieces = F.concat(F.lit("&"), payload)
+    return F.split(F.regexp_replace(pieces, rf"\A(?:&(?:{known}|)[^&]*+)++", slots), "&")
 
-def value_of(pieces: ColumnOrName, key: Column) -> Column:
-    """The text last given for a key in a :func:`searchable` payload; null if it is absent."""
-    marker = F.concat(F.lit("&"), key, F.lit("="))
-    onwards = F.call_function("substring_index", pieces, marker, F.lit(-1))
-    return F.when(as_column(pieces).contains(marker), F.substring_index(onwards, "&", 1))
 
+def slot_text(slot: Column) -> Column:
+    """The text in one of the :func:`field_slots`, even if empty; null if it was not sent."""
+    return F.when(slot != "", F.substr(slot, F.lit(2)))
 
-def plus_as_space(text: ColumnOrName) -> Column:
-    """Undo the one escape that stations use: ``+`` between the date and the time."""
-    return F.replace(text, F.lit("+"), F.lit(" "))
 
-
-def to_instant(text: ColumnOrName) -> Column:
-    """The UTC instant written exactly as a real ``yyyy-MM-dd HH:mm:ss``, otherwise null."""
-    text = as_column(text)
-    return F.when(text.rlike(_TIME), F.concat(text, F.lit("Z")).try_cast(INSTANT))
+def slot_number(slot: Column) -> Column:
+    """The number in one of the :func:`field_slots`, as a double, otherwise null."""
+    return F.when(F.octet_length(slot) > 1, F.substr(slot, F.lit(2)).try_cast(DOUBLE))
 
 
-def to_double(text: ColumnOrName) -> Column:
-    """The finite ASCII decimal number in a text, otherwise null.
-
-    A cast alone would let ``NaN``, ``Infinity``, ``7d`` and padded text through.
-    """
+def to_number(text: ColumnOrName) -> Column:
+    """The ASCII decimal number that a text consists of, as a double, otherwise null."""
     text = as_column(text)
-    number = text.try_cast(DOUBLE)
-    return F.when(text.rlike(_NUMBER) & (F.abs(number) < float("inf")), number)
+    return F.when(text.rlike(rf"\A{_NUMERAL}\z"), text.try_cast(DOUBLE))
 
 
-def to_int(text: ColumnOrName) -> Column:
-    """The whole 32-bit number in a text, such as ``52`` or ``52.0``, otherwise null."""
-    text = as_column(text)
-    number = text.try_cast(DOUBLE)
-    return F.when(text.rlike(_NUMBER) & (number % 1 == 0), number.try_cast(INT))
+def to_measure(number: ColumnOrName, kind: DataType) -> Column:
+    """A number as a finite DOUBLE or a whole 32-bit INT; null if it is not one."""
+    number = as_column(number)
+    if kind == DOUBLE:
+        return F.when(F.abs(number) < math.inf, number)
+    if kind == INT:
+        return F.when(number == F.rint(number), number.try_cast(INT))
+    raise ValueError(f"a measure cannot have the type {kind.simpleString()}")
 
 
-_READERS = {TEXT: as_column, INSTANT: to_instant, DOUBLE: to_double, INT: to_int}
+def to_instant(text: ColumnOrName) -> Column:
+    """The UTC instant written exactly as a real ``yyyy-MM-dd HH:mm:ss``, otherwise null."""
+    text = as_column(text)
+    return F.when(text.rlike(_TIME), F.concat(text, F.lit("Z")).try_cast(INSTANT))
 
 
-def to_type(text: ColumnOrName, kind: DataType) -> Column:
-    """A text read as the type of a report field; null if it does not fit."""
-    if kind not in _READERS:
-        raise ValueError(f"a report field cannot have the type {kind.simpleString()}")
-    return _READERS[kind](text)
+def plus_as_space(text: ColumnOrName) -> Column:
+    """Undo the one escape that stations use: ``+`` between the date and the time."""
+    return F.replace(text, F.lit("+"), F.lit(" "))

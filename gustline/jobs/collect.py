@@ -6,7 +6,9 @@ A quarantine holds raw text, the stations' secrets included, so guard it like th
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gustline.jobs.concurrency import side_by_side
 from gustline.operators import ingest
+from gustline.operators.spreading import across_cores
 from gustline.schema import ARRIVAL_KEY, CAPTURES, COLLECTOR_COPIES, REQUESTS, Fields
 from gustline.sources.dated_table import DatedTable, by_utc_date
 from gustline.sources.inputs import read_files
@@ -23,8 +25,11 @@ def quarantine(rejects: DataFrame, path: str) -> None:
 
 def _store(screened: DataFrame, table: ReadingsTable, quarantine_path: str) -> DataFrame:
     with cached(screened):
-        quarantine(ingest.rejected(screened, table.fields), quarantine_path)
-        table.merge(ingest.accepted(screened, table.fields))
+        side_by_side(
+            table.spark,
+            lambda: table.merge(ingest.accepted(screened, table.fields)),
+            lambda: quarantine(ingest.rejected(screened, table.fields), quarantine_path),
+        )
     return table.read()
 
 
@@ -42,7 +47,7 @@ def collect_reports(
     same log changes nothing.
     """
     table = ReadingsTable(spark, table_path).create_if_absent().with_fields(new_fields or {})
-    requests = read_files(spark, log_path, REQUESTS, file_format)
+    requests = across_cores(read_files(spark, log_path, REQUESTS, file_format))
     return _store(ingest.screen_requests(requests, table.fields), table, quarantine_path)
 
 
@@ -62,6 +67,22 @@ def collect_captures(
     return _store(ingest.screen_captures(captures, table.fields), table, quarantine_path)
 
 
+def load_readings(
+    spark: SparkSession,
+    reports_path: str,
+    table_path: str,
+    shards: int = 1,
+    file_format: str = "parquet",
+) -> DataFrame:
+    """Merge reports that are already typed into the readings table, and return the table.
+
+    A table that is absent is created with ``shards`` parts per date.
+    """
+    table = ReadingsTable(spark, table_path, shards).create_if_absent()
+    table.merge(read_files(spark, reports_path, table.schema, file_format))
+    return table.read()
+
+
 def import_collector_copies(
     spark: SparkSession,
     copies_path: str,

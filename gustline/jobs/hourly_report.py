@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from gustline.defaults import ANALYSIS_START, HOME_ZONE, LIST_LENGTH
 from gustline.functions.clock import day_number
+from gustline.jobs.concurrency import side_by_side
 from gustline.operators import rollups, streaks
 from gustline.operators.filters import is_complete
 from gustline.operators.ranking import HOURLY_RECORDS, rows_at_extreme
@@ -64,17 +65,17 @@ def hourly_report(
 
     Under ``report_path`` it writes the tables ``hourly``, ``hourly_complete`` and ``report``.
     """
-    hours = settle(
-        rollups.per_hour(
-            scan_readings(spark, table_path, since),
-            all=rollups.hour_figures(),
-            complete=rollups.hour_figures(only=is_complete()),
-        )
-    )
+    bases = {"all": rollups.hour_figures(), "complete": rollups.hour_figures(only=is_complete())}
+    figures = {f"{basis}_{name}": bases[basis][name] for basis in bases for name in bases[basis]}
+    hours = settle(rollups.per_hour(scan_readings(spark, table_path, since), **figures))
 
     def filled(basis: str) -> DataFrame:
-        return rollups.fill_hours(hours.select("station_id", "hour", f"{basis}.*"))
+        own = (F.col(f"{basis}_{name}").alias(name) for name in bases[basis])
+        return rollups.fill_hours(hours.select("station_id", "hour", *own))
 
-    hourly = materialize(rollups.hourly_listing(filled("all"), zone), f"{report_path}/hourly")
-    complete = materialize(filled("complete"), f"{report_path}/hourly_complete")
+    hourly, complete = side_by_side(
+        spark,
+        lambda: materialize(rollups.hourly_listing(filled("all"), zone), f"{report_path}/hourly"),
+        lambda: materialize(filled("complete"), f"{report_path}/hourly_complete"),
+    )
     return materialize(report_lines(hourly, complete, k), f"{report_path}/report")

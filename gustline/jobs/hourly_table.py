@@ -12,6 +12,7 @@ from gustline.operators.filters import readings_since
 from gustline.operators.rollups import HOURLY, as_hourly, fill_hours, occupied_hours
 from gustline.operators.spines import extent, hour_range, hours_between
 from gustline.sources.dated_table import DatedTable, by_utc_month
+from gustline.sources.inputs import read_files
 from gustline.sources.readings_table import ReadingsTable, scan_readings
 from gustline.sources.scratch import settle
 
@@ -25,12 +26,12 @@ def hourly_table(spark: SparkSession, path: str) -> DatedTable:
 
 def build_hourly_table(
     spark: SparkSession, table_path: str, hourly_path: str, since: date = ANALYSIS_START
-) -> DatedTable:
-    """Compute and store every hour of the readings table."""
+) -> DataFrame:
+    """Compute and store every hour of the readings table, and return the hourly table."""
     occupied = settle(occupied_hours(scan_readings(spark, table_path, since), since))
     hourly = hourly_table(spark, hourly_path)
     hourly.overwrite(fill_hours(occupied))
-    return hourly
+    return hourly.read()
 
 
 def _newly_spanned_hours(stored: DataFrame, touched: DataFrame) -> DataFrame:
@@ -52,16 +53,20 @@ def _newly_spanned_hours(stored: DataFrame, touched: DataFrame) -> DataFrame:
 
 
 def refresh_hourly_table(
-    incoming: DataFrame, table_path: str, hourly_path: str, since: date = ANALYSIS_START
-) -> DatedTable:
-    """Merge reports into the readings table and bring the hourly table up to date.
+    spark: SparkSession,
+    reports_path: str,
+    table_path: str,
+    hourly_path: str,
+    since: date = ANALYSIS_START,
+) -> DataFrame:
+    """Merge typed reports into the readings table, update the hourly table and return that.
 
     Only hours with an incoming report are computed again, and empty hours are added where a
     calendar grew. Both follow from the reports and the hourly table as it stands, so an
     interrupted refresh is finished by running it again.
     """
-    spark = incoming.sparkSession
     readings = ReadingsTable(spark, table_path).create_if_absent()
+    incoming = read_files(spark, reports_path, readings.schema)
     partitions = readings.merge(incoming)
 
     touched = readings_since(incoming, since).withColumn("hour", utc_hour("dateutc"))
@@ -75,4 +80,4 @@ def refresh_hourly_table(
         _newly_spanned_hours(hourly.read(), touched), _HOUR_KEY, "full"
     )
     hourly.upsert(settle(as_hourly(changes)))
-    return hourly
+    return hourly.read()

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from gustline.defaults import ANALYSIS_START, HOME_ZONE, LIST_LENGTH
 from gustline.functions.clock import local_date
 from gustline.functions.columns import ColumnOrName, as_column, row_per_label
+from gustline.jobs.concurrency import side_by_side
 from gustline.operators import rollups, runs
 from gustline.operators.labels import run_labels
 from gustline.operators.merge import reading_count
@@ -72,17 +73,24 @@ def station_report(
     ``longest_rain_runs``, ``daily_rainfall`` and ``report``; see :func:`report_lines`.
     """
     readings = scan_readings(spark, table_path)
-    materialize(run_labels(readings), f"{report_path}/run_labels")
 
-    longest = settle(runs.longest_runs(runs.find_runs(readings), k))
-    for kind in runs.RUN_KINDS:
-        materialize(runs.run_listing(longest, kind, zone), f"{report_path}/longest_{kind.name}_runs")
+    def write(rows: DataFrame, name: str) -> DataFrame:
+        return materialize(rows, f"{report_path}/{name}")
 
-    days = settle(rollups.rain_by_day(scan_readings(spark, table_path, since), since, zone))
-    daily = materialize(rollups.fill_days(days, zone=zone), f"{report_path}/daily_rainfall")
+    def write_run_lists() -> DataFrame:
+        longest = settle(runs.longest_runs(runs.find_runs(readings), k))
+        for kind in runs.RUN_KINDS:
+            write(runs.run_listing(longest, kind, zone), f"longest_{kind.name}_runs")
+        return longest
 
-    lines = report_lines(reading_count(readings), longest, daily, zone, k)
-    return materialize(lines, f"{report_path}/report")
+    def write_daily_rainfall() -> DataFrame:
+        days = settle(rollups.rain_by_day(scan_readings(spark, table_path, since), since, zone))
+        return write(rollups.fill_days(days, zone=zone), "daily_rainfall")
+
+    _, longest, daily = side_by_side(
+        spark, lambda: write(run_labels(readings), "run_labels"), write_run_lists, write_daily_rainfall
+    )
+    return write(report_lines(reading_count(readings), longest, daily, zone, k), "report")
 
 
 def longest_runs_report(

@@ -17,9 +17,10 @@ from gustline.functions.clock import HOUR_S
 from gustline.functions.columns import row_per_label
 from gustline.models.holdout import hold_out_latest
 from gustline.operators.filters import plausible, readings_since
-from gustline.operators.neighbours import from_neighbours, hour_part
+from gustline.operators.neighbours import from_neighbours
 from gustline.operators.rollups import per_hour
-from gustline.operators.series import look_around, spread_join
+from gustline.operators.series import look_around
+from gustline.operators.spreading import hour_part, spread_join
 from gustline.sources.scratch import settle
 
 

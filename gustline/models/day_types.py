@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from gustline.defaults import ANALYSIS_START, HOME_ZONE
 from gustline.functions.clock import hour_number, local_date
+from gustline.functions.columns import single_bit
 from gustline.operators.neighbours import plausible_temperatures
 from gustline.sources.scratch import settle
 
@@ -21,8 +22,7 @@ def day_features(
     """The features of each station's local days that were observed in enough different hours."""
     usable = plausible_temperatures(readings, since).dropna(subset=["windspeedmph", "dailyrainin"])
     # A day has at most 25 consecutive hours, so each gets a bit of its own.
-    place = F.pmod(hour_number("dateutc"), F.lit(32)).cast("int")
-    hour_bit = F.call_function("shiftleft", F.lit(1).cast("long"), place)
+    hour_bit = single_bit(hour_number("dateutc"))
     return (
         usable.groupBy("station_id", local_date("dateutc", zone).alias("day"))
         .agg(

@@ -6,7 +6,7 @@ separate steps that meet at a saved model.
 """
 
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -17,10 +17,12 @@ from pyspark.sql import functions as F
 
 from gustline.defaults import ANALYSIS_START
 from gustline.functions.clock import HOUR_S, hour_number
+from gustline.models.holdout import hold_out_latest
 from gustline.operators.filters import plausible, readings_since
 from gustline.operators.neighbours import plausible_temperatures
 from gustline.operators.rollups import per_hour
 from gustline.operators.series import look_around
+from gustline.sources.scratch import settle
 
 FORECAST_HOURS = 3
 
@@ -105,7 +107,7 @@ def predict_rain(hours: DataFrame, model_path: str) -> DataFrame:
     """The ``probability`` of rain in the next hour for :func:`rain_hours`, by a saved model."""
     scored = LogisticRegressionModel.load(model_path).transform(hours)
     chance = vector_to_array(F.col("probability"))[1]
-    return scored.select("station_id", "hour", "rained", chance.alias("probability"))
+    return scored.select(*hours.columns, chance.alias("probability")).drop("features")
 
 
 def temperature_hours(
@@ -173,4 +175,31 @@ def predict_temperature(hours: DataFrame, model_path: str) -> DataFrame:
     """``predicted_f`` for :func:`temperature_hours`, by a saved model."""
     scored = LinearRegressionModel.load(model_path).transform(hours)
     predicted = F.col("temp_f") + F.col("prediction")
-    return scored.select("station_id", "hour", "temp_f", "actual_f", predicted.alias("predicted_f"))
+    return scored.select(*hours.columns, predicted.alias("predicted_f")).drop("features")
+
+
+def _backtest(
+    examples: DataFrame,
+    model_path: str,
+    train: Callable[[DataFrame, str], None],
+    predict: Callable[[DataFrame, str], DataFrame],
+    forecast: str,
+) -> DataFrame:
+    examples = settle(examples)
+    if examples.isEmpty():
+        return examples.drop("features").withColumn(forecast, F.lit(0.0))
+    split = settle(hold_out_latest(examples))
+    train(split.filter(~F.col("held_out")), model_path)
+    return predict(split.filter("held_out").drop("held_out"), model_path)
+
+
+def backtest_rain(readings: DataFrame, model_path: str) -> DataFrame:
+    """Train and save the rain model without each station's latest fifth, then forecast that."""
+    examples = rain_hours(readings).dropna(subset="rained")
+    return _backtest(examples, model_path, train_rain_model, predict_rain, "probability")
+
+
+def backtest_temperature(readings: DataFrame, model_path: str) -> DataFrame:
+    """Like :func:`backtest_rain`, for the temperature model."""
+    examples = temperature_hours(readings).dropna(subset="actual_f")
+    return _backtest(examples, model_path, train_temperature_model, predict_temperature, "predicted_f")

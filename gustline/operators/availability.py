@@ -11,7 +11,7 @@ from gustline.functions.columns import one_if, row_per_label
 from gustline.operators.filters import readings_since
 from gustline.operators.register import with_region
 from gustline.operators.segments import reporting_stretches
-from gustline.operators.spines import each_number
+from gustline.operators.spreading import each_number
 
 
 def _within_day(second: str) -> Column:

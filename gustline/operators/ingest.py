@@ -5,23 +5,20 @@ The ``screen_*`` operators keep every input row, add the typed report fields, an
 result, so a job parses its input once for both the table and the quarantine.
 """
 
-from collections.abc import Iterable
+import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from gustline.functions import report_text as text
 from gustline.operators.merge import carry_forward
 from gustline.operators.ranking import Extreme, rows_at_extreme
-from gustline.schema import ARRIVAL_KEY, CAPTURES, REPORT_FIELDS, Fields
+from gustline.operators.spreading import salt
+from gustline.schema import ARRIVAL_KEY, CAPTURES, INSTANT, REPORT_FIELDS, TEXT, Fields, is_measure
 
-# The rows of one station's copies are matched with their latest copy in this many parts.
-_COPY_SALTS = 256
-
-
-def extract_payloads(requests: DataFrame) -> DataFrame:
-    """Add ``payload``, the report text of each request without path and protocol."""
-    return _with_computed_once(requests, "payload", text.request_payload("request"))
+# Enough of a report to tell whether it can be stored.
+TIME_ONLY: Fields = {"dateutc": INSTANT}
 
 
 def _with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -30,39 +27,60 @@ def _with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
+def _sent_values(fields: Fields, unreadable: float | None = None) -> dict[str, Column]:
+    """The fields as they stand in ``_slots``: measures as numbers, the others as text."""
+    values = {}
+    for index, (name, kind) in enumerate(fields.items()):
+        slot = F.get("_slots", index)
+        if kind == INSTANT:
+            values[name] = text.plus_as_space(text.slot_text(slot))
+        elif kind == TEXT:
+            values[name] = text.slot_text(slot)
+        elif unreadable is None:
+            values[name] = text.slot_number(slot)
+        else:
+            values[name] = F.coalesce(text.slot_number(slot), F.when(slot != "", unreadable))
+    return values
+
+
+def _with_types(sent: DataFrame, fields: Fields) -> DataFrame:
+    def typed(name: str, kind: DataType) -> Column:
+        if is_measure(kind):
+            return text.to_measure(name, kind)
+        return text.to_instant(name) if kind == INSTANT else F.col(name)
+
+    return sent.withColumns({name: typed(name, kind) for name, kind in fields.items()})
+
+
+def _screen(sent: DataFrame, fields: Fields, first_reason: Column) -> DataFrame:
+    untimed = F.col("dateutc").isNull()
+    before_typing = F.coalesce(first_reason, F.when(untimed, "missing_timestamp"))
+    typed = _with_types(sent.withColumn("reason", before_typing), fields)
+    return typed.withColumn("reason", F.coalesce("reason", F.when(untimed, "bad_timestamp")))
+
+
+def extract_payloads(requests: DataFrame) -> DataFrame:
+    """Add ``payload``, the report text of each request without path and protocol."""
+    return _with_computed_once(requests, "payload", text.request_payload("request"))
+
+
 def parse_reports(requests: DataFrame) -> DataFrame:
     """One row per well-formed request and key, known or not, with the key's last value."""
-    payloads = (
-        extract_payloads(requests)
-        .filter(text.is_well_formed("payload"))
-        .select(*ARRIVAL_KEY, "payload")
-        .distinct()
-    )
+    payloads = extract_payloads(requests.select(*ARRIVAL_KEY, "request").distinct())
     return (
-        payloads.withColumn("pieces", text.searchable("payload"))
-        .withColumn("field", F.explode(text.distinct_keys(text.key_list("payload"))))
-        .select(*ARRIVAL_KEY, "field", text.value_of("pieces", F.col("field")).alias("value"))
+        payloads.filter(text.is_well_formed("payload"))
+        .withColumn("keys", text.last_first(text.key_list("payload")))
+        .select("*", F.posexplode(text.last_first("payload")).alias("place", "piece"))
+        .withColumn("field", F.substring_index("piece", "=", 1))
+        .filter(F.array_position("keys", F.col("field")) == F.col("place") + 1)
+        .select(*ARRIVAL_KEY, "field", F.substring_index("piece", "=", -1).alias("value"))
     )
 
 
-def extract_fields(payloads: DataFrame, names: Iterable[str] = REPORT_FIELDS) -> DataFrame:
-    """Add a text column for each named key of ``payload``, null where it is absent."""
-    values = {name: text.value_of("_pieces", F.lit(name)) for name in names}
-    values["dateutc"] = text.plus_as_space(values["dateutc"])
-    searchable = payloads.withColumn("_pieces", text.searchable("payload"))
-    return searchable.withColumns(values).drop("_pieces")
-
-
 def type_readings(texts: DataFrame, fields: Fields = REPORT_FIELDS) -> DataFrame:
     """Give text columns the types of their fields. A value that does not fit becomes null."""
-    return texts.withColumns({name: text.to_type(name, kind) for name, kind in fields.items()})
-
-
-def _screen(texts: DataFrame, fields: Fields, earlier_reason: Column) -> DataFrame:
-    untimed = F.col("dateutc").isNull()
-    before_typing = F.coalesce(earlier_reason, F.when(untimed, "missing_timestamp"))
-    typed = type_readings(texts.withColumn("reason", before_typing), fields)
-    return typed.withColumn("reason", F.coalesce("reason", F.when(untimed, "bad_timestamp")))
+    numbers = {name: text.to_number(name) for name, kind in fields.items() if is_measure(kind)}
+    return _with_types(texts.withColumns(numbers), fields)
 
 
 def screen_requests(requests: DataFrame, fields: Fields = REPORT_FIELDS) -> DataFrame:
@@ -71,23 +89,31 @@ def screen_requests(requests: DataFrame, fields: Fields = REPORT_FIELDS) -> Data
     The reason is the first that applies of ``malformed_pair``, ``missing_timestamp`` and
     ``bad_timestamp``. A bad measure never rejects a request.
     """
-    texts = extract_fields(extract_payloads(requests), fields)
+    slots = text.field_slots("payload", fields)
+    sent = _with_computed_once(extract_payloads(requests), "_slots", slots)
     malformed = F.when(~text.is_well_formed("payload"), "malformed_pair")
-    return _screen(texts, fields, malformed).drop("payload")
+    screened = _screen(sent.withColumns(_sent_values(fields)), fields, malformed)
+    return screened.drop("payload", "_slots")
 
 
 def screen_captures(captures: DataFrame, fields: Fields = REPORT_FIELDS) -> DataFrame:
     """Read raw connections in arrival order; a field keeps its value until it is sent again.
 
-    What carries on is the text, so an unreadable value blanks the field until the next one, and
-    a capture without a time corrects the reading before it. The reason is ``no_report``,
-    ``missing_timestamp`` or ``bad_timestamp``. Repeated captures count once.
+    So an unreadable value blanks its field until the next one, and a capture without a time
+    corrects the reading before it. The reason is ``no_report``, ``missing_timestamp`` or
+    ``bad_timestamp``. Repeated captures count once.
     """
     once = captures.select(*CAPTURES.names).distinct()
-    payloads = _with_computed_once(once, "payload", text.capture_payload("capture"))
-    sent = extract_fields(payloads, fields).withColumn("_blank", F.col("payload").isNull())
-    texts = carry_forward(sent.drop("payload"), fields, repeats=False)
-    return _screen(texts, fields, F.when(F.col("_blank"), "no_report")).drop("_blank")
+    # Unlike null, NaN is carried on like any number. Typing then makes it null.
+    values = _sent_values(fields, unreadable=math.nan)
+    sent = (
+        once.withColumn("_payload", text.capture_payload("capture"))
+        .withColumn("_slots", text.field_slots("_payload", fields))
+        .withColumns({"_blank": F.coalesce(F.col("_payload") == "", F.lit(True)), **values})
+        .drop("_payload", "_slots")
+    )
+    carried = carry_forward(sent, fields, repeats=False)
+    return _screen(carried, fields, F.when(F.col("_blank"), "no_report")).drop("_blank")
 
 
 def accepted(screened: DataFrame, fields: Fields = REPORT_FIELDS) -> DataFrame:
@@ -107,15 +133,13 @@ def accepted_reports(requests: DataFrame, fields: Fields = REPORT_FIELDS) -> Dat
 
 def rejected_reports(requests: DataFrame) -> DataFrame:
     """Each request that cannot be stored, once, with its reason."""
-    time_only = {"dateutc": REPORT_FIELDS["dateutc"]}
-    refused = rejected(screen_requests(requests, time_only), time_only)
+    refused = rejected(screen_requests(requests, TIME_ONLY), TIME_ONLY)
     return refused.select(*ARRIVAL_KEY, "request", "reason").distinct()
 
 
 def latest_copies(copies: DataFrame) -> DataFrame:
     """The rows of each station's most recent database copy, which replaces the earlier ones."""
-    salt = F.pmod(F.xxhash64("dateutc"), F.lit(_COPY_SALTS))
-    newest = rows_at_extreme(copies, {"latest": Extreme("copied_at", F.max)}, spread=salt)
+    newest = rows_at_extreme(copies, {"latest": Extreme("copied_at", F.max)}, salt("dateutc"))
     return newest.select(*copies.columns)
 
 

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from gustline.functions.columns import one_if
 from gustline.operators.ranking import top_k
-from gustline.operators.series import by_arrival, latest, look_back, spread_join
+from gustline.operators.series import by_arrival, latest, look_back
+from gustline.operators.spreading import salt, spread_join
 from gustline.schema import MEASURES, READING_KEY
 
 # What a typed report can omit. Its time is always its own.
@@ -16,21 +17,34 @@ CARRIED_FIELDS = ("stationtype", *MEASURES)
 # What the status shows of the report that arrived last.
 STATUS_FIELDS = ("dateutc", "tempf", "tempinf", "windspeedmph", "windgustmph", "hourlyrainin")
 
-# A station's backlog is compared with its last report in this many parts.
-_ARRIVAL_SALTS = 256
+
+def last_versions(rows: DataFrame, key: Sequence[str], version: str | None = None) -> DataFrame:
+    """One whole row per key: that with the highest ``version``, or any if there is no such column.
+
+    Each task drops its own losers before the shuffle, so a key that is repeated without end
+    costs one row per task.
+    """
+    return top_k(rows, [F.desc(version or key[0])], 1, key).select(*rows.columns)
 
 
 def upsert(
-    current: DataFrame, incoming: DataFrame, key: Sequence[str], version: str | None = None
+    current: DataFrame,
+    incoming: DataFrame,
+    key: Sequence[str],
+    version: str | None = None,
+    in_key_order: bool = False,
 ) -> DataFrame:
-    """One whole row per key: that with the highest ``version``, the incoming one on a tie.
+    """Merge rows into a table with one row per key. The higher ``version`` wins, else the new row.
 
-    Each task drops its own losers before the shuffle, so a key that is repeated without end
-    costs one row per task.
+    With ``in_key_order`` the shuffle is by ranges of the key, which leaves the result in evenly
+    sized, sorted partitions that can be written as they are.
     """
+    winners = last_versions(incoming.select(*current.columns), key, version)
     both = current.withColumn("_incoming", F.lit(False)).unionByName(
-        incoming.select(*current.columns, F.lit(True).alias("_incoming"))
+        winners.withColumn("_incoming", F.lit(True))
     )
+    if in_key_order:
+        both = both.repartitionByRange(*key)
     precedence = [F.desc(name) for name in (version, "_incoming") if name]
     return top_k(both, precedence, 1, key).select(*current.columns)
 
@@ -47,14 +61,8 @@ def carry_forward(
 
     Repeated rows count once; pass ``repeats=False`` if there are none, which saves a shuffle.
     """
-    earlier = {name: f"_earlier_{name}" for name in columns}
-    remembered = look_back(
-        reports.distinct() if repeats else reports,
-        by_arrival(),
-        {alias: latest(name) for name, alias in earlier.items()},
-    )
-    filled = {name: F.coalesce(name, alias) for name, alias in earlier.items()}
-    return remembered.withColumns(filled).select(*reports.columns)
+    once = reports.distinct() if repeats else reports
+    return look_back(once, by_arrival(), {name: latest(name) for name in columns}, inclusive=True)
 
 
 def continue_carry_forward(last_filled: DataFrame, reports: DataFrame) -> DataFrame:
@@ -63,9 +71,9 @@ def continue_carry_forward(last_filled: DataFrame, reports: DataFrame) -> DataFr
     Returns both, told apart by ``is_new``. A report that does not follow is a repeat and left out.
     """
     seen = last_filled.select("station_id", F.col("ingest_seq").alias("_seen"))
-    salt = F.pmod(F.xxhash64("ingest_seq"), F.lit(_ARRIVAL_SALTS))
+    once = reports.select(*last_filled.columns).distinct()
     following = (
-        spread_join(reports.select(*last_filled.columns).distinct(), seen, salt, "left")
+        spread_join(once, seen, salt("ingest_seq"), "left")
         .filter(F.col("_seen").isNull() | (F.col("ingest_seq") > F.col("_seen")))
         .select(*last_filled.columns, F.lit(True).alias("is_new"))
     )
@@ -100,7 +108,7 @@ def advance_status(status: DataFrame, stored: DataFrame, incoming: DataFrame) ->
     """
     known = stored.select(*READING_KEY, F.lit(True).alias("_known"))
     arrivals = (
-        top_k(incoming, [F.desc("ingest_seq")], 1, READING_KEY)
+        last_versions(incoming, READING_KEY, "ingest_seq")
         .join(known, list(READING_KEY), "left")
         .withColumn("n_readings", one_if(F.col("_known").isNull()))
         .select(*status.columns, F.lit(True).alias("_incoming"))

@@ -7,21 +7,21 @@ and only cubes of that size within that distance are searched. The result is exa
 of candidates per station does not grow with the density.
 """
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gustline.defaults import ANALYSIS_START, NEIGHBOUR_COUNT, NEIGHBOUR_RADIUS_KM
-from gustline.functions.clock import DAY_S, slot_of
 from gustline.functions.columns import sum_of
 from gustline.functions.decimals import rounded_mean
 from gustline.functions.geo import cartesian_km, great_circle_km, is_on_earth
 from gustline.operators.filters import is_plausible, readings_since
 from gustline.operators.ranking import top_k
 from gustline.operators.rollups import per_hour
-from gustline.operators.series import spread_join
 from gustline.operators.spines import extent
+from gustline.operators.spreading import hour_part, join_summaries, spread_join
 
 SUSPECT_F = 5.0
 
@@ -36,6 +36,10 @@ _LEVELS = 32
 _SLACK_KM = 1e-9
 
 
+def _length(components: Iterable[Column]) -> Column:
+    return F.sqrt(sum_of(component**2 for component in components))
+
+
 def _side_km(radius_km: float) -> Column:
     return radius_km / F.pow(F.lit(2.0), "level")
 
@@ -58,72 +62,73 @@ def _search_cubes(cubed: DataFrame, wanted: int, radius_km: float) -> DataFrame:
         )
         .filter(F.col("n_stations") >= wanted)
     )
-    to_far_corner = F.sqrt(
-        sum_of(
-            F.greatest(F.col(axis) - F.col(f"min_{axis}"), F.col(f"max_{axis}") - F.col(axis)) ** 2
-            for axis in _AXES
-        )
+    to_far_corner = _length(
+        F.greatest(F.col(axis) - F.col(f"min_{axis}"), F.col(f"max_{axis}") - F.col(axis))
+        for axis in _AXES
     )
+    crowded_level = F.when(F.col("n_stations").isNotNull(), F.col("level")).otherwise(0)
     # A straight line is never longer than the arc, so the radius also bounds the reach.
     searches = (
-        cubed.join(crowded.hint("shuffle_hash"), list(_CUBE), "left")
+        join_summaries(cubed, crowded, _CUBE, "left")
         .groupBy(*_SITE, *_AXES)
         .agg(
-            F.max(F.when(F.col("n_stations").isNotNull(), F.col("level")).otherwise(0)).alias("level"),
+            F.max(crowded_level).alias("level"),
             (F.least(F.min(to_far_corner), F.lit(radius_km)) + _SLACK_KM).alias("reach_km"),
         )
     )
     side, reach = _side_km(radius_km), F.col("reach_km")
+    to_cube = []
     for axis in _AXES:
-        touched = F.sequence(
-            F.floor((F.col(axis) - reach) / side), F.floor((F.col(axis) + reach) / side)
-        )
+        own, low_face = F.col(axis), F.col(f"cube_{axis}") * side
+        touched = F.sequence(F.floor((own - reach) / side), F.floor((own + reach) / side))
         searches = searches.withColumn(f"cube_{axis}", F.explode(touched))
-    return searches.select(*_SITE, *_CUBE)
+        to_cube.append(F.greatest(low_face - own, own - low_face - side, F.lit(0.0)))
+    return searches.filter(_length(to_cube) <= reach)
 
 
-def nearest_neighbours(
+def _located(stations: DataFrame) -> DataFrame:
+    return stations.filter(is_on_earth(*map(F.col, _SITE))).select("station_id", *_SITE)
+
+
+def neighbour_candidates(
     stations: DataFrame, k: int = NEIGHBOUR_COUNT, radius_km: float = NEIGHBOUR_RADIUS_KM
 ) -> DataFrame:
-    """``station_id``, ``neighbour_id`` and ``distance_km`` for the ``k`` nearest within a radius.
-
-    Ties go to the lower id. A station without valid coordinates neither has nor is a neighbour.
-    """
-    latitude, longitude = F.col("latitude"), F.col("longitude")
-    located = stations.filter(is_on_earth(latitude, longitude)).select("station_id", *_SITE)
-    # One more than k, since a station finds itself. Of the stations that share a site, only that
-    # many, those with the lowest ids, can be anybody's neighbour.
-    wanted = k + 1
-    eligible = top_k(located, ["station_id"], wanted, _SITE)
+    """For each site, stations among which are its ``k + 1`` nearest, its own included."""
+    latitude, longitude = map(F.col, _SITE)
+    # Of the stations that share a site, only those with the lowest ids can be anybody's neighbour.
+    eligible = top_k(_located(stations), ["station_id"], k + 1, _SITE)
     cubed = _in_cubes(eligible.withColumns(cartesian_km(latitude, longitude)), radius_km)
-
     candidates = cubed.select(
         *_CUBE,
         F.col("station_id").alias("neighbour_id"),
-        latitude.alias("to_latitude"),
-        longitude.alias("to_longitude"),
+        *(F.col(name).alias(f"to_{name}") for name in (*_SITE, *_AXES)),
     )
     distance = great_circle_km(latitude, longitude, F.col("to_latitude"), F.col("to_longitude"))
-    in_range = (
-        _search_cubes(cubed, wanted, radius_km)
-        .hint("shuffle_hash")
-        .join(candidates, list(_CUBE))
+    return (
+        join_summaries(candidates, _search_cubes(cubed, k + 1, radius_km), _CUBE)
+        .filter(_length(F.col(f"to_{axis}") - F.col(axis) for axis in _AXES) <= F.col("reach_km"))
         .select(*_SITE, "neighbour_id", distance.alias("distance_km"))
-        .filter(F.col("distance_km") <= radius_km)
     )
+
+
+def nearest_neighbours(
+    stations: DataFrame, k: int = NEIGHBOUR_COUNT, radius_km: float = NEIGHBOUR_RADIUS_KM
+) -> DataFrame:
+    """``station_id``, ``neighbour_id`` and ``distance_km`` for the ``k`` nearest within a radius.
+
+    Ties go to the lower id. A station without valid coordinates neither has nor is a neighbour.
+    """
     closeness = ["distance_km", "neighbour_id"]
-    others = located.join(top_k(in_range, closeness, wanted, _SITE), list(_SITE)).filter(
-        F.col("station_id") != F.col("neighbour_id")
+    in_range = neighbour_candidates(stations, k, radius_km).filter(F.col("distance_km") <= radius_km)
+    pairs = (
+        _located(stations)
+        .join(top_k(in_range, closeness, k + 1, _SITE), list(_SITE))
+        .filter(F.col("station_id") != F.col("neighbour_id"))
+        .select("station_id", "neighbour_id", "distance_km")
     )
-    pairs = others.select("station_id", "neighbour_id", "distance_km")
     return top_k(pairs, closeness, k).drop("position")
 
 
-def hour_part() -> Column:
-    """Cuts a station's hourly rows into parts of 32 days, for joins with per-station tables."""
-    return slot_of(F.unix_seconds("hour"), 32 * DAY_S)
-
-
 def from_neighbours(hourly: DataFrame, neighbours: DataFrame) -> DataFrame:
     """The hourly rows of each station's neighbours, under its id and with ``neighbour_id``."""
     theirs = hourly.withColumnRenamed("station_id", "neighbour_id")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from gustline.defaults import OUTAGE_GAP_S, PLAUSIBLE_RANGES
 from gustline.functions.clock import HOUR_S, seconds_between
 from gustline.functions.columns import any_of, row_per_label
-from gustline.functions.decimals import Exact
+from gustline.functions.decimals import exceeds_by
 from gustline.operators.filters import is_plausible, plausible
 from gustline.operators.series import by_time, latest, look_around, look_back
 from gustline.operators.stretches import StretchRule, at, length
@@ -51,9 +51,8 @@ def temperature_spikes(
 
         return rows.withColumns({"before": adjacent(1), "after": adjacent(-1)})
 
-    own, before, after = Exact.of("tempf"), Exact.of("before"), Exact.of("after")
-    peak = (own - before).exceeds(spike_f) & (own - after).exceeds(spike_f)
-    dip = (before - own).exceeds(spike_f) & (after - own).exceeds(spike_f)
+    peak = exceeds_by("tempf", "before", spike_f) & exceeds_by("tempf", "after", spike_f)
+    dip = exceeds_by("before", "tempf", spike_f) & exceeds_by("after", "tempf", spike_f)
     in_range = readings.filter(is_plausible("tempf"))
     spikes = look_around(in_range, with_adjacent, back_s=gap_s, ahead_s=gap_s).filter(peak | dip)
     return _as_faults(spikes, "tempf", "spike")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from gustline.defaults import ANALYSIS_START
 from gustline.functions.clock import HOUR_S, seconds_between
 from gustline.functions.columns import row_per_label
-from gustline.functions.decimals import Exact, rounded_difference, rounded_range
+from gustline.functions.decimals import Summand, rounded_difference, rounded_range
 from gustline.operators.filters import readings_since
 from gustline.operators.rollups import per_hour
 from gustline.operators.series import by_time, latest, look_around, look_back
@@ -35,7 +35,7 @@ def rain_increments(readings: DataFrame, since: date = ANALYSIS_START) -> DataFr
     base = F.when(was_reset, 0.0).otherwise(F.coalesce("previous", "counter"))
     return per_hour(
         steps.withColumn("base", base),
-        rain_in=(Exact.of("counter") - Exact.of("base")).sum().rounded(3),
+        rain_in=(Summand.of("counter") - Summand.of("base")).sum().rounded(3),
         n_resets=F.count_if(was_reset),
         range_rain_in=rounded_range("counter", 3),
     )

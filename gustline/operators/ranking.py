@@ -10,6 +10,7 @@ from gustline.defaults import LIST_LENGTH
 from gustline.functions.clock import day_number
 from gustline.functions.columns import ColumnOrName, any_of, row_per_label
 from gustline.operators.series import STATION
+from gustline.operators.spreading import join_summaries
 
 
 class Extreme(NamedTuple):
@@ -77,7 +78,7 @@ def rows_at_extreme(rows: DataFrame, records: Mapping[str, Extreme], spread: Col
         for label, extreme in records.items()
     }
     return (
-        parted.join(record_parts, ["station_id", "_part"])
+        join_summaries(parted, record_parts, ["station_id", "_part"])
         .filter(any_of(holds.values()))
         .select(*rows.columns, row_per_label("record_type", claims))
         .filter("_holds")

@@ -13,7 +13,7 @@ from gustline.functions.clock import (
     wall_clock,
 )
 from gustline.functions.columns import sum_of
-from gustline.operators.series import spread_join
+from gustline.operators.spreading import spread_join
 
 UNKNOWN_REGION = "unknown"
 

@@ -32,8 +32,8 @@ HOURLY = struct_of(
 _ZERO_WITHOUT_VALUES = ("n_readings", "rain_in", "avg_wind_mph", "max_gust_mph")
 
 
-def hour_figures(only: Column | None = None) -> Column:
-    """Aggregate: a struct of the figures of one hour, over the readings that meet ``only``.
+def hour_figures(only: Column | None = None) -> dict[str, Column]:
+    """The aggregates that describe one hour, over the readings that meet ``only``.
 
     ``n_readings`` counts the readings that have a rain counter. ``rain_in`` is the range of that
     counter within the hour, so it misses rain between two hours and shows the previous day's
@@ -43,14 +43,14 @@ def hour_figures(only: Column | None = None) -> Column:
     def measure(name: str) -> Column:
         return F.col(name) if only is None else F.when(only, F.col(name))
 
-    return F.struct(
-        F.count(measure("dailyrainin")).alias("n_readings"),
-        rounded_range(measure("dailyrainin"), 3).alias("rain_in"),
-        rounded_mean(measure("windspeedmph"), 3).alias("avg_wind_mph"),
-        F.max(measure("windgustmph")).alias("max_gust_mph"),
-        F.min(measure("tempf")).alias("min_temp_f"),
-        F.max(measure("tempf")).alias("max_temp_f"),
-    )
+    return {
+        "n_readings": F.count(measure("dailyrainin")),
+        "rain_in": rounded_range(measure("dailyrainin"), 3),
+        "avg_wind_mph": rounded_mean(measure("windspeedmph"), 3),
+        "max_gust_mph": F.max(measure("windgustmph")),
+        "min_temp_f": F.min(measure("tempf")),
+        "max_temp_f": F.max(measure("tempf")),
+    }
 
 
 def per_hour(readings: DataFrame, **aggregates: Column) -> DataFrame:
@@ -70,8 +70,7 @@ def occupied_hours(
     readings: DataFrame, since: date = ANALYSIS_START, only: Column | None = None
 ) -> DataFrame:
     """The hourly table without its empty hours. A reading that fails ``only`` still occupies one."""
-    hours = per_hour(readings_since(readings, since), figures=hour_figures(only))
-    return as_hourly(hours.select("station_id", "hour", "figures.*"))
+    return as_hourly(per_hour(readings_since(readings, since), **hour_figures(only)))
 
 
 def fill_hours(occupied: DataFrame, bounds: Bounds = "padded") -> DataFrame:

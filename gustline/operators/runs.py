@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from gustline.defaults import HOME_ZONE, LIST_LENGTH, MIN_RAIN_RUN_S, MIN_WIND_RUN_S, OUTAGE_GAP_S
 from gustline.functions.clock import DAY_S, duration_text, local_time, slot_of
 from gustline.functions.columns import any_of, row_per_label
-from gustline.functions.decimals import Exact
+from gustline.functions.decimals import Summand
 from gustline.operators.ranking import top_k
 from gustline.operators.series import STATION
+from gustline.operators.spreading import deal
 from gustline.operators.stretches import StretchRule, length
 
 
@@ -51,11 +52,11 @@ def run_rule(kinds: Sequence[RunKind] = RUN_KINDS, gap_s: int = OUTAGE_GAP_S) ->
 def run_spans(readings: DataFrame, kinds: Sequence[RunKind] = RUN_KINDS) -> DataFrame:
     """One span per reading and kind."""
     values = {kind.name: {"value": F.col(kind.measure).cast("double")} for kind in kinds}
-    exact = Exact.of("value")
+    summand = Summand.of("value")
+    timed = readings.withColumn("start", F.unix_seconds("dateutc"))
     return (
-        readings.withColumn("start", F.unix_seconds("dateutc"))
         # Shuffling before the kinds fan out moves each reading once; the windows reuse it.
-        .repartition("station_id", slot_of("start", DAY_S))
+        deal(timed, "station_id", slot_of("start", DAY_S))
         .select("station_id", "start", row_per_label("kind", values))
         .select(
             "station_id",
@@ -64,8 +65,8 @@ def run_spans(readings: DataFrame, kinds: Sequence[RunKind] = RUN_KINDS) -> Data
             F.col("start").alias("end"),
             F.coalesce(F.col("value") > 0, F.lit(False)).alias("active"),
             F.lit(1).alias("n_readings"),
-            exact.micros.alias("micros"),
-            exact.rest.alias("rest"),
+            summand.micros.alias("micros"),
+            summand.rest.alias("rest"),
             F.col("value").alias("max_value"),
         )
     )
@@ -73,7 +74,7 @@ def run_spans(readings: DataFrame, kinds: Sequence[RunKind] = RUN_KINDS) -> Data
 
 def describe_runs(stretches: DataFrame) -> DataFrame:
     """The stretches of :func:`run_rule` as runs with times, a mean and a peak."""
-    summed = Exact(F.col("micros"), F.col("rest"))
+    summed = Summand(F.col("micros"), F.col("rest"))
     return stretches.select(
         "station_id",
         "kind",

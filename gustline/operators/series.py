@@ -76,18 +76,32 @@ def lowest(value: ColumnOrName) -> Fold:
 
 
 def look_back(
-    rows: DataFrame, order: Order, folds: Mapping[str, Fold], keys: Sequence[str] = STATION
+    rows: DataFrame,
+    order: Order,
+    folds: Mapping[str, Fold],
+    keys: Sequence[str] = STATION,
+    inclusive: bool = False,
 ) -> DataFrame:
-    """Add a column per fold, taken over all earlier rows of the series; null without any.
+    """Set a column per fold, taken over the earlier rows of the series; null without any.
+
+    With ``inclusive``, a row counts for its own folds too.
 
     Each block is summarised by a partial aggregate. The summaries before a block become one
     seed row at its head, and a window inside the block does the rest. The rows themselves are
     shuffled once.
     """
+
+    def folded(placed: DataFrame, *block: str) -> DataFrame:
+        window = Window.partitionBy(*keys, *block).orderBy("_position")
+        frame = window.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
+        return placed.withColumns(
+            {name: fold.in_order(F.col(name)).over(frame) for name, fold in folds.items()}
+        )
+
     values = {name: fold.value for name, fold in folds.items()}
     placed = rows.withColumns({"_position": order.position, **values})
     if order.tiers == 0:
-        return _fold_earlier(placed, folds, keys).drop("_position")
+        return folded(placed).drop("_position")
 
     blocked = placed.withColumn("_block", F.shiftright("_position", _BLOCK_BITS))
     summaries = blocked.groupBy(*keys, F.col("_block").alias("_summarised")).agg(
@@ -101,20 +115,7 @@ def look_back(
     ).withColumnRenamed("_summarised", "_block")
     # A seed has no position, so it sorts before the rows of its block.
     seeded = blocked.unionByName(seeds, allowMissingColumns=True)
-    return (
-        _fold_earlier(seeded, folds, [*keys, "_block"])
-        .filter(F.col("_position").isNotNull())
-        .drop("_position", "_block")
-    )
-
-
-def _fold_earlier(rows: DataFrame, folds: Mapping[str, Fold], keys: Sequence[str]) -> DataFrame:
-    earlier = (
-        Window.partitionBy(*keys).orderBy("_position").rowsBetween(Window.unboundedPreceding, -1)
-    )
-    return rows.withColumns(
-        {name: fold.in_order(F.col(name)).over(earlier) for name, fold in folds.items()}
-    )
+    return folded(seeded, "_block").dropna(subset="_position").drop("_position", "_block")
 
 
 def look_around(
@@ -142,20 +143,3 @@ def look_around(
         .filter(F.col("_block") == slot_of(second, width))
         .drop("_second", "_block")
     )
-
-
-def spread_join(
-    rows: DataFrame,
-    per_station: DataFrame,
-    part: Column,
-    how: str = "inner",
-    key: str = "station_id",
-) -> DataFrame:
-    """Join rows with a table of a few rows per station, without a task per station.
-
-    ``part``, such as the day, cuts a station's rows into parts. The small side is repeated for
-    each part that exists and the join is on both, so a station gets tasks in step with its rows.
-    """
-    parted = rows.withColumn("_part", part)
-    repeated = parted.select(key, "_part").distinct().join(per_station, key)
-    return parted.join(repeated, [key, "_part"], how).drop("_part")

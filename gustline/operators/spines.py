@@ -22,28 +22,10 @@ from gustline.functions.clock import (
     utc_hour,
 )
 from gustline.operators.filters import complete_readings, readings_since
+from gustline.operators.spreading import each_number
 
 Bounds = Literal["padded", "observed"]
 
-_CHUNK = 1024
-
-
-def each_number(rows: DataFrame, name: str, first: Column, last: Column) -> DataFrame:
-    """Repeat each row for every whole number from ``first`` through ``last``, in column ``name``.
-
-    One wrong clock makes a range decades long, so ranges are cut into chunks and dealt out before
-    they are expanded. The number of tasks is fixed, as chunks look too small to be worth a task.
-    """
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    chunk_end = F.least(F.col("_chunk") + _CHUNK - 1, last)
-    return (
-        rows.filter(first <= last)
-        .withColumn("_chunk", F.explode(F.sequence(first, last, F.lit(_CHUNK))))
-        .repartition(tasks, "station_id", "_chunk")
-        .withColumn(name, F.explode(F.sequence("_chunk", chunk_end)))
-        .drop("_chunk")
-    )
-
 
 def extent(rows: DataFrame, column: str) -> DataFrame:
     """The ``first`` and ``last`` value that each station has in a column."""

@@ -8,7 +8,7 @@ from gustline.functions.clock import day_number
 from gustline.operators.components import connected_components
 from gustline.operators.intervals import overlap_join
 from gustline.operators.runs import RAIN, RUN_KINDS, WIND, RunKind
-from gustline.operators.series import spread_join
+from gustline.operators.spreading import spread_join
 from gustline.operators.stretches import StretchRule, at, length
 from gustline.sources.scratch import settle
 

@@ -1,12 +1,12 @@
 """Queries that parse, store, merge and audit reports."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gustline.defaults import ANALYSIS_START
 from gustline.functions.clock import day_number, hour_number
 from gustline.jobs import collect
 from gustline.operators import audit, ingest, merge
+from gustline.operators.spreading import across_cores
 from gustline.schema import ARRIVAL_KEY, NEWER_MEASURES, READINGS
 from gustline.sources import compaction
 from gustline.sources.inputs import input_path, load
@@ -14,9 +14,13 @@ from gustline.sources.readings_table import merge_readings, scan_readings, write
 from gustline.sources.scratch import scratch_folder, settle
 
 
+def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return across_cores(load(spark, data_dir, "requests"))
+
+
 def extract_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report text of every logged request, without path and protocol."""
-    payloads = ingest.extract_payloads(load(spark, data_dir, "requests"))
+    payloads = ingest.extract_payloads(_requests(spark, data_dir))
     return payloads.select(*ARRIVAL_KEY, "payload")
 
 
@@ -27,12 +31,12 @@ def parse_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def type_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """A typed reading for every acceptable request, before any merging."""
-    return ingest.accepted_reports(load(spark, data_dir, "requests"))
+    return ingest.accepted_reports(_requests(spark, data_dir))
 
 
 def rejected_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requests that cannot be stored, with the reason."""
-    return ingest.rejected_reports(load(spark, data_dir, "requests"))
+    return ingest.rejected_reports(_requests(spark, data_dir))
 
 
 def carry_forward(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,18 +112,18 @@ def compact_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each station's requests were repeated, rejected, sent again or late."""
-    return audit.feed_health(load(spark, data_dir, "requests"))
+    return audit.feed_health(_requests(spark, data_dir))
 
 
 def field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields that each firmware sends, and whether they are stored."""
-    return audit.field_census(load(spark, data_dir, "requests"))
+    return audit.field_census(_requests(spark, data_dir))
 
 
 def correction_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values that the incoming reports overwrite, erase or fill."""
-    readings, incoming = load(spark, data_dir, "readings"), load(spark, data_dir, "incoming_readings")
-    return audit.correction_audit(settle(audit.contested_versions(readings, incoming)))
+    incoming = load(spark, data_dir, "incoming_readings")
+    return audit.correction_audit(load(spark, data_dir, "readings"), incoming)
 
 
 def reconcile_copies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gustline.models import anomalies, bias, forecasts, indoor
 from gustline.models import day_types as clustering
-from gustline.models.holdout import hold_out_latest
 from gustline.operators import sketches
 from gustline.operators.neighbours import nearest_neighbours
 from gustline.sources.inputs import load
 from gustline.sources.results import materialize
-from gustline.sources.scratch import scratch_folder, settle
+from gustline.sources.scratch import scratch_folder
 
 
 def approx_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,20 +24,14 @@ def approx_active_stations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rain_next_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance of rain in the next hour, for the latest fifth of each station's hours."""
-    hours = forecasts.rain_hours(load(spark, data_dir, "readings"))
-    examples = settle(hold_out_latest(settle(hours.dropna(subset="rained"))))
     model = scratch_folder(spark, "rain-model").path
-    forecasts.train_rain_model(examples.filter("NOT held_out"), model)
-    return forecasts.predict_rain(examples.filter("held_out"), model)
+    return forecasts.backtest_rain(load(spark, data_dir, "readings"), model)
 
 
 def temperature_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The temperature three hours ahead, for the latest fifth of each station's hours."""
-    hours = forecasts.temperature_hours(load(spark, data_dir, "readings"))
-    examples = settle(hold_out_latest(settle(hours.dropna(subset="actual_f"))))
     model = scratch_folder(spark, "temperature-model").path
-    forecasts.train_temperature_model(examples.filter("NOT held_out"), model)
-    return forecasts.predict_temperature(examples.filter("held_out"), model)
+    return forecasts.backtest_temperature(load(spark, data_dir, "readings"), model)
 
 
 def day_types(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,5 +37,5 @@ def refresh_hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     table, hourly = f"{work}/readings", f"{work}/hourly"
     write_readings(load(spark, data_dir, "readings"), table)
     hourly_table.build_hourly_table(spark, table, hourly)
-    incoming = load(spark, data_dir, "incoming_readings")
-    return hourly_table.refresh_hourly_table(incoming, table, hourly).read()
+    incoming = input_path(data_dir, "incoming_readings")
+    return hourly_table.refresh_hourly_table(spark, incoming, table, hourly)

@@ -6,7 +6,7 @@ The feed lands in several deliveries, and the stream is stopped and restarted be
 from pyspark.sql import DataFrame, SparkSession
 
 from gustline.schema import READINGS
-from gustline.sources.inputs import load, read_files
+from gustline.sources.inputs import input_path, load, read_files
 from gustline.sources.readings_table import ReadingsTable, write_readings
 from gustline.sources.scratch import scratch_folder
 from gustline.streaming import collector, live_tables, silence
@@ -79,7 +79,7 @@ def stream_hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_daily_rainfall(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of local daily rain that a stream keeps for the incoming reports."""
     work, table, daily = _workspace(spark, "stream-daily")
-    stations = load(spark, data_dir, "stations")
+    stations = input_path(data_dir, "stations")
     replay(
         load(spark, data_dir, "incoming_readings"),
         work,

@@ -54,6 +54,11 @@ READING_KEY = ("station_id", "dateutc")
 ARRIVAL_KEY = ("station_id", "ingest_seq")
 
 
+def is_measure(kind: DataType) -> bool:
+    """Whether a report field of this type is sent as a number."""
+    return kind not in (TEXT, INSTANT)
+
+
 def struct_of(**columns: DataType) -> StructType:
     """A schema of nullable columns, in the order given."""
     return StructType([StructField(name, kind) for name, kind in columns.items()])

@@ -1,10 +1,12 @@
-"""A Spark session with the settings that the jobs work best with."""
+"""A Spark session with the settings that the jobs work best with.
+
+No result depends on these settings, nor on the session's time zone or ANSI mode.
+"""
 
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# No result depends on these settings, nor on the session's time zone or ANSI mode.
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -12,18 +14,28 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Every batch of a stream runs the same plans. These two let it keep their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression dominates the building of a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# On one machine, files and tasks are cheap to open, so even small inputs should use every core.
+LOCAL_SETTINGS = {
+    "spark.ui.showConsoleProgress": "false",
+    "spark.sql.files.openCostInBytes": "128k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
+}
+
 
 def build_session(
-    app_name: str = "gustline",
-    master: str | None = None,
-    settings: Mapping[str, str] | None = None,
+    local_cores: int | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Get or create a session. Without ``master``, ``spark-submit`` decides where it runs."""
-    builder = SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})})
-    if master:
-        builder = builder.master(master)
-    return builder.getOrCreate()
+    """Get or create a session: on this machine, or else wherever ``spark-submit`` says."""
+    builder = SparkSession.builder.appName("gustline").config(map=SETTINGS)
+    if local_cores:
+        builder = builder.master(f"local[{local_cores}]").config(map=LOCAL_SETTINGS)
+        builder = builder.config("spark.sql.shuffle.partitions", local_cores)
+    return builder.config(map=dict(settings or {})).getOrCreate()

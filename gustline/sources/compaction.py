@@ -74,15 +74,15 @@ def compact(table: DatedTable, target_file_bytes: int = TARGET_FILE_BYTES) -> li
             .select(*copy.columns)
         )
 
-    table.rewrite(rows, into_files, verify)
+    table.rewrite(rows, verify, into_files)
     return sorted(needed)
 
 
 def compact_readings(
-    spark: SparkSession, path: str, target_file_bytes: int = TARGET_FILE_BYTES
+    spark: SparkSession, table_path: str, target_file_bytes: int = TARGET_FILE_BYTES
 ) -> DataFrame:
     """Compact a readings table, and report what each date holds now and in how many files."""
-    table = ReadingsTable(spark, path)
+    table = ReadingsTable(spark, table_path)
     table.recover()
 
     def files_per_date(name: str) -> DataFrame:

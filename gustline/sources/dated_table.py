@@ -94,8 +94,8 @@ class DatedTable:
         self.spark = spark
         self.folder = Location(spark, path)
         self.schema = schema
-        self.key = list(key)
         self.layout = layout
+        self._order = [*layout.names, *key]
         self._stored_schema = StructType([*schema.fields, *layout.fields])
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
@@ -123,12 +123,12 @@ class DatedTable:
     def append(self, rows: DataFrame) -> None:
         """Add rows whose keys the table does not hold yet, without reading it."""
         self.recover()
-        self._write(self._clustered(self._placed(rows)), "append")
+        self._write(self._placed(rows).repartitionByRange(*self._order), "append")
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the partitions that rows fall in, unstaged: for rows that a rerun makes again."""
         self.recover()
-        self._write(self._clustered(self._placed(rows)), "overwrite")
+        self._write(self._placed(rows).hint("rebalance", *self.layout.names), "overwrite")
 
     def upsert(
         self,
@@ -143,35 +143,34 @@ class DatedTable:
         """
         self.recover()
         touched = self.partitions_of(rows) if partitions is None else sorted(partitions)
-        if touched:
-            merged = upsert(self.read(touched), rows, self.key, version)
-            if self._folders(touched):
-                self.rewrite(merged)
-            else:
-                self.overwrite(merged)
+        merged = upsert(self.scan(touched), self._placed(rows), self._order, version, in_key_order=True)
+        if self._folders(touched):
+            self.rewrite(merged)
+        elif touched:
+            self._write(merged, "overwrite")
         return touched
 
     def rewrite(
         self,
-        rows: DataFrame,
-        cluster: Callable[[DataFrame], DataFrame] | None = None,
-        verify: Callable[[DataFrame], None] | None = None,
+        placed: DataFrame,
+        verify: Callable[[DataFrame], None] = lambda copy: None,
+        regroup: Callable[[DataFrame], DataFrame] = lambda copy: copy,
     ) -> None:
-        """Replace the partitions that rows fall in, so that an interruption loses nothing.
+        """Replace whole partitions, so that an interruption loses nothing.
 
-        ``verify`` sees the staged copy and may raise, which leaves the table as it was.
-        ``cluster`` decides which rows share a file.
+        ``placed`` has the columns of :meth:`scan`. ``verify`` sees the staged copy and may raise,
+        which leaves the table as it was. ``regroup`` may change which of its rows share a file.
         """
         stage = FreshFolder(self.folder / _STAGED, "rows")
         try:
-            self._placed(rows).write.parquet(stage.path)
-            if verify is not None:
-                verify(self._read_stage(stage))
+            placed.write.parquet(stage.path)
+            copy = self._read_stage(stage)
+            verify(copy)
         except Exception:
             stage.discard()
             raise
         (stage / _READY).touch()
-        self._write((cluster or self._clustered)(self._read_stage(stage)), "overwrite")
+        self._write(regroup(copy), "overwrite")
         stage.discard(first=_READY)
 
     def recover(self) -> None:
@@ -180,7 +179,7 @@ class DatedTable:
             if not name.startswith((f"{self.layout.name}=", "_", ".")):
                 raise FileExistsError(f"{self.folder.path} holds {name}, which is no partition")
         for stage in self._unfinished_stages():
-            self._write(self._clustered(self._read_stage(stage)), "overwrite")
+            self._write(self._read_stage(stage), "overwrite")
             (stage / _PUBLISHED).touch()
 
     def _unfinished_stages(self) -> list[Location]:
@@ -216,13 +215,9 @@ class DatedTable:
     def _placed(self, rows: DataFrame) -> DataFrame:
         return rows.select(*self.schema.names).to(self.schema).withColumns(self.layout.columns)
 
-    def _clustered(self, placed: DataFrame) -> DataFrame:
-        # Rebalancing splits a large partition among tasks and packs small ones together.
-        return placed.hint("rebalance", *self.layout.names)
-
     def _write(self, placed: DataFrame, mode: str) -> None:
         (
-            placed.sortWithinPartitions(*self.layout.names, *self.key)
+            placed.sortWithinPartitions(*self._order)
             .write.mode(mode)
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*self.layout.names)

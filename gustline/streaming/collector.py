@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gustline.defaults import COMPACTION_INTERVAL_S
 from gustline.jobs.collect import quarantine
+from gustline.jobs.concurrency import side_by_side
 from gustline.operators import ingest
 from gustline.operators.merge import (
     STATUS_FIELDS,
@@ -16,6 +17,7 @@ from gustline.operators.merge import (
     station_status,
 )
 from gustline.operators.ranking import top_k
+from gustline.operators.spreading import across_cores
 from gustline.schema import (
     BIGINT,
     INCOMING_READINGS,
@@ -81,7 +83,7 @@ class _MergerWithStatus:
 def stream_status(
     spark: SparkSession, feed: Feed, table_path: str, status_path: str
 ) -> StreamingQuery:
-    """Like :func:`stream_upsert`, and keep each station's row count and last arrival current."""
+    """Upsert typed reports, and keep each station's row count and last arrival current."""
     merger = _MergerWithStatus(spark, feed, table_path, status_path)
     return feed.for_each_batch(spark, INCOMING_READINGS, merger.merge)
 
@@ -105,9 +107,12 @@ def collector_service(
     def handle(requests: DataFrame, batch_id: int) -> None:
         if not timer.exists():
             timer.touch()
-        with cached(ingest.screen_requests(requests, fields)) as screened:
-            quarantine(ingest.rejected(screened, fields), quarantine_path)
-            merger.merge(ingest.accepted(screened, fields), batch_id)
+        with cached(ingest.screen_requests(across_cores(requests), fields)) as screened:
+            side_by_side(
+                spark,
+                lambda: merger.merge(ingest.accepted(screened, fields), batch_id),
+                lambda: quarantine(ingest.rejected(screened, fields), quarantine_path),
+            )
         if time.time() - timer.modified_at() >= compact_every_s:
             compact(merger.table)
             timer.touch()

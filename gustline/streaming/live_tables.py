@@ -18,8 +18,9 @@ from gustline.operators import runs, segments
 from gustline.operators.climate import local_days
 from gustline.operators.rollups import HOURLY, occupied_hours
 from gustline.operators.stretches import StretchRule
-from gustline.schema import BIGINT, DOUBLE, INCOMING_READINGS, INSTANT, TEXT, struct_of
+from gustline.schema import BIGINT, DOUBLE, INCOMING_READINGS, INSTANT, STATIONS, TEXT, struct_of
 from gustline.sources.dated_table import DatedTable, Layout, Partition, by_utc_date
+from gustline.sources.inputs import read_files
 from gustline.sources.readings_table import ReadingsTable
 from gustline.sources.results import materialize
 from gustline.streaming.feed import Feed
@@ -74,7 +75,7 @@ def stream_daily_rainfall(
     feed: Feed,
     table_path: str,
     output_path: str,
-    stations: DataFrame,
+    stations_path: str,
     since: date = ANALYSIS_START,
 ) -> StreamingQuery:
     """Keep each station's rain current for every day, in its own zone, that holds a reading."""
@@ -84,6 +85,7 @@ def stream_daily_rainfall(
     def refresh(touched: list[Partition]) -> None:
         # A local date and a UTC date that overlap are at most a day apart.
         stale = _with_adjacent_dates(touched)
+        stations = read_files(spark, stations_path, STATIONS)
         days = local_days(readings.read(_with_adjacent_dates(stale)), stations, since)
         daily.overwrite(daily.rows_in(days.fillna({"rain_in": 0.0}), stale))
 
