@@ -16,13 +16,15 @@ from gustline.session import build_session
 from gustline.sources.compaction import compact_readings
 from gustline.sources.inputs import FORMAT_OPTIONS
 from gustline.sources.results import materialize
-from gustline.streaming import collector, live_tables, silence
+from gustline.streaming import collector, feed_rates, live_tables, silence
 from gustline.streaming.feed import Feed
 
 _FIELD_TYPES = {kind.simpleString(): kind for kind in (DOUBLE, INT, TEXT)}
 
 
-def run_query(spark: SparkSession, name: str, data_dir: str, save_to: str | None = None) -> DataFrame:
+def run_query(
+    spark: SparkSession, name: str, data_dir: str, save_to: str | None = None
+) -> DataFrame:
     """Run a named query on a data folder."""
     return materialize(QUERIES[name](spark, data_dir), save_to)
 
@@ -39,6 +41,7 @@ COMMANDS: dict[str, Callable] = {
     "collect": collect.collect_reports,
     "collect-captures": collect.collect_captures,
     "import-copies": collect.import_collector_copies,
+    "import-databases": collect.import_collector_databases,
     "load": collect.load_readings,
     "compact": compact_readings,
     "validate": validate.validate_readings,
@@ -57,6 +60,7 @@ COMMANDS: dict[str, Callable] = {
     "stream-segments": live_tables.stream_segments,
     "stream-runs": live_tables.stream_runs,
     "stream-silence": silence.stream_silence_alerts,
+    "stream-feed-rates": feed_rates.stream_feed_rates,
     "query": run_query,
 }
 
@@ -89,6 +93,9 @@ _PARAMETERS: dict[str, dict] = {
     "k": {"type": int, "help": "length of the top lists"},
     "gap_s": {"type": int, "help": "seconds between two readings that make an outage"},
     "silence_s": {"type": int, "help": "seconds of silence that raise an alert"},
+    "window_s": {"type": int, "help": "seconds in a window"},
+    "landing_delay_s": {"type": int, "help": "most seconds that a log file takes to land"},
+    "late_s": {"type": int, "help": "seconds from reading to receipt that make a report late"},
     "name": {"choices": list(QUERIES), "metavar": "name", "help": "one of %(choices)s"},
     "data_dir": {"help": "folder that holds readings.parquet and the other inputs"},
     "save_to": {"help": "where to store the result"},
@@ -131,12 +138,12 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command: print the start of a job's result, or wait for a stream to end."""
     arguments = vars(build_parser().parse_args(argv))
-    job, cores, rows = COMMANDS[arguments.pop("command")], arguments.pop("local"), arguments.pop("show")
+    command, cores, rows = map(arguments.pop, ("command", "local", "show"))
     if "landing" in arguments:
-        arguments["feed"] = Feed(**{field.name: arguments.pop(field.name) for field in fields(Feed)})
+        arguments["feed"] = Feed(*(arguments.pop(field.name) for field in fields(Feed)))
 
-    result = job(spark or build_session(cores), **arguments)
+    result = COMMANDS[command](spark or build_session(cores), **arguments)
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
     elif rows:
-        result.show(rows, truncate=False)
+        result.orderBy(*result.columns).show(rows, truncate=False)

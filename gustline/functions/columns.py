@@ -37,7 +37,8 @@ def one_if(condition: Column) -> Column:
 
 def single_bit(number: Column) -> Column:
     """A 64-bit word with one bit set: that of a whole number modulo 64."""
-    return F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(number, F.lit(64)).cast("int"))
+    place = F.pmod(number, F.lit(64)).cast("int")
+    return F.call_function("shiftleft", F.lit(1).cast("long"), place)
 
 
 def row_per_label(label: str, rows: Mapping[str | int, Mapping[str, Column]]) -> Column:

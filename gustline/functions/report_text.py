@@ -51,7 +51,7 @@ def key_list(payload: ColumnOrName) -> Column:
 
 
 def last_first(payload: ColumnOrName) -> Column:
-    """The pieces of a payload in reverse, so that the first match of a key is the one that counts."""
+    """The pieces of a payload in reverse, so that the first one with a key is what counts."""
     return F.reverse(F.split(payload, "&"))
 
 

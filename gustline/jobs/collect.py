@@ -10,11 +10,14 @@ from gustline.jobs.concurrency import side_by_side
 from gustline.operators import ingest
 from gustline.operators.spreading import across_cores
 from gustline.schema import ARRIVAL_KEY, CAPTURES, COLLECTOR_COPIES, REQUESTS, Fields
+from gustline.sources.collector_databases import read_collector_databases
 from gustline.sources.dated_table import DatedTable, by_utc_date
 from gustline.sources.inputs import read_files
 from gustline.sources.readings_table import ReadingsTable
 from gustline.sources.results import materialize
-from gustline.sources.scratch import cached
+from gustline.sources.scratch import cached, settle
+
+_BEFORE_ALL_ARRIVALS = -(2**63)
 
 
 def quarantine(rejects: DataFrame, path: str) -> None:
@@ -76,13 +79,21 @@ def load_readings(
 ) -> DataFrame:
     """Merge reports that are already typed into the readings table, and return the table.
 
-    A table that is absent is created with ``shards`` parts per date.
+    A table that is absent is created with ``shards`` parts per date. Reports without an
+    ``ingest_seq``, such as imported ones, count as having arrived before all others.
     """
     table = ReadingsTable(spark, table_path, shards).create_if_absent()
-    table.merge(read_files(spark, reports_path, table.schema, file_format))
+    reports = read_files(spark, reports_path, table.schema, file_format)
+    table.merge(reports.fillna({"ingest_seq": _BEFORE_ALL_ARRIVALS}))
     return table.read()
 
 
+def _import(copies: DataFrame, table_path: str, quarantine_path: str) -> DataFrame:
+    with cached(ingest.latest_copies(copies)) as latest:
+        materialize(ingest.unreadable_copy_rows(latest), quarantine_path)
+        return materialize(ingest.typed_copy_rows(latest), table_path)
+
+
 def import_collector_copies(
     spark: SparkSession,
     copies_path: str,
@@ -92,6 +103,12 @@ def import_collector_copies(
 ) -> DataFrame:
     """Type each collector's latest database copy into one table, replacing an earlier import."""
     copies = read_files(spark, copies_path, COLLECTOR_COPIES, file_format)
-    with cached(ingest.latest_copies(copies)) as latest:
-        materialize(ingest.unreadable_copy_rows(latest), quarantine_path)
-        return materialize(ingest.typed_copy_rows(latest), table_path)
+    return _import(copies, table_path, quarantine_path)
+
+
+def import_collector_databases(
+    spark: SparkSession, copies_path: str, table_path: str, quarantine_path: str
+) -> DataFrame:
+    """Type the latest of each collector's own SQLite files into one table, replacing an import."""
+    copies = settle(read_collector_databases(spark, copies_path))
+    return _import(copies, table_path, quarantine_path)

@@ -1,4 +1,7 @@
-"""A stored gap-free hourly table that follows the readings table without being rebuilt."""
+"""A stored gap-free hourly table that follows the readings table without being rebuilt.
+
+It is laid out by month, and sharded like the readings.
+"""
 
 from datetime import date
 
@@ -19,9 +22,9 @@ from gustline.sources.scratch import settle
 _HOUR_KEY = ["station_id", "hour"]
 
 
-def hourly_table(spark: SparkSession, path: str) -> DatedTable:
-    """The stored hourly table, laid out by month."""
-    return DatedTable(spark, path, HOURLY, _HOUR_KEY, by_utc_month("hour"))
+def _hourly_table(readings: ReadingsTable, path: str) -> DatedTable:
+    layout = by_utc_month("hour", readings.layout.shards)
+    return DatedTable(readings.spark, path, HOURLY, _HOUR_KEY, layout)
 
 
 def build_hourly_table(
@@ -29,7 +32,7 @@ def build_hourly_table(
 ) -> DataFrame:
     """Compute and store every hour of the readings table, and return the hourly table."""
     occupied = settle(occupied_hours(scan_readings(spark, table_path, since), since))
-    hourly = hourly_table(spark, hourly_path)
+    hourly = _hourly_table(ReadingsTable(spark, table_path), hourly_path)
     hourly.overwrite(fill_hours(occupied))
     return hourly.read()
 
@@ -70,14 +73,11 @@ def refresh_hourly_table(
     partitions = readings.merge(incoming)
 
     touched = readings_since(incoming, since).withColumn("hour", utc_hour("dateutc"))
-    in_touched_hours = (
-        readings.read(partitions)
-        .withColumn("hour", utc_hour("dateutc"))
+    hourly = _hourly_table(readings, hourly_path)
+    changes = (
+        occupied_hours(readings.read(partitions), since)
         .join(touched.select(*_HOUR_KEY).distinct(), _HOUR_KEY, "semi")
-    )
-    hourly = hourly_table(spark, hourly_path)
-    changes = occupied_hours(in_touched_hours, since).join(
-        _newly_spanned_hours(hourly.read(), touched), _HOUR_KEY, "full"
+        .join(_newly_spanned_hours(hourly.read(), touched), _HOUR_KEY, "full")
     )
     hourly.upsert(settle(as_hourly(changes)))
     return hourly.read()

@@ -50,11 +50,12 @@ def report_lines(
     """
     tallies = {"wet": {"days": F.col("wet_days")}, "dry": {"days": F.col("dry_days")}}
     months = rollups.wet_dry_days(daily).select("*", row_per_label("section", tallies))
+    rainiest = rollups.rainiest_days(daily, k)
     sections = [
         _lines(counts, F.lit("count"), F.lit(1), "n_readings"),
         _lines(longest, F.col("kind"), "position", "duration_s", local_date("started_utc", zone)),
         _lines(months, F.col("section"), "month", "days"),
-        _lines(rollups.rainiest_days(daily, k), F.lit("rainiest"), "position", "rain_in", F.col("day")),
+        _lines(rainiest, F.lit("rainiest"), "position", "rain_in", F.col("day")),
     ]
     return reduce(DataFrame.unionByName, sections)
 
@@ -77,6 +78,9 @@ def station_report(
     def write(rows: DataFrame, name: str) -> DataFrame:
         return materialize(rows, f"{report_path}/{name}")
 
+    def write_labels() -> DataFrame:
+        return write(run_labels(readings), "run_labels")
+
     def write_run_lists() -> DataFrame:
         longest = settle(runs.longest_runs(runs.find_runs(readings), k))
         for kind in runs.RUN_KINDS:
@@ -87,9 +91,7 @@ def station_report(
         days = settle(rollups.rain_by_day(scan_readings(spark, table_path, since), since, zone))
         return write(rollups.fill_days(days, zone=zone), "daily_rainfall")
 
-    _, longest, daily = side_by_side(
-        spark, lambda: write(run_labels(readings), "run_labels"), write_run_lists, write_daily_rainfall
-    )
+    _, longest, daily = side_by_side(spark, write_labels, write_run_lists, write_daily_rainfall)
     return write(report_lines(reading_count(readings), longest, daily, zone, k), "report")
 
 

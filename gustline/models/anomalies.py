@@ -16,8 +16,8 @@ from gustline.defaults import ANALYSIS_START, PLAUSIBLE_RANGES
 from gustline.functions.clock import HOUR_S
 from gustline.functions.columns import row_per_label
 from gustline.models.holdout import hold_out_latest
+from gustline.operators.cross_checks import beside_neighbours
 from gustline.operators.filters import plausible, readings_since
-from gustline.operators.neighbours import from_neighbours
 from gustline.operators.rollups import per_hour
 from gustline.operators.series import look_around
 from gustline.operators.spreading import hour_part, spread_join
@@ -57,19 +57,21 @@ _MODEL_KEY = ("station_id", "sensor", "basis")
 _RIDGE = 0.05
 
 
-def sensor_hours(readings: DataFrame, neighbours: DataFrame, since: date = ANALYSIS_START) -> DataFrame:
+def sensor_hours(
+    readings: DataFrame, neighbours: DataFrame, since: date = ANALYSIS_START
+) -> DataFrame:
     """One row per station, hour and sensor, with the ``observed`` mean and its predictors.
 
     ``nearby`` is the median of the neighbours. Where there is one, the model explains only the
     departure from it, so a station with little history is expected to follow its neighbours.
     """
-    measures = {*RELATIONS, *(name for r in RELATIONS.values() for name in (r.companion, r.stand_in))}
+    measures = set(RELATIONS).union(*((r.companion, r.stand_in) for r in RELATIONS.values()))
     means = {m: F.avg(plausible(m) if m in PLAUSIBLE_RANGES else m) for m in sorted(measures)}
     hours = settle(per_hour(readings_since(readings, since), **means))
     medians = (
-        from_neighbours(hours, neighbours)
+        beside_neighbours(hours, neighbours)
         .groupBy("station_id", "hour")
-        .agg(*(F.median(sensor).alias(f"nearby_{sensor}") for sensor in RELATIONS))
+        .agg(*(F.median(f"neighbour_{name}").alias(f"nearby_{name}") for name in RELATIONS))
     )
 
     def predictors(sensor: str, relation: Relation) -> dict[str, Column]:
@@ -93,7 +95,7 @@ def sensor_hours(readings: DataFrame, neighbours: DataFrame, since: date = ANALY
 
 
 def fit_relations(hours: DataFrame) -> DataFrame:
-    """For each ``model``, the ridge fit ``observed - nearby = level + by_u * u + by_v * v``."""
+    """Each model's ridge fit of ``observed - nearby = level + by_u * u + by_v * v``."""
     training = (
         hours.filter(~F.col("held_out"))
         .dropna(subset=["u", "v"])
@@ -117,7 +119,7 @@ def fit_relations(hours: DataFrame) -> DataFrame:
         moments.filter(F.col("n_hours") >= _MIN_TRAINING_HOURS)
         .withColumns(slopes)
         .select(
-            F.struct(*_MODEL_KEY).alias("model"),
+            *_MODEL_KEY,
             (y - by_u * u - by_v * v).alias("level"),
             *slopes,
             F.sqrt(F.greatest(yy - explained, F.col("noise") ** 2)).alias("usual_error"),
@@ -135,13 +137,7 @@ def reading_anomalies(
     ``drift``, ``outlier`` or ``normal``, or ``unscored`` if history or a predictor is lacking.
     """
     hours = settle(sensor_hours(readings, neighbours, since))
-    modelled = spread_join(
-        hours.withColumn("model", F.struct(*_MODEL_KEY)),
-        fit_relations(hours),
-        hour_part(),
-        "left",
-        key="model",
-    )
+    modelled = spread_join(hours, fit_relations(hours), hour_part(), "left", _MODEL_KEY)
     departure = F.col("level") + F.col("by_u") * F.col("u") + F.col("by_v") * F.col("v")
     scored = modelled.withColumn("expected", F.col("nearby") + departure).withColumn(
         "score", (F.col("observed") - F.col("expected")) / F.col("usual_error")

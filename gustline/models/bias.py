@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from gustline.defaults import ANALYSIS_START, NEIGHBOUR_COUNT
 from gustline.functions.columns import row_per_label
-from gustline.operators.neighbours import from_neighbours, plausible_temperatures
+from gustline.operators.cross_checks import beside_neighbours
+from gustline.operators.filters import plausible_temperatures
 from gustline.operators.rollups import per_hour
 from gustline.sources.scratch import LoopState, settle
 
@@ -32,15 +33,16 @@ _MAX_WRITES = 100
 def thermometer_links(
     readings: DataFrame, neighbours: DataFrame, since: date = ANALYSIS_START
 ) -> DataFrame:
-    """Each pair of neighbours once, with ``offset_f``: how much warmer the first is hour by hour."""
+    """Each pair of neighbours once, with ``offset_f``: how much warmer the first is on average."""
     hourly = settle(per_hour(plausible_temperatures(readings, since), temp_f=F.avg("tempf")))
-    ids = ("station_id", "neighbour_id")
-    pairs = neighbours.select(F.least(*ids).alias(ids[0]), F.greatest(*ids).alias(ids[1])).distinct()
+    one, other = F.col("station_id"), F.col("neighbour_id")
+    warmer_by = F.col("temp_f") - F.col("neighbour_temp_f")
+    # Mutual neighbours bring each hour twice, which leaves the mean as it is.
     return (
-        from_neighbours(hourly.withColumnRenamed("temp_f", "neighbour_f"), pairs)
-        .join(hourly, ["station_id", "hour"])
-        .groupBy(*ids)
-        .agg(F.avg(F.col("temp_f") - F.col("neighbour_f")).alias("offset_f"))
+        beside_neighbours(hourly, neighbours)
+        .groupBy(F.least(one, other), F.greatest(one, other))
+        .agg(F.avg(F.when(one < other, warmer_by).otherwise(-warmer_by)))
+        .toDF("station_id", "neighbour_id", "offset_f")
     )
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gustline.defaults import ANALYSIS_START, HOME_ZONE
 from gustline.functions.clock import hour_number, local_date
 from gustline.functions.columns import single_bit
-from gustline.operators.neighbours import plausible_temperatures
+from gustline.operators.filters import plausible_temperatures
 from gustline.sources.scratch import settle
 
 DAY_FEATURES = ("avg_temp_f", "temp_range_f", "avg_wind_mph", "rain_in")

@@ -18,8 +18,7 @@ from pyspark.sql import functions as F
 from gustline.defaults import ANALYSIS_START
 from gustline.functions.clock import HOUR_S, hour_number
 from gustline.models.holdout import hold_out_latest
-from gustline.operators.filters import plausible, readings_since
-from gustline.operators.neighbours import plausible_temperatures
+from gustline.operators.filters import plausible, plausible_temperatures, readings_since
 from gustline.operators.rollups import per_hour
 from gustline.operators.series import look_around
 from gustline.sources.scratch import settle
@@ -60,7 +59,7 @@ def _vector(features: Iterable[Column]) -> Column:
 
 
 def rain_hours(readings: DataFrame, since: date = ANALYSIS_START) -> DataFrame:
-    """Hours with a rain rate: their ``features``, and whether it ``rained`` in the next if known."""
+    """Hours with a rain rate: ``features``, and whether it ``rained`` in the next, if known."""
     rate, pressure = F.col("hourlyrainin"), plausible("baromrelin")
     wet = (rate > 0).cast("double")
     closing = F.unix_seconds("dateutc") % HOUR_S >= HOUR_S * 3 // 4
@@ -97,7 +96,7 @@ def rain_hours(readings: DataFrame, since: date = ANALYSIS_START) -> DataFrame:
 
 
 def train_rain_model(examples: DataFrame, model_path: str) -> None:
-    """Fit a logistic regression to :func:`rain_hours` with a known outcome; save it at a new path."""
+    """Fit a logistic regression to :func:`rain_hours` of known outcome; save it at a new path."""
     labelled = examples.select("features", F.col("rained").cast("double").alias("label"))
     learner = LogisticRegression(family="binomial", regParam=_PENALTY, tol=1e-4)
     learner.fit(labelled).save(model_path)
@@ -113,7 +112,7 @@ def predict_rain(hours: DataFrame, model_path: str) -> DataFrame:
 def temperature_hours(
     readings: DataFrame, since: date = ANALYSIS_START, ahead_h: int = FORECAST_HOURS
 ) -> DataFrame:
-    """Hours with a mean ``temp_f``: their ``features``, and ``actual_f``, the later one if known."""
+    """Hours with a mean ``temp_f``: ``features``, and the later ``actual_f``, if known."""
     if not 0 < ahead_h < 24:
         raise ValueError(f"ahead_h must lie from 1 to 23, not {ahead_h}")
     sun = F.col("solarradiation") / 1000
@@ -202,4 +201,6 @@ def backtest_rain(readings: DataFrame, model_path: str) -> DataFrame:
 def backtest_temperature(readings: DataFrame, model_path: str) -> DataFrame:
     """Like :func:`backtest_rain`, for the temperature model."""
     examples = temperature_hours(readings).dropna(subset="actual_f")
-    return _backtest(examples, model_path, train_temperature_model, predict_temperature, "predicted_f")
+    return _backtest(
+        examples, model_path, train_temperature_model, predict_temperature, "predicted_f"
+    )

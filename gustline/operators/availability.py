@@ -23,7 +23,7 @@ def _within_day(second: str) -> Column:
 def station_uptime(
     readings: DataFrame, since: date = ANALYSIS_START, gap_s: int = OUTAGE_GAP_S
 ) -> DataFrame:
-    """Readings, seconds of unbroken reporting and outages begun, for every UTC date of a station."""
+    """Readings, seconds of unbroken reporting and outages begun, per station and UTC date."""
     recent = readings_since(readings, since)
     # A segment and the outage after it reach to the next segment, so they cover every date.
     segment_days = each_number(
@@ -85,7 +85,6 @@ def concurrent_outages(
             F.max("out_now").alias("peak_stations"),
             F.sum(-F.col("change") * F.col("second")).alias("outage_s"),
         )
-        .select(
-            "region", date_of_day("day").alias("date_utc"), "n_stations", "peak_stations", "outage_s"
-        )
+        .withColumn("day", date_of_day("day"))
+        .withColumnRenamed("day", "date_utc")
     )

@@ -56,6 +56,11 @@ def readings_since(
     return recent if until is None else recent.filter(F.col("dateutc") < utc_midnight(until))
 
 
+def plausible_temperatures(readings: DataFrame, since: date = ANALYSIS_START) -> DataFrame:
+    """The readings from ``since`` on whose outdoor temperature can be true."""
+    return readings_since(readings, since).filter(is_plausible("tempf"))
+
+
 def complete_readings(readings: DataFrame) -> DataFrame:
     """The readings that have temperature, wind and gust."""
     return readings.filter(is_complete())

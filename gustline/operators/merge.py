@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from gustline.functions.columns import one_if
 from gustline.operators.ranking import top_k
 from gustline.operators.series import by_arrival, latest, look_back
-from gustline.operators.spreading import salt, spread_join
 from gustline.schema import MEASURES, READING_KEY
 
 # What a typed report can omit. Its time is always its own.
@@ -32,20 +31,23 @@ def upsert(
     incoming: DataFrame,
     key: Sequence[str],
     version: str | None = None,
+    replace_equal: bool = True,
     in_key_order: bool = False,
 ) -> DataFrame:
-    """Merge rows into a table with one row per key. The higher ``version`` wins, else the new row.
+    """Merge rows into a table with one row per key. The row with the higher ``version`` wins.
+
+    Of two equal versions the incoming one wins, unless ``replace_equal`` is off.
 
     With ``in_key_order`` the shuffle is by ranges of the key, which leaves the result in evenly
     sized, sorted partitions that can be written as they are.
     """
     winners = last_versions(incoming.select(*current.columns), key, version)
-    both = current.withColumn("_incoming", F.lit(False)).unionByName(
-        winners.withColumn("_incoming", F.lit(True))
+    both = current.withColumn("_wins_ties", F.lit(not replace_equal)).unionByName(
+        winners.withColumn("_wins_ties", F.lit(replace_equal))
     )
     if in_key_order:
         both = both.repartitionByRange(*key)
-    precedence = [F.desc(name) for name in (version, "_incoming") if name]
+    precedence = [F.desc(name) for name in (version, "_wins_ties") if name]
     return top_k(both, precedence, 1, key).select(*current.columns)
 
 
@@ -65,22 +67,6 @@ def carry_forward(
     return look_back(once, by_arrival(), {name: latest(name) for name in columns}, inclusive=True)
 
 
-def continue_carry_forward(last_filled: DataFrame, reports: DataFrame) -> DataFrame:
-    """Carry values on from each station's last filled report into the reports that follow it.
-
-    Returns both, told apart by ``is_new``. A report that does not follow is a repeat and left out.
-    """
-    seen = last_filled.select("station_id", F.col("ingest_seq").alias("_seen"))
-    once = reports.select(*last_filled.columns).distinct()
-    following = (
-        spread_join(once, seen, salt("ingest_seq"), "left")
-        .filter(F.col("_seen").isNull() | (F.col("ingest_seq") > F.col("_seen")))
-        .select(*last_filled.columns, F.lit(True).alias("is_new"))
-    )
-    both = last_filled.withColumn("is_new", F.lit(False)).unionByName(following)
-    return carry_forward(both, repeats=False)
-
-
 def reading_count(readings: DataFrame) -> DataFrame:
     """The number of stored readings of each station."""
     return readings.groupBy("station_id").agg(F.count("*").alias("n_readings"))

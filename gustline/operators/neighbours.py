@@ -1,4 +1,4 @@
-"""Each station's nearest neighbours, and the comparison of its thermometer with theirs.
+"""Each station's nearest neighbours.
 
 Stations crowd into towns, so a grid with cells as wide as the search radius would pair up whole
 towns. Here every site searches only as far as it must. Space is cut into cubes of many sizes. The
@@ -8,22 +8,15 @@ of candidates per station does not grow with the density.
 """
 
 from collections.abc import Iterable
-from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gustline.defaults import ANALYSIS_START, NEIGHBOUR_COUNT, NEIGHBOUR_RADIUS_KM
+from gustline.defaults import NEIGHBOUR_COUNT, NEIGHBOUR_RADIUS_KM
 from gustline.functions.columns import sum_of
-from gustline.functions.decimals import rounded_mean
 from gustline.functions.geo import cartesian_km, great_circle_km, is_on_earth
-from gustline.operators.filters import is_plausible, readings_since
 from gustline.operators.ranking import top_k
-from gustline.operators.rollups import per_hour
-from gustline.operators.spines import extent
-from gustline.operators.spreading import hour_part, join_summaries, spread_join
-
-SUSPECT_F = 5.0
+from gustline.operators.spreading import join_summaries, salt, spread_join
 
 _SITE = ("latitude", "longitude")
 _AXES = ("x", "y", "z")
@@ -119,61 +112,11 @@ def nearest_neighbours(
     Ties go to the lower id. A station without valid coordinates neither has nor is a neighbour.
     """
     closeness = ["distance_km", "neighbour_id"]
-    in_range = neighbour_candidates(stations, k, radius_km).filter(F.col("distance_km") <= radius_km)
+    candidates = neighbour_candidates(stations, k, radius_km)
+    per_site = top_k(candidates.filter(F.col("distance_km") <= radius_km), closeness, k + 1, _SITE)
     pairs = (
-        _located(stations)
-        .join(top_k(in_range, closeness, k + 1, _SITE), list(_SITE))
+        spread_join(_located(stations), per_site, salt("station_id"), keys=_SITE)
         .filter(F.col("station_id") != F.col("neighbour_id"))
         .select("station_id", "neighbour_id", "distance_km")
     )
     return top_k(pairs, closeness, k).drop("position")
-
-
-def from_neighbours(hourly: DataFrame, neighbours: DataFrame) -> DataFrame:
-    """The hourly rows of each station's neighbours, under its id and with ``neighbour_id``."""
-    theirs = hourly.withColumnRenamed("station_id", "neighbour_id")
-    links = neighbours.select("station_id", "neighbour_id")
-    return spread_join(theirs, links, hour_part(), key="neighbour_id")
-
-
-def plausible_temperatures(readings: DataFrame, since: date = ANALYSIS_START) -> DataFrame:
-    """The readings of the analysis period whose outdoor temperature can be true."""
-    return readings_since(readings, since).filter(is_plausible("tempf"))
-
-
-def hourly_temperatures(readings: DataFrame, since: date = ANALYSIS_START) -> DataFrame:
-    """``temp_f``: the mean plausible temperature of each station and hour, to three places."""
-    return per_hour(plausible_temperatures(readings, since), temp_f=rounded_mean("tempf", 3))
-
-
-def neighbour_check(
-    temperatures: DataFrame,
-    neighbours: DataFrame,
-    min_neighbours: int = 3,
-    suspect_f: float = SUSPECT_F,
-) -> DataFrame:
-    """:func:`hourly_temperatures` beside the median of the neighbours', which also fills holes.
-
-    An hour is ``suspect`` if the two differ by more than ``suspect_f``. The comparison is in whole
-    thousandths of a degree, so a difference of exactly the limit never counts.
-    """
-    thousandths = F.rint(F.col("temp_f") * 1000)
-    consensus = (
-        from_neighbours(temperatures, neighbours)
-        .groupBy("station_id", "hour")
-        .agg(F.count("*").cast("int").alias("n_neighbours"), F.median(thousandths).alias("median"))
-        .filter(F.col("n_neighbours") >= min_neighbours)
-    )
-    return (
-        spread_join(consensus, extent(temperatures, "hour"), hour_part())
-        .filter(F.col("hour").between(F.col("first"), F.col("last")))
-        .join(temperatures, ["station_id", "hour"], "left")
-        .select(
-            "station_id",
-            "hour",
-            "temp_f",
-            (F.col("median") / 1000).alias("neighbour_temp_f"),
-            "n_neighbours",
-            (F.abs(thousandths - F.col("median")) > suspect_f * 1000).alias("suspect"),
-        )
-    )

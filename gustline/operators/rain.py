@@ -73,12 +73,12 @@ def rolling_rain_peaks(
 
     reach_s = max(windows_h) * HOUR_S + max_step_s
     totals = look_around(_counter(readings, "totalrainin", since), window_totals, back_s=reach_s)
-    peaks = totals.groupBy("station_id").agg(
-        *(
-            F.min(F.struct((-F.col(f"rain_{hours}")).alias("negated"), "dateutc")).alias(f"h{hours}")
-            for hours in windows_h
-        )
-    )
+
+    def earliest_peak(hours: int) -> Column:
+        negated = -F.col(f"rain_{hours}")
+        return F.min(F.struct(negated.alias("negated"), "dateutc")).alias(f"h{hours}")
+
+    peaks = totals.groupBy("station_id").agg(*map(earliest_peak, windows_h))
     rows = {
         hours: {
             "rain_in": F.abs(f"h{hours}.negated") / 1000,

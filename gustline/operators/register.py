@@ -67,7 +67,9 @@ def with_region(rows: DataFrame, stations: DataFrame, spread: Column) -> DataFra
     return regions.withColumn("region", F.coalesce("region", F.lit(UNKNOWN_REGION)))
 
 
-def localize(rows: DataFrame, instant: str = "dateutc", zone: Column | str = HOME_ZONE) -> DataFrame:
+def localize(
+    rows: DataFrame, instant: str = "dateutc", zone: Column | str = HOME_ZONE
+) -> DataFrame:
     """Add ``local_time``, ``local_date`` and ``utc_offset_s`` for a zone or a column of zones."""
     local = F.col("_local")
     return (

@@ -69,7 +69,7 @@ def as_hourly(figures: DataFrame) -> DataFrame:
 def occupied_hours(
     readings: DataFrame, since: date = ANALYSIS_START, only: Column | None = None
 ) -> DataFrame:
-    """The hourly table without its empty hours. A reading that fails ``only`` still occupies one."""
+    """The hourly table without empty hours. A reading that fails ``only`` still occupies one."""
     return as_hourly(per_hour(readings_since(readings, since), **hour_figures(only)))
 
 

@@ -44,7 +44,7 @@ def pressure_tendency(
 def resample_temperature(
     readings: DataFrame, step_s: int = 300, gap_s: int = OUTAGE_GAP_S
 ) -> DataFrame:
-    """Temperature on a grid shared by all stations, interpolated linearly but not across outages."""
+    """Temperature on a common grid, interpolated linearly but never across an outage."""
     second, previous_second = F.unix_seconds("dateutc"), F.col("previous_second")
 
     def with_previous(rows: DataFrame, window: WindowSpec) -> DataFrame:

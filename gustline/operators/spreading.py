@@ -46,7 +46,7 @@ def across_cores(rows: DataFrame) -> DataFrame:
 def join_summaries(
     rows: DataFrame, summaries: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join rows with a much smaller table that has few rows per key, neither being broadcast.
+    """Join rows with a smaller table that has few rows per key, neither being broadcast.
 
     Spark cannot foresee the size of an aggregate or an explosion, and would sort both sides or
     broadcast the wrong one.
@@ -70,19 +70,19 @@ def likely_in(rows: DataFrame, wanted: DataFrame, *key: ColumnOrName) -> DataFra
 
 def spread_join(
     rows: DataFrame,
-    per_station: DataFrame,
+    per_key: DataFrame,
     part: Column,
     how: str = "inner",
-    key: str = "station_id",
+    keys: Sequence[str] = ("station_id",),
 ) -> DataFrame:
-    """Join rows with a table of a few rows per station, without a task per station.
+    """Join rows with a table of a few rows per key, without sending a whole key to one task.
 
-    ``part``, such as the day, cuts a station's rows into parts. The small side is repeated for
-    each part that exists and the join is on both, so a station gets tasks in step with its rows.
+    ``part``, such as the day, cuts the rows of a key into parts. The small side is repeated for
+    each part that exists and the join is on both, so a key gets tasks in step with its rows.
     """
     parted = rows.withColumn("_part", part)
-    repeated = parted.select(key, "_part").distinct().join(per_station, key)
-    return join_summaries(parted, repeated, [key, "_part"], how).drop("_part")
+    repeated = parted.select(*keys, "_part").distinct().join(per_key, list(keys))
+    return join_summaries(parted, repeated, [*keys, "_part"], how).drop("_part")
 
 
 def each_number(rows: DataFrame, name: str, first: Column, last: Column) -> DataFrame:

@@ -8,7 +8,7 @@ from gustline.functions.clock import day_number
 from gustline.operators.components import connected_components
 from gustline.operators.intervals import overlap_join
 from gustline.operators.runs import RAIN, RUN_KINDS, WIND, RunKind
-from gustline.operators.spreading import spread_join
+from gustline.operators.spreading import salt, spread_join
 from gustline.operators.stretches import StretchRule, at, length
 from gustline.sources.scratch import settle
 
@@ -68,7 +68,7 @@ def rain_systems(rain_runs: DataFrame, neighbours: DataFrame) -> DataFrame:
         .withColumn("root", F.coalesce("root", "node"))
     )
     sizes = roots.groupBy("root").agg(F.count("*").alias("n_others"))
-    return spread_join(members, sizes, F.col("station_id"), "left", key="root").select(
+    return spread_join(members, sizes, salt("station_id"), "left", ["root"]).select(
         *runs.columns,
         F.col("root.station_id").alias("system_station_id"),
         F.col("root.started_utc").alias("system_started_utc"),

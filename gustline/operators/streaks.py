@@ -1,6 +1,6 @@
 """Streaks: consecutive hours or days that meet a condition."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -42,7 +42,7 @@ def windy() -> dict[str, Column]:
 
 
 def _consecutive(
-    periods: DataFrame, number: Column, conditions: Conditions, **totals
+    periods: DataFrame, number: Column, conditions: Conditions, **totals: Callable[[str], Column]
 ) -> DataFrame:
     """The stretches of consecutively numbered periods that meet each labelled condition."""
     tests = {label: {"_met": condition} for label, condition in conditions.items()}

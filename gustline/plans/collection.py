@@ -10,7 +10,12 @@ from gustline.operators.spreading import across_cores
 from gustline.schema import ARRIVAL_KEY, NEWER_MEASURES, READINGS
 from gustline.sources import compaction
 from gustline.sources.inputs import input_path, load
-from gustline.sources.readings_table import merge_readings, scan_readings, write_readings
+from gustline.sources.readings_table import (
+    ReadingsTable,
+    merge_readings,
+    scan_readings,
+    write_readings,
+)
 from gustline.sources.scratch import scratch_folder, settle
 
 
@@ -103,10 +108,11 @@ def add_report_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 def compact_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """What compaction does to a table that was loaded in three shifts a day."""
     path = scratch_folder(spark, "readings").path
+    table = ReadingsTable(spark, path).create_if_absent()
     readings = load(spark, data_dir, "readings")
     hour_of_day = hour_number("dateutc") - 24 * day_number("dateutc")
     for shift_start in range(0, 24, 8):
-        write_readings(readings.filter(hour_of_day.between(shift_start, shift_start + 7)), path)
+        table.append(readings.filter(hour_of_day.between(shift_start, shift_start + 7)))
     return compaction.compact_readings(spark, path)
 
 

@@ -47,7 +47,8 @@ _CAPTURED = f"""(
         FROM captures),
     sent AS (
         SELECT station_id, ingest_seq, {_SENT}
-        FROM (SELECT *, regexp_split_to_array(report, '[& ]') AS pieces FROM cut WHERE report <> '')),
+        FROM (SELECT *, regexp_split_to_array(report, '[& ]') AS pieces
+              FROM cut WHERE report <> '')),
     remembered AS (SELECT station_id, ingest_seq, {_FILLED} FROM sent),
     typed AS (
         SELECT station_id, ingest_seq, stationtype,

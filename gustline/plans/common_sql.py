@@ -10,7 +10,7 @@ IN_TIME_ORDER = "(PARTITION BY station_id ORDER BY dateutc)"
 OPEN_END = "TIMESTAMP '2050-01-01'"
 
 # The IANA names among DuckDB's three-letter zones; the others are abbreviations.
-_THREE_LETTER_ZONES = "('CET', 'EET', 'EST', 'GMT', 'HST', 'MET', 'MST', 'PRC', 'ROK', 'UCT', 'UTC', 'WET')"
+_THREE_LETTER_ZONES = tuple("CET EET EST GMT HST MET MST PRC ROK UCT UTC WET".split())
 
 
 def _in_utc(table: str, *instants: str) -> str:
@@ -47,7 +47,8 @@ def exact(value: str) -> str:
 def rounded(total: str, places: int, count: str = "1") -> str:
     """An :func:`exact` total over a count, with halves away from zero, in whole numbers."""
     step = f"(nullif({count}, 0)::HUGEINT * {10 ** (18 - places)})"
-    return f"((sign({total}) * ((2 * abs({total}) + {step}) // (2 * {step})))::DOUBLE / {10**places})"
+    steps = f"sign({total}) * ((2 * abs({total}) + {step}) // (2 * {step}))"
+    return f"(({steps})::DOUBLE / {10**places})"
 
 
 def rounded_mean(value: str, places: int) -> str:
@@ -83,7 +84,8 @@ def typed_measures(measures: Fields = MEASURES) -> str:
         fits += f" AND isfinite({number})"
         if kind == INT:
             fits += f" AND {number} = floor({number})"
-        columns.append(f"CASE WHEN {fits} THEN try_cast({number} AS {kind.simpleString()}) END {name}")
+        typed = f"try_cast({number} AS {kind.simpleString()})"
+        columns.append(f"CASE WHEN {fits} THEN {typed} END AS {name}")
     return ", ".join(columns)
 
 
@@ -115,7 +117,8 @@ def accepted(measures: Fields = MEASURES) -> str:
     texts = ", ".join(f"{last_value(name)} AS {name}" for name in ["stationtype", *measures])
     return f"""(
         SELECT station_id, ingest_seq, stationtype, dateutc, {typed_measures(measures)}
-        FROM (SELECT station_id, ingest_seq, dateutc, {texts} FROM {SCREENED} WHERE reason IS NULL))"""
+        FROM (SELECT station_id, ingest_seq, dateutc, {texts}
+              FROM {SCREENED} WHERE reason IS NULL))"""
 
 
 def merged(*sources: str) -> str:
@@ -179,9 +182,8 @@ def hours(readings: str = READINGS) -> str:
     """Each station's calendar of hours."""
     return f"""(
         SELECT station_id, hour, month(hour)::INT AS month
-        FROM (SELECT station_id,
-                     unnest(generate_series(min(dateutc)::DATE::TIMESTAMP,
-                                            max(dateutc) + INTERVAL 1 HOUR, INTERVAL 1 HOUR)) AS hour
+        FROM (SELECT station_id, unnest(generate_series(min(dateutc)::DATE::TIMESTAMP,
+                         max(dateutc) + INTERVAL 1 HOUR, INTERVAL 1 HOUR)) AS hour
               FROM {recent(readings)} GROUP BY station_id))"""
 
 
@@ -211,7 +213,8 @@ def zoned(readings: str) -> str:
     """Readings with their station's ``zone`` and ``region``, ``local_time`` and ``day``."""
     return f"""(
         SELECT *, {local("dateutc", "zone")} AS local_time, local_time::DATE AS day
-        FROM (SELECT r.*, coalesce(known.name, {HOME}) AS zone, coalesce(region, 'unknown') AS region
+        FROM (SELECT r.*, coalesce(known.name, {HOME}) AS zone,
+                     coalesce(region, 'unknown') AS region
               FROM {readings} r LEFT JOIN stations USING (station_id)
               LEFT JOIN (SELECT name FROM pg_timezone_names()
                          WHERE name NOT LIKE 'SystemV/%'
@@ -227,4 +230,5 @@ NEIGHBOURS = """(
                * sin(radians(b.longitude - a.longitude) / 2) ** 2))) AS distance_km
     FROM located a JOIN located b ON a.station_id <> b.station_id
     WHERE distance_km <= 25
-    QUALIFY row_number() OVER (PARTITION BY a.station_id ORDER BY distance_km, b.station_id) <= 5)"""
+    QUALIFY row_number() OVER (PARTITION BY a.station_id ORDER BY distance_km, b.station_id) <= 5
+)"""

@@ -25,7 +25,8 @@ def day_spine(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily rain counter at every reading, under its day; an empty day has a row of nulls."""
     readings = filters.readings_since(load(spark, data_dir, "readings"))
-    return spines.join_days(spines.day_spine(readings), readings.select(*READING_KEY, "dailyrainin"))
+    counters = readings.select(*READING_KEY, "dailyrainin")
+    return spines.join_days(spines.day_spine(readings), counters)
 
 
 def daily_rainfall(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,4 +66,5 @@ def monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def regional_rainfall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily rain across each region's stations."""
-    return climate.regional_rainfall(_local_days(spark, data_dir), load(spark, data_dir, "stations"))
+    stations = load(spark, data_dir, "stations")
+    return climate.regional_rainfall(_local_days(spark, data_dir), stations)

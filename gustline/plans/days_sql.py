@@ -56,7 +56,8 @@ DAILY_SUMMARY = f"""
     SELECT station_id, day, count(*) AS n_readings, min(tempf) AS min_temp_f,
            max(tempf) AS max_temp_f, avg(tempf) AS avg_temp_f, avg(windspeedmph) AS avg_wind_mph,
            max(windgustmph) AS max_gust_mph,
-           first(dateutc ORDER BY windgustmph DESC, dateutc) FILTER (windgustmph IS NOT NULL) gust_at,
+           first(dateutc ORDER BY windgustmph DESC, dateutc)
+               FILTER (windgustmph IS NOT NULL) AS gust_at,
            max(dailyrainin) AS rain_in
     FROM {_OWN_DAYS} GROUP BY ALL"""
 

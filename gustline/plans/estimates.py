@@ -47,7 +47,8 @@ def indoor_response(spark: SparkSession, data_dir: str) -> DataFrame:
 def thermometer_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each thermometer reads too high or low."""
     neighbours = nearest_neighbours(load(spark, data_dir, "stations"))
-    return bias.thermometer_bias(bias.thermometer_links(load(spark, data_dir, "readings"), neighbours))
+    links = bias.thermometer_links(load(spark, data_dir, "readings"), neighbours)
+    return bias.thermometer_bias(links)
 
 
 def reading_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The exact parts of ``plans.estimates`` as DuckDB SQL: whole results, or the truth to measure by."""
+"""What is exact in ``plans.estimates`` as DuckDB SQL: a result, or the truth to measure it by."""
 
 from gustline.plans import common_sql as sql
 

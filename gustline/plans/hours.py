@@ -30,12 +30,14 @@ def hour_spine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Temperature and wind at every reading, under its hour; an empty hour has a row of nulls."""
-    return spines.join_hours(hour_spine(spark, data_dir), _outdoor_readings(spark, data_dir))
+    readings = _outdoor_readings(spark, data_dir)
+    return spines.join_hours(spines.hour_spine(readings), readings)
 
 
 def join_hours_complete(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every complete reading under its hour; an hour without one has a row of nulls."""
-    return spines.join_hours_complete(hour_spine(spark, data_dir), _outdoor_readings(spark, data_dir))
+    readings = _outdoor_readings(spark, data_dir)
+    return spines.join_hours_complete(spines.hour_spine(readings), readings)
 
 
 def hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gustline.jobs.validate import validate_readings
-from gustline.operators import filters, neighbours, quality, rain, ranking, signals
+from gustline.operators import cross_checks, filters, neighbours, quality, rain, ranking, signals
 from gustline.schema import READING_KEY
 from gustline.sources.inputs import input_path, load
 from gustline.sources.scratch import scratch_folder, settle
@@ -80,5 +80,5 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def neighbour_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's hourly temperature beside that of its neighbours."""
-    temperatures = settle(neighbours.hourly_temperatures(load(spark, data_dir, "readings")))
-    return neighbours.neighbour_check(temperatures, settle(nearest_neighbours(spark, data_dir)))
+    temperatures = settle(cross_checks.hourly_temperatures(load(spark, data_dir, "readings")))
+    return cross_checks.neighbour_check(temperatures, nearest_neighbours(spark, data_dir))

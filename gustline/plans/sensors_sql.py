@@ -55,7 +55,8 @@ RESAMPLE_TEMPERATURE = f"""
                * ({sql.seconds("dateutc", "grid_utc")} / {sql.seconds("dateutc", "next_utc")}),
            true
     FROM pairs
-    WHERE dateutc < grid_utc AND grid_utc < next_utc AND {sql.seconds("dateutc", "next_utc")} < 300"""
+    WHERE dateutc < grid_utc AND grid_utc < next_utc
+      AND {sql.seconds("dateutc", "next_utc")} < 300"""
 
 RAIN_INCREMENTS = f"""
     WITH steps AS (
@@ -93,8 +94,8 @@ ROLLING_RAIN_PEAKS = f"""
 SENSOR_QUALITY = f"""
     SELECT station_id, dateutc, field, 'range' AS fault, value
     FROM (SELECT station_id, dateutc,
-                 unnest(['tempf', 'humidity', 'winddir', 'windspeedmph', 'windgustmph', 'baromrelin'])
-                     AS field,
+                 unnest(['tempf', 'humidity', 'winddir', 'windspeedmph', 'windgustmph',
+                         'baromrelin']) AS field,
                  unnest([tempf, humidity, winddir, windspeedmph, windgustmph, baromrelin]) AS value,
                  unnest([-60, 1, 0, 0, 0, 25]) AS low, unnest([140, 100, 360, 200, 200, 33]) AS high
           FROM {sql.READINGS})
@@ -119,7 +120,8 @@ def _changes(field: str) -> str:
     having = sql.segmented(f"(SELECT * FROM {sql.READINGS} WHERE {field} IS NOT NULL)")
     return f"""(
         SELECT *, count(*) FILTER (changed) OVER {sql.IN_TIME_ORDER} AS changes
-        FROM (SELECT *, {field} <> lag({field}) OVER {sql.IN_TIME_ORDER} AS changed FROM {having}))"""
+        FROM (SELECT *, {field} <> lag({field}) OVER {sql.IN_TIME_ORDER} AS changed
+              FROM {having}))"""
 
 
 STUCK_SENSORS = f"""
@@ -148,5 +150,6 @@ NEIGHBOUR_CHECK = f"""
     SELECT station_id, hour, temp_f::DOUBLE AS temp_f, middle::DOUBLE AS neighbour_temp_f,
            n_neighbours, abs(own.temp_f - middle) > 5 AS suspect
     FROM around LEFT JOIN own USING (station_id, hour)
-    JOIN (SELECT station_id, min(hour) AS lo, max(hour) AS hi FROM own GROUP BY ALL) USING (station_id)
+    JOIN (SELECT station_id, min(hour) AS lo, max(hour) AS hi FROM own GROUP BY ALL)
+        USING (station_id)
     WHERE hour BETWEEN lo AND hi"""

@@ -5,7 +5,8 @@ from gustline.plans import common_sql as sql
 READING_GAPS = f"SELECT station_id, dateutc, gap_s FROM {sql.segmented()}"
 
 CLOSE_INTERVALS = f"""
-    SELECT station_id, dateutc, lead(dateutc, 1, {sql.OPEN_END}) OVER {sql.IN_TIME_ORDER} valid_until
+    SELECT station_id, dateutc,
+           lead(dateutc, 1, {sql.OPEN_END}) OVER {sql.IN_TIME_ORDER} AS valid_until
     FROM {sql.READINGS}"""
 
 SEGMENTS = f"""
@@ -23,12 +24,14 @@ _STEPS = f"""(
     SELECT *, greatest(dateutc, midnight) AS begins, least(next, midnight + INTERVAL 1 DAY) AS ends,
            {sql.seconds("dateutc", "next")} >= 300 AS is_outage
     FROM (SELECT *, unnest(generate_series(dateutc::DATE::TIMESTAMP, next, INTERVAL 1 DAY)) midnight
-          FROM (SELECT station_id, dateutc, lead(dateutc, 1, dateutc) OVER {sql.IN_TIME_ORDER} AS next
+          FROM (SELECT station_id, dateutc,
+                       lead(dateutc, 1, dateutc) OVER {sql.IN_TIME_ORDER} AS next
                 FROM {sql.recent()})))"""
 
 STATION_UPTIME = f"""
     SELECT station_id, midnight::DATE AS date_utc, count(*) FILTER (begins = dateutc) AS n_readings,
-           sum(CASE WHEN is_outage THEN 0 ELSE {sql.seconds("begins", "ends")} END)::BIGINT covered_s,
+           sum(CASE WHEN is_outage THEN 0 ELSE {sql.seconds("begins", "ends")} END)::BIGINT
+               AS covered_s,
            count(*) FILTER (is_outage AND begins = dateutc) AS n_outages
     FROM {_STEPS} GROUP BY ALL"""
 
@@ -110,7 +113,8 @@ RAIN_SYSTEMS = f"""
         FROM {sql.runs()} WHERE kind = 'rain'),
     links AS MATERIALIZED (
         SELECT unnest([a.id, b.id]) AS id, unnest([b.id, a.id]) AS other
-        FROM runs a JOIN {sql.NEIGHBOURS} USING (station_id) JOIN runs b ON b.station_id = neighbour_id
+        FROM runs a JOIN {sql.NEIGHBOURS} USING (station_id)
+        JOIN runs b ON b.station_id = neighbour_id
         WHERE a.started_utc <= b.ended_utc AND b.started_utc <= a.ended_utc),
     reached AS (
         SELECT id, id AS origin FROM runs

@@ -9,7 +9,7 @@ from gustline.schema import READINGS
 from gustline.sources.inputs import input_path, load, read_files
 from gustline.sources.readings_table import ReadingsTable, write_readings
 from gustline.sources.scratch import scratch_folder
-from gustline.streaming import collector, live_tables, silence
+from gustline.streaming import collector, feed_rates, live_tables, silence
 from gustline.streaming.replay import replay
 
 
@@ -110,3 +110,11 @@ def stream_silence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = load(spark, data_dir, "requests")
     replay(requests, work, lambda feed: silence.stream_silence_alerts(spark, feed, alerts))
     return silence.alerts_table(spark, alerts).read()
+
+
+def stream_feed_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests, rejects and late reports that a stream counts per station and quarter hour."""
+    work, _, rates = _workspace(spark, "stream-feed-rates")
+    requests = load(spark, data_dir, "requests")
+    replay(requests, work, lambda feed: feed_rates.stream_feed_rates(spark, feed, rates))
+    return feed_rates.feed_rates_table(spark, rates).read()

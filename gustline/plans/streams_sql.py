@@ -33,3 +33,10 @@ STREAM_SILENCE_ALERTS = f"""
            lead(received_at) OVER (PARTITION BY station_id ORDER BY received_at) AS resumed_at
     FROM (SELECT DISTINCT station_id, received_at FROM {sql.REQUESTS})
     QUALIFY coalesce(resumed_at, max(received_at) OVER ()) >= last_seen + INTERVAL 300 SECOND"""
+
+STREAM_FEED_RATES = f"""
+    SELECT station_id, time_bucket(INTERVAL 15 MINUTE, received_at) AS window_start,
+           count(*) AS n_requests, count(reason) AS n_rejected,
+           count(*) FILTER (reason IS NULL AND received_at >= dateutc + INTERVAL 5 MINUTE) AS n_late
+    FROM (SELECT DISTINCT station_id, ingest_seq, received_at, dateutc, reason FROM {sql.SCREENED})
+    GROUP BY ALL"""

@@ -111,6 +111,10 @@ class DatedTable:
             rows = rows.filter(~replaced).unionByName(staged)
         return rows if partitions is None else rows.filter(self._is_in(partitions))
 
+    def periods(self) -> list[str]:
+        """The names of the table's date folders."""
+        return [name for name in self.folder.names() if name.startswith(f"{self.layout.name}=")]
+
     def partitions_of(self, rows: DataFrame) -> list[Partition]:
         """The partitions that rows belong in. There is at most one per date and shard."""
         placed = rows.withColumns(self.layout.columns).select(*self.layout.partition)
@@ -135,15 +139,17 @@ class DatedTable:
         rows: DataFrame,
         version: str | None = None,
         partitions: Collection[Partition] | None = None,
+        replace_equal: bool = True,
     ) -> list[Partition]:
         """Merge rows in by key and return the partitions touched; the others are not even listed.
 
-        The row with the highest ``version`` wins, the new one on a tie. A caller that already
+        ``version`` and ``replace_equal`` are those of ``merge.upsert``. A caller that already
         knows the rows' ``partitions`` saves a pass over them.
         """
         self.recover()
         touched = self.partitions_of(rows) if partitions is None else sorted(partitions)
-        merged = upsert(self.scan(touched), self._placed(rows), self._order, version, in_key_order=True)
+        stored, placed = self.scan(touched), self._placed(rows)
+        merged = upsert(stored, placed, self._order, version, replace_equal, in_key_order=True)
         if self._folders(touched):
             self.rewrite(merged)
         elif touched:
@@ -194,7 +200,7 @@ class DatedTable:
         if partitions is None:
             return [self.folder.path] if self.folder.exists() else []
         wanted = {f"{self.layout.name}={partition.period}" for partition in partitions}
-        return [f"{self.folder.path}/{name}" for name in self.folder.names() if name in wanted]
+        return [f"{self.folder.path}/{name}" for name in self.periods() if name in wanted]
 
     def _published(self, partitions: Collection[Partition] | None) -> DataFrame:
         folders = self._folders(partitions)

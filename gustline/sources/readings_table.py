@@ -37,7 +37,7 @@ class ReadingsTable(DatedTable):
     @property
     def fields(self) -> Fields:
         """The report fields that the table stores."""
-        return {field.name: field.dataType for field in self.schema if field.name not in ARRIVAL_KEY}
+        return {f.name: f.dataType for f in self.schema if f.name not in ARRIVAL_KEY}
 
     def create_if_absent(self) -> "ReadingsTable":
         """Make sure that the table exists and is ready for a writer, and return it."""
@@ -65,10 +65,13 @@ class ReadingsTable(DatedTable):
         return readings.select("*", *(F.lit(None).cast(f.dataType).alias(f.name) for f in lacking))
 
     def merge(
-        self, readings: DataFrame, partitions: list[Partition] | None = None
+        self,
+        readings: DataFrame,
+        partitions: list[Partition] | None = None,
+        replace_equal: bool = True,
     ) -> list[Partition]:
         """Upsert readings of any age: the last arrival replaces the whole row. Safe to repeat."""
-        return self.upsert(self.conform(readings), "ingest_seq", partitions)
+        return self.upsert(self.conform(readings), "ingest_seq", partitions, replace_equal)
 
     def _note(self, schema: StructType) -> None:
         self._version += 1
@@ -77,14 +80,20 @@ class ReadingsTable(DatedTable):
 
 
 def write_readings(readings: DataFrame, path: str, shards: int = 1) -> ReadingsTable:
-    """Bulk-load readings that the table does not hold yet, creating it if absent."""
+    """Store readings, which must be unique per station and second, creating the table if absent.
+
+    The first load is a plain write. Any later one is a merge, so a repeated load does no harm.
+    """
     table = ReadingsTable(readings.sparkSession, path, shards).create_if_absent()
-    table.append(table.conform(readings))
+    if table.periods():
+        table.merge(readings)
+    else:
+        table.append(table.conform(readings))
     return table
 
 
 def merge_readings(readings: DataFrame, path: str) -> ReadingsTable:
-    """Upsert readings into the table, creating it if absent."""
+    """Upsert reports, repeats and corrections included, creating the table if absent."""
     table = ReadingsTable(readings.sparkSession, path).create_if_absent()
     table.merge(readings)
     return table

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 
 from gustline.sources.files import Location
 
-# How the names of the files that Spark writes for an unpartitioned table begin.
-_WRITTEN_BY_SPARK = ("part-", "_", ".")
+# How the names in the folder of a result begin, whether its writing was finished or not.
+_WRITTEN_BY_SPARK = ("part-", "_SUCCESS", "_temporary", "__magic", ".part-", "._SUCCESS")
 
 
 def materialize(rows: DataFrame, path: str | None = None, view: str | None = None) -> DataFrame:

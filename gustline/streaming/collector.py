@@ -10,23 +10,10 @@ from gustline.defaults import COMPACTION_INTERVAL_S
 from gustline.jobs.collect import quarantine
 from gustline.jobs.concurrency import side_by_side
 from gustline.operators import ingest
-from gustline.operators.merge import (
-    STATUS_FIELDS,
-    advance_status,
-    continue_carry_forward,
-    station_status,
-)
+from gustline.operators.merge import STATUS_FIELDS, advance_status, carry_forward, station_status
 from gustline.operators.ranking import top_k
 from gustline.operators.spreading import across_cores
-from gustline.schema import (
-    BIGINT,
-    INCOMING_READINGS,
-    READINGS,
-    REPORT_FIELDS,
-    REQUESTS,
-    TEXT,
-    struct_of,
-)
+from gustline.schema import BIGINT, REPORT_FIELDS, REQUESTS, TEXT, struct_of
 from gustline.sources.compaction import compact
 from gustline.sources.files import Location
 from gustline.sources.readings_table import ReadingsTable
@@ -51,7 +38,7 @@ def stream_readings(spark: SparkSession, feed: Feed, output_path: str) -> Stream
 def stream_upsert(spark: SparkSession, feed: Feed, table_path: str) -> StreamingQuery:
     """Keep a readings table current from typed reports, in whatever order they land."""
     table = ReadingsTable(spark, table_path).create_if_absent()
-    return feed.for_each_batch(spark, INCOMING_READINGS, lambda batch, _: table.merge(batch))
+    return feed.for_each_batch(spark, table.schema, lambda batch, _: table.merge(batch))
 
 
 class _MergerWithStatus:
@@ -68,15 +55,12 @@ class _MergerWithStatus:
 
     def merge(self, readings: DataFrame, batch_id: int) -> None:
         """Handle one batch of typed readings."""
-        partitions = self.table.partitions_of(readings)
-
-        def next_status() -> DataFrame:
-            before = self._memory.before(batch_id) if batch_id else station_status(self.table.read())
-            return advance_status(before, self.table.read(partitions), readings)
-
+        table, memory = self.table, self._memory
+        partitions = table.partitions_of(readings)
+        before = memory.before(batch_id) if batch_id else station_status(table.read())
         # Which keys are new can be told only before the merge, so that is remembered first.
-        status = self._memory.after(batch_id, next_status)
-        self.table.merge(readings, partitions)
+        status = memory.after(batch_id, advance_status(before, table.read(partitions), readings))
+        table.merge(readings, partitions)
         materialize(status.select(*STATUS.names), self._status_path)
 
 
@@ -85,7 +69,7 @@ def stream_status(
 ) -> StreamingQuery:
     """Upsert typed reports, and keep each station's row count and last arrival current."""
     merger = _MergerWithStatus(spark, feed, table_path, status_path)
-    return feed.for_each_batch(spark, INCOMING_READINGS, merger.merge)
+    return feed.for_each_batch(spark, merger.table.schema, merger.merge)
 
 
 def collector_service(
@@ -123,15 +107,23 @@ def collector_service(
 def stream_carry_forward(spark: SparkSession, feed: Feed, table_path: str) -> StreamingQuery:
     """Fill the omitted fields of typed reports from earlier ones, then upsert them.
 
-    Files must land in each station's arrival order. The memory is each station's last filled
-    report, and a report that is no newer than that is taken for a repeat.
+    The memory is each station's last filled report, so files must land in each station's arrival
+    order. A report that comes too late for that is stored, but not filled from earlier batches.
     """
     table = ReadingsTable(spark, table_path).create_if_absent()
-    memory = BatchMemory(spark, feed, "last_reports", READINGS)
+    memory = BatchMemory(spark, feed, "last_reports", table.schema)
+    carried = [name for name in table.fields if name != "dateutc"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        filled = settle(continue_carry_forward(memory.before(batch_id), batch))
-        table.merge(filled.filter("is_new"))
-        memory.after(batch_id, lambda: top_k(filled, [F.desc("ingest_seq")], 1))
-
-    return feed.for_each_batch(spark, INCOMING_READINGS, handle)
+        remembered = memory.before(batch_id).withColumn("is_new", F.lit(False))
+        both = remembered.unionByName(batch.withColumn("is_new", F.lit(True)))
+        filled = settle(carry_forward(both, carried))
+        newest = top_k(filled, [F.desc("ingest_seq"), "is_new"], 1)
+        # A repeat of an old report can no longer be filled, so what was stored for it must stay.
+        side_by_side(
+            spark,
+            lambda: table.merge(filled.filter("is_new"), replace_equal=False),
+            lambda: memory.after(batch_id, newest),
+        )
+
+    return feed.for_each_batch(spark, table.schema, handle)

@@ -1,7 +1,7 @@
 """A landing folder read as a stream.
 
-The streams set no watermark, because a correction must be accepted at any age. What they know
-lives in tables instead of the state store, and every batch can be repeated after a crash.
+Streams of readings set no watermark, because a correction must be accepted at any age. What they
+know lives in tables instead of the state store, and every batch can be repeated after a crash.
 """
 
 from collections.abc import Callable

@@ -18,7 +18,7 @@ from gustline.operators import runs, segments
 from gustline.operators.climate import local_days
 from gustline.operators.rollups import HOURLY, occupied_hours
 from gustline.operators.stretches import StretchRule
-from gustline.schema import BIGINT, DOUBLE, INCOMING_READINGS, INSTANT, STATIONS, TEXT, struct_of
+from gustline.schema import BIGINT, DOUBLE, INSTANT, STATIONS, TEXT, struct_of
 from gustline.sources.dated_table import DatedTable, Layout, Partition, by_utc_date
 from gustline.sources.inputs import read_files
 from gustline.sources.readings_table import ReadingsTable
@@ -36,7 +36,7 @@ def _follow(
     def handle(batch: DataFrame, _: int) -> None:
         refresh(readings.merge(batch))
 
-    return feed.for_each_batch(readings.spark, INCOMING_READINGS, handle)
+    return feed.for_each_batch(readings.spark, readings.schema, handle)
 
 
 def live_hourly_table(spark: SparkSession, path: str, shards: int = 1) -> DatedTable:

@@ -1,7 +1,5 @@
 """What a stream remembers about each station from one batch to the next."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -32,10 +30,10 @@ class BatchMemory:
             raise FileNotFoundError(f"{self._folder.path} has no memory of batch {batch_id - 1}")
         return self._read(batch_id - 1)
 
-    def after(self, batch_id: int, derive: Callable[[], DataFrame]) -> DataFrame:
-        """The memory that a batch leaves. It is derived once, however often the batch is tried."""
+    def after(self, batch_id: int, rows: DataFrame) -> DataFrame:
+        """Store and return the memory that a batch leaves. A repeated batch keeps its first one."""
         if not self._seal(batch_id).exists():
-            materialize(derive().select(*self._schema.names), self._slot(batch_id).path)
+            materialize(rows.select(*self._schema.names), self._slot(batch_id).path)
             self._seal(batch_id).touch()
         return self._read(batch_id)
 
@@ -43,7 +41,7 @@ class BatchMemory:
         return self._folder / f"slot-{batch_id % 2}"
 
     def _seal(self, batch_id: int) -> Location:
-        return self._slot(batch_id) / f"_BATCH_{batch_id}"
+        return self._slot(batch_id) / f"_SUCCESS_OF_BATCH_{batch_id}"
 
     def _read(self, batch_id: int) -> DataFrame:
         return self._spark.read.schema(self._schema).parquet(self._slot(batch_id).path)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gustline.functions.columns import one_if, sum_of
+from gustline.functions.columns import one_if
 from gustline.streaming.feed import Feed
 
 
@@ -24,9 +24,10 @@ def replay(
     """
     feed = Feed(landing=f"{folder}/landing", checkpoint=f"{folder}/checkpoint")
     position = F.col(order).cast("long")
-    shares = [(number + 1) / deliveries for number in range(deliveries)]
-    limits = recorded.agg(F.percentile_approx(position, shares, 100)).first()[0] or [0]
-    delivery = sum_of(one_if(position > limit) for limit in limits)
-    for number in range(len(limits)):
+    shares = [number / deliveries for number in range(deliveries)]
+    lower_bounds = recorded.agg(F.percentile_approx(position, shares, 100)).first()[0] or [0]
+    # The first and the last delivery are open-ended, so inexact bounds cannot lose a row.
+    delivery = sum((one_if(position > bound) for bound in lower_bounds[1:]), F.lit(0))
+    for number in range(len(lower_bounds)):
         recorded.filter(delivery == number).write.mode("append").parquet(feed.landing)
         start(feed).awaitTermination()

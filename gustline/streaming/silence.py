@@ -74,6 +74,6 @@ def stream_silence_alerts(
         )
         alerts.upsert(settle(_changed_alerts(before, heard, silence_s * _SECOND_US)))
         last_heard = heard.groupBy("station_id").agg(F.max("heard_us").alias("heard_us"))
-        memory.after(batch_id, lambda: last_heard)
+        memory.after(batch_id, last_heard)
 
     return feed.for_each_batch(spark, REQUESTS, handle)

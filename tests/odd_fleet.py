@@ -38,8 +38,9 @@ VALUES = {
     "winddir": [0, 11, 12, 348, 349, 360, 361, -1],
 }
 
-BAD_NUMBERS = ["", " 5", "5 ", "NaN", "inf", "7d", "0x10", "1e999", "1e2", "5.", ".5", "+3", "-", "e"]
-BAD_NUMBERS += ["٣", "1_0", "2147483648", "-2147483648", "52.0", "37.5", "1.2.3", "5\n", "$1", "\\"]
+BAD_NUMBERS = ["", " 5", "5 ", "NaN", "inf", "7d", "0x10", "1e999", "-", "e", "٣", "1_0", "1.2.3"]
+BAD_NUMBERS += ["5\n", "$1", "\\", "1e2", "5.", ".5", "+3", "2147483648", "-2147483648", "37.5"]
+ODD_PIECES = ["", "=", "x", "a=b=c", "uv=tempf=1", "TEMPF=1", "tempf=", "xtempf=8", "pm25=2"]
 BAD_TIMES = ["", "now", "2023-02-30+10:00:00", "2023-02-01+24:00:00", "2023-02-01+23:59:60"]
 BAD_TIMES += ["2023-2-1+10:00:00", "2023-02-01T10:00:00", "2023-02-01+10:00:00\n"]
 PREFIXES = ["/data/report/", "/?", "GET /a/b?", "", "/x=1/"]
@@ -72,7 +73,8 @@ def _feed(history: list[dict], rng: random.Random) -> list[dict]:
     received = datetime(2024, 11, 4, 20)
     for number in range(1, 300):
         report = {**history[number], "ingest_seq": last["ingest_seq"] + number * 40_000}
-        report["dateutc"] = last["dateutc"] + timedelta(seconds=100 * (number - rng.choice([0, 0, 2])))
+        step = number - rng.choice([0, 0, 2])
+        report["dateutc"] = last["dateutc"] + timedelta(seconds=100 * step)
         if rng.random() < 0.1:
             stored = rng.choice(history)
             report["dateutc"] = stored["dateutc"]
@@ -96,39 +98,47 @@ def _as_request(report: dict, rng: random.Random) -> str | None:
     texts = _as_text(report, rng)
     texts["dateutc"] = texts["dateutc"].replace(" ", "+")
     pieces = [f"{name}={text}" for name, text in texts.items() if rng.random() < 0.97]
-    extras = ["", "=", "x", "a=b=c", "uv=tempf=1", "TEMPF=1", "tempf=", "tempf=9", "xtempf=8", "pm25=2"]
     if rng.random() < 0.3:
-        pieces.insert(rng.randrange(len(pieces) + 1), rng.choice(extras))
+        pieces.insert(rng.randrange(len(pieces) + 1), rng.choice([*ODD_PIECES, "tempf=9"]))
     request = rng.choice(PREFIXES) + "&".join(pieces) + rng.choice(["", " HTTP/1.1", " HTTP/1.1"])
     return rng.choice([request] * 30 + [request[: rng.randrange(len(request))], "", None])
 
 
-def odd_stations(seed: int = 7) -> dict[str, list[dict]]:
-    """Records of the odd stations for each input."""
+def _copies(history: list[dict], rng: random.Random) -> list[dict]:
+    """Two overlapping untyped copies of a part of a history, each with rows missing."""
+    by_key = {}
+    for day in (1, 2):
+        for stored in rng.sample(history[700:840], 110):
+            row = {**_as_text(stored, rng), "station_id": stored["station_id"]}
+            by_key[day, row["dateutc"]] = {**row, "copied_at": datetime(2024, 4, day)}
+    return list(by_key.values())
+
+
+def odd_stations(seed: int) -> dict[str, list[dict]]:
+    """Records of the odd stations for each input. They stand close together on the date line."""
     rng = random.Random(seed)
     inputs = {name: [] for name in SCHEMAS}
+    inputs["readings"] = [{"station_id": "once", "ingest_seq": 1, "dateutc": datetime(2024, 1, 1)}]
     for number, (station, zone) in enumerate(ZONES.items()):
         history = _history(station, rng)
         inputs["readings"] += history
+        inputs["collector_copies"] += _copies(history, rng)
         for report in _feed(history, rng):
             request = _as_request(report, rng)
-            capture = request and request + rng.choice(["\r\nHost: x y\r\n", "\nstationtype=2 ", ""])
-            repeated = [{**report, "request": request, "capture": capture}] * rng.choice([1, 1, 1, 3])
+            headers = rng.choice(["\r\nHost: x y\r\n", "\nstationtype=2 ", ""])
+            sent = {**report, "request": request, "capture": request and request + headers}
             for feed in ("incoming_readings", "requests", "captures"):
-                inputs[feed] += repeated
-        for day in (1, 2):
-            inputs["collector_copies"] += [
-                {"station_id": station, "copied_at": datetime(2024, 4, day), **_as_text(stored, rng)}
-                for stored in history[700 : 800 + 20 * day]
-                if rng.random() < 0.9
-            ]
+                inputs[feed] += [sent] * rng.choice([1, 1, 1, 3])
         if zone is not None:
-            place = {"latitude": 10 + number // 3 / 50, "longitude": rng.choice([179.99, -179.98])}
-            region = rng.choice(["unknown", "Unknown", "", None])
-            inputs["stations"].append({"station_id": station, "time_zone": zone, "region": region, **place})
-    copies = {(r["station_id"], r["copied_at"], r["dateutc"]): r for r in inputs["collector_copies"]}
-    inputs["collector_copies"] = list(copies.values())
-    inputs["readings"].append({"station_id": "odd-once", "ingest_seq": 1, "dateutc": datetime(2024, 1, 1)})
+            inputs["stations"].append(
+                {
+                    "station_id": station,
+                    "time_zone": zone,
+                    "region": rng.choice(["unknown", "Unknown", "", None]),
+                    "latitude": 10 + number // 3 / 50,
+                    "longitude": rng.choice([179.99, -179.98]),
+                }
+            )
     return inputs
 
 

@@ -25,8 +25,8 @@ def at(when: float | str) -> datetime:
 
 def reading(when, seq=1, station="a", **fields) -> dict:
     """A typed report, received when it was taken."""
-    time = at(when)
-    return {"station_id": station, "ingest_seq": seq, "dateutc": time, "received_at": time, **fields}
+    times = dict.fromkeys(["dateutc", "received_at"], at(when))
+    return {"station_id": station, "ingest_seq": seq, **times, **fields}
 
 
 def logged(column: str, texts, station="a", first_seq=1) -> list[dict]:
@@ -89,8 +89,9 @@ def assert_same(actual: pa.Table, expected: pa.Table, inexact=()) -> None:
     exact = [name for name in actual.column_names if name not in inexact]
     order = [(name, "ascending") for name in exact]
     actual, expected = actual.sort_by(order), expected.sort_by(order)
-    if not actual.select(exact).equals(expected.select(exact)):
-        for got, wanted in zip(actual.select(exact).to_pylist(), expected.select(exact).to_pylist()):
-            assert got == wanted
+    got, wanted = actual.select(exact), expected.select(exact)
+    if not got.equals(wanted):
+        for got_row, wanted_row in zip(got.to_pylist(), wanted.to_pylist()):
+            assert got_row == wanted_row
     for name in inexact:
         np.testing.assert_allclose(actual[name], expected[name], rtol=1e-9, atol=1e-9, err_msg=name)

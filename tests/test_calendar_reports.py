@@ -129,12 +129,8 @@ def test_streaks_take_any_labelled_conditions(one_night):
 def test_local_time_repeats_in_autumn_and_skips_in_spring(spark):
     times = ["2023-03-12 09:30", "2023-03-12 10:30", "2023-11-05 08:30", "2023-11-05 09:30"]
     local = register.localize(frame(spark, map(reading, times)))
-    assert [(t.hour, s // 3600) for _, t, s in rows(local, "dateutc", "local_time", "utc_offset_s")] == [
-        (1, -8),
-        (3, -7),
-        (1, -7),
-        (1, -8),
-    ]
+    found = rows(local, "dateutc", "local_time", "utc_offset_s")
+    assert [(t.hour, s // 3600) for _, t, s in found] == [(1, -8), (3, -7), (1, -7), (1, -8)]
 
 
 @pytest.mark.parametrize(

@@ -39,8 +39,9 @@ def test_means_and_ranges_equal_the_decimal_ones(spark, places):
 
 def test_nulls_are_skipped_and_absurd_values_do_not_fail(spark):
     groups = [[None], [None, 2.0], [1e200, 3e200], [1e-300]]
-    assert per_group(spark, groups, rounded_mean("tempf", 3)) == [None, 2.0, pytest.approx(2e200), 0]
-    assert per_group(spark, groups, rounded_range("tempf", 3)) == [None, 0, pytest.approx(2e200), 0]
+    huge = pytest.approx(2e200)
+    assert per_group(spark, groups, rounded_mean("tempf", 3)) == [None, 2.0, huge, 0]
+    assert per_group(spark, groups, rounded_range("tempf", 3)) == [None, 0, huge, 0]
 
 
 def test_a_difference_of_exactly_the_margin_does_not_exceed_it(spark):

@@ -22,7 +22,7 @@ def test_percentiles_lie_within_a_thousandth_in_rank(spark):
     values = {"many": [rng.gauss(50, 20) for _ in range(60_000)], "ties": [1.0] * 50, "one": [7.0]}
     records = [reading(0, station=name, tempf=v) for name in values for v in [*values[name], None]]
     found = rows(sketches.approx_percentiles(frame(spark, records).repartition(16)))
-    assert [row[:3] for row in found] == [(name, "tempf", len(values[name])) for name in sorted(values)]
+    assert [row[:3] for row in found] == [(s, "tempf", len(values[s])) for s in sorted(values)]
     for station, _, count, *estimated in found:
         ordered = np.sort(values[station])
         for share, estimate in zip(sketches.QUANTILES.values(), estimated):
@@ -48,7 +48,8 @@ def test_months_merge_the_sketches_of_overlapping_days(spark):
 
 def test_the_rain_forecast_beats_the_base_rate_on_held_out_hours(spark, odd_fleet):
     found = estimates.rain_next_hour(spark, odd_fleet).toArrow()
-    assert_same(found.drop_columns("probability"), run_sql(odd_fleet, estimates_sql.HELD_OUT_RAIN_HOURS))
+    examples = run_sql(odd_fleet, estimates_sql.HELD_OUT_RAIN_HOURS)
+    assert_same(found.drop_columns("probability"), examples)
     rained, chance = found["rained"].to_numpy().astype(float), found["probability"].to_numpy()
     assert ((chance >= 0) & (chance <= 1)).all()
     assert np.mean((chance - rained) ** 2) < 0.85 * rained.var()
@@ -125,7 +126,10 @@ def test_a_drifting_thermometer_and_a_blocked_gauge_are_found_and_nothing_else(s
                 "hourlyrainin": 0.0 if is_blocked else true_rain * rng.uniform(0.9, 1.1),
             }
             records.append(reading(hour * HOUR, station=station, **sensors))
-    places = [{"station_id": s, "latitude": 45 + n / 100, "longitude": 9.0} for n, s in enumerate(town)]
+    places = [
+        {"station_id": station, "latitude": 45 + number / 100, "longitude": 9.0}
+        for number, station in enumerate(town)
+    ]
 
     neighbours = nearest_neighbours(frame(spark, places, STATIONS))
     scored = anomalies.reading_anomalies(frame(spark, records), neighbours)

@@ -136,5 +136,6 @@ def test_only_the_latest_copy_counts_and_none_of_its_rows_is_lost(spark):
         ]
     ]
     latest = ingest.latest_copies(frame(spark, copies, COLLECTOR_COPIES))
-    assert rows(ingest.typed_copy_rows(latest), "dateutc", "humidity") == [(at(0), 52), (at(20), None)]
-    assert rows(ingest.unreadable_copy_rows(latest), "humidity", "reason") == [("3", "bad_timestamp")]
+    typed, unreadable = ingest.typed_copy_rows(latest), ingest.unreadable_copy_rows(latest)
+    assert rows(typed, "dateutc", "humidity") == [(at(0), 52), (at(20), None)]
+    assert rows(unreadable, "humidity", "reason") == [("3", "bad_timestamp")]

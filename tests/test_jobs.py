@@ -1,5 +1,8 @@
 """The batch jobs and the command line. Requests and secrets are made up for the tests."""
 
+import sqlite3
+from contextlib import closing
+
 import pytest
 
 from gustline import cli
@@ -9,7 +12,8 @@ from gustline.jobs.station_report import station_report
 from gustline.jobs.validate import validate_readings
 from gustline.operators.rollups import hourly_rollup
 from gustline.plans import days_sql, hours_sql, spells_sql
-from gustline.schema import CAPTURES, COLLECTOR_COPIES, REQUESTS
+from gustline.schema import CAPTURES, COLLECTOR_COPIES, MEASURES, REQUESTS
+from gustline.sources.collector_databases import read_collector_databases
 from gustline.sources.inputs import FORMAT_OPTIONS, load
 from gustline.sources.readings_table import scan_readings, write_readings
 from tests.support import (
@@ -39,7 +43,8 @@ def quarantine(tmp_path):
 
 
 def test_collecting_a_log_twice_changes_nothing(spark, tmp_path, table, quarantine):
-    log = write_file(tmp_path / "log", logged("request", [GOOD, "/favicon.ico", None]) * 2, REQUESTS)
+    requests = logged("request", [GOOD, "/favicon.ico", None])
+    log = write_file(tmp_path / "log", requests * 2, REQUESTS)
     for _ in range(2):
         stored = collect.collect_reports(spark, log, table, quarantine)
         assert rows(stored, "dateutc", "tempf") == [(at(0), 41.5)]
@@ -67,7 +72,7 @@ def test_captures_without_a_reading_are_quarantined(spark, tmp_path, table, quar
 
 
 def test_an_import_replaces_the_one_before(spark, tmp_path, table, quarantine):
-    for copied, times in enumerate([["2023-02-01 10:00:20", "now"], ["2023-02-01 10:00:00", "soon"]]):
+    for copied, times in enumerate([[str(at(20)), "now"], [str(at(0)), "soon"]]):
         copy = [{"station_id": "a", "copied_at": at(copied), "dateutc": time} for time in times]
         copies = write_file(tmp_path / "copies", copy, COLLECTOR_COPIES)
         imported = collect.import_collector_copies(spark, copies, table, quarantine)
@@ -75,6 +80,32 @@ def test_an_import_replaces_the_one_before(spark, tmp_path, table, quarantine):
     assert rows(spark.read.parquet(quarantine), "dateutc") == [("soon",)]
 
 
+def write_database(path, records):
+    measures = ", ".join(f"{name} {kind.simpleString()}" for name, kind in MEASURES.items())
+    with closing(sqlite3.connect(path)) as database, database:
+        database.execute("CREATE TABLE notes (dateutc TEXT)")
+        database.execute(f"CREATE TABLE log (stationtype TEXT, dateutc TEXT UNIQUE, {measures})")
+        database.executemany("REPLACE INTO log (dateutc, tempf, uv) VALUES (?, ?, ?)", records)
+
+
+def test_a_stand_alone_collector_can_be_moved_into_the_table(spark, tmp_path, table, quarantine):
+    files, imported = tmp_path / "old collectors", str(tmp_path / "imported")
+    files.mkdir()
+    sent = [(str(at(0)), "1", "1"), (str(at(20)), "44.1", "--"), ("now", "2", "2")]
+    write_database(files / "roof top.sqlite", [*sent, (str(at(0)), "NaN", "3")])
+    write_database(files / "unused.sqlite3", [])
+
+    texts = read_collector_databases(spark, str(files), rows_per_task=2)
+    assert rows(texts, "tempf", "uv") == [("2.0", "2"), ("44.1", "--"), ("NaN", "3")]
+    collect.import_collector_databases(spark, str(files), imported, quarantine)
+    stored = collect.load_readings(spark, imported, table)
+    assert rows(stored, "station_id", "dateutc", "tempf", "uv") == [
+        ("roof top", at(0), None, 3),
+        ("roof top", at(20), 44.1, None),
+    ]
+    assert rows(spark.read.parquet(quarantine), "dateutc") == [("now",)]
+
+
 @pytest.mark.parametrize(
     "job, statements",
     [
@@ -89,7 +120,10 @@ def test_an_import_replaces_the_one_before(spark, tmp_path, table, quarantine):
         ),
         (
             hourly_report,
-            {"hourly": hours_sql.HOURLY_ROLLUP, "hourly_complete": hours_sql.HOURLY_ROLLUP_COMPLETE},
+            {
+                "hourly": hours_sql.HOURLY_ROLLUP,
+                "hourly_complete": hours_sql.HOURLY_ROLLUP_COMPLETE,
+            },
         ),
     ],
 )

@@ -27,7 +27,8 @@ def test_the_last_arrival_replaces_the_whole_row(spark, reports):
 def test_an_older_replay_loses_and_an_equal_one_wins(spark):
     stored = frame(spark, [reading(0, seq=5, tempf=1.0), reading(20, seq=6, tempf=1.0)])
     replayed = frame(spark, [reading(0, seq=4, tempf=2.0), reading(20, seq=6, tempf=0.0)])
-    assert rows(merge.upsert_readings(stored, replayed), "ingest_seq", "tempf") == [(5, 1.0), (6, 0.0)]
+    merged = merge.upsert_readings(stored, replayed)
+    assert rows(merged, "ingest_seq", "tempf") == [(5, 1.0), (6, 0.0)]
 
 
 def test_status_shows_the_last_arrival_rather_than_the_newest_reading(spark, reports):

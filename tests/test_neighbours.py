@@ -34,14 +34,15 @@ def brute_force_neighbours(places, k, radius_km):
         cosines = np.cos(np.radians(latitudes[one])) * np.cos(np.radians(latitudes))
         km = 2 * 6371 * np.arcsin(np.sqrt(np.clip(north + cosines * east, 0, 1)))
         near = sorted((km[other], other) for other in valid if other != one)[:k]
-        pairs += [(f"{one:05d}", f"{other:05d}") for distance, other in near if distance <= radius_km]
+        pairs += [(f"{one:05d}", f"{other:05d}") for apart, other in near if apart <= radius_km]
     return sorted(pairs)
 
 
 @pytest.mark.parametrize("k, radius_km", [(5, 25.0), (2, 3.0)])
 def test_neighbours_are_exact_at_any_density_and_anywhere(spark, k, radius_km):
     rng = random.Random(k)
-    places = [place for spread in (1, 0.1, 1e-3, 1e-7) for place in town(rng, 45, -122, spread, 120)]
+    spreads = (1, 0.1, 1e-3, 1e-7)
+    places = [place for spread in spreads for place in town(rng, 45, -122, spread, 120)]
     places += [(0.0, 0.0)] * 40 + town(rng, 0, 0, 0.1, 30) + [(-122.0, 45.0)]
     places += [(90 - rng.random() / 5, rng.uniform(-180, 180)) for _ in range(40)]
     places += town(rng, 10, 180, 0.1, 40) + town(rng, 10, -180, 0.1, 40)

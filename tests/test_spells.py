@@ -60,7 +60,8 @@ def test_run_ids_hold_across_many_days(spark):
 
 def test_a_storm_needs_both_runs_to_be_long_enough(spark):
     wind, both = {"windspeedmph": 1.0}, {"windspeedmph": 1.0, "hourlyrainin": 0.2}
-    long_wind = steady(0, 1740, **wind, windgustmph=50.0) + steady(1800, 1920, **both, windgustmph=9.0)
+    long_wind = steady(0, 1740, **wind, windgustmph=50.0)
+    long_wind += steady(1800, 1920, **both, windgustmph=9.0)
     long_rain = steady(1980, 2400, hourlyrainin=0.7)
     short_wind = steady(10_000, 11_200, **both)
     found = storms.wind_driven_rain(frame(spark, long_wind + long_rain + short_wind))

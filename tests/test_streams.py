@@ -1,15 +1,17 @@
 """Streams between batches, and across crashes. The requests are made up for the tests."""
 
 from dataclasses import replace
+from functools import partial
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from gustline.schema import INCOMING_READINGS, REQUESTS, STATIONS
-from gustline.sources.readings_table import scan_readings, write_readings
-from gustline.streaming import collector, live_tables, silence
+from gustline.sources.readings_table import ReadingsTable, scan_readings, write_readings
+from gustline.streaming import collector, feed_rates, live_tables, silence
 from gustline.streaming.feed import Feed
+from gustline.streaming.replay import replay
 from tests.support import DAY, at, data_files, frame, logged, reading, rows, write_file
 
 MIDNIGHT = 14 * 3600
@@ -44,12 +46,13 @@ def output(tmp_path):
 @pytest.fixture
 def stream(spark, feed):
     """Makes a function that lands records and has a stream handle them twice, crashing once."""
+    crashing = CrashingFeed(feed.landing, feed.checkpoint)
 
     def prepare(job, *arguments, schema=INCOMING_READINGS):
         def deliver(*records):
             write_file(Path(feed.landing), records, schema)
             with pytest.raises(StreamingQueryException, match="lost the cluster"):
-                job(spark, CrashingFeed(feed.landing, feed.checkpoint), *arguments).awaitTermination()
+                job(spark, crashing, *arguments).awaitTermination()
             job(spark, feed, *arguments).awaitTermination()
 
         return deliver
@@ -71,6 +74,13 @@ def test_parsed_readings_are_appended_once_across_restarts(spark, feed, output):
     assert rows(spark.read.parquet(output), "tempf") == [(0.0,), (0.0,), (20.0,)]
 
 
+def test_a_replay_delivers_every_row_even_where_doubles_lose_digits(spark, tmp_path, table):
+    reports = frame(spark, [reading(number, seq=2**60 + number) for number in range(5)])
+    start = partial(collector.stream_upsert, spark, table_path=table)
+    replay(reports, str(tmp_path), start, order="ingest_seq")
+    assert scan_readings(spark, table).count() == 5
+
+
 def test_a_running_stream_picks_up_files_as_they_land(spark, feed, table):
     write_file(Path(feed.landing), [reading(0, seq=2, tempf=2.0), reading(DAY)], INCOMING_READINGS)
     query = collector.stream_upsert(spark, replace(feed, every_s=1), table)
@@ -94,10 +104,10 @@ def test_status_counts_a_repeated_batch_once_and_a_replacement_never(spark, stre
     assert rows(spark.read.parquet(output), "n_readings", "dateutc") == [(3, at(0))]
 
 
-def test_the_collector_quarantines_once_and_compacts_when_due(spark, stream, tmp_path, table, output):
+def test_the_collector_quarantines_once_and_compacts_when_due(spark, stream, table, output):
     for second in (-DAY, 20 - DAY):
-        write_readings(frame(spark, [reading(second, seq=0)]), table)
-    paths = (table, str(tmp_path / "quarantine"), output)
+        ReadingsTable(spark, table).append(frame(spark, [reading(second, seq=0)]))
+    paths = (table, f"{table}-quarantine", output)
     bad, first, second = logged("request", ["/robots.txt", request(0), request(20)])
 
     stream(collector.collector_service, *paths, 3600, schema=REQUESTS)(bad, first)
@@ -110,11 +120,12 @@ def test_the_collector_quarantines_once_and_compacts_when_due(spark, stream, tmp
 
 def test_values_carry_across_batches_but_never_backwards(spark, stream, table):
     deliver = stream(collector.stream_carry_forward, table)
-    deliver(reading(0, seq=1), reading(20, seq=2, uv=2))
-    deliver(reading(0, station="b"))
-    deliver(reading(0, seq=1), reading(40, seq=3), reading(60, seq=4, uv=4))
+    unfillable, filled = reading(0, seq=1), reading(40, seq=3)
+    deliver(unfillable, reading(20, seq=2, uv=2), filled)
+    deliver(reading(0, station="b"), filled)
+    deliver(unfillable, reading(60, seq=4), reading(80, seq=5, uv=5))
     stored = rows(scan_readings(spark, table), "station_id", "ingest_seq", "uv")
-    assert [uv for *_, uv in stored] == [None, 2, 2, 4, None]
+    assert [uv for *_, uv in stored] == [None, 2, 2, 2, 5, None]
 
 
 def test_a_correction_lowers_an_hourly_maximum(spark, stream, table, output):
@@ -127,7 +138,8 @@ def test_a_correction_lowers_an_hourly_maximum(spark, stream, table, output):
 
 def test_a_local_day_draws_on_both_of_its_utc_dates(spark, stream, tmp_path, table, output):
     write_readings(frame(spark, []), table, shards=3)
-    register = write_file(tmp_path / "stations", [{"station_id": "a", "time_zone": "Asia/Tokyo"}], STATIONS)
+    in_tokyo = {"station_id": "a", "time_zone": "Asia/Tokyo"}
+    register = write_file(tmp_path / "stations", [in_tokyo], STATIONS)
     deliver = stream(live_tables.stream_daily_rainfall, table, output, register)
     others = [reading(MIDNIGHT, station=name) for name in "bcdef"]
     deliver(reading(MIDNIGHT - 60, dailyrainin=0.2), reading(MIDNIGHT, dailyrainin=9.0), *others)
@@ -163,3 +175,11 @@ def test_an_alert_is_open_while_the_station_is_silent(spark, stream, output):
     assert alerts() == [("a", at(0.5), None)]
     deliver(reading(400), reading(-1000))
     assert alerts() == [("a", at(0.5), at(400))]
+
+
+def test_feed_rates_count_a_request_once_across_restarts(spark, feed, output):
+    good, bad, later = logged("request", [request(0), "/robots.txt", request(-600)])
+    for records in ([good, bad, bad], [good, later]):
+        write_file(Path(feed.landing), records, REQUESTS)
+        feed_rates.stream_feed_rates(spark, feed, output).awaitTermination()
+    assert rows(feed_rates.feed_rates_table(spark, output).read()) == [("a", at(0), 3, 1, 1)]

@@ -54,6 +54,11 @@ def test_a_merge_leaves_the_files_of_other_dates_alone(spark, path):
     assert not any(Path(path, "_staged").iterdir())
 
 
+def test_loading_the_same_readings_again_doubles_nothing(spark, path):
+    write_readings(frame(spark, [reading(0, seq=5, tempf=40.0)]), path)
+    assert temperatures(spark, path) == [40.0] * 4
+
+
 def test_a_scan_of_a_period_prunes_folders(spark, path):
     second_day = scan_readings(spark, path, since=date(2023, 2, 2), until=date(2023, 2, 3))
     for name in data_files(path):
@@ -85,9 +90,10 @@ def test_an_interrupted_merge_loses_nothing(spark, path, dying_while_committing)
 
 def test_a_merge_that_fails_while_computing_changes_nothing(spark, path):
     before = data_files(path)
-    poisoned = frame(spark, [reading(0, seq=9)]).repartition(2)
+    failing = F.raise_error("bad input").cast("double")
+    poisoned = frame(spark, [reading(0, seq=9)]).repartition(2).withColumn("tempf", failing)
     with pytest.raises(Exception, match="bad input"):
-        merge_readings(poisoned.withColumn("tempf", F.raise_error("bad input").cast("double")), path)
+        merge_readings(poisoned, path)
     assert data_files(path) == before
     assert temperatures(spark, path) == [40.0] * 4
 
@@ -116,7 +122,7 @@ def test_an_added_field_survives_writers_that_do_not_know_it(spark, path):
 @pytest.fixture
 def fragmented(spark, path):
     for second in (100, 200):
-        write_readings(frame(spark, [reading(second, uv=second)]), path)
+        ReadingsTable(spark, path).append(frame(spark, [reading(second, uv=second)]))
     return path
 
 
