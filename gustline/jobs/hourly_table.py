@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gustline.defaults import ANALYSIS_START
-from gustline.functions.clock import hour_number, utc_hour
+from gustline.functions.clock import hour_number, start_of_hour, utc_hour
 from gustline.functions.columns import row_per_label
 from gustline.operators.filters import readings_since
 from gustline.operators.rollups import HOURLY, as_hourly, fill_hours, occupied_hours
-from gustline.operators.spines import extent, hour_range, hours_between
+from gustline.operators.spines import extent, hour_range
+from gustline.operators.spreading import each_number
 from gustline.sources.dated_table import DatedTable, by_utc_month
 from gustline.sources.inputs import read_files
 from gustline.sources.readings_table import ReadingsTable, scan_readings
@@ -52,7 +53,8 @@ def _newly_spanned_hours(stored: DataFrame, touched: DataFrame) -> DataFrame:
         .join(old, "station_id", "left")
         .select("station_id", row_per_label("end", ends))
     )
-    return hours_between(ranges, F.col("from"), F.col("through")).select(*_HOUR_KEY)
+    numbers = each_number(ranges, "number", F.col("from"), F.col("through"))
+    return numbers.select("station_id", start_of_hour("number").alias("hour"))
 
 
 def refresh_hourly_table(

@@ -88,8 +88,8 @@ def station_report(
         return longest
 
     def write_daily_rainfall() -> DataFrame:
-        days = settle(rollups.rain_by_day(scan_readings(spark, table_path, since), since, zone))
-        return write(rollups.fill_days(days, zone=zone), "daily_rainfall")
+        recent = scan_readings(spark, table_path, since)
+        return write(rollups.daily_rainfall(recent, since, zone), "daily_rainfall")
 
     _, longest, daily = side_by_side(spark, write_labels, write_run_lists, write_daily_rainfall)
     return write(report_lines(reading_count(readings), longest, daily, zone, k), "report")

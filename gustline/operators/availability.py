@@ -1,16 +1,17 @@
 """When stations were reporting, and when many of them were out at once."""
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gustline.defaults import ANALYSIS_START, OUTAGE_GAP_S
-from gustline.functions.clock import DAY_S, date_of_day, day_number, slot_of
+from gustline.functions.clock import DAY_S, date_of_day, slot_of
 from gustline.functions.columns import one_if, row_per_label
 from gustline.operators.filters import readings_since
 from gustline.operators.register import with_region
-from gustline.operators.segments import reporting_stretches
+from gustline.operators.segments import reporting_spans, reporting_stretches, segment_rule
 from gustline.operators.spreading import each_number
 
 
@@ -24,26 +25,24 @@ def station_uptime(
     readings: DataFrame, since: date = ANALYSIS_START, gap_s: int = OUTAGE_GAP_S
 ) -> DataFrame:
     """Readings, seconds of unbroken reporting and outages begun, per station and UTC date."""
-    recent = readings_since(readings, since)
-    # A segment and the outage after it reach to the next segment, so they cover every date.
-    segment_days = each_number(
-        reporting_stretches(recent, gap_s),
+    rule = segment_rule(gap_s)
+    pieces = rule.pieces(reporting_spans(readings_since(readings, since), gap_s))
+    # Stitching without a gap joins nothing, but tells each day's last piece when the next starts.
+    linked = replace(rule, gap=0).stitch(pieces)
+
+    resumes = F.coalesce("next_start", "end")
+    breaks_off = resumes - F.col("end") >= gap_s
+    piece_days = each_number(
+        linked.withColumn("covered_until", F.when(breaks_off, F.col("end")).otherwise(resumes)),
         "day",
         slot_of("start", DAY_S),
-        slot_of(F.coalesce("next_start", "end"), DAY_S),
-    )
-    breaks_off = F.col("next_start").isNotNull() & (F.col("day") == slot_of("end", DAY_S))
-    coverage = segment_days.groupBy("station_id", "day").agg(
-        F.sum(_within_day("end") - _within_day("start")).alias("covered_s"),
-        F.count_if(breaks_off).alias("n_outages"),
+        slot_of(resumes, DAY_S),
     )
-    counts = recent.groupBy("station_id", day_number("dateutc").alias("day")).count()
-    return coverage.join(counts, ["station_id", "day"], "left").select(
-        "station_id",
-        date_of_day("day").alias("date_utc"),
-        F.coalesce("count", F.lit(0)).alias("n_readings"),
-        "covered_s",
-        "n_outages",
+    is_own_day = F.col("day") == slot_of("start", DAY_S)
+    return piece_days.groupBy("station_id", date_of_day("day").alias("date_utc")).agg(
+        F.sum(one_if(is_own_day) * F.col("n_readings")).alias("n_readings"),
+        F.sum(_within_day("covered_until") - _within_day("start")).alias("covered_s"),
+        F.count_if(is_own_day & breaks_off).alias("n_outages"),
     )
 
 

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gustline.defaults import ANALYSIS_START, COLD_F
-from gustline.functions.clock import day_number, local_date, slot_of
+from gustline.functions.clock import date_of_day, day_number, local_date, slot_of
 from gustline.operators.filters import plausible, readings_since
 from gustline.operators.register import with_region, with_zone
-from gustline.operators.spines import days_between, extent
+from gustline.operators.spines import fill_gaps
 
 # From this date on, every zone in the world has begun its days on a UTC quarter hour.
 _QUARTER_HOURS_SINCE = date(2012, 1, 1)
@@ -72,10 +72,10 @@ def daily_summary(days: DataFrame) -> DataFrame:
 
 def daily_rainfall_own_zone(days: DataFrame) -> DataFrame:
     """Rain from each station's first to its last local day; ``n_values`` is 0 without data."""
-    calendar = days_between(extent(days, "day"), F.col("first"), F.col("last"))
-    return calendar.join(days, ["station_id", "day"], "left").select(
+    number = F.unix_date("day")
+    return fill_gaps(days, number, first=number, last=number).select(
         "station_id",
-        "day",
+        date_of_day("number").alias("day"),
         F.coalesce("rain_count", F.lit(0)).alias("n_values"),
         F.coalesce("rain_in", F.lit(0.0)).alias("rain_in"),
     )

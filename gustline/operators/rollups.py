@@ -10,11 +10,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gustline.defaults import ANALYSIS_START, HOME_ZONE, LIST_LENGTH
-from gustline.functions.clock import local_date, local_time, utc_date, utc_hour
+from gustline.functions.clock import (
+    date_of_day,
+    hour_number,
+    local_date,
+    local_time,
+    start_of_hour,
+    utc_date,
+    utc_hour,
+)
 from gustline.functions.decimals import rounded_mean, rounded_range
 from gustline.operators.filters import is_complete, readings_since
 from gustline.operators.ranking import top_k
-from gustline.operators.spines import Bounds, days_of, extent, hour_range, hours_between
+from gustline.operators.spines import Bounds, day_range, fill_gaps, hour_range
 from gustline.schema import BIGINT, DOUBLE, INSTANT, INT, TEXT, struct_of
 
 HOURLY = struct_of(
@@ -75,8 +83,8 @@ def occupied_hours(
 
 def fill_hours(occupied: DataFrame, bounds: Bounds = "padded") -> DataFrame:
     """Add the empty hours of each station's calendar to its occupied ones."""
-    spine = hours_between(extent(occupied, "hour"), *hour_range(bounds)).drop("month")
-    return as_hourly(spine.join(occupied, ["station_id", "hour"], "left"))
+    hours = fill_gaps(occupied, hour_number("hour"), *hour_range(bounds, "hour", "hour"))
+    return as_hourly(hours.withColumn("hour", start_of_hour("number")))
 
 
 def hourly_rollup(
@@ -99,33 +107,6 @@ def hourly_listing(hourly: DataFrame, zone: str = HOME_ZONE) -> DataFrame:
     return hourly.select("station_id", local_time("hour", zone).alias("hour_local"), *figures)
 
 
-def rain_by_day(
-    readings: DataFrame, since: date = ANALYSIS_START, zone: str = HOME_ZONE
-) -> DataFrame:
-    """The highest daily counter of each local day with readings, and when they begin and end."""
-    return (
-        readings_since(readings, since)
-        .groupBy("station_id", local_date("dateutc", zone).alias("day"))
-        .agg(
-            F.max("dailyrainin").alias("rain_in"),
-            F.min("dateutc").alias("first"),
-            F.max("dateutc").alias("last"),
-        )
-    )
-
-
-def fill_days(days: DataFrame, bounds: Bounds = "padded", zone: str = HOME_ZONE) -> DataFrame:
-    """Put :func:`rain_by_day` on each station's calendar, with no rain on days without data."""
-    extents = days.groupBy("station_id").agg(
-        F.min("first").alias("first"), F.max("last").alias("last")
-    )
-    return (
-        days_of(extents, bounds, zone)
-        .join(days, ["station_id", "day"], "left")
-        .select("station_id", "month", "day", F.coalesce("rain_in", F.lit(0.0)).alias("rain_in"))
-    )
-
-
 def daily_rainfall(
     readings: DataFrame,
     since: date = ANALYSIS_START,
@@ -136,7 +117,22 @@ def daily_rainfall(
 
     The padded calendar starts on a UTC date, so it can miss a station's first local evening.
     """
-    return fill_days(rain_by_day(readings, since, zone), bounds, zone)
+    occupied = (
+        readings_since(readings, since)
+        .groupBy("station_id", local_date("dateutc", zone).alias("day"))
+        .agg(
+            F.max("dailyrainin").alias("rain_in"),
+            F.min("dateutc").alias("first"),
+            F.max("dateutc").alias("last"),
+        )
+    )
+    day = date_of_day("number")
+    return fill_gaps(occupied, F.unix_date("day"), *day_range(bounds, zone)).select(
+        "station_id",
+        F.month(day).alias("month"),
+        day.alias("day"),
+        F.coalesce("rain_in", F.lit(0.0)).alias("rain_in"),
+    )
 
 
 def wet_dry_days(daily: DataFrame) -> DataFrame:

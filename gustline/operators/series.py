@@ -19,6 +19,9 @@ STATION = ("station_id",)
 # A block spans 2**16 positions, so it holds at most 65,536 rows.
 _BLOCK_BITS = 16
 
+# The width of a block in a series of numbered hours or days.
+PERIODS_PER_BLOCK = 1024
+
 
 @dataclass(frozen=True, eq=False)
 class Order:
@@ -118,6 +121,24 @@ def look_back(
     return folded(seeded, "_block").dropna(subset="_position").drop("_position", "_block")
 
 
+def with_adjacent(rows: DataFrame, position: str, block: int) -> DataFrame:
+    """Add the ``prior`` and the ``next`` position in the station's series, null at its ends.
+
+    This reads the rows once and shuffles them twice, which suits small, costly aggregates. Rows
+    first meet those of their block. The two at its edges then meet the other edges.
+    """
+    order = Window.partitionBy(*STATION, "_block").orderBy(position)
+    adjacent = {"prior": F.lag(position).over(order), "next": F.lead(position).over(order)}
+    is_inner = F.col("prior").isNotNull() & F.col("next").isNotNull()
+    return (
+        rows.withColumn("_block", slot_of(position, block))
+        .withColumns(adjacent)
+        .withColumn("_block", F.when(is_inner, F.col("_block")))
+        .withColumns({name: F.coalesce(name, found) for name, found in adjacent.items()})
+        .drop("_block")
+    )
+
+
 def look_around(
     rows: DataFrame,
     add_columns: Callable[[DataFrame, WindowSpec], DataFrame],

@@ -22,6 +22,7 @@ from gustline.functions.clock import (
     utc_hour,
 )
 from gustline.operators.filters import complete_readings, readings_since
+from gustline.operators.series import PERIODS_PER_BLOCK, with_adjacent
 from gustline.operators.spreading import each_number
 
 Bounds = Literal["padded", "observed"]
@@ -32,40 +33,46 @@ def extent(rows: DataFrame, column: str) -> DataFrame:
     return rows.groupBy("station_id").agg(F.min(column).alias("first"), F.max(column).alias("last"))
 
 
-def days_between(rows: DataFrame, first: Column, last: Column) -> DataFrame:
-    """``station_id``, ``month`` and ``day`` for every date from ``first`` through ``last``."""
-    day = date_of_day("_number")
-    return each_number(rows, "_number", F.unix_date(first), F.unix_date(last)).select(
-        "station_id", F.month(day).alias("month"), day.alias("day")
-    )
-
-
-def hours_between(rows: DataFrame, first: Column, last: Column) -> DataFrame:
-    """``station_id``, ``hour`` and ``month`` for the hour numbers ``first`` through ``last``."""
-    hour = start_of_hour("_number")
-    return each_number(rows, "_number", first, last).select(
-        "station_id", hour.alias("hour"), F.month(utc_date(hour)).alias("month")
-    )
-
-
 def _is_padded(bounds: Bounds) -> bool:
     if bounds not in get_args(Bounds):
         raise ValueError(f"bounds must be one of {get_args(Bounds)}, not {bounds!r}")
     return bounds == "padded"
 
 
-def days_of(extents: DataFrame, bounds: Bounds = "padded", zone: str = HOME_ZONE) -> DataFrame:
-    """The days of each station, given the :func:`extent` of its instants."""
+def day_range(bounds: Bounds = "padded", zone: str = HOME_ZONE) -> tuple[Column, Column]:
+    """The numbers of a calendar's outermost days, from its ``first`` and ``last`` instant."""
     if _is_padded(bounds):
-        return days_between(extents, utc_date("first"), F.date_add(utc_date("last"), 1))
-    return days_between(extents, local_date("first", zone), local_date("last", zone))
+        return day_number("first"), day_number("last") + 1
+    return F.unix_date(local_date("first", zone)), F.unix_date(local_date("last", zone))
 
 
-def hour_range(bounds: Bounds = "padded") -> tuple[Column, Column]:
-    """The numbers of a station's first and last hour, given the :func:`extent` of its instants."""
+def hour_range(
+    bounds: Bounds = "padded", first: str = "first", last: str = "last"
+) -> tuple[Column, Column]:
+    """The numbers of a calendar's outermost hours, from its first and last instant."""
     if _is_padded(bounds):
-        return 24 * day_number("first"), hour_number("last") + 1
-    return hour_number("first"), hour_number("last")
+        return 24 * day_number(first), hour_number(last) + 1
+    return hour_number(first), hour_number(last)
+
+
+def fill_gaps(occupied: DataFrame, number: Column, first: Column, last: Column) -> DataFrame:
+    """A row for each ``number`` of a station's calendar; one that is not occupied is all nulls.
+
+    The calendar runs from ``first``, as computed on the station's first row, through ``last``, as
+    computed on its last. Each row brings the empty periods after it along, so there is no separate
+    calendar to find with a second scan and to join.
+    """
+    own = F.col("_own")
+    linked = with_adjacent(occupied.withColumn("_own", number), "_own", PERIODS_PER_BLOCK)
+    expanded = each_number(
+        linked,
+        "number",
+        F.when(F.col("prior").isNull(), first).otherwise(own),
+        F.coalesce(F.col("next") - 1, last),
+    )
+    figures = (name for name in occupied.columns if name != "station_id")
+    kept = (F.when(F.col("number") == own, F.col(name)).alias(name) for name in figures)
+    return expanded.select("station_id", "number", *kept)
 
 
 def day_spine(
@@ -76,7 +83,11 @@ def day_spine(
     zone: str = HOME_ZONE,
 ) -> DataFrame:
     """Every day of each station. ``until`` keeps a clock that jumped ahead from stretching it."""
-    return days_of(extent(readings_since(readings, since, until), "dateutc"), bounds, zone)
+    extents = extent(readings_since(readings, since, until), "dateutc")
+    day = date_of_day("number")
+    return each_number(extents, "number", *day_range(bounds, zone)).select(
+        "station_id", F.month(day).alias("month"), day.alias("day")
+    )
 
 
 def hour_spine(
@@ -87,7 +98,10 @@ def hour_spine(
 ) -> DataFrame:
     """Every UTC hour of each station."""
     extents = extent(readings_since(readings, since, until), "dateutc")
-    return hours_between(extents, *hour_range(bounds))
+    hour = start_of_hour("number")
+    return each_number(extents, "number", *hour_range(bounds)).select(
+        "station_id", hour.alias("hour"), F.month(utc_date(hour)).alias("month")
+    )
 
 
 def join_days(spine: DataFrame, readings: DataFrame, zone: str = HOME_ZONE) -> DataFrame:

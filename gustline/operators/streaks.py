@@ -12,14 +12,12 @@ from gustline.functions.columns import one_if, row_per_label
 from gustline.functions.decimals import rounded_mean
 from gustline.operators.filters import readings_since
 from gustline.operators.ranking import top_k
-from gustline.operators.series import Order, look_back, lowest, total
+from gustline.operators.series import PERIODS_PER_BLOCK, Order, look_back, lowest, total
 from gustline.operators.stretches import StretchRule, at, length
 
 # Conditions on a row of the hourly table, each under the label that its streaks get.
 Conditions = Mapping[str, Column]
 
-_PERIODS_PER_BLOCK = 1024
-
 
 def warm(at_least: float = WARM_F) -> dict[str, Column]:
     """The hour reaches a temperature."""
@@ -51,7 +49,7 @@ def _consecutive(
         .select("station_id", "start", "end", *totals, row_per_label("label", tests))
         .filter("_met")
     )
-    rule = StretchRule(gap=2, keys=("station_id", "label"), totals=totals, block=_PERIODS_PER_BLOCK)
+    rule = StretchRule(gap=2, keys=("station_id", "label"), totals=totals, block=PERIODS_PER_BLOCK)
     return rule.stretches(spans)
 
 

@@ -87,6 +87,17 @@ def test_held_out_outcomes_do_not_reach_the_model(spark, tmp_path):
     assert forecast(30.0) == pytest.approx(forecast(70.0))
 
 
+@pytest.mark.parametrize("rate", [0.0, 0.1])
+def test_a_fleet_in_which_nothing_varies_can_still_be_modelled(spark, tmp_path, rate):
+    sensors = {"tempf": 50.0, "windspeedmph": 1.0, "hourlyrainin": rate, "dailyrainin": 0.0}
+    readings = frame(spark, [reading(hour * HOUR, **sensors) for hour in range(13)])
+    rain = forecasts.backtest_rain(readings, str(tmp_path / "rain"))
+    assert rows(rain, "probability") == [(float(rate > 0),)] * 2
+    temperature = forecasts.backtest_temperature(readings, str(tmp_path / "temperature"))
+    assert rows(temperature, "predicted_f") == [(50.0,)] * 2
+    assert rows(day_types.day_types(day_types.day_features(readings)), "day_type") == [(0,)]
+
+
 def test_day_types_are_tight_clusters(spark, samples):
     sample = str(samples / "sf0.01")
     found = estimates.day_types(spark, sample).toArrow()

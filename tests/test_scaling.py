@@ -23,6 +23,9 @@ READS = {
     "pressure_tendency": (1, {"baromrelin"}),
     "rolling_rain_peaks": (1, {"totalrainin"}),
     "stuck_sensors": (1, {"tempf"}),
+    "station_uptime": (1, set()),
+    "rainiest_days": (1, {"dailyrainin"}),
+    "hourly_rollup": (1, {"tempf", "windspeedmph", "windgustmph", "dailyrainin"}),
     "reading_gaps": (2, set()),
     "rain_increments": (2, {"dailyrainin"}),
 }
