@@ -2,7 +2,8 @@
 
 A correction can lower a maximum or split a run, which no running aggregate can undo. So each
 batch is upserted into a readings table, and what depends on the partitions that it touched is
-computed again from those partitions. Each stream needs a readings table of its own.
+computed again from those partitions. The first batch also takes in whatever the table already
+holds. From then on the stream must be that table's only writer.
 """
 
 from collections.abc import Callable
@@ -33,8 +34,13 @@ DAILY_RAIN = struct_of(
 def _follow(
     feed: Feed, readings: ReadingsTable, refresh: Callable[[list[Partition]], None]
 ) -> StreamingQuery:
-    def handle(batch: DataFrame, _: int) -> None:
-        refresh(readings.merge(batch))
+    has_history = bool(readings.periods())
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        touched = readings.merge(batch)
+        if batch_id == 0 and has_history:
+            touched = readings.partitions_of(readings.read())
+        refresh(touched)
 
     return feed.for_each_batch(readings.spark, readings.schema, handle)
 

@@ -148,9 +148,10 @@ def test_a_local_day_draws_on_both_of_its_utc_dates(spark, stream, tmp_path, tab
     assert days == [("a", 2, 0.2)] + [(name, 1, 0.0) for name in "bcdef"]
 
 
-def test_a_late_reading_joins_two_segments(spark, stream, table, output):
+def test_a_late_reading_joins_a_stored_segment_with_a_new_one(spark, stream, table, output):
+    write_readings(frame(spark, [reading(MIDNIGHT - 150)]), table)
     deliver = stream(live_tables.stream_segments, table, output)
-    deliver(reading(MIDNIGHT - 150), reading(MIDNIGHT + 150))
+    deliver(reading(MIDNIGHT + 150))
     assert spark.read.parquet(output).count() == 2
     deliver(reading(MIDNIGHT - 1))
     assert rows(spark.read.parquet(output)) == [("a", at(MIDNIGHT - 150), at(MIDNIGHT + 150), 3)]
