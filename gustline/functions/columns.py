@@ -35,6 +35,11 @@ def one_if(condition: Column) -> Column:
     return F.when(condition, 1).otherwise(0).cast("long")
 
 
+def clipped(value: ColumnOrName, limit: float) -> Column:
+    """A value kept within plus and minus ``limit``, and 0 in place of null."""
+    return F.greatest(F.least(F.coalesce(value, F.lit(0.0)), F.lit(limit)), F.lit(-limit))
+
+
 def single_bit(number: Column) -> Column:
     """A 64-bit word with one bit set: that of a whole number modulo 64."""
     place = F.pmod(number, F.lit(64)).cast("int")

@@ -4,7 +4,10 @@ Nothing is dropped silently: input that yields no reading goes to a quarantine t
 A quarantine holds raw text, the stations' secrets included, so guard it like the logs themselves.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gustline.jobs.concurrency import side_by_side
 from gustline.operators import ingest
@@ -20,20 +23,29 @@ from gustline.sources.scratch import cached, settle
 _BEFORE_ALL_ARRIVALS = -(2**63)
 
 
-def quarantine(rejects: DataFrame, path: str) -> None:
-    """Add rejected input to the quarantine, laid out by date of receipt. Each is kept once."""
+def _quarantine(rejects: DataFrame, path: str) -> None:
     layout = by_utc_date("received_at")
     DatedTable(rejects.sparkSession, path, rejects.schema, ARRIVAL_KEY, layout).upsert(rejects)
 
 
-def _store(screened: DataFrame, table: ReadingsTable, quarantine_path: str) -> DataFrame:
-    with cached(screened):
+def route(
+    screened: DataFrame,
+    raw: str,
+    fields: Fields,
+    store: Callable[[DataFrame], object],
+    quarantine_path: str,
+) -> None:
+    """Hand the readings among screened rows to ``store`` and quarantine the others, each once.
+
+    The rows are parsed once and cached, without the ``raw`` text of those that were accepted.
+    """
+    lean = screened.withColumn(raw, F.when(F.col("reason").isNotNull(), F.col(raw)))
+    with cached(lean):
         side_by_side(
-            table.spark,
-            lambda: table.merge(ingest.accepted(screened, table.fields)),
-            lambda: quarantine(ingest.rejected(screened, table.fields), quarantine_path),
+            lean.sparkSession,
+            lambda: store(ingest.accepted(lean, fields)),
+            lambda: _quarantine(ingest.rejected(lean, fields), quarantine_path),
         )
-    return table.read()
 
 
 def collect_reports(
@@ -51,7 +63,9 @@ def collect_reports(
     """
     table = ReadingsTable(spark, table_path).create_if_absent().with_fields(new_fields or {})
     requests = across_cores(read_files(spark, log_path, REQUESTS, file_format))
-    return _store(ingest.screen_requests(requests, table.fields), table, quarantine_path)
+    screened = ingest.screen_requests(requests, table.fields)
+    route(screened, "request", table.fields, table.merge, quarantine_path)
+    return table.read()
 
 
 def collect_captures(
@@ -67,7 +81,9 @@ def collect_captures(
     """
     table = ReadingsTable(spark, table_path).create_if_absent()
     captures = read_files(spark, capture_path, CAPTURES, file_format)
-    return _store(ingest.screen_captures(captures, table.fields), table, quarantine_path)
+    screened = ingest.screen_captures(captures, table.fields)
+    route(screened, "capture", table.fields, table.merge, quarantine_path)
+    return table.read()
 
 
 def load_readings(

@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 
 from gustline.defaults import ANALYSIS_START, HOME_ZONE
 from gustline.functions.clock import hour_number, local_date
-from gustline.functions.columns import single_bit
+from gustline.functions.columns import clipped, single_bit
 from gustline.operators.filters import plausible_temperatures
 from gustline.sources.scratch import settle
 
 DAY_FEATURES = ("avg_temp_f", "temp_range_f", "avg_wind_mph", "rain_in")
 
+# Keeps the square of an absurd value finite.
+_LARGEST_FEATURE = 1e100
+
 
 def day_features(
     readings: DataFrame, since: date = ANALYSIS_START, zone: str = HOME_ZONE, min_hours: int = 12
@@ -40,10 +43,9 @@ def day_features(
 def day_types(days: DataFrame, n_types: int = 4, seed: int = 0) -> DataFrame:
     """Add ``day_type``, the k-means cluster of :func:`day_features` scaled to equal variance."""
     days = settle(days)
-    spreads = days.agg(
-        *(F.when(F.min(c) < F.max(c), F.stddev_pop(c)).alias(c) for c in DAY_FEATURES)
-    ).first()
-    scaled = [F.col(name) / spreads[name] for name in DAY_FEATURES if spreads[name]]
+    features = [clipped(name, _LARGEST_FEATURE) for name in DAY_FEATURES]
+    spreads = days.agg(*(F.when(F.min(f) < F.max(f), F.stddev_pop(f)) for f in features)).first()
+    scaled = [feature / spread for feature, spread in zip(features, spreads) if spread]
     if not scaled:
         return days.withColumn("day_type", F.lit(0))
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from gustline.defaults import ANALYSIS_START
 from gustline.functions.clock import HOUR_S, hour_number
+from gustline.functions.columns import clipped
 from gustline.models.holdout import hold_out_latest
 from gustline.operators.filters import plausible, plausible_temperatures, readings_since
 from gustline.operators.rollups import per_hour
@@ -44,11 +45,6 @@ def _hours_away(name: str, hours: int, window: WindowSpec) -> Column:
     return F.max(name).over(window.rangeBetween(hours * HOUR_S, hours * HOUR_S))
 
 
-def _clipped(value: Column, limit: float) -> Column:
-    """A value kept within plus and minus ``limit``, and 0 in place of null."""
-    return F.greatest(F.least(F.coalesce(value, F.lit(0.0)), F.lit(limit)), F.lit(-limit))
-
-
 def _daily_cycle() -> list[Column]:
     angle = hour_number("hour") % 24 * (2 * math.pi / 24)
     return [F.sin(angle), F.cos(angle), F.sin(2 * angle), F.cos(2 * angle)]
@@ -83,11 +79,11 @@ def rain_hours(readings: DataFrame, since: date = ANALYSIS_START) -> DataFrame:
         F.col("wet_share"),
         F.coalesce("wet_closing_share", "wet_share"),
         F.col("last_rate") > 0,
-        _clipped(F.col("last_rate"), 1.0),
-        _clipped(F.col("humidity") - 70.0, 50.0),
-        _clipped(F.col("pressure") - 29.92, 1.5),
-        _clipped(F.col("pressure_change"), 0.1),
-        _clipped(F.col("wind") - 4.0, 30.0),
+        clipped("last_rate", 1.0),
+        clipped(F.col("humidity") - 70.0, 50.0),
+        clipped(F.col("pressure") - 29.92, 1.5),
+        clipped("pressure_change", 0.1),
+        clipped(F.col("wind") - 4.0, 30.0),
         *_daily_cycle(),
     ]
     return look_around(hours, with_outcome, back_s=0, ahead_s=HOUR_S, instant="hour").select(
@@ -140,7 +136,7 @@ def temperature_hours(
         )
 
     def change(since_f: str, until_f: str = "temp_f") -> Column:
-        return _clipped(F.col(until_f) - F.col(since_f), _LARGEST_CHANGE_F)
+        return clipped(F.col(until_f) - F.col(since_f), _LARGEST_CHANGE_F)
 
     # Yesterday's change shows the station's own daily cycle. Without it the fleet's must do.
     is_new = (F.col("yesterday_ahead_f") - F.col("yesterday_now_f")).isNull().cast("double")
@@ -152,9 +148,9 @@ def temperature_hours(
         change("six_ago_f"),
         change("yesterday_now_f"),
         change("yesterday_now_f", "yesterday_ahead_f"),
-        _clipped(F.col("sun"), 1.5),
-        _clipped(F.col("sun_change"), 1.5),
-        _clipped(F.col("humidity") - 70.0, 50.0),
+        clipped("sun", 1.5),
+        clipped("sun_change", 1.5),
+        clipped(F.col("humidity") - 70.0, 50.0),
         *_daily_cycle(),
         *(is_new * wave for wave in _daily_cycle()),
     ]
@@ -165,7 +161,7 @@ def temperature_hours(
 
 def train_temperature_model(examples: DataFrame, model_path: str) -> None:
     """Fit the coming change of :func:`temperature_hours` in one pass; save it at a new path."""
-    coming = _clipped(F.col("actual_f") - F.col("temp_f"), _LARGEST_CHANGE_F)
+    coming = clipped(F.col("actual_f") - F.col("temp_f"), _LARGEST_CHANGE_F)
     learner = LinearRegression(solver="normal", regParam=_PENALTY)
     learner.fit(examples.select("features", coming.alias("label"))).save(model_path)
 

@@ -1,13 +1,14 @@
 """Streams that collect reports: from a plain parser to the full collector service."""
 
 import time
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gustline.defaults import COMPACTION_INTERVAL_S
-from gustline.jobs.collect import quarantine
+from gustline.jobs.collect import route
 from gustline.jobs.concurrency import side_by_side
 from gustline.operators import ingest
 from gustline.operators.merge import STATUS_FIELDS, advance_status, carry_forward, station_status
@@ -18,7 +19,7 @@ from gustline.sources.compaction import compact
 from gustline.sources.files import Location
 from gustline.sources.readings_table import ReadingsTable
 from gustline.sources.results import materialize
-from gustline.sources.scratch import cached, settle
+from gustline.sources.scratch import settle
 from gustline.streaming.feed import Feed
 from gustline.streaming.memory import BatchMemory
 
@@ -91,12 +92,9 @@ def collector_service(
     def handle(requests: DataFrame, batch_id: int) -> None:
         if not timer.exists():
             timer.touch()
-        with cached(ingest.screen_requests(across_cores(requests), fields)) as screened:
-            side_by_side(
-                spark,
-                lambda: merger.merge(ingest.accepted(screened, fields), batch_id),
-                lambda: quarantine(ingest.rejected(screened, fields), quarantine_path),
-            )
+        screened = ingest.screen_requests(across_cores(requests), fields)
+        store = partial(merger.merge, batch_id=batch_id)
+        route(screened, "request", fields, store, quarantine_path)
         if time.time() - timer.modified_at() >= compact_every_s:
             compact(merger.table)
             timer.touch()

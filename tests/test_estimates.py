@@ -114,6 +114,16 @@ def test_day_types_are_tight_clusters(spark, samples):
     assert ((points - centres[types]) ** 2).sum() <= 0.7 * (points**2).sum()
 
 
+def test_an_absurd_day_gets_a_type_of_its_own(spark):
+    records = [
+        reading(hour * HOUR, station=str(mph), tempf=50.0, windspeedmph=mph, dailyrainin=0.0)
+        for mph in (1.0, 1.7e308)
+        for hour in range(12)
+    ]
+    found = day_types.day_types(day_types.day_features(frame(spark, records)))
+    assert rows(found, "day_type") == [(0,), (1,)]
+
+
 def test_thermometer_links_equal_their_statement(spark, odd_fleet):
     neighbours = nearest_neighbours(load(spark, odd_fleet, "stations"))
     links = bias.thermometer_links(load(spark, odd_fleet, "readings"), neighbours)
