@@ -18,8 +18,8 @@ from gustline.schema import DOUBLE, INSTANT, INT, Fields, is_measure
 _PATH_PREFIX = r"\A[^=&]*[/?]"
 _PROTOCOL_SUFFIX = r" HTTP/\S+\z"
 
-# Where the report lies in the first line of a raw connection.
-_CAPTURED_REPORT = r"(?s)(stationtype.*) "
+# The report in the first line of a raw connection: from its first key to the last space.
+_CAPTURED_REPORT = r"(?s)\A(?>.*?(?=stationtype))(.*) "
 
 # Possessive quantifiers keep matching linear, and off the stack, on values of any length.
 _PAIRS = r"\A[^=&]*+=[^=&]*+(?:&[^=&]*+=[^=&]*+)*+\z"
@@ -61,8 +61,11 @@ def field_slots(payload: ColumnOrName, fields: Fields) -> Column:
     The value of a measure is left out unless it looks like a number. One pattern walks the payload
     once, with a group per field; a group that matches again keeps its last match.
     """
-    value = {True: f"(=(?:{_NUMERAL}(?![^&]))?+)", False: "(=[^&]*+)"}
-    known = "|".join(re.escape(name) + value[is_measure(kind)] for name, kind in fields.items())
+    whole_numeral, anything = f"(?:{_NUMERAL}(?![^&]))?+", "[^&]*+"
+    known = "|".join(
+        f"{re.escape(name)}(={whole_numeral if is_measure(kind) else anything})"
+        for name, kind in fields.items()
+    )
     slots = "&".join(f"${number}" for number in range(1, len(fields) + 1))
     pieces = F.concat(F.lit("&"), payload)
     return F.split(F.regexp_replace(pieces, rf"\A(?:&(?:{known}|)[^&]*+)++", slots), "&")

@@ -14,7 +14,7 @@ from gustline.operators import ingest
 from gustline.operators.spreading import across_cores
 from gustline.schema import ARRIVAL_KEY, CAPTURES, COLLECTOR_COPIES, REQUESTS, Fields
 from gustline.sources.collector_databases import read_collector_databases
-from gustline.sources.dated_table import DatedTable, by_utc_date
+from gustline.sources.dated_table import DatedTable, Partition, by_utc_date
 from gustline.sources.inputs import read_files
 from gustline.sources.readings_table import ReadingsTable
 from gustline.sources.results import materialize
@@ -32,20 +32,22 @@ def route(
     screened: DataFrame,
     raw: str,
     fields: Fields,
-    store: Callable[[DataFrame], object],
+    store: Callable[[DataFrame], list[Partition]],
     quarantine_path: str,
-) -> None:
+) -> list[Partition]:
     """Hand the readings among screened rows to ``store`` and quarantine the others, each once.
 
     The rows are parsed once and cached, without the ``raw`` text of those that were accepted.
+    Returns the partitions that ``store`` touched.
     """
     lean = screened.withColumn(raw, F.when(F.col("reason").isNotNull(), F.col(raw)))
     with cached(lean):
-        side_by_side(
+        touched, _ = side_by_side(
             lean.sparkSession,
             lambda: store(ingest.accepted(lean, fields)),
             lambda: _quarantine(ingest.rejected(lean, fields), quarantine_path),
         )
+    return touched
 
 
 def collect_reports(

@@ -13,6 +13,8 @@ SETTINGS = {
     # Unlike the default INT96, this type has statistics, so time filters can skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # On a cluster, a small batch should make a few full files rather than one for every core.
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Every batch of a stream runs the same plans. These two let it keep their compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -25,6 +27,7 @@ SETTINGS = {
 LOCAL_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.files.openCostInBytes": "128k",
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "true",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
 }

@@ -1,5 +1,7 @@
 """Table upkeep: rewriting partitions that many small writes have fragmented."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,10 +46,13 @@ def fingerprint(rows: DataFrame) -> Row:
     return rows.agg(F.count("*"), F.sum(row_hash.cast("decimal(38,0)"))).first()
 
 
-def compact(table: DatedTable, target_file_bytes: int = TARGET_FILE_BYTES) -> list[Partition]:
+def compact(
+    table: DatedTable, target_file_bytes: int = TARGET_FILE_BYTES, busy: Collection[Partition] = ()
+) -> list[Partition]:
     """Rewrite each partition with several small files into as few as it needs; return those.
 
     The rows are copied, and the copy is checked against the table, before any file is replaced.
+    ``busy`` partitions, which the next upsert is likely to rewrite anyway, are left for later.
     """
     table.recover()
     layout = table.layout
@@ -57,6 +62,8 @@ def compact(table: DatedTable, target_file_bytes: int = TARGET_FILE_BYTES) -> li
         Partition(period, shard): n_needed
         for period, shard, n_needed in fragmented.select(*layout.partition, "n_needed").collect()
     }
+    for partition in busy:
+        needed.pop(partition, None)
     if not needed:
         return []
     rows = table.scan(needed)

@@ -20,7 +20,7 @@ from pyspark.sql.types import DateType, IntegerType, StructField, StructType
 from gustline.functions.clock import utc_date
 from gustline.functions.columns import ColumnOrName
 from gustline.operators.merge import upsert
-from gustline.sources.files import FreshFolder, Location
+from gustline.sources.files import SPARK_BOOKKEEPING, FreshFolder, Location
 
 _STAGED = "_staged"
 _READY = "_READY"
@@ -88,6 +88,9 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 class DatedTable:
     """A table with one row per ``key``. It comes into being with its first write."""
 
+    # A folder that holds anything besides these and partitions is not this table.
+    _bookkeeping = (_STAGED, *SPARK_BOOKKEEPING)
+
     def __init__(
         self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str], layout: Layout
     ):
@@ -118,7 +121,10 @@ class DatedTable:
     def partitions_of(self, rows: DataFrame) -> list[Partition]:
         """The partitions that rows belong in. There is at most one per date and shard."""
         placed = rows.withColumns(self.layout.columns).select(*self.layout.partition)
-        return sorted(Partition(*row) for row in placed.distinct().collect())
+        partitions = [Partition(*row) for row in placed.distinct().collect()]
+        if any(partition.period is None for partition in partitions):
+            raise ValueError(f"rows without a time cannot be stored in {self.folder.path}")
+        return sorted(partitions)
 
     def rows_in(self, rows: DataFrame, partitions: Collection[Partition]) -> DataFrame:
         """Those of the given rows that belong in one of the partitions."""
@@ -182,8 +188,8 @@ class DatedTable:
     def recover(self) -> None:
         """Finish what an interrupted writer left undone. Its staged copy stays, marked as spent."""
         for name in self.folder.names():
-            if not name.startswith((f"{self.layout.name}=", "_", ".")):
-                raise FileExistsError(f"{self.folder.path} holds {name}, which is no partition")
+            if not name.startswith((f"{self.layout.name}=", *self._bookkeeping)):
+                raise FileExistsError(f"{self.folder.path} holds {name}, so it is not this table")
         for stage in self._unfinished_stages():
             self._write(self._read_stage(stage), "overwrite")
             (stage / _PUBLISHED).touch()

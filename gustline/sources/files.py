@@ -6,6 +6,9 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# How the names begin that Spark's writers put beside the data, finished or not.
+SPARK_BOOKKEEPING = ("_SUCCESS", "._SUCCESS", "_temporary", "__magic", ".spark-staging-")
+
 
 class Location:
     """A file or folder on any file system that the session can reach."""
@@ -20,6 +23,16 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path}/{name}")
 
+    @property
+    def name(self) -> str:
+        """The last part of the path."""
+        return self._handle.getName()
+
+    def beside(self, name: str) -> Location:
+        """The location of another name in the same folder."""
+        parent = self._files.makeQualified(self._handle).getParent().toString()
+        return Location(self.spark, f"{parent.rstrip('/')}/{name}")
+
     def exists(self) -> bool:
         """Whether anything is there."""
         return self._files.exists(self._handle)

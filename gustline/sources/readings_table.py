@@ -5,6 +5,7 @@ that note, so a job that has never heard of an added field cannot drop it in a r
 """
 
 import json
+import re
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,17 +14,25 @@ from pyspark.sql.types import StructField, StructType
 
 from gustline.functions.clock import utc_date
 from gustline.operators.filters import readings_since
-from gustline.schema import ARRIVAL_KEY, READING_KEY, READINGS, Fields
+from gustline.schema import ARRIVAL_KEY, DOUBLE, INT, READING_KEY, READINGS, TEXT, Fields
 from gustline.sources.dated_table import DatedTable, Partition, by_utc_date
 from gustline.sources.files import Location
 from gustline.sources.inputs import read_files
 
 _NOTES = "_table"
 
+# Columns that travel with a report on its way into the table.
+_RESERVED_NAMES = (
+    *ARRIVAL_KEY,
+    *("received_at", "request", "capture", "payload", "reason", "position", "date_utc", "shard"),
+)
+
 
 class ReadingsTable(DatedTable):
     """The readings table at a path. ``shards`` counts only if the table does not exist yet."""
 
+    _bookkeeping = (_NOTES, *DatedTable._bookkeeping)
+
     def __init__(self, spark: SparkSession, path: str, shards: int = 1):
         self._notes = Location(spark, path) / _NOTES
         versions = [name for name in self._notes.names() if name.endswith(".json")]
@@ -53,6 +62,12 @@ class ReadingsTable(DatedTable):
             if known.get(name, kind) != kind:
                 raise ValueError(f"{name} is already stored as {known[name].simpleString()}")
         added = [StructField(name, kind) for name, kind in fields.items() if name not in known]
+        taken = {name.lower() for name in (*known, *_RESERVED_NAMES)}
+        for field in added:
+            is_free = re.fullmatch(r"[A-Za-z]\w*", field.name) and field.name.lower() not in taken
+            if not is_free or field.dataType not in (DOUBLE, INT, TEXT):
+                raise ValueError(f"{field.simpleString()} cannot be a report field")
+            taken.add(field.name.lower())
         if not added:
             return self
         self._note(StructType([*self.schema.fields, *added]))

@@ -2,23 +2,34 @@
 
 from pyspark.sql import DataFrame
 
-from gustline.sources.files import Location
+from gustline.sources.files import SPARK_BOOKKEEPING, Location
 
-# How the names in the folder of a result begin, whether its writing was finished or not.
-_WRITTEN_BY_SPARK = ("part-", "_SUCCESS", "_temporary", "__magic", ".part-", "._SUCCESS")
+
+def _claim(folder: Location) -> None:
+    """Make sure that a folder is new, or holds nothing but a result that was written here before.
+
+    The mark lies beside the folder, where neither a rewrite nor a crash in one removes it.
+    """
+    mark = folder.beside(f"_{folder.name}.result")
+    names = folder.names()
+    is_earlier_result = mark.exists() and all(
+        name.startswith(("part-", ".part-", *SPARK_BOOKKEEPING)) for name in names
+    )
+    if not names:
+        mark.touch()
+    elif not is_earlier_result:
+        raise FileExistsError(f"{folder.path} holds something other than an earlier result")
 
 
 def materialize(rows: DataFrame, path: str | None = None, view: str | None = None) -> DataFrame:
     """Store rows at ``path``, or name them as a temporary ``view``, or both, and return them.
 
-    An earlier result is replaced. A folder that holds anything else is refused, so that a
-    mistyped path cannot cost data.
+    An earlier result is replaced. A folder that holds anything else, even another Parquet table,
+    is refused, so that a mistyped path cannot cost data.
     """
     spark = rows.sparkSession
     if path is not None:
-        for name in Location(spark, path).names():
-            if not name.startswith(_WRITTEN_BY_SPARK):
-                raise FileExistsError(f"{path} holds {name}, so it is not an earlier result")
+        _claim(Location(spark, path))
         rows.write.mode("overwrite").parquet(path)
         rows = spark.read.schema(rows.schema).parquet(path)
     if view is not None:

@@ -16,6 +16,7 @@ from gustline.operators.ranking import top_k
 from gustline.operators.spreading import across_cores
 from gustline.schema import BIGINT, REPORT_FIELDS, REQUESTS, TEXT, struct_of
 from gustline.sources.compaction import compact
+from gustline.sources.dated_table import Partition
 from gustline.sources.files import Location
 from gustline.sources.readings_table import ReadingsTable
 from gustline.sources.results import materialize
@@ -54,8 +55,8 @@ class _MergerWithStatus:
         self._memory = BatchMemory(spark, feed, "status", _REMEMBERED_STATUS)
         self._status_path = status_path
 
-    def merge(self, readings: DataFrame, batch_id: int) -> None:
-        """Handle one batch of typed readings."""
+    def merge(self, readings: DataFrame, batch_id: int) -> list[Partition]:
+        """Handle one batch of typed readings, and return the partitions that it touched."""
         table, memory = self.table, self._memory
         partitions = table.partitions_of(readings)
         before = memory.before(batch_id) if batch_id else station_status(table.read())
@@ -63,6 +64,7 @@ class _MergerWithStatus:
         status = memory.after(batch_id, advance_status(before, table.read(partitions), readings))
         table.merge(readings, partitions)
         materialize(status.select(*STATUS.names), self._status_path)
+        return partitions
 
 
 def stream_status(
@@ -94,9 +96,9 @@ def collector_service(
             timer.touch()
         screened = ingest.screen_requests(across_cores(requests), fields)
         store = partial(merger.merge, batch_id=batch_id)
-        route(screened, "request", fields, store, quarantine_path)
+        touched = route(screened, "request", fields, store, quarantine_path)
         if time.time() - timer.modified_at() >= compact_every_s:
-            compact(merger.table)
+            compact(merger.table, busy=touched)
             timer.touch()
 
     return feed.for_each_batch(spark, REQUESTS, handle)

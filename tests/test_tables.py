@@ -7,6 +7,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from gustline.operators.rollups import occupied_hours
 from gustline.schema import DOUBLE, INT
 from gustline.sources import compaction
 from gustline.sources.dated_table import DatedTable
@@ -18,6 +19,7 @@ from gustline.sources.readings_table import (
 )
 from gustline.sources.results import materialize
 from gustline.sources.scratch import scratch_folder, shared_folder
+from gustline.streaming.live_tables import live_hourly_table
 from tests.support import DAY, at, data_files, frame, reading, rows
 
 
@@ -119,6 +121,12 @@ def test_an_added_field_survives_writers_that_do_not_know_it(spark, path):
         table.with_fields({"pm25": INT})
 
 
+@pytest.mark.parametrize("name", ["TEMPF", "reason", "station_id", "pm2.5", "_slots"])
+def test_a_field_whose_name_would_break_the_table_is_refused(spark, tmp_path, name):
+    with pytest.raises(ValueError, match="cannot be a report field"):
+        ReadingsTable(spark, str(tmp_path)).with_fields({name: DOUBLE})
+
+
 @pytest.fixture
 def fragmented(spark, path):
     for second in (100, 200):
@@ -169,6 +177,21 @@ def test_a_folder_with_other_content_is_never_written_to(spark, tmp_path):
     assert [child.name for child in tmp_path.iterdir()] == ["thesis.txt"]
 
 
+def test_a_table_is_never_replaced_by_another_kind_of_table(spark, tmp_path, path):
+    foreign = str(tmp_path / "foreign")
+    spark.range(3).write.parquet(foreign)
+    with pytest.raises(FileExistsError):
+        materialize(spark.range(1), foreign)
+    with pytest.raises(FileExistsError):
+        live_hourly_table(spark, path).overwrite(occupied_hours(scan_readings(spark, path)))
+    assert (spark.read.parquet(foreign).count(), temperatures(spark, path)) == (3, [40.0] * 4)
+
+
+def test_a_reading_without_a_time_is_refused(spark, path):
+    with pytest.raises(ValueError, match="without a time"):
+        merge_readings(frame(spark, [reading(0), {"station_id": "a", "ingest_seq": 9}]), path)
+
+
 def test_a_missing_table_is_not_mistaken_for_an_empty_one(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         scan_readings(spark, str(tmp_path / "mistyped"))
