@@ -14,7 +14,7 @@ from gustline.plans.catalog import QUERIES
 from gustline.schema import DOUBLE, INT, TEXT, Fields
 from gustline.session import build_session
 from gustline.sources.compaction import compact_readings
-from gustline.sources.inputs import FORMAT_OPTIONS
+from gustline.sources.inputs import FORMATS
 from gustline.sources.results import materialize
 from gustline.streaming import collector, feed_rates, live_tables, silence
 from gustline.streaming.feed import Feed
@@ -83,7 +83,7 @@ _PARAMETERS: dict[str, dict] = {
     "checkpoint": {"help": "folder in which the stream records its progress"},
     "every_s": {"type": int, "help": "seconds between batches; omit to catch up and stop"},
     "max_files": {"type": int, "help": "most files in one batch"},
-    "file_format": {"choices": list(FORMAT_OPTIONS), "help": "format of the input files"},
+    "file_format": {"choices": FORMATS, "help": "format of the input files"},
     "new_fields": {"type": parse_fields, "help": "fields to add, as pm25:double,battout:int"},
     "shards": {"type": int, "help": "parts into which a new table splits each date"},
     "target_file_bytes": {"type": int, "help": "size of the files to make"},

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from gustline.functions.columns import ColumnOrName, as_column
-from gustline.schema import DOUBLE, INSTANT, INT, Fields, is_measure
+from gustline.schema import DOUBLE, INSTANT, INT, TEXT, Fields, is_measure
 
 # What surrounds the report in a request path or request line.
 _PATH_PREFIX = r"\A[^=&]*[/?]"
@@ -73,7 +73,7 @@ def field_slots(payload: ColumnOrName, fields: Fields) -> Column:
 
 def slot_text(slot: Column) -> Column:
     """The text in one of the :func:`field_slots`, even if empty; null if it was not sent."""
-    return F.when(slot != "", F.substr(slot, F.lit(2)))
+    return F.substr(F.nullif(slot, F.lit("")), F.lit(2))
 
 
 def slot_number(slot: Column) -> Column:
@@ -81,6 +81,11 @@ def slot_number(slot: Column) -> Column:
     return F.when(F.octet_length(slot) > 1, F.substr(slot, F.lit(2)).try_cast(DOUBLE))
 
 
+def text_of(payload: ColumnOrName, key: str) -> Column:
+    """The text last sent for a single key, even if empty; null if it was not sent."""
+    return slot_text(F.get(field_slots(payload, {key: TEXT}), 0))
+
+
 def to_number(text: ColumnOrName) -> Column:
     """The ASCII decimal number that a text consists of, as a double, otherwise null."""
     text = as_column(text)

@@ -75,7 +75,7 @@ def hourly_report(
 
     hourly, complete = side_by_side(
         spark,
-        lambda: materialize(rollups.hourly_listing(filled("all"), zone), f"{report_path}/hourly"),
+        lambda: materialize(rollups.with_local_hour(filled("all"), zone), f"{report_path}/hourly"),
         lambda: materialize(filled("complete"), f"{report_path}/hourly_complete"),
     )
     return materialize(report_lines(hourly, complete, k), f"{report_path}/report")

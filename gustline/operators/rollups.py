@@ -101,12 +101,17 @@ def hourly_rollup_complete(
     return fill_hours(occupied_hours(readings, since, only=is_complete()), bounds)
 
 
-def hourly_listing(hourly: DataFrame, zone: str = HOME_ZONE) -> DataFrame:
+def with_local_hour(hourly: DataFrame, zone: str = HOME_ZONE) -> DataFrame:
     """An hourly table with local time added. Two hours share it when clocks go back."""
     figures = [name for name in hourly.columns if name != "station_id"]
     return hourly.select("station_id", local_time("hour", zone).alias("hour_local"), *figures)
 
 
+def hourly_listing(hourly: DataFrame, zone: str = HOME_ZONE) -> DataFrame:
+    """An hourly table for reading or export: with local time, sorted by station and UTC hour."""
+    return with_local_hour(hourly, zone).orderBy("station_id", "hour")
+
+
 def daily_rainfall(
     readings: DataFrame,
     since: date = ANALYSIS_START,

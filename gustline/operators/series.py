@@ -6,7 +6,7 @@ each block the little that it must know about the others.
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -93,32 +93,31 @@ def look_back(
     seed row at its head, and a window inside the block does the rest. The rows themselves are
     shuffled once.
     """
-
-    def folded(placed: DataFrame, *block: str) -> DataFrame:
-        window = Window.partitionBy(*keys, *block).orderBy("_position")
-        frame = window.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
-        return placed.withColumns(
-            {name: fold.in_order(F.col(name)).over(frame) for name, fold in folds.items()}
+    running = {name: fold.in_order(F.col(name)) for name, fold in folds.items()}
+    summarised = [fold.in_any_order(F.col(name)).alias(name) for name, fold in folds.items()]
+
+    def fold_within(placed: DataFrame, groups: Sequence[str], through: int) -> DataFrame:
+        window = Window.partitionBy(*groups).orderBy("_position")
+        frame = window.rowsBetween(Window.unboundedPreceding, through)
+        return placed.withColumns({name: column.over(frame) for name, column in running.items()})
+
+    def fold_series(placed: DataFrame, tiers: int, through: int) -> DataFrame:
+        if tiers == 0:
+            return fold_within(placed, keys, through)
+        blocked = placed.withColumn("_block", F.shiftright("_position", _BLOCK_BITS))
+        summaries = blocked.groupBy(*keys, "_block").agg(*summarised)
+        # The summaries are a series in their turn, with block numbers for positions.
+        seeds = fold_series(summaries.withColumnRenamed("_block", "_position"), tiers - 1, -1)
+        # A seed has no position, so it sorts before the rows of its block.
+        seeded = blocked.unionByName(
+            seeds.withColumnRenamed("_position", "_block"), allowMissingColumns=True
         )
+        folded = fold_within(seeded, [*keys, "_block"], through)
+        return folded.filter(F.col("_position").isNotNull()).drop("_block")
 
     values = {name: fold.value for name, fold in folds.items()}
     placed = rows.withColumns({"_position": order.position, **values})
-    if order.tiers == 0:
-        return folded(placed).drop("_position")
-
-    blocked = placed.withColumn("_block", F.shiftright("_position", _BLOCK_BITS))
-    summaries = blocked.groupBy(*keys, F.col("_block").alias("_summarised")).agg(
-        *(fold.in_any_order(F.col(name)).alias(name) for name, fold in folds.items())
-    )
-    seeds = look_back(
-        summaries,
-        Order(F.col("_summarised"), order.tiers - 1),
-        {name: replace(fold, value=F.col(name)) for name, fold in folds.items()},
-        keys,
-    ).withColumnRenamed("_summarised", "_block")
-    # A seed has no position, so it sorts before the rows of its block.
-    seeded = blocked.unionByName(seeds, allowMissingColumns=True)
-    return folded(seeded, "_block").dropna(subset="_position").drop("_position", "_block")
+    return fold_series(placed, order.tiers, through=0 if inclusive else -1).drop("_position")
 
 
 def with_adjacent(rows: DataFrame, position: str, block: int) -> DataFrame:

@@ -42,6 +42,11 @@ def join_hours_complete(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rain, wind and temperature for every hour of each station, with local time."""
+    return rollups.with_local_hour(rollups.hourly_rollup(load(spark, data_dir, "readings")))
+
+
+def hourly_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same table in order of station and hour, for reading or export."""
     return rollups.hourly_listing(rollups.hourly_rollup(load(spark, data_dir, "readings")))
 
 

@@ -23,6 +23,8 @@ JOIN_HOURS_COMPLETE = _under_hours(sql.IS_COMPLETE)
 HOURLY_ROLLUP = f"""
     SELECT station_id, {sql.local("hour")} AS hour_local, * EXCLUDE (station_id) FROM {_ALL}"""
 
+HOURLY_LISTING = f"{HOURLY_ROLLUP} ORDER BY station_id, hour"
+
 HOURLY_ROLLUP_COMPLETE = f"SELECT * FROM {_COMPLETE}"
 
 _EXTREMES = {

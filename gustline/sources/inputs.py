@@ -1,9 +1,11 @@
 """Readers for a fleet's input files. Schemas are declared, never inferred."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from gustline import schema
+from gustline.sources.access_log import requests_in_access_log
 
 SCHEMAS = {
     "readings": schema.READINGS,
@@ -29,12 +31,28 @@ FORMAT_OPTIONS = {
     },
 }
 
+# The format of a web server's log, which only requests can have.
+ACCESS_LOG = "access-log"
+
+FORMATS = (*FORMAT_OPTIONS, ACCESS_LOG)
+
+
+def read_with(
+    reader: DataFrameReader | DataStreamReader, path: str, declared: StructType, file_format: str
+) -> DataFrame:
+    """The files at ``path``, in one of the ``FORMATS``, under a declared schema."""
+    if file_format != ACCESS_LOG:
+        return reader.load(path, file_format, declared, **FORMAT_OPTIONS[file_format])
+    if declared != schema.REQUESTS:
+        raise ValueError("an access log holds requests, which this job does not read")
+    return requests_in_access_log(reader.text(path))
+
 
 def read_files(
     spark: SparkSession, path: str, declared: StructType, file_format: str = "parquet"
 ) -> DataFrame:
-    """The files at ``path`` under a declared schema, in one of the ``FORMAT_OPTIONS`` formats."""
-    return spark.read.load(path, file_format, declared, **FORMAT_OPTIONS[file_format])
+    """:func:`read_with`, in batch."""
+    return read_with(spark.read, path, declared, file_format)
 
 
 def input_path(data_dir: str, name: str) -> str:

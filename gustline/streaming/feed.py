@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from gustline.sources.inputs import FORMAT_OPTIONS
+from gustline.sources.inputs import read_with
 
 
 @dataclass(frozen=True)
@@ -34,10 +34,10 @@ class Feed:
 
     def read(self, spark: SparkSession, declared: StructType) -> DataFrame:
         """The landing files as a streaming DataFrame."""
-        options = dict(FORMAT_OPTIONS[self.file_format])
+        reader = spark.readStream
         if self.max_files is not None:
-            options["maxFilesPerTrigger"] = str(self.max_files)
-        return spark.readStream.load(self.landing, self.file_format, declared, **options)
+            reader = reader.option("maxFilesPerTrigger", self.max_files)
+        return read_with(reader, self.landing, declared, self.file_format)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         """A writer for a stream, with this feed's checkpoint and pace."""

@@ -78,6 +78,11 @@ def test_empty_hours_are_dry_and_calm_but_have_no_temperature(one_night):
     assert rows(rollups.hourly_rollup_complete(one_night), "hour", *FIGURES) == expected
 
 
+def test_the_listing_is_in_time_order(one_night):
+    listing = rollups.hourly_listing(rollups.hourly_rollup(one_night).repartition(3))
+    assert [row.hour_local.hour for row in listing.collect()] == [16, 17, 18, 19]
+
+
 def test_increments_survive_the_reset_that_fools_the_range(spark):
     counters = {-60: 0.35, 0: 0.40, 60: 0.01}
     readings = frame(spark, [reading(t, dailyrainin=inches) for t, inches in counters.items()])

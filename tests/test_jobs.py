@@ -1,5 +1,7 @@
 """The batch jobs and the command line. Requests and secrets are made up for the tests."""
 
+import gzip
+import hashlib
 import sqlite3
 from contextlib import closing
 
@@ -65,6 +67,28 @@ def test_logs_can_come_in_other_formats(spark, tmp_path, table, quarantine, file
     assert rows(spark.read.parquet(quarantine), "received_at", "request") == [(at(2), awkward)]
 
 
+@pytest.mark.parametrize("command", ["collect", "collector"])
+def test_a_web_server_log_can_be_collected(spark, tmp_path, table, quarantine, command):
+    lines = [
+        f'192.0.2.1 - - [01/Feb/2023:02:00:09 -0800] "GET {GOOD}&uv=2 HTTP/1.1" 200 0 "-" "agent"',
+        f'192.0.2.2 - - [01/Feb/2023:10:00:05 +0000] "GET {GOOD}&uv=1 HTTP/1.1" 200 0',
+        '192.0.2.3 - - [01/Feb/2023:10:00:07 +0000] "GET /\\"quoted\\" HTTP/1.1" 404 0',
+        "server restarted",
+    ]
+    (tmp_path / "logs").mkdir()
+    (tmp_path / "logs" / "access.log.1.gz").write_bytes(gzip.compress("\n".join(lines).encode()))
+    logs, checkpoint, status = (str(tmp_path / name) for name in ("logs", "checkpoint", "status"))
+    paths = [table, quarantine] if command == "collect" else [checkpoint, table, quarantine, status]
+    cli.main([command, logs, *paths, "--file-format", "access-log"], spark)
+
+    station = hashlib.sha256(b"made-up").hexdigest()[:16]
+    assert rows(scan_readings(spark, table), "station_id", "uv") == [(station, 2)]
+    assert rows(spark.read.parquet(quarantine), "station_id", "request") == [
+        ("192.0.2.3", 'GET /\\"quoted\\" HTTP/1.1'),
+        ("unknown", "server restarted"),
+    ]
+
+
 def test_captures_without_a_reading_are_quarantined(spark, tmp_path, table, quarantine):
     log = write_file(tmp_path / "log", logged("capture", [f"GET {GOOD} HTTP/1.1\n", ""]), CAPTURES)
     assert rows(collect.collect_captures(spark, log, table, quarantine), "tempf") == [(41.5,)]
