@@ -4,6 +4,8 @@ A healthy sensor moves with the same sensor at nearby stations, and with other s
 station. For every station and sensor, a small linear model learns that relation from the earlier
 part of the station's history. Each hour is then scored by how far it lies from the model, in units
 of the model's usual error. The models are fitted from moments, by one partial aggregate.
+
+A fault as old as the station looks normal here; ``bias.thermometer_bias`` is meant for those.
 """
 
 from datetime import date
@@ -14,7 +16,7 @@ from pyspark.sql import functions as F
 
 from gustline.defaults import ANALYSIS_START, PLAUSIBLE_RANGES
 from gustline.functions.clock import HOUR_S
-from gustline.functions.columns import row_per_label
+from gustline.functions.columns import clipped, row_per_label
 from gustline.models.holdout import hold_out_latest
 from gustline.operators.cross_checks import beside_neighbours
 from gustline.operators.filters import plausible, readings_since
@@ -63,7 +65,7 @@ def sensor_hours(
     """One row per station, hour and sensor, with the ``observed`` mean and its predictors.
 
     ``nearby`` is the median of the neighbours. Where there is one, the model explains only the
-    departure from it, so a station with little history is expected to follow its neighbours.
+    departure from it. The predictors are ``u``, the companion, and ``v``, the median or stand-in.
     """
     measures = set(RELATIONS).union(*((r.companion, r.stand_in) for r in RELATIONS.values()))
     means = {m: F.avg(plausible(m) if m in PLAUSIBLE_RANGES else m) for m in sorted(measures)}
@@ -128,12 +130,17 @@ def fit_relations(hours: DataFrame) -> DataFrame:
 
 
 def reading_anomalies(
-    readings: DataFrame, neighbours: DataFrame, since: date = ANALYSIS_START
+    readings: DataFrame,
+    neighbours: DataFrame,
+    since: date = ANALYSIS_START,
+    outlier_score: float = OUTLIER_SCORE,
+    drift_score: float = DRIFT_SCORE,
+    drift_hours: int = DRIFT_HOURS,
 ) -> DataFrame:
     """Score each hour of readings of each station's main sensors.
 
     ``score`` is ``observed`` minus ``expected`` in units of the usual error, and ``drift_score``
-    its mean over the last ``DRIFT_HOURS``, hours without a score counting as 0. ``verdict`` is
+    its mean over the last ``drift_hours``, hours without a score counting as 0. ``verdict`` is
     ``drift``, ``outlier`` or ``normal``, or ``unscored`` if history or a predictor is lacking.
     """
     hours = settle(sensor_hours(readings, neighbours, since))
@@ -143,16 +150,17 @@ def reading_anomalies(
         "score", (F.col("observed") - F.col("expected")) / F.col("usual_error")
     )
 
-    back_s = (DRIFT_HOURS - 1) * HOUR_S
+    back_s = (drift_hours - 1) * HOUR_S
 
     def with_drift(rows: DataFrame, window: WindowSpec) -> DataFrame:
-        lately = F.sum("score").over(window.rangeBetween(-back_s, 0))
-        return rows.withColumn("drift_score", lately / DRIFT_HOURS)
+        # Clipped, one wild hour cannot pass for a drift.
+        lately = F.sum(clipped("score", outlier_score)).over(window.rangeBetween(-back_s, 0))
+        return rows.withColumn("drift_score", lately / drift_hours)
 
     verdict = (
         F.when(F.col("score").isNull(), "unscored")
-        .when(F.abs("drift_score") >= DRIFT_SCORE, "drift")
-        .when(F.abs("score") >= OUTLIER_SCORE, "outlier")
+        .when(F.abs("drift_score") >= drift_score, "drift")
+        .when(F.abs("score") >= outlier_score, "outlier")
         .otherwise("normal")
     )
     return look_around(

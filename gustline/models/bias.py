@@ -97,6 +97,7 @@ def thermometer_bias(
     rate, momentum = 4 / (high + low) ** 2, ((high - low) / (high + low)) ** 2
 
     spark = links.sparkSession
+    # Stored as a table, the terms have a known size by which Spark chooses each step's join.
     terms = LoopState(spark, "bias-terms").advance(_terms(settle(links)))
     state = LoopState(spark, "bias")
     estimates = terms.filter(F.col("source") == F.col("station_id")).select(

@@ -6,6 +6,7 @@ result, so a job parses its input once for both the table and the quarantine.
 """
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from gustline.functions import report_text as text
 from gustline.operators.merge import carry_forward
 from gustline.operators.ranking import Extreme, rows_at_extreme
 from gustline.operators.spreading import salt
-from gustline.schema import ARRIVAL_KEY, CAPTURES, INSTANT, REPORT_FIELDS, TEXT, Fields, is_measure
+from gustline.schema import ARRIVAL_KEY, CAPTURES, INSTANT, REPORT_FIELDS, Fields, is_measure
 
 # Enough of a report to tell whether it can be stored.
 TIME_ONLY: Fields = {"dateutc": INSTANT}
@@ -27,20 +28,27 @@ def _with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
-def _sent_values(fields: Fields, unreadable: float | None = None) -> dict[str, Column]:
-    """The fields as they stand in ``_slots``: measures as numbers, the others as text."""
-    values = {}
-    for index, (name, kind) in enumerate(fields.items()):
-        slot = F.get("_slots", index)
-        if kind == INSTANT:
-            values[name] = text.plus_as_space(text.slot_text(slot))
-        elif kind == TEXT:
-            values[name] = text.slot_text(slot)
-        elif unreadable is None:
-            values[name] = text.slot_number(slot)
-        else:
-            values[name] = F.coalesce(text.slot_number(slot), F.when(slot != "", unreadable))
-    return values
+def _with_sent_values(
+    payloads: DataFrame, fields: Fields, number_in: Callable[[Column], Column] = text.slot_number
+) -> DataFrame:
+    """Add the fields as ``payload`` gives them: measures as numbers, the others as text."""
+    measures = [name for name, kind in fields.items() if is_measure(kind)]
+    measures_first = {name: fields[name] for name in (*measures, *fields)}
+
+    def sent(index: int, kind: DataType) -> Column:
+        if is_measure(kind):
+            return F.get("_numbers", index)
+        value = text.slot_text(F.get("_slots", index))
+        return text.plus_as_space(value) if kind == INSTANT else value
+
+    # A cast per measure would generate one method too long for the JVM to compile; a loop does not.
+    numbers = F.transform(F.slice("_slots", 1, len(measures)), number_in)
+    return (
+        _with_computed_once(payloads, "_slots", text.field_slots("payload", measures_first))
+        .withColumn("_numbers", numbers)
+        .withColumns({name: sent(n, fields[name]) for n, name in enumerate(measures_first)})
+        .drop("_slots", "_numbers")
+    )
 
 
 def _with_types(sent: DataFrame, fields: Fields) -> DataFrame:
@@ -89,11 +97,9 @@ def screen_requests(requests: DataFrame, fields: Fields = REPORT_FIELDS) -> Data
     The reason is the first that applies of ``malformed_pair``, ``missing_timestamp`` and
     ``bad_timestamp``. A bad measure never rejects a request.
     """
-    slots = text.field_slots("payload", fields)
-    sent = _with_computed_once(extract_payloads(requests), "_slots", slots)
+    sent = _with_sent_values(extract_payloads(requests), fields)
     malformed = F.when(~text.is_well_formed("payload"), "malformed_pair")
-    screened = _screen(sent.withColumns(_sent_values(fields)), fields, malformed)
-    return screened.drop("payload", "_slots")
+    return _screen(sent, fields, malformed).drop("payload")
 
 
 def screen_captures(captures: DataFrame, fields: Fields = REPORT_FIELDS) -> DataFrame:
@@ -103,14 +109,17 @@ def screen_captures(captures: DataFrame, fields: Fields = REPORT_FIELDS) -> Data
     corrects the reading before it. The reason is ``no_report``, ``missing_timestamp`` or
     ``bad_timestamp``. Repeated captures count once.
     """
+
+    def number_or_nan(slot: Column) -> Column:
+        # Unlike null, NaN is carried on like any number. Typing then makes it null.
+        return F.coalesce(text.slot_number(slot), F.when(slot != "", math.nan))
+
     once = captures.select(*CAPTURES.names).distinct()
-    # Unlike null, NaN is carried on like any number. Typing then makes it null.
-    values = _sent_values(fields, unreadable=math.nan)
+    payloads = once.withColumn("payload", text.capture_payload("capture"))
     sent = (
-        once.withColumn("_payload", text.capture_payload("capture"))
-        .withColumn("_slots", text.field_slots("_payload", fields))
-        .withColumns({"_blank": F.coalesce(F.col("_payload") == "", F.lit(True)), **values})
-        .drop("_payload", "_slots")
+        _with_sent_values(payloads, fields, number_or_nan)
+        .withColumn("_blank", F.coalesce(F.col("payload") == "", F.lit(True)))
+        .drop("payload")
     )
     carried = carry_forward(sent, fields, repeats=False)
     return _screen(carried, fields, F.when(F.col("_blank"), "no_report")).drop("_blank")

@@ -73,13 +73,13 @@ def compact(
             raise CompactionError(f"the copy of {table.folder.path} differs; nothing was replaced")
 
     def into_files(copy: DataFrame) -> DataFrame:
-        tasks = max(sum(needed.values()) - len(needed), table.spark.sparkContext.defaultParallelism)
-        file_number = F.pmod(F.hash("station_id"), "n_needed")
-        return (
-            copy.join(fragmented, layout.names)
-            .repartition(tasks, *layout.names, file_number)
-            .select(*copy.columns)
-        )
+        extra_files = sum(needed.values()) - len(needed)
+        tasks = extra_files + table.spark.sparkContext.defaultParallelism
+        # The files of a partition go to consecutive tasks, so no two of them can run into one.
+        first_task = F.pmod(F.hash(*layout.names), F.lit(tasks))
+        task = first_task + F.pmod(F.hash("station_id"), "n_needed")
+        dealt = copy.join(fragmented, layout.names).repartitionById(tasks, task.cast("int"))
+        return dealt.select(*copy.columns)
 
     table.rewrite(rows, verify, into_files)
     return sorted(needed)

@@ -130,7 +130,7 @@ def test_thermometer_links_equal_their_statement(spark, odd_fleet):
     assert_same(links.toArrow(), run_sql(odd_fleet, estimates_sql.THERMOMETER_LINKS), ["offset_f"])
 
 
-def test_a_drifting_thermometer_and_a_blocked_gauge_are_found_and_nothing_else(spark):
+def test_drifts_a_glitch_and_a_blocked_gauge_are_found_and_nothing_else(spark):
     rng = random.Random(0)
     town = ["drifting", "blocked", "c", "d", "e", "f"]
     fault_hour = 200
@@ -140,8 +140,9 @@ def test_a_drifting_thermometer_and_a_blocked_gauge_are_found_and_nothing_else(s
         for station in [*town, "remote and drifting"]:
             drift_f = max(0, hour - fault_hour) / 4 * station.endswith("drifting")
             is_blocked = station == "blocked" and hour >= fault_hour
+            glitch_f = 40 * (station == "c" and hour == 220)
             sensors = {
-                "tempf": true_f + drift_f + rng.gauss(0, 0.3),
+                "tempf": true_f + drift_f + glitch_f + rng.gauss(0, 0.3),
                 "tempinf": 58 + true_f / 5 + rng.gauss(0, 0.1),
                 "humidity": round(120 - true_f),
                 "hourlyrainin": 0.0 if is_blocked else true_rain * rng.uniform(0.9, 1.1),
@@ -157,7 +158,9 @@ def test_a_drifting_thermometer_and_a_blocked_gauge_are_found_and_nothing_else(s
     flagged = rows(scored.filter("verdict IN ('drift', 'outlier')"), "station_id", "sensor", "hour")
     assert {row[:2] for row in flagged} == {
         ("blocked", "hourlyrainin"),
+        ("c", "tempf"),
         ("drifting", "tempf"),
         ("remote and drifting", "tempf"),
     }
     assert min(hour for *_, hour in flagged) >= at(fault_hour * HOUR)
+    assert [hour for station, _, hour in flagged if station == "c"] == [at(220 * HOUR)]

@@ -142,6 +142,14 @@ def test_compaction_keeps_every_value_and_then_has_nothing_to_do(spark, fragment
     assert compaction.compact(ReadingsTable(spark, fragmented)) == []
 
 
+def test_compaction_splits_a_large_date_by_the_target_size(spark, tmp_path):
+    fleet = frame(spark, [reading(0, station=f"s{number}") for number in range(600)])
+    fleet.repartition(30).write.parquet(str(tmp_path / "date_utc=2023-02-01"))
+    size = sum((tmp_path / name).stat().st_size for name in data_files(tmp_path))
+    report = compaction.compact_readings(spark, str(tmp_path), target_file_bytes=size // 3 + 1)
+    assert rows(report, "n_readings", "files_before", "files_after") == [(600, 30, 3)]
+
+
 def test_an_interrupted_compaction_loses_nothing(spark, fragmented, dying_while_committing):
     before = rows(scan_readings(spark, fragmented))
     dying_while_committing()
