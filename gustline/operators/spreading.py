@@ -35,12 +35,12 @@ def deal(rows: DataFrame, *keys: ColumnOrName) -> DataFrame:
 
 
 def across_cores(rows: DataFrame) -> DataFrame:
-    """Spread rows that were just read over all cores, if there are too few files to do so.
+    """Spread rows that were just read evenly over all cores, if they make at most a task for each.
 
-    Logs compress so well that a file too small to split takes seconds to parse.
+    Logs compress so well that a row group too small to split takes seconds to parse.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() <= cores else rows
 
 
 def join_summaries(

@@ -133,7 +133,9 @@ class DatedTable:
     def append(self, rows: DataFrame) -> None:
         """Add rows whose keys the table does not hold yet, without reading it."""
         self.recover()
-        self._write(self._placed(rows).repartitionByRange(*self._order), "append")
+        # In date order, one task would get all the sparse early dates and a file to open for each.
+        scattered = [F.hash(*self.layout.names), *self._order]
+        self._write(self._placed(rows).repartitionByRange(*scattered), "append")
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the partitions that rows fall in, unstaged: for rows that a rerun makes again."""
