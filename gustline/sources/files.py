@@ -60,11 +60,15 @@ class Location:
             stream.close()
 
     def create_text(self, text: str) -> None:
-        """Write a new small text file. It appears whole or not at all."""
+        """Write a new small text file."""
+        self.create_bytes(text.encode())
+
+    def create_bytes(self, content: bytes) -> None:
+        """Write a new small file. It appears whole or not at all."""
         draft = Location(self.spark, f"{self.path}.{uuid4().hex}.draft")
         stream = self._files.create(draft._handle, False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         if self.exists() or not self._files.rename(draft._handle, self._handle):

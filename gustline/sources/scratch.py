@@ -38,6 +38,16 @@ def settle(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute rows now into a table in the shared folder, for a large result that is used again.
+
+    Unlike a checkpoint it is compressed, is read by column, and has a size that Spark knows.
+    """
+    folder = scratch_folder(rows.sparkSession, purpose)
+    rows.write.parquet(folder.path, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors within a ``with`` block. Lost partitions are computed again."""
