@@ -26,12 +26,14 @@ class ConvnetSettings:
     stem_bytes: int = 4
     n_dimensions: int = 8
     widths: tuple[int, ...] = (1, 2, 3)
-    filters_per_width: int = 4
+    filters_per_width: int = 8
+    initial_spread: float = 0.3
     n_steps: int = 1500
     texts_per_step: int = 32
     learning_rate: float = 0.2
-    embedding_rate: float = 0.1
-    word_dropout: float = 0.3
+    embedding_rate: float = 0.05
+    word_dropout: float = 0.15
+    rare_below: float = 8.0
     seed: int = 0
 
 
@@ -52,7 +54,7 @@ class Convnet:
         self.settings = settings
         random = np.random.default_rng(settings.seed)
         shape = (settings.n_buckets + 1, settings.n_dimensions)
-        self.embeddings = 0.01 * random.standard_normal(shape, np.float32)
+        self.embeddings = settings.initial_spread * random.standard_normal(shape, np.float32)
         self.embeddings[-1] = 0
         # All filters are stored at the greatest width; the mask keeps the narrower ones narrow.
         self._reach = max(settings.widths)
@@ -90,7 +92,13 @@ class Convnet:
         if labels.all() or not labels.any():
             self.bias[:] = 6.0 if labels.any() else -6.0
             return
-        self._start_from_counts(texts, labels, weights)
+        holders = np.zeros((2, len(self.embeddings)))
+        for rows, label, weight in zip(texts, labels, weights):
+            holders[label, rows] += weight
+        self._start_from_counts(holders)
+        # Rare words are left out most often, or the network would learn the texts by heart.
+        support = holders.sum(axis=0) ** 2
+        presence = support / (support + settings.rare_below**2)
         chances = weights / np.bincount(labels, weights)[labels] / 2
         random = np.random.default_rng(settings.seed)
         dense = (self.filters, self.output, self.bias)
@@ -98,6 +106,7 @@ class Convnet:
         for _ in range(settings.n_steps):
             drawn = random.choice(len(texts), settings.texts_per_step, p=chances)
             rows = np.concatenate([texts[number] for number in drawn])
+            rows[random.random((len(rows), 1)) > presence[rows]] = settings.n_buckets
             rows[random.random(len(rows)) < settings.word_dropout, :2] = settings.n_buckets
             bounds = bounds_of([len(texts[number]) for number in drawn])
             gradients, used, of_used = self.gradients(rows, bounds, labels[drawn])
@@ -125,17 +134,12 @@ class Convnet:
         of_vectors = np.einsum("tf,wdf->tfwd", of_pooled, self.filters)
         return (of_filters, error @ pooled, error.sum(keepdims=True)), padded[windows], of_vectors
 
-    def _start_from_counts(
-        self, texts: Sequence[np.ndarray], labels: np.ndarray, weights: np.ndarray
-    ) -> None:
+    def _start_from_counts(self, holders: np.ndarray) -> None:
         """Start the first dimension at how much more often a row occurs under label 1.
 
         Max pooling trains only the strongest window of a text. From a random start, that would
         rarely be one that matters.
         """
-        holders = np.zeros((2, len(self.embeddings)))
-        for rows, label, weight in zip(texts, labels, weights):
-            holders[label, rows] += weight
         mass = holders.sum(axis=1) + 1
         expected = holders[0] * mass[1] / mass[0]
         self.embeddings[:, 0] = np.maximum(np.log((holders[1] + 1) / (expected + 2)), 0)
