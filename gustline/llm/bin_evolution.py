@@ -11,8 +11,9 @@ from dataclasses import dataclass
 import numpy as np
 
 _UNPLACED = -1
-_BINS_PER_CROSSOVER = 8
-_BINS_PER_MUTATION = 3
+_BINS_PER_CROSSOVER = 4
+_BINS_PER_MUTATION = 8
+_MEAN_DISORDER = 0.7
 
 
 @dataclass(frozen=True)
@@ -50,7 +51,7 @@ class Island:
         dissolved[receiver[injected]] = True
         child = np.where(dissolved[receiver], _UNPLACED, receiver)
         child[injected] = len(own) + donor[injected]
-        return self._best_fit(child, disorder=0.1)
+        return self._best_fit(child, disorder=self.random.exponential(_MEAN_DISORDER))
 
     def evolve(self, population: list[np.ndarray], size: int, n_children: int) -> list[np.ndarray]:
         """The best ``size`` packings after breeding, best first. The best one is never lost."""

@@ -46,7 +46,8 @@ def _epoch(capacity: int, evolution: Evolution, epoch: int) -> Callable[[pa.Tabl
         island = Island(lengths.astype(np.int64), capacity, random)
         if epoch == 0:
             # The very first founder is plain best fit decreasing, so no result is worse.
-            population = [island.founder(0.02 * (number + at)) for at in range(size)]
+            disorders = [0.01 * number, *np.geomspace(0.05, 2, size - 1)]
+            population = [island.founder(disorder) for disorder in disorders]
         else:
             population = sorted((one.values.to_numpy() for one in arrivals["packing"]), key=bytes)
         population = island.evolve(population, size, evolution.children_per_epoch)
