@@ -14,6 +14,9 @@ from gustline.functions.columns import ColumnOrName, as_column
 HOUR_S = 3600
 DAY_S = 24 * HOUR_S
 
+# IANA names that the JVM does not know, and zones with the same clock.
+ZONE_ALIASES = {"ROC": "Asia/Taipei", "Factory": "UTC"}
+
 _EPOCH = date(1970, 1, 1)
 
 
@@ -62,9 +65,16 @@ def seconds_between(earlier: ColumnOrName, later: ColumnOrName) -> Column:
     return F.unix_seconds(later) - F.unix_seconds(earlier)
 
 
+def _shifted(instant: ColumnOrName, zone: Column | str) -> Column:
+    known = given = F.lit(zone)
+    for name, alias in ZONE_ALIASES.items():
+        known = F.when(given == name, alias).otherwise(known)
+    return F.from_utc_timestamp(instant, known)
+
+
 def local_seconds(instant: ColumnOrName, zone: Column | str) -> Column:
     """What a clock in ``zone`` shows at an instant, as seconds since 1970-01-01 00:00."""
-    return F.unix_seconds(F.from_utc_timestamp(instant, zone))
+    return F.unix_seconds(_shifted(instant, zone))
 
 
 def wall_clock(seconds: ColumnOrName) -> Column:
@@ -79,7 +89,7 @@ def local_time(instant: ColumnOrName, zone: Column | str) -> Column:
 
 def local_date(instant: ColumnOrName, zone: Column | str) -> Column:
     """The date of an instant in ``zone``."""
-    return utc_date(F.from_utc_timestamp(instant, zone))
+    return utc_date(_shifted(instant, zone))
 
 
 def duration_text(seconds: ColumnOrName) -> Column:

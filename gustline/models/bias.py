@@ -14,7 +14,7 @@ largest residual, and the iteration stops on that proof.
 import math
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gustline.defaults import ANALYSIS_START, NEIGHBOUR_COUNT
@@ -22,12 +22,14 @@ from gustline.functions.columns import row_per_label
 from gustline.operators.cross_checks import beside_neighbours
 from gustline.operators.filters import plausible_temperatures
 from gustline.operators.rollups import per_hour
+from gustline.operators.spreading import salt, spread_join
 from gustline.sources.scratch import LoopState, settle
 
 TOLERANCE_F = 0.005
 
 _STEPS_PER_WRITE = 6
 _MAX_WRITES = 100
+_TERMS_PER_PART = 1000
 
 
 def thermometer_links(
@@ -47,15 +49,24 @@ def thermometer_links(
 
 
 def _terms(links: DataFrame) -> DataFrame:
-    """The terms of each station's equation: one per link, and one whose ``source`` is itself."""
+    """The terms of each station's equation: one per link, and one whose ``source`` is itself.
+
+    The terms that have a hub for their source are cut into a ``part`` for each thousand.
+    """
     one, other, offset = F.col("station_id"), F.col("neighbour_id"), F.col("offset_f")
     ends = {
         "forward": {"station_id": one, "source": other, "offset_f": offset},
         "backward": {"station_id": other, "source": one, "offset_f": -offset},
     }
     directed = links.select(row_per_label("direction", ends)).drop("direction")
-    own = directed.select("station_id", one.alias("source"), F.lit(0.0).alias("offset_f"))
-    return directed.unionByName(own.distinct())
+    degrees = directed.groupBy("source").agg(F.count("*").cast("int").alias("n_links"))
+    own = degrees.withColumns({"station_id": F.col("source"), "offset_f": F.lit(0.0)})
+    terms = spread_join(directed, degrees, salt("station_id"), keys=["source"]).unionByName(own)
+    return terms.withColumn("part", F.pmod(F.xxhash64("station_id"), _last_part() + 1))
+
+
+def _last_part() -> Column:
+    return F.floor(F.col("n_links") / _TERMS_PER_PART)
 
 
 def _step(estimates: DataFrame, terms: DataFrame, rate: float, momentum: float) -> DataFrame:
@@ -64,10 +75,11 @@ def _step(estimates: DataFrame, terms: DataFrame, rate: float, momentum: float)
         F.col("station_id").alias("source"),
         F.col("next_f").alias("current"),
         F.col("bias_f").alias("previous"),
+        F.explode(F.sequence(F.lit(0), _last_part())).alias("part"),
     )
     is_own = F.col("source") == F.col("station_id")
     gathered = (
-        terms.join(sent, "source")
+        terms.join(sent, ["source", "part"])
         .groupBy("station_id")
         .agg(
             F.count_if(~is_own).cast("int").alias("n_links"),
@@ -101,7 +113,7 @@ def thermometer_bias(
     terms = LoopState(spark, "bias-terms").advance(_terms(settle(links)))
     state = LoopState(spark, "bias")
     estimates = terms.filter(F.col("source") == F.col("station_id")).select(
-        "station_id", F.lit(0.0).alias("bias_f"), F.lit(0.0).alias("next_f")
+        "station_id", "n_links", F.lit(0.0).alias("bias_f"), F.lit(0.0).alias("next_f")
     )
     for _ in range(_MAX_WRITES):
         for _ in range(_STEPS_PER_WRITE):

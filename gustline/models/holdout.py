@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gustline.operators.spreading import hour_part, join_summaries
+from gustline.operators.spreading import hour_part, join_for_window
 
 
 def hold_out_latest(examples: DataFrame, one_in: int = 5) -> DataFrame:
@@ -23,7 +23,7 @@ def hold_out_latest(examples: DataFrame, one_in: int = 5) -> DataFrame:
     )
     newest_first = Window.partitionBy("station_id", "_part").orderBy(F.desc("hour"))
     return (
-        join_summaries(parted, quotas, ["station_id", "_part"])
+        join_for_window(parted, quotas, ["station_id", "_part"])
         .withColumn("held_out", F.row_number().over(newest_first) <= F.col("_quota"))
         .select(*examples.columns, "held_out")
     )

@@ -1,14 +1,15 @@
 """Connected components of a graph, by alternating large-star and small-star steps.
 
 The method is from Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). A chain
-of any length folds up in a logarithmic number of steps, the edges never multiply, and a component
-is never gathered in one place.
+of any length folds up in a logarithmic number of steps, and the edges never multiply. Neither a
+component nor the edges of a hub are ever gathered in one task.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gustline.functions.columns import row_per_label
+from gustline.operators.spreading import salt, spread_join
 from gustline.sources.scratch import LoopState
 
 
@@ -18,16 +19,15 @@ def _lowest_link(edges: DataFrame, as_name: str) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point each edge past its lower end, at the lowest node which that end links to."""
-    return edges.join(_lowest_link(edges, "root"), "root", "left").select(
-        "node", F.coalesce("lowest", "root").alias("root")
-    )
+    linked = spread_join(edges, _lowest_link(edges, "root"), salt("node"), "left", ["root"])
+    return linked.select("node", F.coalesce("lowest", "root").alias("root"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node, and all lower nodes that it links to, to the lowest of them."""
     moved = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
     return (
-        edges.join(_lowest_link(edges, "node"), "node")
+        spread_join(edges, _lowest_link(edges, "node"), salt("root"), keys=["node"])
         .select(moved.alias("node"), F.col("lowest").alias("root"))
         .distinct()
     )

@@ -6,20 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gustline.defaults import ANALYSIS_START
-from gustline.functions.clock import start_of_hour
 from gustline.functions.decimals import rounded_mean
 from gustline.operators.filters import plausible_temperatures
 from gustline.operators.rollups import per_hour
-from gustline.operators.spines import extent, hour_range
-from gustline.operators.spreading import each_number, hour_part, join_summaries, spread_join
+from gustline.operators.spines import extent
+from gustline.operators.spreading import hour_part, salt, spread_join
+from gustline.sources.scratch import settle
 
 SUSPECT_F = 5.0
 
 _LINK = ("station_id", "neighbour_id")
 
 
-def _fetch(wanted: DataFrame, hourly: DataFrame) -> DataFrame:
-    """Add the figures of each wanted ``neighbour_id`` and ``hour``, prefixed ``neighbour_``.
+def beside_neighbours(hourly: DataFrame, neighbours: DataFrame) -> DataFrame:
+    """Each hourly row once for every neighbour that has the hour, with its ``neighbour_`` figures.
 
     A station has few neighbours, but can be the neighbour of very many. So each asks for what it
     needs, instead of one task copying a popular station's hours out to everybody.
@@ -28,12 +28,25 @@ def _fetch(wanted: DataFrame, hourly: DataFrame) -> DataFrame:
     theirs = hourly.withColumnsRenamed(
         {"station_id": "neighbour_id", **{name: f"neighbour_{name}" for name in figures}}
     )
-    return join_summaries(wanted, theirs, ["neighbour_id", "hour"])
+    wanted = spread_join(hourly, neighbours.select(*_LINK), hour_part())
+    return wanted.join(theirs, ["neighbour_id", "hour"])
 
 
-def beside_neighbours(hourly: DataFrame, neighbours: DataFrame) -> DataFrame:
-    """Each hourly row once for every neighbour that has the same hour, with its figures."""
-    return _fetch(spread_join(hourly, neighbours.select(*_LINK), hour_part()), hourly)
+def neighbours_hours(temperatures: DataFrame, neighbours: DataFrame) -> DataFrame:
+    """For each station, lists of the ``hours`` that its neighbours have while it has any.
+
+    A list covers at most 32 days, and may reach past the station's ``first`` or ``last`` hour. The
+    stations that share a popular neighbour are dealt out among many tasks.
+    """
+    lifetimes = settle(neighbours.select(*_LINK).join(extent(temperatures, "hour"), "station_id"))
+    periods = (
+        temperatures.groupBy(F.col("station_id").alias("neighbour_id"), hour_part())
+        .agg(F.collect_list(F.struct("hour", "temp_f")).alias("hours"))
+        .select("neighbour_id", "hours")
+    )
+    return spread_join(lifetimes, periods, salt("station_id"), keys=["neighbour_id"]).filter(
+        (F.array_min("hours.hour") <= F.col("last")) & (F.array_max("hours.hour") >= F.col("first"))
+    )
 
 
 def hourly_temperatures(readings: DataFrame, since: date = ANALYSIS_START) -> DataFrame:
@@ -52,16 +65,14 @@ def neighbour_check(
     An hour is ``suspect`` if the two differ by more than ``suspect_f``. The comparison is in whole
     thousandths of a degree, so a difference of exactly the limit never counts.
     """
-    lifetimes = neighbours.join(extent(temperatures, "hour"), "station_id")
-    wanted = each_number(lifetimes, "number", *hour_range("observed")).select(
-        *_LINK, start_of_hour("number").alias("hour")
-    )
     consensus = (
-        _fetch(wanted, temperatures)
+        neighbours_hours(temperatures, neighbours)
+        .select("station_id", "first", "last", F.inline("hours"))
+        .filter(F.col("hour").between(F.col("first"), F.col("last")))
         .groupBy("station_id", "hour")
         .agg(
             F.count("*").cast("int").alias("n_neighbours"),
-            F.median(F.rint(F.col("neighbour_temp_f") * 1000)).alias("median"),
+            F.median(F.rint(F.col("temp_f") * 1000)).alias("median"),
         )
         .filter(F.col("n_neighbours") >= min_neighbours)
     )

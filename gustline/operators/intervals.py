@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from gustline.defaults import OPEN_END
 from gustline.functions.clock import day_number, utc_midnight
 from gustline.operators.series import STATION, Order, latest, look_back
+from gustline.operators.spreading import spread_join
 
 
 def close_intervals(
@@ -43,13 +44,14 @@ def interval_join(
 
 
 def overlap_join(
-    spells: DataFrame, others: DataFrame, keys: Sequence[str] = STATION
+    spells: DataFrame, others: DataFrame, keys: Sequence[str] = STATION, spread: Column | None = None
 ) -> DataFrame:
     """Pair the spells of two tables that have equal keys and share an instant, ends included.
 
     Both have ``started_utc`` and ``ended_utc``; those of ``others`` come back as
     ``other_started_utc`` and ``other_ended_utc``. Spells meet on the UTC days that they cover, and
-    a pair is reported on the day on which its overlap begins, hence once.
+    a pair is reported on the day on which its overlap begins, hence once. Where a key can have very
+    many ``spells`` in a day, ``spread`` cuts them into parts.
     """
     covered_days = F.explode(F.sequence(day_number("started_utc"), day_number("ended_utc")))
     right = others.withColumn("_day", covered_days).withColumnsRenamed(
@@ -57,9 +59,6 @@ def overlap_join(
     )
     begins = F.greatest("started_utc", "other_started_utc")
     ends = F.least("ended_utc", "other_ended_utc")
-    return (
-        spells.withColumn("_day", covered_days)
-        .join(right, [*keys, "_day"])
-        .filter((begins <= ends) & (F.col("_day") == day_number(begins)))
-        .drop("_day")
-    )
+    left, on = spells.withColumn("_day", covered_days), [*keys, "_day"]
+    met = left.join(right, on) if spread is None else spread_join(left, right, spread, keys=on)
+    return met.filter((begins <= ends) & (F.col("_day") == day_number(begins))).drop("_day")

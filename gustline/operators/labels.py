@@ -8,7 +8,7 @@ from gustline.functions.clock import day_number, seconds_between
 from gustline.functions.columns import any_of, row_per_label
 from gustline.operators.runs import RAIN, RUN_KINDS, WIND, RunKind
 from gustline.operators.segments import reporting_spans, segment_rule
-from gustline.operators.spreading import join_summaries
+from gustline.operators.spreading import join_for_window
 from gustline.schema import READING_KEY
 
 _LABELLED_KINDS = (RAIN, WIND)
@@ -72,7 +72,7 @@ def run_labels(readings: DataFrame, gap_s: int = OUTAGE_GAP_S) -> DataFrame:
     so_far = day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     dated = readings.withColumn("block", day_number("dateutc"))
     numbered = (
-        join_summaries(dated, _day_openings(readings, gap_s), ["station_id", "block"])
+        join_for_window(dated, _day_openings(readings, gap_s), ["station_id", "block"])
         .withColumns(
             {
                 "ordinal": F.col("earlier_readings") + F.row_number().over(day),

@@ -9,14 +9,15 @@ of candidates per station does not grow with the density.
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gustline.defaults import NEIGHBOUR_COUNT, NEIGHBOUR_RADIUS_KM
 from gustline.functions.columns import sum_of
 from gustline.functions.geo import cartesian_km, great_circle_km, is_on_earth
 from gustline.operators.ranking import top_k
-from gustline.operators.spreading import join_summaries, salt, spread_join
+from gustline.operators.spreading import likely_in, salt, spread_join
+from gustline.sources.scratch import settle
 
 _SITE = ("latitude", "longitude")
 _AXES = ("x", "y", "z")
@@ -37,13 +38,31 @@ def _side_km(radius_km: float) -> Column:
     return radius_km / F.pow(F.lit(2.0), "level")
 
 
-def _in_cubes(points: DataFrame, radius_km: float) -> DataFrame:
-    """Each point once for every ``level``, with the cube of that level in which it lies."""
-    return points.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(_LEVELS)))).withColumns(
+def _with_cube(points: DataFrame, radius_km: float) -> DataFrame:
+    """Add the cube of its ``level`` in which each point lies."""
+    return points.withColumns(
         {f"cube_{axis}": F.floor(F.col(axis) / _side_km(radius_km)) for axis in _AXES}
     )
 
 
+def _deepest_crowded_level(cubed: DataFrame, wanted: int) -> DataFrame:
+    """For each site, the ``level`` of the smallest cube around it with enough stations, or 0.
+
+    Only ``wanted`` rows of a cube are kept, before the shuffle already. If there are fewer, they
+    are all of its stations, and the cube is too small for them.
+    """
+    few = top_k(cubed, ["station_id"], wanted, _CUBE)
+    sparse = few.withColumn("n_stations", F.count("*").over(Window.partitionBy(*_CUBE))).filter(
+        F.col("n_stations") < wanted
+    )
+    below_all = cubed.filter(F.col("level") == 0).withColumn("level", F.lit(_LEVELS + 1))
+    return (
+        sparse.unionByName(below_all, allowMissingColumns=True)
+        .groupBy(*_SITE, *_AXES)
+        .agg(F.greatest(F.min("level") - 1, F.lit(0)).alias("level"))
+    )
+
+
 def _search_cubes(cubed: DataFrame, wanted: int, radius_km: float) -> DataFrame:
     """For each site, cubes that between them hold its ``wanted`` nearest stations."""
     crowded = (
@@ -59,15 +78,12 @@ def _search_cubes(cubed: DataFrame, wanted: int, radius_km: float) -> DataFrame:
         F.greatest(F.col(axis) - F.col(f"min_{axis}"), F.col(f"max_{axis}") - F.col(axis))
         for axis in _AXES
     )
-    crowded_level = F.when(F.col("n_stations").isNotNull(), F.col("level")).otherwise(0)
     # A straight line is never longer than the arc, so the radius also bounds the reach.
+    reach_km = F.least(to_far_corner, F.lit(radius_km)) + _SLACK_KM
     searches = (
-        join_summaries(cubed, crowded, _CUBE, "left")
-        .groupBy(*_SITE, *_AXES)
-        .agg(
-            F.max(crowded_level).alias("level"),
-            (F.least(F.min(to_far_corner), F.lit(radius_km)) + _SLACK_KM).alias("reach_km"),
-        )
+        _with_cube(_deepest_crowded_level(cubed, wanted), radius_km)
+        .join(crowded, list(_CUBE), "left")
+        .select(*_SITE, *_AXES, "level", reach_km.alias("reach_km"))
     )
     side, reach = _side_km(radius_km), F.col("reach_km")
     to_cube = []
@@ -90,15 +106,19 @@ def neighbour_candidates(
     latitude, longitude = map(F.col, _SITE)
     # Of the stations that share a site, only those with the lowest ids can be anybody's neighbour.
     eligible = top_k(_located(stations), ["station_id"], k + 1, _SITE)
-    cubed = _in_cubes(eligible.withColumns(cartesian_km(latitude, longitude)), radius_km)
-    candidates = cubed.select(
+    points = eligible.withColumns(cartesian_km(latitude, longitude))
+    levels = F.explode(F.sequence(F.lit(0), F.lit(_LEVELS)))
+    cubed = _with_cube(points.drop("position").withColumn("level", levels), radius_km)
+    searches = settle(_search_cubes(cubed, k + 1, radius_km))
+    candidates = likely_in(cubed, searches, *_CUBE).select(
         *_CUBE,
         F.col("station_id").alias("neighbour_id"),
         *(F.col(name).alias(f"to_{name}") for name in (*_SITE, *_AXES)),
     )
     distance = great_circle_km(latitude, longitude, F.col("to_latitude"), F.col("to_longitude"))
+    # A lonely site beside a town searches a cube that holds all of the town.
     return (
-        join_summaries(candidates, _search_cubes(cubed, k + 1, radius_km), _CUBE)
+        spread_join(candidates, searches, salt("neighbour_id"), keys=_CUBE)
         .filter(_length(F.col(f"to_{axis}") - F.col(axis) for axis in _AXES) <= F.col("reach_km"))
         .select(*_SITE, "neighbour_id", distance.alias("distance_km"))
     )

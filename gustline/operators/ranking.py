@@ -10,7 +10,8 @@ from gustline.defaults import LIST_LENGTH
 from gustline.functions.clock import day_number
 from gustline.functions.columns import ColumnOrName, any_of, row_per_label
 from gustline.operators.series import STATION
-from gustline.operators.spreading import join_summaries
+from gustline.operators.spreading import look_up
+from gustline.sources.scratch import settle
 
 
 class Extreme(NamedTuple):
@@ -52,33 +53,29 @@ def top_k(
     return rows.select(*keys, position.alias("position"), *others).filter(F.col("position") <= k)
 
 
-def rows_at_extreme(rows: DataFrame, records: Mapping[str, Extreme], spread: Column) -> DataFrame:
+def rows_at_extreme(
+    rows: DataFrame,
+    records: Mapping[str, Extreme],
+    spread: Column,
+    contenders: DataFrame | None = None,
+) -> DataFrame:
     """Every row that holds one of its station's records, with ``record_type`` and ``value``.
 
-    All ties stay and null never matches. ``spread``, such as the day, cuts a station into parts.
-    The records are found among the extremes of the parts, and rows are matched on station and
-    part, so no task gets all rows of a station, or all of its ties.
+    All ties stay and null never matches. The records, one row per station, are found first: in the
+    rows, or in ``contenders`` if something cheaper has the same extremes. While they are small
+    enough to broadcast, no row is shuffled. Beyond that, ``spread`` cuts a station into parts.
     """
-    parted = rows.withColumn("_part", spread)
     slots = {label: f"_record_{number}" for number, label in enumerate(records)}
-    part_extremes = parted.groupBy("station_id", "_part").agg(
+    extremes = (rows if contenders is None else contenders).groupBy("station_id").agg(
         *(pick(measure).alias(slots[label]) for label, (measure, pick) in records.items())
     )
-    station = Window.partitionBy("station_id")
-    record_parts = part_extremes.withColumns(
-        {
-            slot: F.when(F.col(slot) == records[label].pick(slot).over(station), F.col(slot))
-            for label, slot in slots.items()
-        }
-    ).filter(any_of(F.col(slot).isNotNull() for slot in slots.values()))
-
     holds = {label: F.col(records[label].measure) == F.col(slot) for label, slot in slots.items()}
     claims = {
         label: {"value": F.col(extreme.measure), "_holds": holds[label]}
         for label, extreme in records.items()
     }
     return (
-        join_summaries(parted, record_parts, ["station_id", "_part"])
+        look_up(rows, settle(extremes), spread)
         .filter(any_of(holds.values()))
         .select(*rows.columns, row_per_label("record_type", claims))
         .filter("_holds")
@@ -86,13 +83,13 @@ def rows_at_extreme(rows: DataFrame, records: Mapping[str, Extreme], spread: Col
     )
 
 
-def hourly_extremes(hourly: DataFrame) -> DataFrame:
+def hourly_extremes(hourly: DataFrame, contenders: DataFrame | None = None) -> DataFrame:
     """Each station's record hours for gust, wind, rain, cold and heat.
 
     Ties at zero stay too: at a station that saw no rain, every hour is a ``rain`` record.
     """
     figures = [name for name in hourly.columns if name != "station_id"]
-    return rows_at_extreme(hourly, HOURLY_RECORDS, day_number("hour")).select(
+    return rows_at_extreme(hourly, HOURLY_RECORDS, day_number("hour"), contenders).select(
         "station_id", "record_type", *figures
     )
 

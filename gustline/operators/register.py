@@ -6,23 +6,19 @@ from pyspark.sql import functions as F
 from gustline.defaults import HOME_ZONE
 from gustline.functions.clock import (
     DAY_S,
+    ZONE_ALIASES,
     date_of_day,
     day_number,
     local_seconds,
     slot_of,
     wall_clock,
 )
-from gustline.functions.columns import sum_of
-from gustline.operators.spreading import spread_join
+from gustline.operators.spreading import look_up
 
 UNKNOWN_REGION = "unknown"
 
-# The register grows with the fleet, so it is broadcast only while it measures less than this.
-BROADCAST_LIMIT_BYTES = 32 * 2**20
-_ROW_OVERHEAD_BYTES = 64
-
-# IANA names that the JVM understands but leaves out of its list.
-_UNLISTED_ZONES = ("EST", "MST", "HST", "GMT+0", "GMT-0")
+# IANA names that the JVM leaves out of its list.
+_UNLISTED_ZONES = ("EST", "MST", "HST", "GMT+0", "GMT-0", *ZONE_ALIASES)
 
 
 def iana_zones(spark: SparkSession) -> list[str]:
@@ -32,24 +28,6 @@ def iana_zones(spark: SparkSession) -> list[str]:
     return sorted({name for name in listed if not name.startswith("SystemV/")} | {*_UNLISTED_ZONES})
 
 
-def look_up(
-    rows: DataFrame,
-    entries: DataFrame,
-    spread: Column,
-    broadcast_limit: int = BROADCAST_LIMIT_BYTES,
-) -> DataFrame:
-    """Left-join rows with one entry of text columns per station.
-
-    The entries are measured first. If they are too large to broadcast, the join is on the station
-    and ``spread``, such as the day. So a busy station is shared among many tasks either way.
-    """
-    lengths = (F.coalesce(F.octet_length(name), F.lit(0)) for name in entries.columns)
-    size = entries.agg(F.sum(sum_of(lengths) + _ROW_OVERHEAD_BYTES)).first()[0] or 0
-    if size <= broadcast_limit:
-        return rows.join(F.broadcast(entries), "station_id", "left")
-    return spread_join(rows, entries, spread, "left")
-
-
 def with_zone(
     rows: DataFrame, stations: DataFrame, spread: Column, default: str = HOME_ZONE
 ) -> DataFrame:

@@ -21,9 +21,10 @@ from gustline.functions.clock import (
 )
 from gustline.functions.decimals import rounded_mean, rounded_range
 from gustline.operators.filters import is_complete, readings_since
-from gustline.operators.ranking import top_k
+from gustline.operators.ranking import hourly_extremes, top_k
 from gustline.operators.spines import Bounds, day_range, fill_gaps, hour_range
 from gustline.schema import BIGINT, DOUBLE, INSTANT, INT, TEXT, struct_of
+from gustline.sources.scratch import settle
 
 HOURLY = struct_of(
     station_id=TEXT,
@@ -101,6 +102,14 @@ def hourly_rollup_complete(
     return fill_hours(occupied_hours(readings, since, only=is_complete()), bounds)
 
 
+def record_hours(occupied: DataFrame) -> DataFrame:
+    """The ``hourly_extremes`` of the padded calendar around occupied hours, which is filled once."""
+    occupied = settle(occupied)
+    # Every padded calendar ends with an empty hour, whose zeros compete too.
+    floored = {name: F.greatest(name, F.lit(0)) for name in _ZERO_WITHOUT_VALUES}
+    return hourly_extremes(fill_hours(occupied), occupied.withColumns(floored))
+
+
 def with_local_hour(hourly: DataFrame, zone: str = HOME_ZONE) -> DataFrame:
     """An hourly table with local time added. Two hours share it when clocks go back."""
     figures = [name for name in hourly.columns if name != "station_id"]

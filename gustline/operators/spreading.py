@@ -6,7 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gustline.functions.clock import DAY_S, slot_of
-from gustline.functions.columns import ColumnOrName, single_bit
+from gustline.functions.columns import ColumnOrName, single_bit, sum_of
+
+# A table with a row per station grows with the fleet, so it is broadcast only below this size.
+BROADCAST_LIMIT_BYTES = 32 * 2**20
+_ROW_OVERHEAD_BYTES = 64
+_NUMBER_BYTES = 8
 
 _SALTS = 256
 _CHUNK = 1024
@@ -34,24 +39,12 @@ def deal(rows: DataFrame, *keys: ColumnOrName) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
-def across_cores(rows: DataFrame) -> DataFrame:
-    """Spread rows that were just read evenly over all cores, if they make at most a task for each.
+def join_for_window(rows: DataFrame, summaries: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Join rows with one summary per key, ahead of a window on the same keys.
 
-    Logs compress so well that a row group too small to split takes seconds to parse.
+    The window needs the shuffle anyway, so a broadcast would save nothing, and it does the sorting.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() <= cores else rows
-
-
-def join_summaries(
-    rows: DataFrame, summaries: DataFrame, on: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """Join rows with a smaller table that has few rows per key, neither being broadcast.
-
-    Spark cannot foresee the size of an aggregate or an explosion, and would sort both sides or
-    broadcast the wrong one.
-    """
-    return rows.join(summaries.hint("shuffle_hash"), list(on), how)
+    return rows.join(summaries.hint("shuffle_hash"), list(on))
 
 
 def likely_in(rows: DataFrame, wanted: DataFrame, *key: ColumnOrName) -> DataFrame:
@@ -82,7 +75,28 @@ def spread_join(
     """
     parted = rows.withColumn("_part", part)
     repeated = parted.select(*keys, "_part").distinct().join(per_key, list(keys))
-    return join_summaries(parted, repeated, [*keys, "_part"], how).drop("_part")
+    return parted.join(repeated, [*keys, "_part"], how).drop("_part")
+
+
+def look_up(
+    rows: DataFrame,
+    entries: DataFrame,
+    spread: Column,
+    broadcast_limit: int = BROADCAST_LIMIT_BYTES,
+) -> DataFrame:
+    """Left-join rows with one entry per station.
+
+    The entries are measured first. If they are too large to broadcast, the join is on the station
+    and ``spread``, such as the day. So a busy station is shared among many tasks either way.
+    """
+    lengths = (
+        F.coalesce(F.octet_length(name), F.lit(0)) if kind == "string" else F.lit(_NUMBER_BYTES)
+        for name, kind in entries.dtypes
+    )
+    size = entries.agg(F.sum(sum_of(lengths) + _ROW_OVERHEAD_BYTES)).first()[0] or 0
+    if size <= broadcast_limit:
+        return rows.join(F.broadcast(entries), "station_id", "left")
+    return spread_join(rows, entries, spread, "left")
 
 
 def each_number(rows: DataFrame, name: str, first: Column, last: Column) -> DataFrame:

@@ -56,10 +56,9 @@ def rain_systems(rain_runs: DataFrame, neighbours: DataFrame) -> DataFrame:
     other_run = F.struct(
         F.col("other_started_utc").alias("started_utc"), F.col("neighbour_id").alias("station_id")
     )
-    looking_out = spread_join(runs, neighbours, day_number("started_utc"))
-    links = overlap_join(
-        looking_out, runs.withColumnRenamed("station_id", "neighbour_id"), ["neighbour_id"]
-    )
+    looking_out = settle(spread_join(runs, neighbours, day_number("started_utc")))
+    theirs = runs.withColumnRenamed("station_id", "neighbour_id")
+    links = overlap_join(looking_out, theirs, ["neighbour_id"], spread=salt("station_id"))
     roots = connected_components(links.select(run.alias("a"), other_run.alias("b")), "a", "b")
 
     members = (

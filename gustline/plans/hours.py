@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gustline.defaults import WARM_F
-from gustline.operators import filters, ranking, rollups, spines, streaks
+from gustline.operators import filters, rollups, spines, streaks
 from gustline.schema import READING_KEY
 from gustline.sources.inputs import load
-from gustline.sources.scratch import settle
 
 
 def _outdoor_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,12 +56,12 @@ def hourly_rollup_complete(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's record hours, with all ties."""
-    return ranking.hourly_extremes(rollups.fill_hours(settle(_all_hours(spark, data_dir))))
+    return rollups.record_hours(_all_hours(spark, data_dir))
 
 
 def hourly_extremes_complete(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's record hours, judged on complete readings."""
-    return ranking.hourly_extremes(rollups.fill_hours(settle(_complete_hours(spark, data_dir))))
+    return rollups.record_hours(_complete_hours(spark, data_dir))
 
 
 def label_islands(spark: SparkSession, data_dir: str) -> DataFrame:

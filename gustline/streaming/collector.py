@@ -13,7 +13,6 @@ from gustline.jobs.concurrency import side_by_side
 from gustline.operators import ingest
 from gustline.operators.merge import STATUS_FIELDS, advance_status, carry_forward, station_status
 from gustline.operators.ranking import top_k
-from gustline.operators.spreading import across_cores
 from gustline.schema import BIGINT, REPORT_FIELDS, REQUESTS, TEXT, struct_of
 from gustline.sources.compaction import compact
 from gustline.sources.dated_table import Partition
@@ -94,7 +93,7 @@ def collector_service(
     def handle(requests: DataFrame, batch_id: int) -> None:
         if not timer.exists():
             timer.touch()
-        screened = ingest.screen_requests(across_cores(requests), fields)
+        screened = ingest.screen_requests(requests, fields)
         store = partial(merger.merge, batch_id=batch_id)
         touched = route(screened, "request", fields, store, quarantine_path)
         if time.time() - timer.modified_at() >= compact_every_s:

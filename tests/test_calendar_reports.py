@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gustline.functions.clock import day_number
-from gustline.operators import climate, rain, ranking, register, rollups, spines, streaks
+from gustline.operators import climate, rain, ranking, register, rollups, spines, spreading, streaks
 from gustline.schema import STATIONS
 from tests.support import at, frame, reading, rows
 
@@ -157,6 +157,6 @@ def test_a_register_too_large_to_broadcast_gives_the_same_rows(spark):
     regions = frame(spark, [{"station_id": "a", "region": "north"}], STATIONS).select(
         "station_id", "region"
     )
-    shuffled = register.look_up(readings, regions, day_number("dateutc"), broadcast_limit=0)
-    assert rows(shuffled) == rows(register.look_up(readings, regions, day_number("dateutc")))
+    shuffled = spreading.look_up(readings, regions, day_number("dateutc"), broadcast_limit=0)
+    assert rows(shuffled) == rows(spreading.look_up(readings, regions, day_number("dateutc")))
     assert rows(shuffled, "region") == [("north",)] * 3 + [(None,)] * 3
