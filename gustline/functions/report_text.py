@@ -50,11 +50,6 @@ def key_list(payload: ColumnOrName) -> Column:
     return F.regexp_replace(payload, "=[^&]*+", "")
 
 
-def last_first(payload: ColumnOrName) -> Column:
-    """The pieces of a payload in reverse, so that the first one with a key is what counts."""
-    return F.reverse(F.split(payload, "&"))
-
-
 def field_slots(payload: ColumnOrName, fields: Fields) -> Column:
     """An array with a slot per field: ``=`` and the last value sent, or empty text if none was.
 
@@ -76,9 +71,20 @@ def slot_text(slot: Column) -> Column:
     return F.substr(F.nullif(slot, F.lit("")), F.lit(2))
 
 
-def slot_number(slot: Column) -> Column:
-    """The number in one of the :func:`field_slots`, as a double, otherwise null."""
-    return F.when(F.octet_length(slot) > 1, F.substr(slot, F.lit(2)).try_cast(DOUBLE))
+def _hides_a_fraction(numeral: Column) -> Column:
+    """Whether a numeral is not whole, and long enough for its double to be whole all the same."""
+    mantissa = F.regexp_extract(numeral, r"\A[+-]?([0-9.]*+)", 1)
+    exponent = F.regexp_extract(numeral, "[eE](.*)", 1).try_cast(DOUBLE)
+    n_digits = F.length(F.rtrim(F.replace(mantissa, F.lit(".")), F.lit("0")))
+    point = F.length(F.substring_index(mantissa, ".", 1)) + F.coalesce(exponent, F.lit(0.0))
+    return (F.octet_length(numeral) >= len("1e-400")) & (n_digits > F.greatest(point, F.lit(0.0)))
+
+
+def slot_number(slot: Column, whole: Column) -> Column:
+    """The number in one of the :func:`field_slots`, read like :func:`to_number`."""
+    numeral = F.substr(slot, F.lit(2))
+    is_readable = (F.octet_length(slot) > 1) & ~(whole & _hides_a_fraction(numeral))
+    return F.when(is_readable, numeral.try_cast(DOUBLE))
 
 
 def text_of(payload: ColumnOrName, key: str) -> Column:
@@ -86,10 +92,15 @@ def text_of(payload: ColumnOrName, key: str) -> Column:
     return slot_text(F.get(field_slots(payload, {key: TEXT}), 0))
 
 
-def to_number(text: ColumnOrName) -> Column:
-    """The ASCII decimal number that a text consists of, as a double, otherwise null."""
+def to_number(text: ColumnOrName, whole: bool = False) -> Column:
+    """The ASCII decimal number that a text consists of, as a double, otherwise null.
+
+    If it should be ``whole``, one with a fraction that a double could lose is null too.
+    """
     text = as_column(text)
-    return F.when(text.rlike(rf"\A{_NUMERAL}\z"), text.try_cast(DOUBLE))
+    is_numeral = text.rlike(rf"\A{_NUMERAL}\z")
+    is_readable = is_numeral & ~_hides_a_fraction(text) if whole else is_numeral
+    return F.when(is_readable, text.try_cast(DOUBLE))
 
 
 def to_measure(number: ColumnOrName, kind: DataType) -> Column:

@@ -10,13 +10,25 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, StructType
 
 from gustline.functions import report_text as text
 from gustline.operators.merge import carry_forward
 from gustline.operators.ranking import Extreme, rows_at_extreme
 from gustline.operators.spreading import salt
-from gustline.schema import ARRIVAL_KEY, CAPTURES, INSTANT, REPORT_FIELDS, Fields, is_measure
+from gustline.schema import (
+    ARRIVAL_KEY,
+    BIGINT,
+    CAPTURES,
+    DOUBLE,
+    INSTANT,
+    INT,
+    REPORT_FIELDS,
+    TEXT,
+    Fields,
+    is_measure,
+    struct_of,
+)
 
 # Enough of a report to tell whether it can be stored.
 TIME_ONLY: Fields = {"dateutc": INSTANT}
@@ -29,10 +41,13 @@ def _with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
 
 
 def _with_sent_values(
-    payloads: DataFrame, fields: Fields, number_in: Callable[[Column], Column] = text.slot_number
+    payloads: DataFrame,
+    fields: Fields,
+    number_in: Callable[[Column, Column], Column] = text.slot_number,
 ) -> DataFrame:
     """Add the fields as ``payload`` gives them: measures as numbers, the others as text."""
-    measures = [name for name, kind in fields.items() if is_measure(kind)]
+    whole = [name for name, kind in fields.items() if kind == INT]
+    measures = whole + [name for name, kind in fields.items() if is_measure(kind) and kind != INT]
     measures_first = {name: fields[name] for name in (*measures, *fields)}
 
     def sent(index: int, kind: DataType) -> Column:
@@ -42,7 +57,9 @@ def _with_sent_values(
         return text.plus_as_space(value) if kind == INSTANT else value
 
     # A cast per measure would generate one method too long for the JVM to compile; a loop does not.
-    numbers = F.transform(F.slice("_slots", 1, len(measures)), number_in)
+    numbers = F.transform(
+        F.slice("_slots", 1, len(measures)), lambda slot, index: number_in(slot, index < len(whole))
+    )
     return (
         _with_computed_once(payloads, "_slots", text.field_slots("payload", measures_first))
         .withColumn("_numbers", numbers)
@@ -74,20 +91,19 @@ def extract_payloads(requests: DataFrame) -> DataFrame:
 
 def parse_reports(requests: DataFrame) -> DataFrame:
     """One row per well-formed request and key, known or not, with the key's last value."""
-    payloads = extract_payloads(requests.select(*ARRIVAL_KEY, "request").distinct())
     return (
-        payloads.filter(text.is_well_formed("payload"))
-        .withColumn("keys", text.last_first(text.key_list("payload")))
-        .select("*", F.posexplode(text.last_first("payload")).alias("place", "piece"))
-        .withColumn("field", F.substring_index("piece", "=", 1))
-        .filter(F.array_position("keys", F.col("field")) == F.col("place") + 1)
-        .select(*ARRIVAL_KEY, "field", F.substring_index("piece", "=", -1).alias("value"))
+        extract_payloads(requests)
+        .filter(text.is_well_formed("payload"))
+        .select(*ARRIVAL_KEY, F.posexplode(F.split("payload", "&")).alias("place", "piece"))
+        .groupBy(*ARRIVAL_KEY, F.substring_index("piece", "=", 1).alias("field"))
+        .agg(F.max_by(F.substring_index("piece", "=", -1), "place").alias("value"))
     )
 
 
 def type_readings(texts: DataFrame, fields: Fields = REPORT_FIELDS) -> DataFrame:
     """Give text columns the types of their fields. A value that does not fit becomes null."""
-    numbers = {name: text.to_number(name) for name, kind in fields.items() if is_measure(kind)}
+    measures = {name: kind for name, kind in fields.items() if is_measure(kind)}
+    numbers = {name: text.to_number(name, whole=kind == INT) for name, kind in measures.items()}
     return _with_types(texts.withColumns(numbers), fields)
 
 
@@ -102,17 +118,18 @@ def screen_requests(requests: DataFrame, fields: Fields = REPORT_FIELDS) -> Data
     return _screen(sent, fields, malformed).drop("payload")
 
 
-def screen_captures(captures: DataFrame, fields: Fields = REPORT_FIELDS) -> DataFrame:
-    """Read raw connections in arrival order; a field keeps its value until it is sent again.
+def values_in_force(
+    captures: DataFrame, fields: Fields = REPORT_FIELDS, earlier: DataFrame | None = None
+) -> DataFrame:
+    """Each capture once, with the untyped values that its station has sent up to and with it.
 
-    So an unreadable value blanks its field until the next one, and a capture without a time
-    corrects the reading before it. The reason is ``no_report``, ``missing_timestamp`` or
-    ``bad_timestamp``. Repeated captures count once.
+    ``earlier`` has such values, in the :func:`sent_values_schema`, from captures that were read
+    before. They carry on into the later ones.
     """
 
-    def number_or_nan(slot: Column) -> Column:
+    def number_or_nan(slot: Column, whole: Column) -> Column:
         # Unlike null, NaN is carried on like any number. Typing then makes it null.
-        return F.coalesce(text.slot_number(slot), F.when(slot != "", math.nan))
+        return F.coalesce(text.slot_number(slot, whole), F.when(slot != "", math.nan))
 
     once = captures.select(*CAPTURES.names).distinct()
     payloads = once.withColumn("payload", text.capture_payload("capture"))
@@ -121,8 +138,31 @@ def screen_captures(captures: DataFrame, fields: Fields = REPORT_FIELDS) -> Data
         .withColumn("_blank", F.coalesce(F.col("payload") == "", F.lit(True)))
         .drop("payload")
     )
-    carried = carry_forward(sent, fields, repeats=False)
-    return _screen(carried, fields, F.when(F.col("_blank"), "no_report")).drop("_blank")
+    if earlier is not None:
+        others = earlier.join(captures, list(ARRIVAL_KEY), "anti")
+        sent = sent.unionByName(others, allowMissingColumns=True)
+    return carry_forward(sent, fields, repeats=False).filter(F.col("_blank").isNotNull())
+
+
+def sent_values_schema(fields: Fields = REPORT_FIELDS) -> StructType:
+    """An arrival with its fields as they were sent: measures as numbers, the others as text."""
+    sent = {name: DOUBLE if is_measure(kind) else TEXT for name, kind in fields.items()}
+    return struct_of(station_id=TEXT, ingest_seq=BIGINT, received_at=INSTANT, **sent)
+
+
+def screen_values(in_force: DataFrame, fields: Fields = REPORT_FIELDS) -> DataFrame:
+    """Type the :func:`values_in_force`, and give a reason to the captures without a reading."""
+    return _screen(in_force, fields, F.when(F.col("_blank"), "no_report")).drop("_blank")
+
+
+def screen_captures(captures: DataFrame, fields: Fields = REPORT_FIELDS) -> DataFrame:
+    """Read raw connections in arrival order; a field keeps its value until it is sent again.
+
+    So an unreadable value blanks its field until the next one, and a capture without a time
+    corrects the reading before it. The reason is ``no_report``, ``missing_timestamp`` or
+    ``bad_timestamp``. Repeated captures count once.
+    """
+    return screen_values(values_in_force(captures, fields), fields)
 
 
 def accepted(screened: DataFrame, fields: Fields = REPORT_FIELDS) -> DataFrame:

@@ -10,7 +10,7 @@ IN_TIME_ORDER = "(PARTITION BY station_id ORDER BY dateutc)"
 OPEN_END = "TIMESTAMP '2050-01-01'"
 
 # The IANA names among DuckDB's three-letter zones; the others are abbreviations.
-_THREE_LETTER_ZONES = tuple("CET EET EST GMT HST MET MST PRC ROK UCT UTC WET".split())
+_THREE_LETTER_ZONES = tuple("CET EET EST GMT HST MET MST PRC ROC ROK UCT UTC WET".split())
 
 
 def _in_utc(table: str, *instants: str) -> str:
@@ -75,6 +75,12 @@ def to_time(text: str) -> str:
     return f"CASE WHEN {parsed}::VARCHAR = {text} AND length({text}) = 19 THEN {parsed} END"
 
 
+def _digits_are_whole(text: str) -> str:
+    """Whether a number's significant digits are those of the whole number nearest to it."""
+    digits = f"trim(regexp_replace({text}, '[eE].*|[^0-9]', '', 'g'), '0')"
+    return f"{digits} = trim(try_cast(abs(try_cast({text} AS DOUBLE)) AS BIGINT)::VARCHAR, '0')"
+
+
 def typed_measures(measures: Fields = MEASURES) -> str:
     """A select list that types the text columns of the measures."""
     columns = []
@@ -83,7 +89,7 @@ def typed_measures(measures: Fields = MEASURES) -> str:
         fits = rf"regexp_full_match({name}, '[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?')"
         fits += f" AND isfinite({number})"
         if kind == INT:
-            fits += f" AND {number} = floor({number})"
+            fits += f" AND {number} = floor({number}) AND {_digits_are_whole(name)}"
         typed = f"try_cast({number} AS {kind.simpleString()})"
         columns.append(f"CASE WHEN {fits} THEN {typed} END AS {name}")
     return ", ".join(columns)

@@ -3,6 +3,7 @@
 import itertools
 import math
 import re
+from decimal import Decimal
 
 import pytest
 
@@ -64,12 +65,13 @@ def test_the_last_repeat_of_a_key_wins_even_if_unreadable(spark):
 def test_numbers_are_read_as_a_strict_parser_reads_them(spark):
     texts = ["".join(chars) for n in range(5) for chars in itertools.product("1.e-+d ", repeat=n)]
     texts += ["NaN", "Infinity", "1e999", "0x1p3", "６１", "12,5", "2147483647", "2147483648", "52.0"]
+    texts += ["52.00000000000000001", "1e-400", "-0e-400", "5200.000e-2", ".0000052e7", "-1.25e+1"]
 
     def strict(text):
         if not re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?", text):
             return None, None
         number = float(text)
-        whole = int(number) if number.is_integer() and abs(number) < 2**31 else None
+        whole = int(number) if abs(number) < 2**31 and Decimal(text) == int(number) else None
         return (number if math.isfinite(number) else None), whole
 
     sent = requests(spark, [f"{TIME}&tempf={text}&uv={text}" for text in texts])
