@@ -51,8 +51,8 @@ RELATIONS = {
 OUTLIER_SCORE = 5.0
 DRIFT_SCORE = 2.5
 DRIFT_HOURS = 12
+MIN_TRAINING_HOURS = 12
 
-_MIN_TRAINING_HOURS = 12
 _MODEL_KEY = ("station_id", "sensor", "basis")
 
 # Shrinks the slopes a little, which also keeps two predictors that move alike apart.
@@ -96,7 +96,7 @@ def sensor_hours(
     )
 
 
-def fit_relations(hours: DataFrame) -> DataFrame:
+def fit_relations(hours: DataFrame, min_training_hours: int = MIN_TRAINING_HOURS) -> DataFrame:
     """Each model's ridge fit of ``observed - nearby = level + by_u * u + by_v * v``."""
     training = (
         hours.filter(~F.col("held_out"))
@@ -118,7 +118,7 @@ def fit_relations(hours: DataFrame) -> DataFrame:
     by_u, by_v = map(F.col, slopes)
     explained = 2 * (by_u * uy + by_v * vy) - (by_u**2 * uu + 2 * by_u * by_v * uv + by_v**2 * vv)
     return (
-        moments.filter(F.col("n_hours") >= _MIN_TRAINING_HOURS)
+        moments.filter(F.col("n_hours") >= min_training_hours)
         .withColumns(slopes)
         .select(
             *_MODEL_KEY,
@@ -136,6 +136,7 @@ def reading_anomalies(
     outlier_score: float = OUTLIER_SCORE,
     drift_score: float = DRIFT_SCORE,
     drift_hours: int = DRIFT_HOURS,
+    min_training_hours: int = MIN_TRAINING_HOURS,
 ) -> DataFrame:
     """Score each hour of readings of each station's main sensors.
 
@@ -144,7 +145,7 @@ def reading_anomalies(
     ``drift``, ``outlier`` or ``normal``, or ``unscored`` if history or a predictor is lacking.
     """
     hours = settle(sensor_hours(readings, neighbours, since))
-    modelled = spread_join(hours, fit_relations(hours), hour_part(), "left", _MODEL_KEY)
+    modelled = spread_join(hours, fit_relations(hours, min_training_hours), hour_part(), "left", _MODEL_KEY)
     departure = F.col("level") + F.col("by_u") * F.col("u") + F.col("by_v") * F.col("v")
     scored = modelled.withColumn("expected", F.col("nearby") + departure).withColumn(
         "score", (F.col("observed") - F.col("expected")) / F.col("usual_error")

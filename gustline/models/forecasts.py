@@ -8,6 +8,7 @@ separate steps that meet at a saved model.
 import math
 from collections.abc import Callable, Iterable
 from datetime import date
+from functools import partial
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -30,7 +31,7 @@ FORECAST_HOURS = 3
 _PENALTY = 1e-3
 
 # Temperature changes are clipped to this for learning, so that a spike cannot steer the fit.
-_LARGEST_CHANGE_F = 25.0
+LARGEST_CHANGE_F = 25.0
 
 
 def _first_of(value: Column) -> Column:
@@ -106,7 +107,10 @@ def predict_rain(hours: DataFrame, model_path: str) -> DataFrame:
 
 
 def temperature_hours(
-    readings: DataFrame, since: date = ANALYSIS_START, ahead_h: int = FORECAST_HOURS
+    readings: DataFrame,
+    since: date = ANALYSIS_START,
+    ahead_h: int = FORECAST_HOURS,
+    largest_change_f: float = LARGEST_CHANGE_F,
 ) -> DataFrame:
     """Hours with a mean ``temp_f``: ``features``, and the later ``actual_f``, if known."""
     if not 0 < ahead_h < 24:
@@ -136,7 +140,7 @@ def temperature_hours(
         )
 
     def change(since_f: str, until_f: str = "temp_f") -> Column:
-        return clipped(F.col(until_f) - F.col(since_f), _LARGEST_CHANGE_F)
+        return clipped(F.col(until_f) - F.col(since_f), largest_change_f)
 
     # Yesterday's change shows the station's own daily cycle. Without it the fleet's must do.
     is_new = (F.col("yesterday_ahead_f") - F.col("yesterday_now_f")).isNull().cast("double")
@@ -159,9 +163,11 @@ def temperature_hours(
     ).select("station_id", "hour", "temp_f", "actual_f", _vector(features).alias("features"))
 
 
-def train_temperature_model(examples: DataFrame, model_path: str) -> None:
+def train_temperature_model(
+    examples: DataFrame, model_path: str, largest_change_f: float = LARGEST_CHANGE_F
+) -> None:
     """Fit the coming change of :func:`temperature_hours` in one pass; save it at a new path."""
-    coming = clipped(F.col("actual_f") - F.col("temp_f"), _LARGEST_CHANGE_F)
+    coming = clipped(F.col("actual_f") - F.col("temp_f"), largest_change_f)
     learner = LinearRegression(solver="normal", regParam=_PENALTY)
     learner.fit(examples.select("features", coming.alias("label"))).save(model_path)
 
@@ -194,9 +200,11 @@ def backtest_rain(readings: DataFrame, model_path: str) -> DataFrame:
     return _backtest(examples, model_path, train_rain_model, predict_rain, "probability")
 
 
-def backtest_temperature(readings: DataFrame, model_path: str) -> DataFrame:
+def backtest_temperature(
+    readings: DataFrame, model_path: str, largest_change_f: float = LARGEST_CHANGE_F
+) -> DataFrame:
     """Like :func:`backtest_rain`, for the temperature model."""
-    examples = temperature_hours(readings).dropna(subset="actual_f")
-    return _backtest(
-        examples, model_path, train_temperature_model, predict_temperature, "predicted_f"
-    )
+    hours = temperature_hours(readings, largest_change_f=largest_change_f)
+    train = partial(train_temperature_model, largest_change_f=largest_change_f)
+    examples = hours.dropna(subset="actual_f")
+    return _backtest(examples, model_path, train, predict_temperature, "predicted_f")
