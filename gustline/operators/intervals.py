@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gustline.defaults import OPEN_END
@@ -44,7 +44,10 @@ def interval_join(
 
 
 def overlap_join(
-    spells: DataFrame, others: DataFrame, keys: Sequence[str] = STATION, spread: Column | None = None
+    spells: DataFrame,
+    others: DataFrame,
+    keys: Sequence[str] = STATION,
+    spread: Column | None = None,
 ) -> DataFrame:
     """Pair the spells of two tables that have equal keys and share an instant, ends included.
 
