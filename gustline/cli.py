@@ -94,7 +94,6 @@ _PARAMETERS: dict[str, dict] = {
     "gap_s": {"type": int, "help": "seconds between two readings that make an outage"},
     "silence_s": {"type": int, "help": "seconds of silence that raise an alert"},
     "window_s": {"type": int, "help": "seconds in a window"},
-    "landing_delay_s": {"type": int, "help": "most seconds that a log file takes to land"},
     "late_s": {"type": int, "help": "seconds from reading to receipt that make a report late"},
     "name": {"choices": list(QUERIES), "metavar": "name", "help": "one of %(choices)s"},
     "data_dir": {"help": "folder that holds readings.parquet and the other inputs"},

@@ -2,21 +2,27 @@
 
 Binary floating point puts a mean such as 1.0005 on either side of the half, depending on the
 order of the additions, so a rounded figure could change with the partitioning. Here a double
-stands for its shortest decimal form, and halves go away from zero. A value too large for a
-decimal falls back on floating point instead of failing the job.
+stands for its shortest decimal form, and halves go away from zero. Values too large to have any
+decimals are handled in floating point, apart from the others.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from gustline.functions.columns import ColumnOrName, as_column
 
-_MICROS_PER_UNIT = 10**6
-_REST_PER_MICRO = 10**12
+# The parts of a ``Summand``.
+SUMMAND_PARTS = ("billions", "units", "nanos", "attos", "huge")
+
+_BILLION = 10**9
+_HUGE_FROM = 1e18
+# Dividing by a power of two loses nothing, and keeps a sum of the largest doubles finite.
+_HUGE_UNIT = 2.0**64
 
 
 def _decimal(value: ColumnOrName) -> Column:
@@ -43,38 +49,61 @@ def exceeds_by(value: ColumnOrName, other: ColumnOrName, margin: float) -> Colum
 
 @dataclass(frozen=True, eq=False)
 class Summand:
-    """A decimal number as whole ``micros`` (1e-6) plus a ``rest`` in units of 1e-18.
+    """A decimal number as whole numbers of nine digits each, from 1e-18 up to 1e18.
 
-    Both are doubles, which add whole numbers exactly up to totals of nine billion units, and about
-    twice as fast as Spark adds wide decimals. The rest is zero for anything that a sensor sends.
+    Nine billion of them add up exactly, and faster than Spark adds wide decimals. A value of 1e18
+    or more goes into the floating-point part ``huge``, where it cannot swallow the smaller ones.
     """
 
-    micros: Column
-    rest: Column
+    parts: dict[str, Column]
 
     @classmethod
     def of(cls, value: ColumnOrName) -> Summand:
         """Split a double."""
         value = as_column(value)
-        micros = F.rint(value * _MICROS_PER_UNIT)
-        nearest = micros / _MICROS_PER_UNIT
-        rest = (_decimal(value) - _decimal(nearest)) * (_MICROS_PER_UNIT * _REST_PER_MICRO)
-        return cls(micros, F.coalesce(F.when(nearest != value, rest.cast("double")), F.lit(0.0)))
+        # What sensors send is short enough to split without the detour through a decimal.
+        nanos = F.rint(value * _BILLION)
+        is_short = (F.abs(value) < 10**6) & (nanos / _BILLION == value)
+        is_huge = F.abs(value) >= _HUGE_FROM
+        exact = F.when(is_huge, 0.0).otherwise(value).cast("decimal(36,18)")
+        whole = exact.cast("long")
+        attos = ((exact % 1).cast("decimal(18,18)") * _BILLION**2).cast("long")
+        short_and_long = {
+            "billions": (0, _quotient(whole, _BILLION)),
+            "units": (value.cast("long"), whole % _BILLION),
+            "nanos": (nanos.cast("long") % _BILLION, _quotient(attos, _BILLION)),
+            "attos": (0, attos % _BILLION),
+        }
+        parts = {name: F.when(is_short, a).otherwise(b) for name, (a, b) in short_and_long.items()}
+        return cls({**parts, "huge": F.when(is_huge, value / _HUGE_UNIT).otherwise(0.0)})
+
+    @classmethod
+    def in_columns(cls) -> Summand:
+        """The number whose parts stand in the columns ``SUMMAND_PARTS``."""
+        return cls({name: F.col(name) for name in SUMMAND_PARTS})
 
     def __sub__(self, other: Summand) -> Summand:
-        return Summand(self.micros - other.micros, self.rest - other.rest)
+        return Summand({name: part - other.parts[name] for name, part in self.parts.items()})
 
     def sum(self) -> Summand:
         """Aggregate: the total of a group."""
-        return Summand(F.sum(self.micros), F.sum(self.rest))
+        return Summand({name: F.sum(part) for name, part in self.parts.items()})
 
     def rounded(self, places: int, divided_by: Column | int = 1) -> Column:
         """The number over a count, rounded to at most six places; null for a count of zero."""
-        count = F.lit(divided_by)
-        fraction = (self.rest / _REST_PER_MICRO).try_cast("decimal(30,14)")
-        quotient = F.try_divide(self.micros.try_cast("decimal(20,0)") + fraction, count)
-        exact = F.round(quotient, places - 6).cast("double")
-        return F.coalesce(exact, F.try_divide(self.micros, count)) / _MICROS_PER_UNIT
+        billions, units, nanos, attos, huge = (self.parts[name] for name in SUMMAND_PARTS)
+        count = F.nullif(F.lit(divided_by), F.lit(0))
+        whole = billions.cast("decimal(19,0)") * _BILLION + units
+        total = whole * _BILLION + (nanos + _quotient(attos, _BILLION))
+        # Cutting towards zero, here and in the division, never carries a number across a half.
+        short_by = F.signum(attos % _BILLION).cast("int")
+        total += F.when(F.signum(total) == -short_by, short_by).otherwise(0)
+        exact = F.round((total - total % count) / count, places - 9) * F.lit(Decimal("1e-9"))
+        return exact.cast("double") + huge / count * _HUGE_UNIT
+
+
+def _quotient(number: Column, divisor: int) -> Column:
+    return F.call_function("div", number, F.lit(divisor))
 
 
 def rounded_mean(value: ColumnOrName, places: int) -> Column:

@@ -5,46 +5,53 @@ A quarantine holds raw text, the stations' secrets included, so guard it like th
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from gustline.jobs.concurrency import side_by_side
 from gustline.operators import ingest
-from gustline.schema import ARRIVAL_KEY, CAPTURES, COLLECTOR_COPIES, REQUESTS, Fields
+from gustline.operators.ranking import top_k
+from gustline.schema import ARRIVAL_KEY, CAPTURES, COLLECTOR_COPIES, REQUESTS, TEXT, Fields
 from gustline.sources.collector_databases import read_collector_databases
 from gustline.sources.dated_table import DatedTable, Partition, by_utc_date
 from gustline.sources.inputs import read_files
 from gustline.sources.readings_table import ReadingsTable
 from gustline.sources.results import materialize
-from gustline.sources.scratch import cached, settle
+from gustline.sources.scratch import cached, settle, stored
 
 _BEFORE_ALL_ARRIVALS = -(2**63)
 
 
-def _quarantine(rejects: DataFrame, path: str) -> None:
-    layout = by_utc_date("received_at")
-    DatedTable(rejects.sparkSession, path, rejects.schema, ARRIVAL_KEY, layout).upsert(rejects)
+def _arrivals_table(spark: SparkSession, path: str, schema: StructType) -> DatedTable:
+    return DatedTable(spark, path, schema, ARRIVAL_KEY, by_utc_date("received_at"))
+
+
+def quarantine_table(spark: SparkSession, path: str, raw: StructType) -> DatedTable:
+    """The table of input rows in the schema ``raw`` that yield no reading, with their reason."""
+    return _arrivals_table(spark, path, StructType([*raw, StructField("reason", TEXT)]))
 
 
 def route(
     screened: DataFrame,
     raw: str,
     fields: Fields,
-    store: Callable[[DataFrame], list[Partition]],
-    quarantine_path: str,
+    store: Callable[[DataFrame], object],
+    quarantine: DatedTable,
 ) -> list[Partition]:
     """Hand the readings among screened rows to ``store`` and quarantine the others, each once.
 
     The rows are parsed once and cached, without the ``raw`` text of those that were accepted.
-    Returns the partitions that ``store`` touched.
+    Returns the partitions of the quarantine that were touched.
     """
     lean = screened.withColumn(raw, F.when(F.col("reason").isNotNull(), F.col(raw)))
     with cached(lean):
-        touched, _ = side_by_side(
+        _, touched = side_by_side(
             lean.sparkSession,
             lambda: store(ingest.accepted(lean, fields)),
-            lambda: _quarantine(ingest.rejected(lean, fields), quarantine_path),
+            lambda: quarantine.upsert(ingest.rejected(lean, fields)),
         )
     return touched
 
@@ -56,16 +63,19 @@ def collect_reports(
     quarantine_path: str,
     new_fields: Fields | None = None,
     file_format: str = "parquet",
+    shards: int = 1,
 ) -> DataFrame:
     """Merge a request log into the readings table, created if absent, and return the table.
 
     ``new_fields`` are added to the table first and stay part of it. Running the job again on the
     same log changes nothing.
     """
-    table = ReadingsTable(spark, table_path).create_if_absent().with_fields(new_fields or {})
+    table = ReadingsTable(spark, table_path, shards).create_if_absent()
+    table = table.with_fields(new_fields or {})
     requests = read_files(spark, log_path, REQUESTS, file_format)
     screened = ingest.screen_requests(requests, table.fields)
-    route(screened, "request", table.fields, table.merge, quarantine_path)
+    quarantine = quarantine_table(spark, quarantine_path, REQUESTS)
+    route(screened, "request", table.fields, table.merge, quarantine)
     return table.read()
 
 
@@ -75,15 +85,30 @@ def collect_captures(
     table_path: str,
     quarantine_path: str,
     file_format: str = "parquet",
+    shards: int = 1,
 ) -> DataFrame:
     """Merge raw connection captures into the readings table, and return the table.
 
-    A field that a capture omits repeats the value from an earlier capture of the same input.
+    A field that a capture omits repeats the value from an earlier one. The table remembers each
+    station's values at the end of its last two inputs, so inputs that are collected in order give
+    the same readings as a single one, and the last can be collected again.
     """
-    table = ReadingsTable(spark, table_path).create_if_absent()
-    captures = read_files(spark, capture_path, CAPTURES, file_format)
-    screened = ingest.screen_captures(captures, table.fields)
-    route(screened, "capture", table.fields, table.merge, quarantine_path)
+    table = ReadingsTable(spark, table_path, shards).create_if_absent()
+    fields, remembered = table.fields, ingest.sent_values_schema(table.fields)
+    memory = _arrivals_table(spark, table.beside_notes("last_captures"), remembered)
+    memory.recover()
+    captures, earlier = read_files(spark, capture_path, CAPTURES, file_format), memory.read()
+    in_force = stored(ingest.values_in_force(captures, fields, earlier), "captures")
+
+    # An input from before the memory can no longer be filled, so what was stored for it must stay.
+    store = partial(table.merge, replace_equal=False)
+    quarantine = quarantine_table(spark, quarantine_path, CAPTURES)
+    route(ingest.screen_values(in_force, fields), "capture", fields, store, quarantine)
+
+    latest_first = [F.desc("ingest_seq")]
+    last = top_k(in_force[remembered.names], latest_first, 1).drop("position")
+    known = earlier.union(last).dropDuplicates(list(ARRIVAL_KEY))
+    memory.replace(earlier, top_k(known, latest_first, 2))
     return table.read()
 
 

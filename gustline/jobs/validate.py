@@ -12,9 +12,9 @@ def validate_readings(
 ) -> DataFrame:
     """Write the faults of the readings table and a copy without the faulty values.
 
-    Returns the faults. The report jobs can read the cleaned copy in place of the table.
+    Returns the faults. The copy is laid out by date, and reports can read it in place of the table.
     """
-    readings = scan_readings(spark, table_path).drop("date_utc")
+    readings = scan_readings(spark, table_path)
     faults = materialize(sensor_faults(readings), faults_path)
-    materialize(clean_readings(readings, faults), cleaned_path)
+    materialize(clean_readings(readings, faults), cleaned_path, partition_by="date_utc")
     return faults

@@ -1,45 +1,57 @@
 """Token ids of whole texts from the ids of their chunks, most of which have been seen before."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from gustline.llm.words import Words, flatten
 
 ID = np.dtype("<i4")
 
-_MAX_CHUNK_BYTES = 48
+# Every batch is compared with the whole cache, so batches should not be much smaller than this.
+CACHED_BATCH_BYTES = 3 * 2**20
+
+_BYTES_PER_ENTRY = 16
 
 
 class ChunkCache:
-    """Remembers the ids of short chunks. When it is full, the older half is forgotten."""
+    """Remembers the ids of chunks. Beyond ``max_bytes`` it forgets those least used of late."""
 
-    def __init__(self, capacity: int = 600_000):
-        self._generation_size = capacity // 2
-        self._recent: dict[bytes, bytes] = {}
-        self._older: dict[bytes, bytes] = {}
+    def __init__(self, max_bytes: int = 32 * 2**20):
+        self._max_bytes = max_bytes
+        self._chunks = self._ids = pa.array([], pa.large_binary())
+        self._uses = np.zeros(0, np.float32)
 
     def encode(
-        self, chunks: Words, encode_new: Callable[[list[bytes]], Iterable[bytes]]
+        self, chunks: Words, encode_new: Callable[[pa.Array], pa.Array]
     ) -> tuple[np.ndarray, np.ndarray]:
         """All texts' ids in a row, and the bounds between the texts.
 
         ``encode_new`` gives the ids of each unknown chunk, as the bytes of an array of ``ID``.
         """
-        distinct = chunks.distinct.to_numpy(zero_copy_only=False).tolist()
-        encoded = list(map(self._recent.get, distinct))
-        missed = [at for at, ids in enumerate(encoded) if ids is None]
-        unknown = [at for at in missed if distinct[at] not in self._older]
-        for at, ids in zip(unknown, encode_new([distinct[at] for at in unknown])):
-            encoded[at] = ids
-        for at in missed:
-            chunk = distinct[at]
-            if encoded[at] is None:
-                encoded[at] = self._older[chunk]
-            if len(chunk) <= _MAX_CHUNK_BYTES:
-                self._recent[chunk] = encoded[at]
-        if len(self._recent) > self._generation_size:
-            self._recent, self._older = {}, self._recent
-        data, bounds = flatten(pa.array(encoded, pa.large_binary()).take(chunks.codes))
+        asked_as = pc.index_in(self._chunks, chunks.distinct).fill_null(-1).to_numpy()
+        known = np.flatnonzero(asked_as >= 0)
+        slots = np.full(len(chunks.distinct), -1)
+        slots[asked_as[known]] = known
+
+        new = chunks.distinct.filter(slots < 0)
+        slots[slots < 0] = len(self._chunks) + np.arange(len(new))
+        self._ids = pa.concat_arrays([self._ids, encode_new(new)])
+        self._chunks = pa.concat_arrays([self._chunks, new])
+        self._uses = np.pad(self._uses, (0, len(new)))
+        self._uses[slots] += 1
+
+        data, bounds = flatten(self._ids.take(slots).take(chunks.codes))
+        if self._chunks.nbytes + self._ids.nbytes > self._max_bytes:
+            self._forget()
         return np.frombuffer(data, ID), bounds[chunks.bounds] // ID.itemsize
+
+    def _forget(self) -> None:
+        sizes = pc.add(pc.binary_length(self._chunks), pc.binary_length(self._ids)).to_numpy()
+        sizes = sizes + _BYTES_PER_ENTRY
+        order = np.argsort(-self._uses / sizes)
+        kept = np.sort(order[np.cumsum(sizes[order]) <= 0.75 * self._max_bytes])
+        self._chunks, self._ids = self._chunks.take(kept), self._ids.take(kept)
+        self._uses = 0.75 * self._uses[kept]

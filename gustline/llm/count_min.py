@@ -1,7 +1,7 @@
 """A count-min sketch that tells which keys may occur twice, and that is itself a table.
 
-A key has one counter in each of four rows, and its estimate is the least of them, which is never
-below its true count (Cormode and Muthukrishnan, 2005). All four lie in one block of 64 counters,
+A key has one counter in each of two rows, and its estimate is the lesser of them, which is never
+below its true count (Cormode and Muthukrishnan, 2005). Both lie in one block of 64 counters,
 so looking a key up is a single join. Counters stop at 2, as no more needs to be known.
 
 The sketch is as wide as the input needs. Each partition sketches its own keys, keeping only the
@@ -20,8 +20,8 @@ from gustline.functions.columns import all_of
 from gustline.llm.batches import Columns, gathered, map_stream
 from gustline.llm.words import unflatten
 
-_DEPTH = 4
-_COLUMN_BITS = 4
+_DEPTH = 2
+_COLUMN_BITS = 5
 _ROW_WIDTH = 2**_COLUMN_BITS
 _BLOCK_COUNTERS = _DEPTH * _ROW_WIDTH
 
@@ -52,7 +52,7 @@ def _address(key: Column, n_blocks: int) -> tuple[Column, Column]:
     return F.pmod(F.xxhash64(key), F.lit(n_blocks)), F.hash(key)
 
 
-def sketch_keys(rows: DataFrame, key: str, keys_per_block: int = 4) -> CountMinSketch:
+def sketch_keys(rows: DataFrame, key: str, keys_per_block: int = 2) -> CountMinSketch:
     """Sketch all values of a column. By default, about one single key in 150 seems repeated."""
     n_blocks = rows.count() // keys_per_block + 1
     n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

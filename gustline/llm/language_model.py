@@ -8,7 +8,6 @@ stay in a table.
 """
 
 from collections.abc import Iterator
-from copy import deepcopy
 from dataclasses import dataclass
 
 import numpy as np
@@ -30,6 +29,8 @@ _ENDING_BYTES = 3
 _MAX_COMMON_WORD_BYTES = 64
 _BATCH_BYTES = 2**21
 _ROWS_PER_BLOCK = 1024
+_TOKENS_PER_COPY = 20_000_000
+_COPIES_PER_MEAN = 500
 
 
 @dataclass(frozen=True)
@@ -142,7 +143,7 @@ def _mean_changes(texts: DataFrame, vocabulary: Vocabulary, maxent: Maxent) -> p
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         known, start = shared.value
-        model = deepcopy(start)
+        model = start.trainable_copy()
         random = np.random.default_rng(TaskContext.get().partitionId())
         for batch in batches:
             model.learn(known.tokens(_ended_words(batch["text"])), random)
@@ -161,8 +162,12 @@ def _mean_changes(texts: DataFrame, vocabulary: Vocabulary, maxent: Maxent) -> p
         weighted[used] /= total[used, None]
         return blocks(most, weighted)
 
-    changes = map_stream(texts, train, schema).repartition("block")
-    means = map_stream(changes, average, schema, sized_by=None).toArrow()
+    changes = map_stream(texts, train, schema)
+    # Averaging in two steps keeps a task's share bounded, however many copies there are.
+    for team in (F.floor(F.spark_partition_id() / _COPIES_PER_MEAN), F.lit(0)):
+        dealt = changes.withColumn("team", team).repartition("block", "team")
+        changes = map_stream(dealt, average, schema, sized_by=None)
+    means = changes.toArrow()
     shared.destroy()
     return means
 
@@ -185,7 +190,7 @@ def fit_language_model(
 ) -> LanguageModel:
     """Count all tokens of the documents, and train on every one of them once.
 
-    The documents are dealt into ``n_updates`` shares. Each core trains on its part of a share, and
+    The documents are dealt into ``n_updates`` shares. Each task trains on its part of a share, and
     the mean change is applied before the next. The weights therefore depend slightly on how the
     input is partitioned; the counts do not. At most ``n_common`` words of at most 64 bytes are
     broadcast, of which the first ``n_contexts`` are told apart in a token's history.
@@ -200,9 +205,10 @@ def fit_language_model(
     )
     maxent = Maxent(vocabulary.masses, settings)
     cores = docs.sparkSession.sparkContext.defaultParallelism
+    n_copies = cores * (n_tokens // (n_updates * cores * _TOKENS_PER_COPY) + 1)
     for update in range(n_updates):
         texts = texts_of(docs).filter(F.pmod(F.xxhash64("doc_id"), F.lit(n_updates)) == update)
-        for batch in _mean_changes(texts.coalesce(cores), vocabulary, maxent).to_batches():
+        for batch in _mean_changes(texts.coalesce(n_copies), vocabulary, maxent).to_batches():
             for rows, uses, change in _unpacked(batch):
                 maxent.uses[rows] += uses
                 maxent.factors[rows] *= np.exp(change, dtype=np.float32)

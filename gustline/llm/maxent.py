@@ -8,8 +8,9 @@ for Training Large Scale Neural Network Language Models", 2011).
 """
 
 from collections.abc import Iterator
+from copy import copy
 from dataclasses import dataclass
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 
@@ -66,6 +67,13 @@ class Maxent:
         self.factors = np.ones((settings.n_rows, settings.width), np.float32)
         self.uses = np.zeros(settings.n_rows, np.int64)
 
+    def trainable_copy(self) -> Self:
+        """A copy with weights of its own."""
+        twin = copy(self)
+        # An unpickled array has a type object of its own, for which ``ufunc.at`` has no fast loop.
+        twin.factors, twin.uses = self.factors.astype(np.float32), self.uses.astype(np.int64)
+        return twin
+
     def log10_probabilities(self, tokens: Tokens) -> np.ndarray:
         """The decimal logarithm of each outcome's probability after the tokens before it."""
         result = np.ones(len(tokens.outcomes))
@@ -83,10 +91,9 @@ class Maxent:
         in for the latter without bias, so a token moves two weights of a row instead of all.
         """
         settings = self.settings
-        running_sum = np.triu(np.ones((settings.width, settings.width), np.float32))
         factors = self.factors.reshape(-1)
         for _, rows, prior, chosen in self._decisions(tokens):
-            sums = self._odds(rows, prior) @ running_sum
+            sums = self._odds(rows, prior).cumsum(axis=1)
             drawn = (sums > sums[:, -1:] * random.random((len(sums), 1), np.float32)).argmax(axis=1)
             for row in rows:
                 before = self.uses[row]

@@ -7,7 +7,6 @@ from __future__ import annotations
 
 import re
 from array import array
-from collections.abc import Iterator
 from functools import cached_property
 from pathlib import Path
 
@@ -18,7 +17,7 @@ from pyspark.sql import functions as F
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from gustline.llm.batches import Columns, lists, map_rows, share, texts_of
-from gustline.llm.chunk_cache import ChunkCache
+from gustline.llm.chunk_cache import CACHED_BATCH_BYTES, ChunkCache
 from gustline.llm.prefix_table import PrefixTableEncoder
 from gustline.llm.words import Words, flatten
 
@@ -129,15 +128,17 @@ class SentencePieceModel:
         known = "".join(piece for piece in self._ids if len(piece) == 1)
         return re.compile(f"([^{re.escape(known)}]+)")
 
-    def _encode_words(self, words: list[bytes]) -> Iterator[bytes]:
+    def _encode_words(self, words: pa.Array) -> pa.Array:
         encode, split = self._encoder.encode, self._unknown_characters.split
-        for word in words:
+        encoded = []
+        for word in words.to_numpy(zero_copy_only=False):
             parts = split(_text(word).replace(_SPACE_MARK, " "))
             ids = encode(parts[0])
             for at in range(1, len(parts), 2):
                 ids += [self._byte_ids[byte] for byte in parts[at].encode()]
                 ids += encode(parts[at + 1])
-            yield array("i", ids).tobytes()
+            encoded.append(array("i", ids).tobytes())
+        return pa.array(encoded, pa.large_binary())
 
 
 def encode_documents(
@@ -159,7 +160,7 @@ def encode_documents(
         return {"ids": ids, "decoded": shared.value.decode(ids)} if with_decoded else {"ids": ids}
 
     schema = "ids array<int>, decoded string" if with_decoded else "ids array<int>"
-    return map_rows(texts_of(docs), encode, schema)
+    return map_rows(texts_of(docs), encode, schema, max_bytes=CACHED_BATCH_BYTES)
 
 
 def decode_documents(encoded: DataFrame, model: SentencePieceModel) -> DataFrame:

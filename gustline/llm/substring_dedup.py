@@ -15,6 +15,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -58,7 +59,11 @@ def _keyed(docs: DataFrame) -> DataFrame:
 
 
 def _stretches(texts: DataFrame, width: int) -> DataFrame:
-    """A row for each run of windows with one ``anchor``, and whether its batch has another such."""
+    """A row for each run of windows with one ``anchor``.
+
+    A text's first stretch with an anchor ``counts``. One is ``shared`` if another text of the same
+    batch has its anchor.
+    """
     passage = max(2 * width // 5, 1)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -69,29 +74,34 @@ def _stretches(texts: DataFrame, width: int) -> DataFrame:
             anchors = over_windows(passages, width - passage + 1, np.minimum)[starts]
             places = words.places[starts]
             begins = np.flatnonzero((places == 0) | (anchors != np.roll(anchors, 1)))
-            _, alike, times = np.unique(anchors[begins], return_inverse=True, return_counts=True)
+            owners = words.owners[starts[begins]]
+            alike = np.unique(anchors[begins], return_inverse=True)[1]
+            counts = np.zeros(len(begins), bool)
+            counts[np.unique(alike * len(batch) + owners, return_index=True)[1]] = True
             yield {
-                **{name: batch[name].take(words.owners[starts[begins]]) for name in _KEY},
+                **{name: batch[name].take(owners) for name in _KEY},
+                "anchor": anchors[begins].view(np.int64),
                 "first": places[begins],
                 "n_windows": np.diff(begins, append=len(starts)),
-                "anchor": anchors[begins].view(np.int64),
-                "seen_twice": times[alike] > 1,
+                "counts": counts,
+                "shared": np.bincount(alike[counts])[alike] > 1,
             }
 
-    schema = "doc_id long, variant int, first int, n_windows int, anchor long, seen_twice boolean"
+    schema = """doc_id long, variant int, anchor long, first int, n_windows int, counts boolean,
+        shared boolean"""
     return stored(map_stream(texts.select(*_KEY, "text"), find, schema), "stretches")
 
 
 def _suspects(stretches: DataFrame, keys_per_block: int) -> DataFrame:
     """For each text, the list of its stretches that are estimated to repeat.
 
-    An anchor that its own batch has twice needs no lookup, which keeps the frequent ones out of
-    the join.
+    An anchor that is already known to be shared needs no lookup, which keeps the frequent ones
+    out of the join.
     """
-    sketch = sketch_keys(stretches, "anchor", keys_per_block)
-    looked_up = sketch.maybe_repeated(stretches.filter(~F.col("seen_twice")), "anchor")
+    sketch = sketch_keys(stretches.filter("counts"), "anchor", keys_per_block)
+    looked_up = sketch.maybe_repeated(stretches.filter(~F.col("shared")), "anchor")
     return (
-        stretches.filter("seen_twice")
+        stretches.filter("shared")
         .union(looked_up)
         .groupBy(*_KEY)
         .agg(F.collect_list(F.struct("first", "n_windows")).alias("suspects"))
@@ -115,41 +125,55 @@ def _fingerprints(batch: pa.RecordBatch, width: int) -> pa.RecordBatch:
     )
 
 
+def _group_locally(windows: pa.Table) -> Columns:
+    """One row for each fingerprint and text that has it first here, and one for all a text lost."""
+    doc_id, variant, place, high, low = (column.to_numpy() for column in windows.columns)
+
+    def opens(order: np.ndarray, *keys: np.ndarray) -> np.ndarray:
+        return np.append(True, np.any([np.diff(key[order]) != 0 for key in keys], axis=0))
+
+    order = np.argsort(high, kind="stable")
+    new_window = opens(order, high, low)
+    least = np.minimum.reduceat(doc_id[order], np.flatnonzero(new_window))
+    lost = np.empty(len(order), bool)
+    lost[order] = doc_id[order] > least[np.cumsum(new_window) - 1]
+
+    # Lost windows need no rival, so they travel under a key that is their text's own.
+    high, low = np.where(lost, doc_id, high), np.where(lost, 0, low)
+    order = np.concatenate([order[~lost[order]], np.flatnonzero(lost)])
+    begins = np.flatnonzero(opens(order, high, low, doc_id, variant))
+    n_others = np.diff(begins, append=len(order)) - 1
+    # In the order of the texts, neighbouring rows are alike and compress well.
+    in_text_order = np.argsort(order[begins])
+    begins, n_others = begins[in_text_order], n_others[in_text_order]
+    columns = dict(doc_id=doc_id, variant=variant, lost=lost, high=high, low=low, place=place)
+    others = place[order[ranges(begins + 1, n_others)]]
+    return {
+        **{name: values[order[begins]] for name, values in columns.items()},
+        "others": pc.if_else(n_others > 0, lists(others, bounds_of(n_others)), None),
+    }
+
+
 def _repeated_windows(suspected: DataFrame, width: int) -> DataFrame:
     """The ``place`` of each suspect window that a document with a smaller id has as well.
 
-    A task first groups its own windows. Those that lose there travel on as whole runs, each under a
-    key of its own, so even the commonest passage brings a group only a row or so from each task.
+    A task first groups its own windows, so even the commonest passage brings a group only a row or
+    so from each task.
     """
 
-    def group_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    def group(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         found = (_fingerprints(batch, width) for batch in batches)
-        for table in gathered(found, _WINDOWS_PER_LOCAL_GROUPING):
-            doc_id, variant, place, high, low = (column.to_numpy() for column in table.columns)
-            order = np.argsort(high)
-            opens = np.append(True, (np.diff(high[order]) != 0) | (np.diff(low[order]) != 0))
-            least = np.minimum.reduceat(doc_id[order], np.flatnonzero(opens))
-            lost = np.empty(len(order), bool)
-            lost[order] = doc_id[order] > least[np.cumsum(opens) - 1]
-            adjacent = (np.diff(doc_id) == 0) & (np.diff(variant) == 0) & (np.diff(place) == 1)
-            rows = np.flatnonzero(np.append(True, ~(lost[1:] & lost[:-1] & adjacent)))
-            yield {
-                "doc_id": doc_id[rows],
-                "variant": variant[rows],
-                "first": place[rows],
-                "n_lost": np.diff(rows, append=len(lost)) * lost[rows],
-                "high": np.where(lost, doc_id, high)[rows],
-                "low": low[rows],
-            }
+        return map(_group_locally, gathered(found, _WINDOWS_PER_LOCAL_GROUPING))
 
-    schema = "doc_id long, variant int, first int, n_lost int, high long, low long"
+    schema = """doc_id long, variant int, lost boolean, others array<int>, high long, low long,
+        place int"""
     earliest = F.min("doc_id").over(Window.partitionBy("high", "low"))
-    last = F.col("first") + F.greatest("n_lost", F.lit(1)) - 1
+    places = F.array_append(F.coalesce("others", F.array()), F.col("place"))
     return (
-        map_stream(suspected, group_locally, schema)
+        map_stream(suspected, group, schema)
         .withColumn("earliest", earliest)
-        .filter((F.col("n_lost") > 0) | (F.col("doc_id") > F.col("earliest")))
-        .select(*_KEY, F.explode(F.sequence("first", last)).alias("place"))
+        .filter(F.col("lost") | (F.col("doc_id") > F.col("earliest")))
+        .select(*_KEY, F.explode(places).alias("place"))
     )
 
 
@@ -196,7 +220,7 @@ def _cut(texts: pa.Array, marks: pa.Array, width: int) -> pa.Array:
 
 
 def remove_repeated_passages(
-    docs: DataFrame, window_words: int = WINDOW_WORDS, report: bool = True, keys_per_block: int = 4
+    docs: DataFrame, window_words: int = WINDOW_WORDS, report: bool = True, keys_per_block: int = 2
 ) -> DataFrame:
     """The documents with every word cut out that lies in a window which a smaller id also has.
 

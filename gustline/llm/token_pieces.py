@@ -1,23 +1,26 @@
 """Documents as pieces of token ids, none longer than a training sequence."""
 
+import os
 from collections.abc import Iterator
 from functools import cached_property
-from itertools import batched, chain
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from gustline.llm.batches import Columns, map_stream, share, texts_of
-from gustline.llm.chunk_cache import ID, ChunkCache
+from gustline.llm.chunk_cache import CACHED_BATCH_BYTES, ID, ChunkCache
 from gustline.llm.words import WHITESPACE, Words, bounds_of, flatten, is_among, ranges, unflatten
 
 # The bytes in which the UTF-8 of a white-space character can end.
 _SPACE_ENDS = bytes({chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()})
-_WORDS_PER_CALL = 200
+_CHUNKS_PER_TEXT = 100
+_TEXTS_PER_CALL = 50
 
 
 class ByteLevelTokenizer:
@@ -65,21 +68,35 @@ class ByteLevelTokenizer:
             sizes[token] = len(added.content.encode())
         return sizes
 
-    def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
-
-    def _encode_chunks(self, chunks: list[bytes]) -> Iterator[bytes]:
-        """Chunks from white space to a word's end make up a text again, so they share calls."""
-        texts = [chunk.decode(errors="replace") for chunk in chunks]
-        is_inner = [text[0] in " \t\n" and not text[-1].isspace() for text in texts]
-        inner = [text for text, chosen in zip(texts, is_inner) if chosen]
-        calls = (self._ids("".join(words)) for words in batched(inner, _WORDS_PER_CALL))
-        ids = np.fromiter(chain.from_iterable(calls), ID)
-        byte_bounds = bounds_of([len(text.encode()) for text in inner])
-        id_bounds = np.searchsorted(bounds_of(self._token_bytes[ids]), byte_bounds)
-        of_inner = iter(unflatten(ids, id_bounds * ID.itemsize).to_numpy(zero_copy_only=False))
-        for text, chosen in zip(texts, is_inner):
-            yield next(of_inner) if chosen else np.array(self._ids(text), ID).tobytes()
+    def _ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The library's ids of texts in a row, and the bounds between the texts."""
+        # Spark gives a task one core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        encoded = [
+            np.array(encoding.ids, ID)
+            for some in batched(texts.to_pylist(), _TEXTS_PER_CALL)
+            for encoding in self._tokenizer.encode_batch_fast(
+                [text.decode() for text in some], add_special_tokens=False
+            )
+        ]
+        return np.concatenate([np.empty(0, ID), *encoded]), bounds_of(list(map(len, encoded)))
+
+    def _encode_chunks(self, chunks: pa.Array) -> pa.Array:
+        """Chunks from white space to a word's end make up a text again, so they go in together."""
+        data, bounds = flatten(chunks)
+        is_inner = is_among(data, WHITESPACE)[bounds[:-1]]
+        is_inner &= ~is_among(data, _SPACE_ENDS)[bounds[1:] - 1]
+        data, bounds = flatten(chunks.filter(is_inner))
+        ids, _ = self._ids(unflatten(data, np.append(bounds[:-1:_CHUNKS_PER_TEXT], bounds[-1])))
+        id_bounds = np.searchsorted(bounds_of(self._token_bytes[ids]), bounds)
+        other_ids, other_bounds = self._ids(chunks.filter(~is_inner))
+        inner_first = pa.concat_arrays(
+            [
+                unflatten(ids, id_bounds * ID.itemsize),
+                unflatten(other_ids, other_bounds * ID.itemsize),
+            ]
+        )
+        return inner_first.take(np.argsort(np.argsort(~is_inner, kind="stable"), kind="stable"))
 
 
 def cut_into_pieces(
@@ -111,5 +128,6 @@ def cut_into_pieces(
                 "ids": unflatten(ids, bounds_of(length) * ID.itemsize),
             }
 
+    texts = texts_of(docs).withColumn("text", F.make_valid_utf8("text"))
     schema = "doc_id long, piece int, start long, length long, ids binary"
-    return map_stream(texts_of(docs), cut, schema, max_bytes=2**21)
+    return map_stream(texts, cut, schema, max_bytes=CACHED_BATCH_BYTES)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from gustline.defaults import HOME_ZONE, LIST_LENGTH, MIN_RAIN_RUN_S, MIN_WIND_RUN_S, OUTAGE_GAP_S
 from gustline.functions.clock import DAY_S, duration_text, local_time, slot_of
 from gustline.functions.columns import any_of, row_per_label
-from gustline.functions.decimals import Summand
+from gustline.functions.decimals import SUMMAND_PARTS, Summand
 from gustline.operators.ranking import top_k
 from gustline.operators.series import STATION
 from gustline.operators.spreading import deal
@@ -35,6 +35,11 @@ RAIN = RunKind("rain", "hourlyrainin", MIN_RAIN_RUN_S)
 RUN_KINDS = (WIND, RAIN)
 
 
+def run_kinds(min_wind_s: int = MIN_WIND_RUN_S, min_rain_s: int = MIN_RAIN_RUN_S) -> list[RunKind]:
+    """Wind and rain, with other least durations."""
+    return [replace(WIND, min_duration_s=min_wind_s), replace(RAIN, min_duration_s=min_rain_s)]
+
+
 def run_rule(kinds: Sequence[RunKind] = RUN_KINDS, gap_s: int = OUTAGE_GAP_S) -> StretchRule:
     """The rule that joins :func:`run_spans` into runs."""
     long_enough = any_of(
@@ -44,7 +49,7 @@ def run_rule(kinds: Sequence[RunKind] = RUN_KINDS, gap_s: int = OUTAGE_GAP_S) ->
         gap=gap_s,
         keys=("station_id", "kind"),
         same=("active",),
-        totals={"n_readings": F.sum, "micros": F.sum, "rest": F.sum, "max_value": F.max},
+        totals={**dict.fromkeys(["n_readings", *SUMMAND_PARTS], F.sum), "max_value": F.max},
         keep=F.col("active") & long_enough,
     )
 
@@ -52,7 +57,6 @@ def run_rule(kinds: Sequence[RunKind] = RUN_KINDS, gap_s: int = OUTAGE_GAP_S) ->
 def run_spans(readings: DataFrame, kinds: Sequence[RunKind] = RUN_KINDS) -> DataFrame:
     """One span per reading and kind."""
     values = {kind.name: {"value": F.col(kind.measure).cast("double")} for kind in kinds}
-    summand = Summand.of("value")
     timed = readings.withColumn("start", F.unix_seconds("dateutc"))
     return (
         # Shuffling before the kinds fan out moves each reading once; the windows reuse it.
@@ -65,8 +69,7 @@ def run_spans(readings: DataFrame, kinds: Sequence[RunKind] = RUN_KINDS) -> Data
             F.col("start").alias("end"),
             F.coalesce(F.col("value") > 0, F.lit(False)).alias("active"),
             F.lit(1).alias("n_readings"),
-            summand.micros.alias("micros"),
-            summand.rest.alias("rest"),
+            *(part.alias(name) for name, part in Summand.of("value").parts.items()),
             F.col("value").alias("max_value"),
         )
     )
@@ -74,14 +77,13 @@ def run_spans(readings: DataFrame, kinds: Sequence[RunKind] = RUN_KINDS) -> Data
 
 def describe_runs(stretches: DataFrame) -> DataFrame:
     """The stretches of :func:`run_rule` as runs with times, a mean and a peak."""
-    summed = Summand(F.col("micros"), F.col("rest"))
     return stretches.select(
         "station_id",
         "kind",
         F.timestamp_seconds("start").alias("started_utc"),
         F.timestamp_seconds("end").alias("ended_utc"),
         length().alias("duration_s"),
-        summed.rounded(1, divided_by=F.col("n_readings")).alias("avg_value"),
+        Summand.in_columns().rounded(1, divided_by=F.col("n_readings")).alias("avg_value"),
         "max_value",
     )
 
@@ -141,14 +143,22 @@ def rain_runs(
 
 
 def longest_wind_runs(
-    readings: DataFrame, k: int = LIST_LENGTH, zone: str = HOME_ZONE
+    readings: DataFrame,
+    k: int = LIST_LENGTH,
+    zone: str = HOME_ZONE,
+    gap_s: int = OUTAGE_GAP_S,
+    min_duration_s: int = MIN_WIND_RUN_S,
 ) -> DataFrame:
     """The listing of each station's ``k`` longest windy spells."""
-    return longest_runs(wind_runs(readings, zone=zone), k, STATION)
+    return longest_runs(wind_runs(readings, gap_s, min_duration_s, zone), k, STATION)
 
 
 def longest_rain_runs(
-    readings: DataFrame, k: int = LIST_LENGTH, zone: str = HOME_ZONE
+    readings: DataFrame,
+    k: int = LIST_LENGTH,
+    zone: str = HOME_ZONE,
+    gap_s: int = OUTAGE_GAP_S,
+    min_duration_s: int = MIN_RAIN_RUN_S,
 ) -> DataFrame:
     """The listing of each station's ``k`` longest rainy spells."""
-    return longest_runs(rain_runs(readings, zone=zone), k, STATION)
+    return longest_runs(rain_runs(readings, gap_s, min_duration_s, zone), k, STATION)

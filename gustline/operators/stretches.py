@@ -85,6 +85,33 @@ class StretchRule:
         stretches = self._merge(marked, order).drop("block")
         return stretches if self.keep is None else stretches.filter(self.keep)
 
+    def with_progress(self, pieces: DataFrame) -> DataFrame:
+        """Add ``progress``: the ``start`` and ``totals`` of a piece's stretch, up to its own end."""
+        order = Window.partitionBy(*self.keys, "_group").orderBy("start")
+        opens = F.col("prior_end").isNotNull() | ~self._continues(order)
+        stretch = Window.partitionBy(*self.keys, "_group", "_stretch").orderBy("start")
+        so_far = {"start": F.min, **self.totals}
+        progress = F.struct(*(merge(name).over(stretch).alias(name) for name, merge in so_far.items()))
+        return (
+            pieces.withColumn("_group", F.when(~_at_block_edge(), F.col("block")))
+            .withColumn("_opens", opens)
+            .withColumn("_stretch", F.count_if("_opens").over(order))
+            .withColumn("progress", progress)
+            .drop("_group", "_opens", "_stretch")
+        )
+
+    def resumed(self, latest: DataFrame) -> DataFrame:
+        """The latest pieces of each series, the first of them widened to its whole ``progress``.
+
+        Stitching can go on from these as if it had all the pieces before them.
+        """
+        is_first = F.row_number().over(Window.partitionBy(*self.keys).orderBy("start")) == 1
+        widened = {
+            name: F.when(is_first, F.col("progress")[name]).otherwise(F.col(name))
+            for name in ("start", *self.totals)
+        }
+        return latest.withColumns(widened)
+
     def _continues(self, order: WindowSpec) -> Column:
         prior_end = F.lag("end").over(order)
         conditions = [prior_end.isNotNull()]

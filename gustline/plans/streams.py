@@ -53,7 +53,7 @@ def stream_status(spark: SparkSession, data_dir: str) -> DataFrame:
     write_readings(load(spark, data_dir, "readings"), table)
     reports = load(spark, data_dir, "incoming_readings")
     replay(reports, work, lambda feed: collector.stream_status(spark, feed, table, status))
-    return read_files(spark, status, collector.STATUS)
+    return collector.status_table(spark, status).read()
 
 
 def collector_service(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +93,7 @@ def stream_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     work, table, segments = _workspace(spark, "stream-segments")
     reports = load(spark, data_dir, "incoming_readings")
     replay(reports, work, lambda feed: live_tables.stream_segments(spark, feed, table, segments))
-    return spark.read.parquet(segments)
+    return live_tables.live_segments_table(spark, segments).read()
 
 
 def stream_runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +101,7 @@ def stream_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     work, table, runs = _workspace(spark, "stream-runs")
     reports = load(spark, data_dir, "incoming_readings")
     replay(reports, work, lambda feed: live_tables.stream_runs(spark, feed, table, runs))
-    return spark.read.parquet(runs)
+    return live_tables.live_runs_table(spark, runs).read()
 
 
 def stream_silence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,11 @@
 """Table upkeep: rewriting partitions that many small writes have fragmented."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from gustline.sources.dated_table import DatedTable, Partition
+from gustline.sources.dated_table import DatedTable, Layout, Partition
 from gustline.sources.readings_table import ReadingsTable
 from gustline.sources.scratch import settle
 
@@ -14,13 +14,24 @@ TARGET_FILE_BYTES = 128 * 2**20
 # A file counts as small below this share of the target size.
 _SMALL_SHARE = 1 / 8
 
+# A growing partition is compacted once its loose files hold this share of it.
+_DUE_SHARE = 1 / 4
+
 
 class CompactionError(RuntimeError):
     """The copy that a compaction made differs from the table."""
 
 
-def file_census(table: DatedTable, target_file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
-    """``n_files``, ``n_small`` and ``n_needed`` for each partition. No file is opened."""
+def file_census(
+    table: DatedTable,
+    target_file_bytes: int = TARGET_FILE_BYTES,
+    among: Collection[Partition] | None = None,
+) -> DataFrame:
+    """The files of each partition, on the dates of those ``among``. No file is opened.
+
+    There are ``n_files``, of which ``n_small`` are small, where ``n_needed`` would do. The small
+    ones other than the largest file hold a ``loose_share`` of the bytes.
+    """
     files = table.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
     in_folder = [
         F.regexp_extract("path", f".*/{field.name}=([^/]+)/", 1)
@@ -28,60 +39,81 @@ def file_census(table: DatedTable, target_file_bytes: int = TARGET_FILE_BYTES) -
         .alias(field.name)
         for field in table.layout.fields
     ]
+
+    def if_small(size: Column) -> Column:
+        return F.when(size < target_file_bytes * _SMALL_SHARE, size).otherwise(0)
+
+    size = F.col("length")
     return (
-        files.load(table.folder.path)
+        files.load(table.folders(among))
         .groupBy(*in_folder)
         .agg(
             F.count("*").alias("n_files"),
-            F.count_if(F.col("length") < target_file_bytes * _SMALL_SHARE).alias("n_small"),
-            F.ceil(F.sum("length") / target_file_bytes).alias("n_needed"),
+            F.count_if(if_small(size) > 0).alias("n_small"),
+            F.ceil(F.sum(size) / target_file_bytes).alias("n_needed"),
+            ((F.sum(if_small(size)) - if_small(F.max(size))) / F.sum(size)).alias("loose_share"),
         )
     )
 
 
-def fingerprint(rows: DataFrame) -> Row:
-    """The row count and a sum of row hashes, which no reordering changes."""
+def _fingerprint(rows: DataFrame) -> list[Column]:
+    """Aggregates: the row count and a sum of row hashes, which no reordering changes."""
     # A hash skips nulls, so where they are is hashed as well.
     row_hash = F.xxhash64(*rows.columns, *(F.col(name).isNull() for name in rows.columns))
-    return rows.agg(F.count("*"), F.sum(row_hash.cast("decimal(38,0)"))).first()
+    return [F.count("*").alias("n_rows"), F.sum(row_hash.cast("decimal(38,0)")).alias("hash_sum")]
+
+
+def _into_files(rows: DataFrame, layout: Layout, needed: Mapping[Partition, int]) -> DataFrame:
+    """The rows dealt to tasks in such a way that each partition gets the files that it needs."""
+    spark = rows.sparkSession
+    tasks = sum(needed.values()) - len(needed) + spark.sparkContext.defaultParallelism
+    n_files = F.lit(1)
+    for count in set(needed.values()) - {1}:
+        alike = [partition for partition, own in needed.items() if own == count]
+        n_files = F.when(layout.is_in(alike), count).otherwise(n_files)
+    # The files of a partition go to consecutive tasks, so no two of them can run into one.
+    task = F.pmod(F.hash(*layout.names), F.lit(tasks)) + F.pmod(F.hash(*rows.columns), n_files)
+    return rows.repartitionById(tasks, task.cast("int"))
 
 
 def compact(
-    table: DatedTable, target_file_bytes: int = TARGET_FILE_BYTES, busy: Collection[Partition] = ()
+    table: DatedTable,
+    target_file_bytes: int = TARGET_FILE_BYTES,
+    among: Collection[Partition] | None = None,
+    busy: Collection[Partition] = (),
 ) -> list[Partition]:
     """Rewrite each partition with several small files into as few as it needs; return those.
 
-    The rows are copied, and the copy is checked against the table, before any file is replaced.
-    ``busy`` partitions, which the next upsert is likely to rewrite anyway, are left for later.
+    Only the dates of the partitions ``among`` are looked at, by default all. A ``busy`` partition
+    is still growing, so it waits until its loose files make up a quarter of it. A row is thereby
+    rewritten a few times in all, however often compaction runs.
+
+    The compacted files are checked against the rows that were read before any file is replaced,
+    and are kept until the published rows have passed the same check.
     """
     table.recover()
+    if not table.folders(among):
+        return []
     layout = table.layout
-    census = file_census(table, target_file_bytes)
-    fragmented = settle(census.filter("n_small > 1 AND n_files > n_needed"))
+    is_due = ~layout.is_in(busy) | (F.col("loose_share") >= _DUE_SHARE)
+    census = file_census(table, target_file_bytes, among)
+    fragmented = census.filter("n_small > 1 AND n_files > n_needed").filter(is_due)
     needed = {
         Partition(period, shard): n_needed
         for period, shard, n_needed in fragmented.select(*layout.partition, "n_needed").collect()
     }
-    for partition in busy:
-        needed.pop(partition, None)
     if not needed:
         return []
-    rows = table.scan(needed)
+    rows, read = table.scan(needed), Observation()
+    fingerprint = _fingerprint(rows)
 
     def verify(copy: DataFrame) -> None:
-        if fingerprint(copy) != fingerprint(rows):
-            raise CompactionError(f"the copy of {table.folder.path} differs; nothing was replaced")
-
-    def into_files(copy: DataFrame) -> DataFrame:
-        extra_files = sum(needed.values()) - len(needed)
-        tasks = extra_files + table.spark.sparkContext.defaultParallelism
-        # The files of a partition go to consecutive tasks, so no two of them can run into one.
-        first_task = F.pmod(F.hash(*layout.names), F.lit(tasks))
-        task = first_task + F.pmod(F.hash("station_id"), "n_needed")
-        dealt = copy.join(fragmented, layout.names).repartitionById(tasks, task.cast("int"))
-        return dealt.select(*copy.columns)
-
-    table.rewrite(rows, verify, into_files)
+        found = copy.agg(*fingerprint).first()
+        # A task that was repeated may have been observed twice, so a mismatch is measured again.
+        if found.asDict() != read.get and found != table.scan(needed).agg(*fingerprint).first():
+            raise CompactionError(f"compacting {table.folder.path} would have changed its rows")
+
+    table.rewrite(_into_files(rows.observe(read, *fingerprint), layout, needed), verify)
     return sorted(needed)
 
 

@@ -1,13 +1,16 @@
 """Keyed Parquet tables, partitioned by date, that take upserts.
 
-The layout is Spark's own ``partitionBy``, so any Parquet reader can open a table. Partitions are
-replaced by Spark's dynamic partition overwrite, which can lose one if it dies while committing.
-New content is therefore first copied to ``_staged/`` and marked ready. While a ready copy exists,
-readers take its partitions from there, and the next writer finishes the job.
+The layout is Spark's own ``partitionBy``, so any Parquet reader can open a table. New keys are
+appended. A partition in which a stored row has to go is replaced by Spark's dynamic partition
+overwrite, which can lose it if it dies while committing. Its new content is therefore first written
+to ``_staged/`` and marked ready. While a ready copy exists, readers take its partitions from there,
+and the next writer finishes the job.
 
 A table has one writer at a time.
 """
 
+import json
+from collections import Counter, defaultdict
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -19,13 +22,17 @@ from pyspark.sql.types import DateType, IntegerType, StructField, StructType
 
 from gustline.functions.clock import utc_date
 from gustline.functions.columns import ColumnOrName
-from gustline.operators.merge import upsert
+from gustline.operators.merge import last_versions
+from gustline.operators.spreading import likely_in
 from gustline.sources.files import SPARK_BOOKKEEPING, FreshFolder, Location
+from gustline.sources.scratch import cached
 
 _STAGED = "_staged"
 _READY = "_READY"
 _PUBLISHED = "_PUBLISHED"
 
+_MAX_BROADCAST_KEYS = 500_000
+
 
 class Partition(NamedTuple):
     """One folder of a table. The shard is 0 in a table without shards."""
@@ -38,8 +45,8 @@ class Partition(NamedTuple):
 class Layout:
     """Folders called ``name`` for each value of the date ``period``, split into station shards.
 
-    An upsert rewrites whole partitions. With shards, one late correction costs one shard of its
-    date instead of the whole fleet's day.
+    A correction rewrites its whole partition. With shards, that is one shard of its date instead of
+    the whole fleet's day.
     """
 
     name: str
@@ -49,7 +56,7 @@ class Layout:
     @property
     def columns(self) -> dict[str, Column]:
         """The partition columns, as computed from a row."""
-        shard = F.pmod(F.xxhash64("station_id"), F.lit(self.shards)).cast("int")
+        shard = self.shard_of(F.col("station_id"))
         return {self.name: self.period, **({"shard": shard} if self.shards > 1 else {})}
 
     @property
@@ -66,7 +73,31 @@ class Layout:
     @property
     def partition(self) -> list[Column]:
         """The two parts of the :class:`Partition` of a row that has its partition columns."""
-        return [F.col(self.name), F.col("shard") if self.shards > 1 else F.lit(0)]
+        return [F.col(self.name), F.col("shard") if self.shards > 1 else F.lit(0).alias("shard")]
+
+    def shard_of(self, station: Column) -> Column:
+        """The shard that holds a station's rows."""
+        return F.pmod(F.xxhash64(station), F.lit(self.shards)).cast("int")
+
+    def folder(self, partition: Partition) -> str:
+        """The path of a partition within its table."""
+        return "/".join(f"{name}={value}" for name, value in zip(self.names, partition))
+
+    def is_in(self, partitions: Collection[Partition]) -> Column:
+        """Whether a row that has its partition columns lies in one of the partitions.
+
+        The condition has one entry for each date, a row of flags for its shards.
+        """
+        flags = defaultdict(lambda: ["0"] * self.shards)
+        for period, shard in partitions:
+            flags[period][shard] = "1"
+        if not flags:
+            return F.lit(False)
+        # One SQL text reaches the JVM in one call; a literal for each date would make one each.
+        entries = ", ".join(f"DATE '{period}', '{''.join(own)}'" for period, own in flags.items())
+        period, shard = self.partition
+        own_flags = F.try_element_at(F.expr(f"map({entries})"), period)
+        return F.substring(own_flags, shard + 1, 1).eqNullSafe("1")
 
 
 def by_utc_date(instant: ColumnOrName, shards: int = 1) -> Layout:
@@ -98,7 +129,7 @@ class DatedTable:
         self.folder = Location(spark, path)
         self.schema = schema
         self.layout = layout
-        self._order = [*layout.names, *key]
+        self._key = list(key)
         self._stored_schema = StructType([*schema.fields, *layout.fields])
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
@@ -110,9 +141,9 @@ class DatedTable:
         rows = self._published(partitions)
         for stage in self._unfinished_stages():
             staged = self._read_stage(stage)
-            replaced = self._is_in(self.partitions_of(staged))
+            replaced = self.layout.is_in([*self.partitions_of(staged), *self._emptied_by(stage)])
             rows = rows.filter(~replaced).unionByName(staged)
-        return rows if partitions is None else rows.filter(self._is_in(partitions))
+        return rows if partitions is None else rows.filter(self.layout.is_in(partitions))
 
     def periods(self) -> list[str]:
         """The names of the table's date folders."""
@@ -120,27 +151,40 @@ class DatedTable:
 
     def partitions_of(self, rows: DataFrame) -> list[Partition]:
         """The partitions that rows belong in. There is at most one per date and shard."""
-        placed = rows.withColumns(self.layout.columns).select(*self.layout.partition)
-        partitions = [Partition(*row) for row in placed.distinct().collect()]
+        [partitions] = self._count(rows.withColumns(self.layout.columns), F.lit(True))
         if any(partition.period is None for partition in partitions):
             raise ValueError(f"rows without a time cannot be stored in {self.folder.path}")
         return sorted(partitions)
 
-    def rows_in(self, rows: DataFrame, partitions: Collection[Partition]) -> DataFrame:
-        """Those of the given rows that belong in one of the partitions."""
-        return self._placed(rows).filter(self._is_in(partitions))
+    def partitions_from(self, starts: Collection[Partition], days_before: int) -> list[Partition]:
+        """For each shard of the starts, the table's dates from shortly before its earliest on."""
+        earliest = {shard: period for period, shard in sorted(starts, reverse=True)}
+        periods = [date.fromisoformat(name.partition("=")[2]) for name in self.periods()]
+        return [
+            Partition(period, shard)
+            for period in periods
+            for shard, start in earliest.items()
+            if (start - period).days <= days_before
+        ]
+
+    def folders(self, partitions: Collection[Partition] | None = None) -> list[str]:
+        """The existing date folders of some partitions, or else the table's own folder."""
+        if partitions is None:
+            return [self.folder.path] if self.folder.exists() else []
+        wanted = {f"{self.layout.name}={partition.period}" for partition in partitions}
+        return [f"{self.folder.path}/{name}" for name in self.periods() if name in wanted]
 
     def append(self, rows: DataFrame) -> None:
         """Add rows whose keys the table does not hold yet, without reading it."""
         self.recover()
         # In date order, one task would get all the sparse early dates and a file to open for each.
-        scattered = [F.hash(*self.layout.names), *self._order]
+        scattered = [F.hash(*self.layout.names), *self.layout.names, *self._key]
         self._write(self._placed(rows).repartitionByRange(*scattered), "append")
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the partitions that rows fall in, unstaged: for rows that a rerun makes again."""
         self.recover()
-        self._write(self._placed(rows).hint("rebalance", *self.layout.names), "overwrite")
+        self._write(self._in_few_files(self._placed(rows)), "overwrite")
 
     def upsert(
         self,
@@ -149,42 +193,79 @@ class DatedTable:
         partitions: Collection[Partition] | None = None,
         replace_equal: bool = True,
     ) -> list[Partition]:
-        """Merge rows in by key and return the partitions touched; the others are not even listed.
+        """Merge rows in by key and return the partitions that they belong in. Safe to repeat.
 
-        ``version`` and ``replace_equal`` are those of ``merge.upsert``. A caller that already
-        knows the rows' ``partitions`` saves a pass over them.
+        The rows are compared with the stored keys and versions. Stale ones and exact repeats are
+        dropped and new keys are appended, so only a partition in which a stored row loses is
+        rewritten. ``version`` and ``replace_equal`` are those of ``merge.upsert``. A caller that
+        already knows the rows' ``partitions`` saves a pass over them.
         """
         self.recover()
         touched = self.partitions_of(rows) if partitions is None else sorted(partitions)
-        stored, placed = self.scan(touched), self._placed(rows)
-        merged = upsert(stored, placed, self._order, version, replace_equal, in_key_order=True)
-        if self._folders(touched):
-            self.rewrite(merged)
-        elif touched:
-            self._write(merged, "overwrite")
+        winners = last_versions(self._placed(rows), self._key, version)
+        if not self.folders(touched):
+            if touched:
+                self._write(self._in_few_files(winners), "append")
+            return touched
+
+        rank = F.struct((F.col(version) if version else F.lit(0)).alias("version"))
+        rivals = likely_in(self.scan(touched), self._placed(rows), *self._key)
+        compared = winners.join(rivals.select(*self._key, rank.alias("_rival")), self._key, "left")
+        rival = F.col("_rival")
+        is_new, wins = rival.isNull(), rank >= rival if replace_equal else rank > rival
+        with cached(compared.filter(is_new | wins)) as contenders:
+            new, higher, equal = self._count(contenders, is_new, rank > rival, rank == rival)
+            repeats = contenders.filter(rank == rival)
+            beaten = {*higher, *self._differing(repeats, equal.keys() - higher.keys())}
+            is_rewritten, stage = self.layout.is_in(beaten), None
+            if beaten:
+                entering = contenders.filter(is_rewritten)
+                kept = self._without(beaten, entering.filter(~is_new), (higher + equal).total())
+                stage = self._stage(kept.union(self._in_few_files(entering)))
+            if new.keys() - beaten:
+                self._write(self._in_few_files(contenders.filter(is_new & ~is_rewritten)), "append")
+        if stage:
+            self._publish(stage)
+            stage.discard(first=_READY)
         return touched
 
-    def rewrite(
-        self,
-        placed: DataFrame,
-        verify: Callable[[DataFrame], None] = lambda copy: None,
-        regroup: Callable[[DataFrame], DataFrame] = lambda copy: copy,
-    ) -> None:
-        """Replace whole partitions, so that an interruption loses nothing.
+    def replace(self, old: DataFrame, new: DataFrame) -> None:
+        """Put ``new`` rows in place of ``old`` ones that the table holds, all at once for readers.
+
+        Only the partitions in which the two differ are rewritten.
+        """
+        self.recover()
+        sign = F.col("_sign")
+        balances = (
+            self._placed(old)
+            .withColumn("_sign", F.lit(-1))
+            .union(self._placed(new).withColumn("_sign", F.lit(1)))
+            .groupBy(*self._stored_schema.names)
+            .agg(F.sum(sign).alias("_sign"))
+        )
+        with cached(balances.filter(sign != 0)) as changes:
+            added, gone = self._count(changes, sign > 0, sign < 0)
+            if not added and not gone:
+                return
+            kept = self._without(added + gone, changes.filter(sign < 0), gone.total())
+            if emptied := gone.keys() - added.keys():
+                emptied -= set(self.partitions_of(kept.filter(self.layout.is_in(emptied))))
+            content = kept.union(changes.filter(sign > 0).drop("_sign"))
+            stage = self._stage(self._in_few_files(content), emptied)
+        self._publish(stage)
+        stage.discard(first=_READY)
+
+    def rewrite(self, placed: DataFrame, verify: Callable[[DataFrame], None]) -> None:
+        """Replace whole partitions, file for file, so that neither a fault nor a crash loses a row.
 
         ``placed`` has the columns of :meth:`scan`. ``verify`` sees the staged copy and may raise,
-        which leaves the table as it was. ``regroup`` may change which of its rows share a file.
+        which leaves the table as it was. It then sees the published rows, and if it raises there,
+        the staged copy stays in force.
         """
-        stage = FreshFolder(self.folder / _STAGED, "rows")
-        try:
-            placed.write.parquet(stage.path)
-            copy = self._read_stage(stage)
-            verify(copy)
-        except Exception:
-            stage.discard()
-            raise
-        (stage / _READY).touch()
-        self._write(regroup(copy), "overwrite")
+        stage = self._stage(placed, verify=verify, partition_by=self.layout.names)
+        [partitions] = self._count(self._read_stage(stage), F.lit(True))
+        self._publish(stage)
+        verify(self._published(partitions).filter(self.layout.is_in(partitions)))
         stage.discard(first=_READY)
 
     def recover(self) -> None:
@@ -193,9 +274,62 @@ class DatedTable:
             if not name.startswith((f"{self.layout.name}=", *self._bookkeeping)):
                 raise FileExistsError(f"{self.folder.path} holds {name}, so it is not this table")
         for stage in self._unfinished_stages():
-            self._write(self._read_stage(stage), "overwrite")
+            self._publish(stage)
             (stage / _PUBLISHED).touch()
 
+    def _count(self, placed: DataFrame, *conditions: Column) -> list[Counter[Partition]]:
+        """For each condition, the partitions with rows that meet it, and how many."""
+        counted = placed.groupBy(*self.layout.partition).agg(*map(F.count_if, conditions)).collect()
+        return [
+            +Counter({Partition(*row[:2]): row[2 + number] for row in counted})
+            for number in range(len(conditions))
+        ]
+
+    def _differing(self, rows: DataFrame, partitions: Collection[Partition]) -> list[Partition]:
+        """Those of the partitions in which one of the rows is not stored exactly as it is."""
+        if not partitions:
+            return []
+        whole = F.struct(*self.schema.names).alias("_row")
+        asked = rows.filter(self.layout.is_in(partitions))
+        held = likely_in(self.scan(partitions), asked, *self._key).select(whole)
+        return self.partitions_of(asked.select(whole).join(held, "_row", "anti").select("_row.*"))
+
+    def _without(self, partitions: Collection[Partition], gone: DataFrame, n_gone: int) -> DataFrame:
+        """The rows of some partitions, less those with the keys of at most ``n_gone`` others."""
+        keys = gone.select(*self._key)
+        measured = F.broadcast(keys) if n_gone <= _MAX_BROADCAST_KEYS else keys
+        return self.scan(partitions).join(measured, self._key, "anti")[self._stored_schema.names]
+
+    def _stage(
+        self,
+        placed: DataFrame,
+        emptied: Collection[Partition] = (),
+        verify: Callable[[DataFrame], None] | None = None,
+        partition_by: Sequence[str] = (),
+    ) -> FreshFolder:
+        """Write the new content of some partitions aside, and mark it as ready."""
+        stage = FreshFolder(self.folder / _STAGED, "rows")
+        try:
+            placed.write.partitionBy(*partition_by).parquet(stage.path)
+            if verify:
+                verify(self._read_stage(stage))
+        except Exception:
+            stage.discard()
+            raise
+        (stage / _READY).create_text(json.dumps(sorted(emptied), default=str))
+        return stage
+
+    def _publish(self, stage: Location) -> None:
+        self._write(self._read_stage(stage), "overwrite")
+        # A dynamic overwrite passes over a partition for which it gets no row.
+        for partition in self._emptied_by(stage):
+            folder = self.folder / self.layout.folder(partition)
+            no_rows(self.spark, self.schema).write.mode("overwrite").parquet(folder.path)
+
+    def _emptied_by(self, stage: Location) -> list[Partition]:
+        listed = json.loads((stage / _READY).read_text() or "[]")
+        return [Partition(date.fromisoformat(period), shard) for period, shard in listed]
+
     def _unfinished_stages(self) -> list[Location]:
         area = self.folder / _STAGED
         stages = [area / name for name in area.names()]
@@ -204,34 +338,22 @@ class DatedTable:
     def _read_stage(self, stage: Location) -> DataFrame:
         return self.spark.read.schema(self._stored_schema).parquet(stage.path)
 
-    def _folders(self, partitions: Collection[Partition] | None) -> list[str]:
-        if partitions is None:
-            return [self.folder.path] if self.folder.exists() else []
-        wanted = {f"{self.layout.name}={partition.period}" for partition in partitions}
-        return [f"{self.folder.path}/{name}" for name in self.periods() if name in wanted]
-
     def _published(self, partitions: Collection[Partition] | None) -> DataFrame:
-        folders = self._folders(partitions)
+        folders = self.folders(partitions)
         if not folders:
             return no_rows(self.spark, self._stored_schema)
         reader = self.spark.read.schema(self._stored_schema).option("basePath", self.folder.path)
         return reader.parquet(*folders)
 
-    def _is_in(self, partitions: Collection[Partition]) -> Column:
-        if not partitions:
-            return F.lit(False)
-        # One SQL text reaches the JVM in one call; ``isin`` would make one per partition.
-        width = len(self.layout.names)
-        listed = ", ".join("'" + "/".join(map(str, parts[:width])) + "'" for parts in partitions)
-        texts = ", ".join(f"string({name})" for name in self.layout.names)
-        return F.expr(f"concat_ws('/', {texts}) IN ({listed})")
+    def _in_few_files(self, placed: DataFrame) -> DataFrame:
+        return placed[self._stored_schema.names].hint("rebalance", *self.layout.names)
 
     def _placed(self, rows: DataFrame) -> DataFrame:
         return rows.select(*self.schema.names).to(self.schema).withColumns(self.layout.columns)
 
     def _write(self, placed: DataFrame, mode: str) -> None:
         (
-            placed.sortWithinPartitions(*self._order)
+            placed.sortWithinPartitions(*self.layout.names, *self._key)
             .write.mode(mode)
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*self.layout.names)

@@ -49,7 +49,11 @@ class Location:
 
     def touch(self) -> None:
         """Write an empty file, along with any folders above it."""
-        self._files.create(self._handle, True).close()
+        self._write(b"")
+
+    def write_note(self, text: str) -> None:
+        """Write a small text file over any earlier one. A crash may leave it cut short."""
+        self._write(text.encode())
 
     def read_text(self) -> str:
         """The content of a small text file."""
@@ -66,13 +70,16 @@ class Location:
     def create_bytes(self, content: bytes) -> None:
         """Write a new small file. It appears whole or not at all."""
         draft = Location(self.spark, f"{self.path}.{uuid4().hex}.draft")
-        stream = self._files.create(draft._handle, False)
+        draft._write(content)
+        if self.exists() or not self._files.rename(draft._handle, self._handle):
+            raise FileExistsError(self.path)
+
+    def _write(self, content: bytes) -> None:
+        stream = self._files.create(self._handle, True)
         try:
             stream.write(bytearray(content))
         finally:
             stream.close()
-        if self.exists() or not self._files.rename(draft._handle, self._handle):
-            raise FileExistsError(self.path)
 
 
 class FreshFolder(Location):

@@ -48,6 +48,10 @@ class ReadingsTable(DatedTable):
         """The report fields that the table stores."""
         return {f.name: f.dataType for f in self.schema if f.name not in ARRIVAL_KEY}
 
+    def beside_notes(self, name: str) -> str:
+        """A path inside the table, hidden from its readers, for what a collector must remember."""
+        return (self._notes / name).path
+
     def create_if_absent(self) -> "ReadingsTable":
         """Make sure that the table exists and is ready for a writer, and return it."""
         self.recover()
@@ -107,27 +111,38 @@ def write_readings(readings: DataFrame, path: str, shards: int = 1) -> ReadingsT
     return table
 
 
-def merge_readings(readings: DataFrame, path: str) -> ReadingsTable:
+def merge_readings(readings: DataFrame, path: str, shards: int = 1) -> ReadingsTable:
     """Upsert reports, repeats and corrections included, creating the table if absent."""
-    table = ReadingsTable(readings.sparkSession, path).create_if_absent()
+    table = ReadingsTable(readings.sparkSession, path, shards).create_if_absent()
     table.merge(readings)
     return table
 
 
 def scan_readings(
-    spark: SparkSession, path: str, since: date | None = None, until: date | None = None
+    spark: SparkSession,
+    path: str,
+    since: date | None = None,
+    until: date | None = None,
+    station: str | None = None,
 ) -> DataFrame:
     """Stored readings with their ``date_utc``, from ``since`` on and before ``until``.
 
-    Folders outside the period are not read. A flat Parquet export of the table is accepted too.
+    Folders outside the period are not read, nor, for one ``station``, those of other shards. A flat
+    Parquet export of the table is accepted too.
     """
     names = Location(spark, path).names()
     if not names:
         raise FileNotFoundError(f"there is no readings table at {path}")
     if any(name == _NOTES or name.startswith("date_utc=") for name in names):
-        readings = ReadingsTable(spark, path).scan()
+        table = ReadingsTable(spark, path)
+        readings = table.scan()
+        if station is not None and table.layout.shards > 1:
+            readings = readings.filter(F.col("shard") == table.layout.shard_of(F.lit(station)))
+        readings = readings.drop("shard")
     else:
         readings = read_files(spark, path, READINGS).withColumn("date_utc", utc_date("dateutc"))
+    if station is not None:
+        readings = readings.filter(F.col("station_id") == station)
     if since is not None:
         readings = readings_since(readings, since).filter(F.col("date_utc") >= since)
     if until is not None:

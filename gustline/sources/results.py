@@ -5,23 +5,27 @@ from pyspark.sql import DataFrame
 from gustline.sources.files import SPARK_BOOKKEEPING, Location
 
 
-def _claim(folder: Location) -> None:
+def _claim(folder: Location, partition_by: str | None) -> None:
     """Make sure that a folder is new, or holds nothing but a result that was written here before.
 
     The mark lies beside the folder, where neither a rewrite nor a crash in one removes it.
     """
     mark = folder.beside(f"_{folder.name}.result")
     names = folder.names()
-    is_earlier_result = mark.exists() and all(
-        name.startswith(("part-", ".part-", *SPARK_BOOKKEEPING)) for name in names
-    )
+    own = ("part-", ".part-", f"{partition_by}=", *SPARK_BOOKKEEPING)
+    is_earlier_result = mark.exists() and all(name.startswith(own) for name in names)
     if not names:
         mark.touch()
     elif not is_earlier_result:
         raise FileExistsError(f"{folder.path} holds something other than an earlier result")
 
 
-def materialize(rows: DataFrame, path: str | None = None, view: str | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame,
+    path: str | None = None,
+    view: str | None = None,
+    partition_by: str | None = None,
+) -> DataFrame:
     """Store rows at ``path``, or name them as a temporary ``view``, or both, and return them.
 
     An earlier result is replaced. A folder that holds anything else, even another Parquet table,
@@ -29,8 +33,8 @@ def materialize(rows: DataFrame, path: str | None = None, view: str | None = Non
     """
     spark = rows.sparkSession
     if path is not None:
-        _claim(Location(spark, path))
-        rows.write.mode("overwrite").parquet(path)
+        _claim(Location(spark, path), partition_by)
+        rows.write.mode("overwrite").parquet(path, partitionBy=partition_by)
         rows = spark.read.schema(rows.schema).parquet(path)
     if view is not None:
         rows.createOrReplaceTempView(view)

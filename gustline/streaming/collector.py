@@ -1,6 +1,5 @@
 """Streams that collect reports: from a plain parser to the full collector service."""
 
-import time
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,20 +7,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gustline.defaults import COMPACTION_INTERVAL_S
-from gustline.jobs.collect import route
+from gustline.jobs.collect import quarantine_table, route
 from gustline.jobs.concurrency import side_by_side
 from gustline.operators import ingest
 from gustline.operators.merge import STATUS_FIELDS, advance_status, carry_forward, station_status
 from gustline.operators.ranking import top_k
-from gustline.schema import BIGINT, REPORT_FIELDS, REQUESTS, TEXT, struct_of
-from gustline.sources.compaction import compact
-from gustline.sources.dated_table import Partition
-from gustline.sources.files import Location
+from gustline.operators.spreading import likely_in
+from gustline.schema import BIGINT, READING_KEY, REPORT_FIELDS, REQUESTS, TEXT, struct_of
+from gustline.sources.dated_table import DatedTable, by_utc_month
 from gustline.sources.readings_table import ReadingsTable
-from gustline.sources.results import materialize
-from gustline.sources.scratch import settle
+from gustline.sources.scratch import cached
 from gustline.streaming.feed import Feed
 from gustline.streaming.memory import BatchMemory
+from gustline.streaming.upkeep import Upkeep
 
 _SHOWN_FIELDS = {name: REPORT_FIELDS[name] for name in STATUS_FIELDS}
 STATUS = struct_of(station_id=TEXT, n_readings=BIGINT, **_SHOWN_FIELDS)
@@ -36,10 +34,20 @@ def stream_readings(spark: SparkSession, feed: Feed, output_path: str) -> Stream
     return feed.writer(readings).format("parquet").start(output_path)
 
 
-def stream_upsert(spark: SparkSession, feed: Feed, table_path: str) -> StreamingQuery:
+def stream_upsert(
+    spark: SparkSession, feed: Feed, table_path: str, shards: int = 1
+) -> StreamingQuery:
     """Keep a readings table current from typed reports, in whatever order they land."""
-    table = ReadingsTable(spark, table_path).create_if_absent()
-    return feed.for_each_batch(spark, table.schema, lambda batch, _: table.merge(batch))
+    table = ReadingsTable(spark, table_path, shards).create_if_absent()
+    upkeep = Upkeep(table, feed)
+    return feed.for_each_batch(
+        spark, table.schema, lambda batch, _: upkeep.after_batch(table.merge(batch))
+    )
+
+
+def status_table(spark: SparkSession, path: str) -> DatedTable:
+    """The table of each station's row count and last arrival."""
+    return DatedTable(spark, path, STATUS, ["station_id"], by_utc_month("dateutc"))
 
 
 class _MergerWithStatus:
@@ -49,29 +57,32 @@ class _MergerWithStatus:
     so the stream must remain the table's only source of rows; a new checkpoint counts afresh.
     """
 
-    def __init__(self, spark: SparkSession, feed: Feed, table_path: str, status_path: str):
-        self.table = ReadingsTable(spark, table_path).create_if_absent()
-        self._memory = BatchMemory(spark, feed, "status", _REMEMBERED_STATUS)
-        self._status_path = status_path
+    def __init__(self, table: ReadingsTable, feed: Feed, status_path: str, upkeep: Upkeep):
+        self._table, self._upkeep = table, upkeep
+        self._memory = BatchMemory(table.spark, feed, "status", _REMEMBERED_STATUS)
+        self._published = status_table(table.spark, status_path)
+        self._published.recover()
 
-    def merge(self, readings: DataFrame, batch_id: int) -> list[Partition]:
-        """Handle one batch of typed readings, and return the partitions that it touched."""
-        table, memory = self.table, self._memory
+    def merge(self, readings: DataFrame, batch_id: int) -> None:
+        """Handle one batch of typed readings."""
+        table, memory = self._table, self._memory
         partitions = table.partitions_of(readings)
         before = memory.before(batch_id) if batch_id else station_status(table.read())
         # Which keys are new can be told only before the merge, so that is remembered first.
-        status = memory.after(batch_id, advance_status(before, table.read(partitions), readings))
+        rivals = likely_in(table.read(partitions), readings, *READING_KEY)
+        status = memory.after(batch_id, advance_status(before, rivals, readings))
         table.merge(readings, partitions)
-        materialize(status.select(*STATUS.names), self._status_path)
-        return partitions
+        self._published.replace(self._published.read(), status)
+        self._upkeep.after_batch(partitions)
 
 
 def stream_status(
-    spark: SparkSession, feed: Feed, table_path: str, status_path: str
+    spark: SparkSession, feed: Feed, table_path: str, status_path: str, shards: int = 1
 ) -> StreamingQuery:
     """Upsert typed reports, and keep each station's row count and last arrival current."""
-    merger = _MergerWithStatus(spark, feed, table_path, status_path)
-    return feed.for_each_batch(spark, merger.table.schema, merger.merge)
+    table = ReadingsTable(spark, table_path, shards).create_if_absent()
+    merger = _MergerWithStatus(table, feed, status_path, Upkeep(table, feed))
+    return feed.for_each_batch(spark, table.schema, merger.merge)
 
 
 def collector_service(
@@ -81,48 +92,50 @@ def collector_service(
     quarantine_path: str,
     status_path: str,
     compact_every_s: float = COMPACTION_INTERVAL_S,
+    shards: int = 1,
 ) -> StreamingQuery:
     """The deployed collector: parse requests, upsert them, publish status, keep the table compact.
 
-    The time of the last compaction is kept in the checkpoint, so the interval spans restarts.
+    Its first compaction covers the whole table, the later ones only what has been written since.
     """
-    merger = _MergerWithStatus(spark, feed, table_path, status_path)
-    fields = merger.table.fields
-    timer = Location(spark, feed.checkpoint) / "memory" / "compacted"
+    table = ReadingsTable(spark, table_path, shards).create_if_absent()
+    upkeep = Upkeep(table, feed, every_s=compact_every_s, whole_table_first=True)
+    merger = _MergerWithStatus(table, feed, status_path, upkeep)
+    quarantine = quarantine_table(spark, quarantine_path, REQUESTS)
+    quarantine_upkeep = Upkeep(quarantine, feed, "quarantine", compact_every_s)
 
     def handle(requests: DataFrame, batch_id: int) -> None:
-        if not timer.exists():
-            timer.touch()
-        screened = ingest.screen_requests(requests, fields)
+        screened = ingest.screen_requests(requests, table.fields)
         store = partial(merger.merge, batch_id=batch_id)
-        touched = route(screened, "request", fields, store, quarantine_path)
-        if time.time() - timer.modified_at() >= compact_every_s:
-            compact(merger.table, busy=touched)
-            timer.touch()
+        quarantine_upkeep.after_batch(route(screened, "request", table.fields, store, quarantine))
 
     return feed.for_each_batch(spark, REQUESTS, handle)
 
 
-def stream_carry_forward(spark: SparkSession, feed: Feed, table_path: str) -> StreamingQuery:
+def stream_carry_forward(
+    spark: SparkSession, feed: Feed, table_path: str, shards: int = 1
+) -> StreamingQuery:
     """Fill the omitted fields of typed reports from earlier ones, then upsert them.
 
     The memory is each station's last filled report, so files must land in each station's arrival
     order. A report that comes too late for that is stored, but not filled from earlier batches.
     """
-    table = ReadingsTable(spark, table_path).create_if_absent()
+    table = ReadingsTable(spark, table_path, shards).create_if_absent()
+    upkeep = Upkeep(table, feed)
     memory = BatchMemory(spark, feed, "last_reports", table.schema)
     carried = [name for name in table.fields if name != "dateutc"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         remembered = memory.before(batch_id).withColumn("is_new", F.lit(False))
         both = remembered.unionByName(batch.withColumn("is_new", F.lit(True)))
-        filled = settle(carry_forward(both, carried))
-        newest = top_k(filled, [F.desc("ingest_seq"), "is_new"], 1)
-        # A repeat of an old report can no longer be filled, so what was stored for it must stay.
-        side_by_side(
-            spark,
-            lambda: table.merge(filled.filter("is_new"), replace_equal=False),
-            lambda: memory.after(batch_id, newest),
-        )
+        with cached(carry_forward(both, carried)) as filled:
+            newest = top_k(filled, [F.desc("ingest_seq"), "is_new"], 1)
+            # A repeat of an old report can no longer be filled, so what was stored must stay.
+            touched, _ = side_by_side(
+                spark,
+                lambda: table.merge(filled.filter("is_new"), replace_equal=False),
+                lambda: memory.after(batch_id, newest),
+            )
+        upkeep.after_batch(touched)
 
     return feed.for_each_batch(spark, table.schema, handle)

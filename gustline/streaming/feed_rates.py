@@ -4,15 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from gustline.functions.clock import slot_of
 from gustline.operators.audit import LATE_S, is_late, request_times
+from gustline.operators.spreading import likely_in
 from gustline.schema import ARRIVAL_KEY, BIGINT, INSTANT, REQUESTS, TEXT, struct_of
 from gustline.sources.dated_table import DatedTable, by_utc_date
-from gustline.sources.scratch import settle
+from gustline.sources.scratch import cached
 from gustline.streaming.feed import Feed
+from gustline.streaming.upkeep import Upkeep
 
 FEED_RATES = struct_of(
     station_id=TEXT, window_start=INSTANT, n_requests=BIGINT, n_rejected=BIGINT, n_late=BIGINT
 )
+_REQUEST_TIMES = struct_of(station_id=TEXT, ingest_seq=BIGINT, received_at=INSTANT, taken_at=INSTANT)
 
 
 def feed_rates_table(spark: SparkSession, path: str) -> DatedTable:
@@ -22,34 +26,33 @@ def feed_rates_table(spark: SparkSession, path: str) -> DatedTable:
 
 
 def stream_feed_rates(
-    spark: SparkSession,
-    feed: Feed,
-    output_path: str,
-    window_s: int = 900,
-    landing_delay_s: int = 3600,
-    late_s: int = LATE_S,
+    spark: SparkSession, feed: Feed, output_path: str, window_s: int = 900, late_s: int = LATE_S
 ) -> StreamingQuery:
     """Count each station's requests, rejects and late reports in windows of the time of receipt.
 
-    That time comes from the collector's own clock and is never corrected, so here a watermark is
-    safe: Spark forgets a window, and the requests that it has seen in it, after
-    ``landing_delay_s``. A log file must land within that time. Repeated rows count once.
+    A log counts however late it lands, and a repeated row counts once. For that, the times of all
+    requests are kept in the checkpoint, and the windows that a batch touches are counted again.
     """
-    counts = (
-        request_times(feed.read(spark, REQUESTS))
-        .withWatermark("received_at", f"{landing_delay_s} seconds")
-        .dropDuplicates([*ARRIVAL_KEY, "received_at"])
-        .groupBy("station_id", F.window("received_at", f"{window_s} seconds"))
-        .agg(
-            F.count("*").alias("n_requests"),
-            F.count_if(F.col("taken_at").isNull()).alias("n_rejected"),
-            F.count_if(is_late(late_s)).alias("n_late"),
+    rates = feed_rates_table(spark, output_path)
+    path = f"{feed.checkpoint}/memory/request_times"
+    arrivals = DatedTable(spark, path, _REQUEST_TIMES, ARRIVAL_KEY, by_utc_date("received_at"))
+    rates_upkeep, arrivals_upkeep = Upkeep(rates, feed, "rates"), Upkeep(arrivals, feed, "arrivals")
+    window = F.timestamp_seconds(slot_of(F.unix_seconds("received_at"), window_s) * window_s)
+
+    def handle(requests: DataFrame, _: int) -> None:
+        with cached(request_times(requests)) as times:
+            touched = arrivals.upsert(times, replace_equal=False)
+        counts = (
+            likely_in(arrivals.read(touched), requests, "station_id", window)
+            .groupBy("station_id", window.alias("window_start"))
+            .agg(
+                F.count("*").alias("n_requests"),
+                F.count_if(F.col("taken_at").isNull()).alias("n_rejected"),
+                F.count_if(is_late(late_s)).alias("n_late"),
+            )
         )
-        .withColumn("window_start", F.col("window.start"))
-    )
-    table = feed_rates_table(spark, output_path)
+        with cached(counts):
+            rates_upkeep.after_batch(rates.upsert(counts))
+        arrivals_upkeep.after_batch(touched)
 
-    def store(changed: DataFrame, _: int) -> None:
-        table.upsert(settle(changed))
-
-    return feed.writer(counts).outputMode("update").foreachBatch(store).start()
+    return feed.for_each_batch(spark, REQUESTS, handle)

@@ -1,46 +1,70 @@
 """Analysis tables that follow a stream of typed reports, corrections included.
 
 A correction can lower a maximum or split a run, which no running aggregate can undo. So each
-batch is upserted into a readings table, and what depends on the partitions that it touched is
-computed again from those partitions. The first batch also takes in whatever the table already
-holds. From then on the stream must be that table's only writer.
+batch is upserted into a readings table, and the stations' hours or days that it touched are computed
+again. The first batch also takes in whatever the table already holds. From then on the stream must
+be that table's only writer.
 """
 
 from collections.abc import Callable
-from datetime import date, timedelta
+from datetime import date
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType
 
 from gustline.defaults import ANALYSIS_START, OUTAGE_GAP_S
+from gustline.functions.clock import DAY_S, HOUR_S, day_number, hour_number, slot_of
 from gustline.operators import runs, segments
 from gustline.operators.climate import local_days
+from gustline.operators.filters import readings_since
+from gustline.operators.register import localize_readings
 from gustline.operators.rollups import HOURLY, occupied_hours
+from gustline.operators.spreading import likely_in, look_up
 from gustline.operators.stretches import StretchRule
-from gustline.schema import BIGINT, DOUBLE, INSTANT, STATIONS, TEXT, struct_of
+from gustline.schema import BIGINT, DOUBLE, INSTANT, READING_KEY, STATIONS, TEXT, struct_of
 from gustline.sources.dated_table import DatedTable, Layout, Partition, by_utc_date
 from gustline.sources.inputs import read_files
 from gustline.sources.readings_table import ReadingsTable
-from gustline.sources.results import materialize
+from gustline.sources.scratch import cached
 from gustline.streaming.feed import Feed
+from gustline.streaming.upkeep import Upkeep
 
 DAILY_RAIN = struct_of(
     station_id=TEXT, day=DateType(), n_readings=BIGINT, rain_in=DOUBLE, last_utc=INSTANT
 )
+SEGMENTS = struct_of(station_id=TEXT, segment_start=INSTANT, last_utc=INSTANT, n_readings=BIGINT)
+RUNS = struct_of(
+    station_id=TEXT,
+    kind=TEXT,
+    started_utc=INSTANT,
+    ended_utc=INSTANT,
+    duration_s=BIGINT,
+    max_value=DOUBLE,
+)
+
+# No zone moves its clocks by more than this within a day.
+_CLOCK_CHANGE_S = 3 * HOUR_S
+_LAST_SECOND = ((date.max - date(1970, 1, 1)).days + 1) * DAY_S - 1
 
 
 def _follow(
-    feed: Feed, readings: ReadingsTable, refresh: Callable[[list[Partition]], None]
+    feed: Feed, readings: ReadingsTable, refresh: Callable[[DataFrame, list[Partition]], None]
 ) -> StreamingQuery:
+    """Merge each batch, then call ``refresh`` with its keys and the partitions that they lie in."""
     has_history = bool(readings.periods())
+    upkeep = Upkeep(readings, feed)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        touched = readings.merge(batch)
+        written = readings.merge(batch)
         if batch_id == 0 and has_history:
-            touched = readings.partitions_of(readings.read())
-        refresh(touched)
+            keys = readings.read().select(*READING_KEY)
+            refresh(keys, readings.partitions_of(keys))
+        else:
+            refresh(batch.select(*READING_KEY), written)
+        upkeep.after_batch(written)
 
     return feed.for_each_batch(readings.spark, readings.schema, handle)
 
@@ -51,14 +75,22 @@ def live_hourly_table(spark: SparkSession, path: str, shards: int = 1) -> DatedT
 
 
 def stream_hourly_rollup(
-    spark: SparkSession, feed: Feed, table_path: str, output_path: str, since: date = ANALYSIS_START
+    spark: SparkSession,
+    feed: Feed,
+    table_path: str,
+    output_path: str,
+    since: date = ANALYSIS_START,
+    shards: int = 1,
 ) -> StreamingQuery:
     """Keep rain, wind and temperature current for every hour that holds a reading."""
-    readings = ReadingsTable(spark, table_path).create_if_absent()
+    readings = ReadingsTable(spark, table_path, shards).create_if_absent()
     hourly = live_hourly_table(spark, output_path, readings.layout.shards)
+    upkeep = Upkeep(hourly, feed, "hourly")
 
-    def refresh(touched: list[Partition]) -> None:
-        hourly.overwrite(occupied_hours(readings.read(touched), since))
+    def refresh(keys: DataFrame, touched: list[Partition]) -> None:
+        stale = likely_in(readings.read(touched), keys, "station_id", hour_number("dateutc"))
+        with cached(occupied_hours(stale, since)) as hours:
+            upkeep.after_batch(hourly.upsert(hours, partitions=touched))
 
     return _follow(feed, readings, refresh)
 
@@ -69,11 +101,17 @@ def live_daily_table(spark: SparkSession, path: str, shards: int = 1) -> DatedTa
     return DatedTable(spark, path, DAILY_RAIN, ["station_id", "day"], layout)
 
 
-def _with_adjacent_dates(partitions: list[Partition]) -> list[Partition]:
-    one_day = timedelta(days=1)
-    earlier = [Partition(day - one_day, shard) for day, shard in partitions if day > date.min]
-    later = [Partition(day + one_day, shard) for day, shard in partitions if day < date.max]
-    return sorted({*earlier, *partitions, *later})
+def _local_days_of(keys: DataFrame, stations: DataFrame) -> DataFrame:
+    """Each station and local ``day`` of some readings, once per UTC date that it may overlap."""
+    midnight = F.unix_date("local_date").cast("long") * DAY_S - F.col("utc_offset_s")
+    end = F.least(midnight + DAY_S + _CLOCK_CHANGE_S, F.lit(_LAST_SECOND))
+    dates = F.sequence(slot_of(midnight - _CLOCK_CHANGE_S, DAY_S), slot_of(end, DAY_S))
+    return (
+        localize_readings(keys, stations)
+        .select("station_id", F.col("local_date").alias("day"), F.explode(dates).alias("number"))
+        .distinct()
+        .withColumn("dateutc", F.timestamp_seconds(F.col("number") * DAY_S))
+    )
 
 
 def stream_daily_rainfall(
@@ -83,75 +121,128 @@ def stream_daily_rainfall(
     output_path: str,
     stations_path: str,
     since: date = ANALYSIS_START,
+    shards: int = 1,
 ) -> StreamingQuery:
     """Keep each station's rain current for every day, in its own zone, that holds a reading."""
-    readings = ReadingsTable(spark, table_path).create_if_absent()
+    readings = ReadingsTable(spark, table_path, shards).create_if_absent()
     daily = live_daily_table(spark, output_path, readings.layout.shards)
+    upkeep = Upkeep(daily, feed, "daily")
 
-    def refresh(touched: list[Partition]) -> None:
-        # A local date and a UTC date that overlap are at most a day apart.
-        stale = _with_adjacent_dates(touched)
+    def refresh(keys: DataFrame, _: list[Partition]) -> None:
         stations = read_files(spark, stations_path, STATIONS)
-        days = local_days(readings.read(_with_adjacent_dates(stale)), stations, since)
-        daily.overwrite(daily.rows_in(days.fillna({"rain_in": 0.0}), stale))
+        with cached(_local_days_of(readings_since(keys, since), stations)) as wanted:
+            nearby = readings.read(readings.partitions_of(wanted))
+            stale = likely_in(nearby, wanted, "station_id", day_number("dateutc"))
+            days = local_days(stale, stations, since).join(wanted, ["station_id", "day"], "semi")
+            with cached(days.fillna({"rain_in": 0.0})[DAILY_RAIN.names]) as fresh:
+                upkeep.after_batch(daily.upsert(fresh))
 
     return _follow(feed, readings, refresh)
 
 
 def _stream_stretches(
-    spark: SparkSession,
     feed: Feed,
-    table_path: str,
-    output_path: str,
-    spans_of: Callable[[DataFrame], DataFrame],
+    readings: ReadingsTable,
+    output: DatedTable,
+    ended: str,
     rule: StretchRule,
+    spans_of: Callable[[DataFrame], DataFrame],
     describe: Callable[[DataFrame], DataFrame],
 ) -> StreamingQuery:
-    """Keep a table of stretches, by way of their daily pieces, which lie in the checkpoint.
+    """Keep a table of stretches, laid out by their time ``ended``, by way of their daily pieces.
 
-    Readings are read for the touched dates only. Stitching the pieces, a few rows per station and
-    day, then withdraws whatever a late row has split or joined.
+    The pieces lie in the checkpoint, each with the progress of its stretch. A batch cuts the
+    touched days of a station into pieces again, and resumes stitching just before the first of
+    them, at the station's ``horizon``. So the work does not grow with the history, nor with the
+    length of a stretch that is going on.
     """
-    readings = ReadingsTable(spark, table_path).create_if_absent()
-    layout = by_utc_date(F.timestamp_seconds("start"), readings.layout.shards)
-    pieces_path = f"{feed.checkpoint}/memory/pieces"
-
-    def refresh(touched: list[Partition]) -> None:
-        fresh = rule.pieces(spans_of(readings.read(touched)))
-        pieces = DatedTable(spark, pieces_path, fresh.schema, [*rule.keys, "start"], layout)
-        pieces.overwrite(fresh)
-        materialize(describe(rule.stitch(pieces.read())), output_path)
+    pieces = DatedTable(
+        readings.spark,
+        f"{feed.checkpoint}/memory/pieces",
+        rule.with_progress(rule.pieces(spans_of(readings.read([])))).schema.toNullable(),
+        [*rule.keys, "start"],
+        by_utc_date(F.timestamp_seconds("start"), readings.layout.shards),
+    )
+    pieces.recover()
+    output.recover()
+
+    def refresh(keys: DataFrame, touched: list[Partition]) -> None:
+        if not touched:
+            return
+        day = ["station_id", "block"]
+        days = keys.select("station_id", day_number("dateutc").alias("block")).distinct()
+        horizon = F.col("first_day") * DAY_S - rule.gap
+
+        def since_horizon(table: DatedTable, end: Column, first_days: DataFrame) -> DataFrame:
+            rows = table.read(table.partitions_from(touched, days_before=rule.gap // DAY_S + 1))
+            return look_up(rows, first_days, slot_of(end, DAY_S)).filter(end >= horizon)
+
+        with cached(days):
+            first_days = days.groupBy("station_id").agg(F.min("block").alias("first_day"))
+            stale = likely_in(readings.read(touched), keys, "station_id", day_number("dateutc"))
+            recut = rule.pieces(spans_of(stale)).join(days, day, "semi")
+            held = since_horizon(pieces, F.col("end"), first_days).withColumn(
+                "is_past", F.col("block") < F.col("first_day")
+            )
+            later = held.filter(~F.col("is_past"))
+            current = (
+                rule.resumed(held.filter("is_past"))
+                .unionByName(later.join(days, day, "anti"))
+                .unionByName(recut.withColumn("is_past", F.lit(False)), allowMissingColumns=True)
+            )
+            with cached(current.drop("progress", "first_day")) as current:
+                published = since_horizon(output, F.unix_seconds(ended), first_days)
+                output.replace(published, describe(rule.stitch(current)))
+                pieces.replace(later, rule.with_progress(current).filter(~F.col("is_past")))
 
     return _follow(feed, readings, refresh)
 
 
+def live_segments_table(spark: SparkSession, path: str, shards: int = 1) -> DatedTable:
+    """The table that :func:`stream_segments` keeps, sharded like its readings."""
+    key = ["station_id", "segment_start"]
+    return DatedTable(spark, path, SEGMENTS, key, by_utc_date("last_utc", shards))
+
+
 def stream_segments(
-    spark: SparkSession, feed: Feed, table_path: str, output_path: str, gap_s: int = OUTAGE_GAP_S
+    spark: SparkSession,
+    feed: Feed,
+    table_path: str,
+    output_path: str,
+    gap_s: int = OUTAGE_GAP_S,
+    shards: int = 1,
 ) -> StreamingQuery:
     """Keep the stretches of unbroken reporting current. A late reading can close an outage."""
 
     def describe(stretches: DataFrame) -> DataFrame:
-        return stretches.select(
-            "station_id",
-            F.timestamp_seconds("start").alias("segment_start"),
-            F.timestamp_seconds("end").alias("last_utc"),
-            "n_readings",
+        return stretches.withColumns(
+            {"segment_start": F.timestamp_seconds("start"), "last_utc": F.timestamp_seconds("end")}
         )
 
-    def spans_of(readings: DataFrame) -> DataFrame:
-        return segments.reporting_spans(readings, gap_s)
+    readings = ReadingsTable(spark, table_path, shards).create_if_absent()
+    output = live_segments_table(spark, output_path, readings.layout.shards)
+    rule, spans_of = segments.segment_rule(gap_s), partial(segments.reporting_spans, gap_s=gap_s)
+    return _stream_stretches(feed, readings, output, "last_utc", rule, spans_of, describe)
+
 
-    rule = segments.segment_rule(gap_s)
-    return _stream_stretches(spark, feed, table_path, output_path, spans_of, rule, describe)
+def live_runs_table(spark: SparkSession, path: str, shards: int = 1) -> DatedTable:
+    """The table that :func:`stream_runs` keeps, sharded like its readings."""
+    key = ["station_id", "kind", "started_utc"]
+    return DatedTable(spark, path, RUNS, key, by_utc_date("ended_utc", shards))
 
 
 def stream_runs(
-    spark: SparkSession, feed: Feed, table_path: str, output_path: str, gap_s: int = OUTAGE_GAP_S
+    spark: SparkSession,
+    feed: Feed,
+    table_path: str,
+    output_path: str,
+    gap_s: int = OUTAGE_GAP_S,
+    shards: int = 1,
 ) -> StreamingQuery:
     """Keep the list of windy and rainy spells current, those still going on included."""
-
-    def describe(stretches: DataFrame) -> DataFrame:
-        return runs.describe_runs(stretches).drop("avg_value")
-
+    readings = ReadingsTable(spark, table_path, shards).create_if_absent()
+    output = live_runs_table(spark, output_path, readings.layout.shards)
     rule = runs.run_rule(gap_s=gap_s)
-    return _stream_stretches(spark, feed, table_path, output_path, runs.run_spans, rule, describe)
+    return _stream_stretches(
+        feed, readings, output, "ended_utc", rule, runs.run_spans, runs.describe_runs
+    )

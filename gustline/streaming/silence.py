@@ -9,9 +9,10 @@ from gustline.functions.clock import DAY_S, slot_of
 from gustline.operators.stretches import StretchRule
 from gustline.schema import BIGINT, INSTANT, REQUESTS, TEXT, struct_of
 from gustline.sources.dated_table import DatedTable, by_utc_date
-from gustline.sources.scratch import settle
+from gustline.sources.scratch import cached
 from gustline.streaming.feed import Feed
 from gustline.streaming.memory import BatchMemory
+from gustline.streaming.upkeep import Upkeep
 
 ALERTS = struct_of(station_id=TEXT, last_seen=INSTANT, resumed_at=INSTANT)
 
@@ -65,6 +66,7 @@ def stream_silence_alerts(
     of receipt; a request older than its station's last one changes nothing.
     """
     alerts = alerts_table(spark, output_path)
+    upkeep = Upkeep(alerts, feed, "alerts")
     memory = BatchMemory(spark, feed, "last_heard", _LAST_HEARD)
 
     def handle(requests: DataFrame, batch_id: int) -> None:
@@ -72,7 +74,8 @@ def stream_silence_alerts(
         heard = before.withColumn("is_new", F.lit(False)).union(
             requests.select("station_id", F.unix_micros("received_at"), F.lit(True))
         )
-        alerts.upsert(settle(_changed_alerts(before, heard, silence_s * _SECOND_US)))
+        with cached(_changed_alerts(before, heard, silence_s * _SECOND_US)) as changed:
+            upkeep.after_batch(alerts.upsert(changed))
         last_heard = heard.groupBy("station_id").agg(F.max("heard_us").alias("heard_us"))
         memory.after(batch_id, last_heard)
 

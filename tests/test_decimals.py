@@ -44,6 +44,20 @@ def test_nulls_are_skipped_and_absurd_values_do_not_fail(spark):
     assert per_group(spark, groups, rounded_range("tempf", 3)) == [None, 0, huge, 0]
 
 
+def test_large_values_neither_overflow_nor_swallow_small_ones(spark):
+    means = {
+        (1e303,): 1e303,
+        (1.7e308, 1.7e308): 1.7e308,
+        (1e17, 3.0, -1e17): 1.0,
+        (1e300, 0.0015, -1e300): 0.001,
+        (123456789012.3455, 0.0005, -123456789012.0): 0.115,
+        (-0.001, 1e-18): 0.0,
+        (0.001, -1e-18): 0.0,
+        (-0.001, -1e-18): -0.001,
+    }
+    assert per_group(spark, means, rounded_mean("tempf", 3)) == list(means.values())
+
+
 def test_a_difference_of_exactly_the_margin_does_not_exceed_it(spark):
     assert 32.2 - 12.2 > 20
     exceeds = exceeds_by(F.max("tempf"), F.min("tempf"), 20.0)

@@ -1,5 +1,6 @@
 """Streams between batches, and across crashes. The requests are made up for the tests."""
 
+import random
 from dataclasses import replace
 from functools import partial
 from pathlib import Path
@@ -7,11 +8,13 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from gustline.operators.runs import find_runs
 from gustline.schema import INCOMING_READINGS, REQUESTS, STATIONS
 from gustline.sources.readings_table import ReadingsTable, scan_readings, write_readings
 from gustline.streaming import collector, feed_rates, live_tables, silence
 from gustline.streaming.feed import Feed
 from gustline.streaming.replay import replay
+from gustline.streaming.upkeep import Upkeep
 from tests.support import DAY, at, data_files, frame, logged, reading, rows, write_file
 
 MIDNIGHT = 14 * 3600
@@ -118,6 +121,20 @@ def test_the_collector_quarantines_once_and_compacts_when_due(spark, stream, tab
     assert rows(spark.read.parquet(output), "n_readings", "tempf") == [(4, 20.0)]
 
 
+def test_later_compactions_look_only_at_dates_written_lately(spark, feed, table):
+    readings = ReadingsTable(spark, table)
+
+    def fragment(start):
+        return [one for n in range(2) for one in readings.merge(frame(spark, [reading(start + n)]))]
+
+    Upkeep(readings, feed, every_s=0, whole_table_first=True).after_batch([])
+    fragment(0)
+    Upkeep(readings, feed, every_s=3600, whole_table_first=True).after_batch(fragment(DAY))
+    assert len(data_files(table)) == 4
+    Upkeep(readings, feed, every_s=0, whole_table_first=True).after_batch([])
+    assert sorted(Path(name).parent.name[-2:] for name in data_files(table)) == ["01", "01", "02"]
+
+
 def test_values_carry_across_batches_but_never_backwards(spark, stream, table):
     deliver = stream(collector.stream_carry_forward, table)
     unfillable, filled = reading(0, seq=1), reading(40, seq=3)
@@ -132,8 +149,10 @@ def test_a_correction_lowers_an_hourly_maximum(spark, stream, table, output):
     deliver = stream(live_tables.stream_hourly_rollup, table, output)
     deliver(reading(0, windgustmph=80.0), reading(20, windgustmph=8.0), reading(DAY))
     assert rows(spark.read.parquet(output), "max_gust_mph") == [(0.0,), (80.0,)]
+    next_day = {name for name in data_files(output) if "2023-02-02" in name}
     deliver(reading(0, seq=2))
     assert rows(spark.read.parquet(output), "max_gust_mph") == [(0.0,), (8.0,)]
+    assert next_day <= data_files(output)
 
 
 def test_a_local_day_draws_on_both_of_its_utc_dates(spark, stream, tmp_path, table, output):
@@ -154,7 +173,43 @@ def test_a_late_reading_joins_a_stored_segment_with_a_new_one(spark, stream, tab
     deliver(reading(MIDNIGHT + 150))
     assert spark.read.parquet(output).count() == 2
     deliver(reading(MIDNIGHT - 1))
-    assert rows(spark.read.parquet(output)) == [("a", at(MIDNIGHT - 150), at(MIDNIGHT + 150), 3)]
+    joined = [("a", at(MIDNIGHT - 150), at(MIDNIGHT + 150), 3)]
+    assert rows(spark.read.parquet(output).drop("date_utc")) == joined
+
+
+def test_a_long_segment_grows_without_its_past_being_read(spark, stream, feed, table, output):
+    deliver = stream(live_tables.stream_segments, table, output, DAY - 1)
+    deliver(reading(0, station="b"), *(reading(n * DAY // 2) for n in range(12)))
+    unrelated = {name for name in data_files(output) if "2023-02-01" in name}
+    for folder in (Path(table), Path(feed.checkpoint, "memory", "pieces")):
+        for file in folder.glob("date_utc=2023-02-0[1-4]/part-*"):
+            # Made-up garbage, on which a batch that opened the file would fail.
+            file.write_bytes(b"not parquet")
+    deliver(reading(6 * DAY))
+    assert rows(live_tables.live_segments_table(spark, output).read()) == [
+        ("a", at(0), at(6 * DAY), 13),
+        ("b", at(0), at(0), 1),
+    ]
+    assert unrelated and unrelated <= data_files(output)
+
+
+def test_live_runs_equal_those_found_afresh_after_every_batch(spark, feed, table, output):
+    chance, gap_s = random.Random(1), 30_000
+    for seq, (first_slot, size) in enumerate([(0, 150), (0, 60), (30, 25), (12, 9)]):
+        batch = [
+            reading(
+                chance.randrange(first_slot, 40) * 10_000,
+                seq * 1000 + number,
+                chance.choice("abc"),
+                windspeedmph=chance.choice([0.0, *map(float, range(1, 12))]),
+                hourlyrainin=chance.choice([None, 0.1, 0.2]),
+            )
+            for number in range(size)
+        ]
+        write_file(Path(feed.landing), batch, INCOMING_READINGS)
+        live_tables.stream_runs(spark, feed, table, output, gap_s, shards=2).awaitTermination()
+        afresh = find_runs(scan_readings(spark, table), gap_s=gap_s).drop("avg_value")
+        assert rows(live_tables.live_runs_table(spark, output, shards=2).read()) == rows(afresh)
 
 
 def test_a_correction_withdraws_the_run_that_it_splits(spark, stream, table, output):
@@ -184,3 +239,15 @@ def test_feed_rates_count_a_request_once_across_restarts(spark, feed, output):
         write_file(Path(feed.landing), records, REQUESTS)
         feed_rates.stream_feed_rates(spark, feed, output).awaitTermination()
     assert rows(feed_rates.feed_rates_table(spark, output).read()) == [("a", at(0), 3, 1, 1)]
+
+
+def test_feed_rates_count_a_log_that_lands_a_day_late(spark, stream, output):
+    deliver = stream(feed_rates.stream_feed_rates, output, schema=REQUESTS)
+    deliver(reading(0, seq=1), reading(DAY, seq=3))
+    deliver(reading(1, seq=2), reading(0, station="b"))
+    counts = feed_rates.feed_rates_table(spark, output).read()
+    assert rows(counts, "station_id", "window_start", "n_requests") == [
+        ("a", at(0), 2),
+        ("a", at(DAY), 1),
+        ("b", at(0), 1),
+    ]

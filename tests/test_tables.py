@@ -56,6 +56,43 @@ def test_a_merge_leaves_the_files_of_other_dates_alone(spark, path):
     assert not any(Path(path, "_staged").iterdir())
 
 
+def test_new_keys_stale_replays_and_exact_repeats_leave_all_files_untouched(spark, path):
+    before = data_files(path)
+    new, stale, repeat = reading(40, tempf=41.0), reading(0, seq=4), reading(DAY, seq=5, tempf=40.0)
+    merge_readings(frame(spark, [new, stale, repeat]), path)
+    after = data_files(path)
+    assert before < after and len(after - before) == 1
+    merge_readings(frame(spark, [new, stale, repeat]), path)
+    assert data_files(path) == after
+    assert temperatures(spark, path) == [40.0, 40.0, 41.0, 40.0, 40.0]
+
+
+def test_other_values_under_the_stored_arrival_number_replace_the_row(spark, path):
+    merge_readings(frame(spark, [reading(0, seq=5), reading(2 * DAY, tempf=41.0)]), path)
+    assert temperatures(spark, path) == [None, 40.0, 40.0, 40.0, 41.0]
+
+
+def test_a_half_finished_append_can_be_repeated(spark, path, dying_while_committing):
+    batch = frame(spark, [reading(40, tempf=41.0), reading(DAY + 40, tempf=42.0)])
+    dying_while_committing()
+    with pytest.raises(ConnectionError):
+        merge_readings(batch, path)
+    assert spark.read.parquet(path).count() == 5
+    merge_readings(batch, path)
+    assert temperatures(spark, path) == [40.0, 40.0, 41.0, 40.0, 40.0, 42.0]
+
+
+def test_a_replacement_that_empties_a_date_survives_a_crash(spark, path, dying_while_committing):
+    table = ReadingsTable(spark, path)
+    first_day = table.scan().filter("date_utc = '2023-02-01'")
+    dying_while_committing()
+    with pytest.raises(ConnectionError):
+        table.replace(first_day, frame(spark, [reading(DAY + 40, tempf=41.0)]))
+    assert temperatures(spark, path) == [40.0, 40.0, 41.0]
+    table.recover()
+    assert rows(spark.read.parquet(path), "tempf") == [(40.0,), (40.0,), (41.0,)]
+
+
 def test_loading_the_same_readings_again_doubles_nothing(spark, path):
     write_readings(frame(spark, [reading(0, seq=5, tempf=40.0)]), path)
     assert temperatures(spark, path) == [40.0] * 4
@@ -81,7 +118,7 @@ def test_the_earliest_and_the_latest_possible_dates_can_be_stored(spark, path):
 def test_an_interrupted_merge_loses_nothing(spark, path, dying_while_committing):
     dying_while_committing()
     with pytest.raises(ConnectionError):
-        merge_readings(frame(spark, [reading(40, tempf=41.0)]), path)
+        merge_readings(frame(spark, [reading(0, seq=6, tempf=40.0), reading(40, tempf=41.0)]), path)
     assert spark.read.parquet(path).count() == 3
     assert temperatures(spark, path) == [40.0, 40.0, 41.0, 40.0, 40.0]
 
@@ -170,6 +207,36 @@ def test_compaction_replaces_nothing_if_its_copy_differs(spark, fragmented, monk
     assert data_files(fragmented) == before
 
 
+def test_a_fault_in_the_regrouping_raises_and_loses_no_row(spark, fragmented, monkeypatch):
+    into_files = compaction._into_files
+    monkeypatch.setattr(compaction, "_into_files", lambda *a: into_files(*a).filter("uv IS NULL"))
+    before = data_files(fragmented)
+    with pytest.raises(compaction.CompactionError):
+        compaction.compact_readings(spark, fragmented)
+    assert data_files(fragmented) == before
+
+
+def test_the_compacted_copy_stays_until_the_published_rows_match(spark, fragmented, monkeypatch):
+    before, write = rows(scan_readings(spark, fragmented)), DatedTable._write
+    with monkeypatch.context() as patched, pytest.raises(compaction.CompactionError):
+        patched.setattr(DatedTable, "_write", lambda t, placed, mode: write(t, placed.limit(3), mode))
+        compaction.compact_readings(spark, fragmented)
+    assert rows(scan_readings(spark, fragmented)) == before
+    ReadingsTable(spark, fragmented).recover()
+    assert rows(spark.read.parquet(fragmented)) == before
+
+
+def test_a_growing_date_waits_until_its_loose_files_are_worth_it(spark, tmp_path):
+    table = ReadingsTable(spark, str(tmp_path))
+    bulk = [reading(second, seq=second**3, tempf=second**0.5) for second in range(20_000)]
+    today = table.merge(frame(spark, bulk))
+    compaction.compact(table)
+    table.merge(frame(spark, [reading(-1)]))
+    assert compaction.compact(table, busy=today) == []
+    assert compaction.compact(table, among=[]) == []
+    assert compaction.compact(table, among=today) == today
+
+
 def test_a_result_replaces_an_earlier_result_and_can_be_a_view(spark, tmp_path):
     materialize(spark.range(3), str(tmp_path))
     materialize(spark.range(2), str(tmp_path), view="latest_result")
