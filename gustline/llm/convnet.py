@@ -17,23 +17,28 @@ from gustline.llm.words import NOT_ALPHANUMERIC, Words, bounds_of, hash_values,
 
 _CHUNK_WORDS = 2**14
 
+# Before any count is seen, these are the odds that a row has something to do with the label.
+_ODDS_OF_TELLING = 1e-3
+
 
 @dataclass(frozen=True)
 class ConvnetSettings:
     """The shape of the network and the pace of its training."""
 
     n_buckets: int = 2**19
-    stem_bytes: int = 4
+    stem_bytes: int = 5
     n_dimensions: int = 8
     widths: tuple[int, ...] = (1, 2, 3)
     filters_per_width: int = 8
-    initial_spread: float = 0.3
-    n_steps: int = 1500
+    initial_spread: float = 0.1
+    n_steps: int = 1000
     texts_per_step: int = 32
     learning_rate: float = 0.2
     embedding_rate: float = 0.05
-    word_dropout: float = 0.15
-    rare_below: float = 8.0
+    # How often a word is known by its beginning alone, as an unseen form of it would be.
+    word_dropout: float = 0.05
+    # A row that this many texts hold learns at half the full pace.
+    rare_below: float = 200.0
     seed: int = 0
 
 
@@ -47,6 +52,26 @@ def hashed_words(texts: pa.Array, settings: ConvnetSettings) -> tuple[np.ndarray
     return rows.astype(np.int32).take(words.codes, axis=0), words.bounds
 
 
+def _evidence(holders: np.ndarray, base_rate: float) -> np.ndarray:
+    """How strongly each row speaks for label 1, given the texts of either label that hold it.
+
+    Max pooling trains only the strongest window of a text. From a random start, that would rarely
+    be one that matters, so the first dimension starts here: at the logarithm of the row's lift,
+    times the probability that the lift is more than chance.
+    """
+    without, within = holders
+    total = without + within
+    rate = (within + base_rate) / (total + 1)
+    lift = np.log(rate / base_rate)
+    gain = within * lift + without * np.log((1 - rate) / (1 - base_rate))
+    log_odds = gain - np.log1p(total) / 2 + np.log(_ODDS_OF_TELLING)
+    return np.maximum(lift, 0) * _logistic(log_odds)
+
+
+def _logistic(log_odds: np.ndarray) -> np.ndarray:
+    return 0.5 + 0.5 * np.tanh(log_odds / 2)
+
+
 class Convnet:
     """The network. Row ``n_buckets`` of its embeddings is zero, and pads the ends of texts."""
 
@@ -95,10 +120,11 @@ class Convnet:
         holders = np.zeros((2, len(self.embeddings)))
         for rows, label, weight in zip(texts, labels, weights):
             holders[label, rows] += weight
-        self._start_from_counts(holders)
-        # Rare words are left out most often, or the network would learn the texts by heart.
-        support = holders.sum(axis=0) ** 2
-        presence = support / (support + settings.rare_below**2)
+        # Rare rows start near zero and move slowly, or the network would learn the texts by heart.
+        support = holders.sum(axis=0, keepdims=True).T
+        freedom = (support / (support + settings.rare_below)).astype(np.float32)
+        self.embeddings *= freedom
+        self.embeddings[:, 0] = _evidence(holders, np.average(labels, weights=weights))
         chances = weights / np.bincount(labels, weights)[labels] / 2
         random = np.random.default_rng(settings.seed)
         dense = (self.filters, self.output, self.bias)
@@ -106,22 +132,20 @@ class Convnet:
         for _ in range(settings.n_steps):
             drawn = random.choice(len(texts), settings.texts_per_step, p=chances)
             rows = np.concatenate([texts[number] for number in drawn])
-            rows[random.random((len(rows), 1)) > presence[rows]] = settings.n_buckets
             rows[random.random(len(rows)) < settings.word_dropout, :2] = settings.n_buckets
             bounds = bounds_of([len(texts[number]) for number in drawn])
             gradients, used, of_used = self.gradients(rows, bounds, labels[drawn])
             for values, gradient, square in zip(dense, gradients, squares):
                 square += gradient**2
                 values -= settings.learning_rate * gradient / np.sqrt(square)
-            step = settings.embedding_rate * settings.texts_per_step
+            step = settings.embedding_rate * settings.texts_per_step * freedom[used]
             np.subtract.at(self.embeddings, used, step * of_used[..., None, :])
-            self.embeddings[-1] = 0
         self.bias += np.log(odds)
 
     def gradients(
         self, rows: np.ndarray, bounds: np.ndarray, labels: np.ndarray
     ) -> tuple[tuple[np.ndarray, ...], np.ndarray, np.ndarray]:
-        """The mean loss's gradients: of filters, output and bias; the words it rests on; of those."""
+        """The loss's gradients of filters, output and bias; the pooled words; their gradients."""
         padded, starts = self._padded(rows, bounds)
         vectors = self._vectors(padded)
         responses = self._responses(vectors)
@@ -134,16 +158,6 @@ class Convnet:
         of_vectors = np.einsum("tf,wdf->tfwd", of_pooled, self.filters)
         return (of_filters, error @ pooled, error.sum(keepdims=True)), padded[windows], of_vectors
 
-    def _start_from_counts(self, holders: np.ndarray) -> None:
-        """Start the first dimension at how much more often a row occurs under label 1.
-
-        Max pooling trains only the strongest window of a text. From a random start, that would
-        rarely be one that matters.
-        """
-        mass = holders.sum(axis=1) + 1
-        expected = holders[0] * mass[1] / mass[0]
-        self.embeddings[:, 0] = np.maximum(np.log((holders[1] + 1) / (expected + 2)), 0)
-
     def _padded(self, rows: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The words with padding around every text, and where each text's windows start."""
         gap = max(self._reach - 1, 1)
@@ -161,4 +175,4 @@ class Convnet:
         return sum(vectors[at : at + n_windows] @ part for at, part in enumerate(self.filters))
 
     def _probabilities(self, pooled: np.ndarray) -> np.ndarray:
-        return 0.5 + 0.5 * np.tanh((pooled.astype(np.float64) @ self.output + self.bias) / 2)
+        return _logistic(pooled.astype(np.float64) @ self.output + self.bias)

@@ -10,12 +10,13 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gustline.llm.batches import Columns, map_rows, share, structs, text_function, texts_of
+from gustline.functions.columns import any_of
+from gustline.llm.batches import share, structs, text_function, texts_of
 from gustline.llm.convnet import Convnet, ConvnetSettings, hashed_words
-from gustline.llm.words import over_windows, unflatten
+from gustline.llm.words import over_windows
 from gustline.operators.spreading import likely_in
 from gustline.sources.scratch import stored
 
@@ -26,6 +27,7 @@ _LEVELS = 100
 # One labelled document in this many is never fitted on, so that some are left for calibration.
 _CALIBRATION_FOLDS = 5
 _MAX_LANGUAGES = 10_000
+_TEXTS_PER_BATCH = 256
 
 
 @dataclass(frozen=True)
@@ -43,33 +45,40 @@ class ToxicityModel:
         return levels[known.fill_null(len(self.thresholds)).to_numpy()]
 
 
-def _choose_sample(labelled: DataFrame, max_rows: int, max_bytes: int) -> DataFrame:
-    """``doc_id`` and ``label`` of a sample in which each label has up to half of both bounds."""
-    eligible = labelled.filter(F.pmod(F.hash("doc_id"), F.lit(_CALIBRATION_FOLDS)) != 0).filter(
-        F.col("n_bytes") <= max_bytes // 2
-    )
-    draw = (F.xxhash64("doc_id"), F.col("doc_id"))
+def _draw_sample(docs: DataFrame, labelled: DataFrame, max_rows: int, max_bytes: int) -> DataFrame:
+    """``doc_id``, ``label`` and ``text`` of a sample in which a label has half of both bounds."""
+    eligible = labelled.filter(F.pmod(F.hash("doc_id"), F.lit(_CALIBRATION_FOLDS)) != 0)
+    draw, n_bytes = F.xxhash64("doc_id"), F.octet_length("text")
     clean, toxic = (
-        eligible.filter(F.col("label") == label).orderBy(*draw).limit(max_rows // 2)
+        eligible.filter(F.col("label") == label).orderBy(draw).limit(max_rows // 2)
         for label in (0, 1)
     )
-    so_far = F.sum("n_bytes").over(Window.partitionBy("label").orderBy(*draw))
-    drawn = clean.union(toxic).withColumn("so_far", so_far)
-    return drawn.filter(F.col("so_far") <= max_bytes // 2).select("doc_id", "label")
+    drawn = stored(
+        texts_of(docs)
+        .fillna({"text": ""})
+        .filter(n_bytes <= max_bytes // 2)
+        .join(F.broadcast(clean.union(toxic)), "doc_id")
+        .groupBy("doc_id", "label")
+        .agg(F.max("text").alias("text")),
+        "toxicity-sample",
+    )
+    room, last_draws = [max_bytes // 2] * 2, {}
+    for number, label, size in sorted(drawn.select(draw, "label", n_bytes).collect()):
+        room[label] -= size
+        if room[label] >= 0:
+            last_draws[label] = number
+    fits = ((F.col("label") == label) & (draw <= last) for label, last in last_draws.items())
+    return drawn.filter(any_of(fits))
 
 
 def _fit_network(
-    docs: DataFrame, sample: DataFrame, n_labelled: Mapping[int, int], settings: ConvnetSettings
+    sample: DataFrame, n_labelled: Mapping[int, int], settings: ConvnetSettings
 ) -> Convnet:
-    def hashed(texts: pa.Array) -> Columns:
-        rows, bounds = hashed_words(texts, settings)
-        return {"rows": unflatten(rows.tobytes(), bounds * rows.shape[1] * rows.itemsize)}
-
-    chosen = texts_of(docs).join(F.broadcast(sample), "doc_id")
-    fetched = stored(map_rows(chosen, hashed, "rows binary"), "toxicity-sample").toLocalIterator()
-    examples = sorted({(row.doc_id, row.label, bytes(row.rows)) for row in fetched})
-    texts = [np.frombuffer(rows, np.int32).reshape(-1, 3) for _, _, rows in examples]
-    labels = np.array([label for _, label, _ in examples], np.int64)
+    examples, texts = sample.toArrow().sort_by("doc_id"), []
+    for batch in examples.to_batches(_TEXTS_PER_BATCH):
+        rows, bounds = hashed_words(batch["text"], settings)
+        texts += [rows[start:end] for start, end in zip(bounds, bounds[1:])]
+    labels = examples["label"].to_numpy().astype(np.int64)
 
     # Near copies mostly have the same least shingle. Together they count as one text, or else
     # every rare word of a much copied toxic text would look toxic.
@@ -134,12 +143,11 @@ def fit_toxicity_model(
         .agg(F.max(F.col("toxic").cast("boolean")).cast("int").alias("label"))
         .dropna()
     )
-    sizes = texts_of(docs).groupBy("doc_id").agg(F.sum(F.octet_length("text")).alias("n_bytes"))
-    labelled = stored(verdicts.join(sizes.fillna({"n_bytes": 0}), "doc_id"), "toxicity-labels")
-    sample = stored(_choose_sample(labelled, max_sample_rows, max_sample_bytes), "toxicity-draw")
-    network = _fit_network(docs, sample, dict(labelled.groupBy("label").count().collect()), settings)
+    labelled = stored(verdicts.join(texts_of(docs), "doc_id", "semi"), "toxicity-labels")
+    sample = _draw_sample(docs, labelled, max_sample_rows, max_sample_bytes)
+    network = _fit_network(sample, dict(labelled.groupBy("label").count().collect()), settings)
 
-    unseen = labelled.join(F.broadcast(sample), "doc_id", "anti")
+    unseen = labelled.join(F.broadcast(sample.select("doc_id")), "doc_id", "anti")
     uncalibrated = ToxicityModel(network, {}, DEFAULT_THRESHOLD)
     candidates = likely_in(texts_of(docs, "lang"), unseen, "doc_id")
     scored = score_toxicity(candidates, uncalibrated).join(unseen, "doc_id")

@@ -48,12 +48,14 @@ def test_gradients_agree_with_finite_differences():
     dense, used, of_used = network.gradients(*hashed_words(texts, network.settings), labels)
     of_embeddings = np.zeros_like(network.embeddings)
     np.add.at(of_embeddings, used, of_used[..., None, :])
-    parameters = (network.filters, network.output, network.bias, network.embeddings)
-    for values, gradient in zip(parameters, (*dense, of_embeddings)):
-        at = np.abs(gradient).argmax()
-        before = loss()
-        values.flat[at] += 1e-3
-        assert (loss() - before) / 1e-3 == pytest.approx(gradient.flat[at], rel=0.03)
+    # The last row is padding, which is never trained.
+    parameters = (network.filters, network.output, network.bias, network.embeddings[:-1])
+    for values, gradient in zip(parameters, (*dense, of_embeddings[:-1])):
+        for at in np.argsort(-np.abs(gradient), axis=None)[:3]:
+            before = loss()
+            values.flat[at] += 1e-3
+            assert (loss() - before) / 1e-3 == pytest.approx(gradient.flat[at], rel=0.03)
+            values.flat[at] -= 1e-3
 
 
 def test_wide_filters_learn_a_phrase_whose_words_are_harmless_apart():
