@@ -4,7 +4,8 @@
 A vector's offset from the centre of all vectors is rotated at random, and only the signs are kept.
 With one correcting scalar they give an unbiased estimate of any inner product, and with another a
 bound on its error. A vector is scored exactly only if its estimate plus that bound reaches the
-k-th best exact score so far.
+k-th best exact score so far. Estimates are made on the packed bits: a query is rounded to four bits
+a component, and each of these bit planes meets a code in an exclusive or and a bit count.
 
 Queries and index are cut into blocks of bounded size, and a task searches one block of each.
 Nothing is broadcast but the rotation.
@@ -23,7 +24,11 @@ from gustline.llm.words import flatten, unflatten
 from gustline.operators.spreading import deal
 from gustline.sources.scratch import stored
 
-_ESTIMATES_PER_STEP = 2**20
+_QUERY_BITS = 4
+# The components of a rotated query are about normal. One level spans this many deviations.
+_LEVEL_WIDTH = 0.4
+
+_ESTIMATES_PER_STEP = 2**17
 _COMPONENTS_PER_STEP = 2**17
 _ROUNDING = 1e-12
 _NEIGHBOURS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
@@ -46,10 +51,27 @@ class Quantizer:
         rotated = (vectors - self.centre) @ self.rotation
         length = np.linalg.norm(rotated, axis=1)
         scale = length**2 / np.maximum(np.abs(rotated).sum(axis=1), np.finfo(float).tiny)
-        spread = np.sqrt(np.maximum(n_bits * scale**2 - length**2, 0) / (n_bits - 1))
+        from_signs = np.maximum(n_bits * scale**2 - length**2, 0) / (n_bits - 1)
+        from_levels = (scale * _LEVEL_WIDTH) ** 2 / 12
         bits = np.packbits(rotated > 0).tobytes()
         codes = unflatten(bits, np.arange(len(vectors) + 1) * (n_bits // 8))
-        return {"code": codes, "scale": scale, "spread": spread}
+        return {"code": codes, "scale": scale, "spread": np.sqrt(from_signs + from_levels)}
+
+    def products_with_signs(self, units: np.ndarray, code_words: np.ndarray) -> np.ndarray:
+        """The inner product of each rotated unit query, rounded to levels, with each code's signs.
+
+        Row ``i`` of ``code_words`` has the ``i``-th 64 bits of every code.
+        """
+        n_bits, top = self.rotation.shape[1], 2**_QUERY_BITS - 1
+        width = _LEVEL_WIDTH / np.sqrt(n_bits)
+        levels = np.clip(np.rint(units @ self.rotation / width + top / 2), 0, top).astype(np.uint8)
+        disagreement = np.zeros((len(units), code_words.shape[1]), np.min_scalar_type(top * n_bits))
+        for plane in reversed(range(_QUERY_BITS)):
+            disagreement *= 2
+            query_words = np.packbits(levels >> plane & 1, axis=1).view(np.uint64).T
+            for of_queries, of_codes in zip(query_words, code_words):
+                disagreement += np.bitwise_count(of_queries[:, None] ^ of_codes)
+        return width * (top / 2 * n_bits - disagreement)
 
 
 @dataclass(frozen=True)
@@ -107,15 +129,15 @@ def build_index(vectors: DataFrame, min_bits: int = 256, seed: int = 0) -> Vecto
 
 
 class IndexBlock:
-    """Some rows of an index, unpacked for searching."""
+    """Some rows of an index, laid out for searching."""
 
     def __init__(self, rows: pa.Table, quantizer: Quantizer):
         self.ids = rows["vec_id"].to_numpy()
         self._quantizer = quantizer
         self._scale, self._spread = rows["scale"].to_numpy(), rows["spread"].to_numpy()
         self._vectors = _matrix(rows["vector"].combine_chunks())
-        bits = np.unpackbits(np.frombuffer(flatten(rows["code"].combine_chunks())[0], np.uint8))
-        self._signs = bits.reshape(len(rows), -1).astype(np.float32).T * 2 - 1
+        codes = np.frombuffer(flatten(rows["code"].combine_chunks())[0], np.uint64)
+        self._code_words = codes.reshape(len(rows), -1).T.copy()
 
     def scores(self, queries: np.ndarray, asking: np.ndarray, found: np.ndarray) -> np.ndarray:
         """The exact scores of chosen pairs. Equal vectors get equal scores, to the last bit."""
@@ -131,7 +153,7 @@ class IndexBlock:
         if 2 * k >= len(self.ids):
             return np.ones((len(queries), len(self.ids)), bool)
         units = queries / np.linalg.norm(queries, axis=1, keepdims=True)
-        ceilings = (units @ self._quantizer.rotation).astype(np.float32) @ self._signs * self._scale
+        ceilings = self._quantizer.products_with_signs(units, self._code_words) * self._scale
         ceilings += confidence * self._spread
 
         # The most promising few set the score that the ceilings of all others have to reach.

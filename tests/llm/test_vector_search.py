@@ -52,6 +52,18 @@ def test_the_error_bound_spares_most_vectors_their_exact_score(spark):
     assert IndexBlock(rows, index.quantizer).candidates(matrix[:50], 10, 2.5).mean() < 0.05
 
 
+def test_estimates_from_packed_bits_are_unbiased_and_within_their_bounds(spark):
+    chance = np.random.default_rng(3)
+    index = build_index(table(spark, chance.standard_normal((500, 300)) + 1))
+    rows, quantizer = index.rows.toArrow(), index.quantizer
+    units = np.linalg.qr(chance.standard_normal((300, 40))).Q.T
+    codes = np.frombuffer(b"".join(rows["code"].to_pylist()), np.uint64).reshape(500, -1)
+    estimates = quantizer.products_with_signs(units, codes.T) * rows["scale"].to_numpy()
+    exact = units @ (np.array(rows["vector"].to_pylist()) - quantizer.centre).T
+    deviations = (estimates - exact) / rows["spread"].to_numpy()
+    assert abs(deviations.mean()) < 0.03 and 0.9 < deviations.std() < 1.05
+
+
 def test_ties_among_many_copies_go_to_the_smaller_ids(spark):
     matrix = np.random.default_rng(2).standard_normal((900, 16))
     matrix[::3] = 3 * matrix[0]
