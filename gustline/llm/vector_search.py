@@ -7,27 +7,35 @@ bound on its error. A vector is scored exactly only if its estimate plus that bo
 k-th best exact score so far. Estimates are made on the packed bits: a query is rounded to four bits
 a component, and each of these bit planes meets a code in an exclusive or and a bit count.
 
-Queries and index are cut into blocks of bounded size, and a task searches one block of each.
+Queries and index are cut into blocks of bounded size, and a task searches one block of each. The
+index is searched in waves of ever more blocks, and each wave starts from the k-th best scores of
+those before it. So what is reranked and shuffled for a query grows only with the number of waves.
 Nothing is broadcast but the rotation.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from gustline.llm.batches import Columns, map_rows, share
 from gustline.llm.words import flatten, unflatten
+from gustline.operators.ranking import top_k
 from gustline.operators.spreading import deal
+from gustline.sources.dated_table import no_rows
 from gustline.sources.scratch import stored
 
 _QUERY_BITS = 4
 # The components of a rotated query are about normal. One level spans this many deviations.
 _LEVEL_WIDTH = 0.4
 
+_FIRST_WAVE_BLOCKS = 2
+_WAVE_GROWTH = 8
+
 _ESTIMATES_PER_STEP = 2**17
 _COMPONENTS_PER_STEP = 2**17
 _ROUNDING = 1e-12
@@ -103,9 +111,9 @@ def _matrix(vectors: pa.Array) -> np.ndarray:
 def build_index(vectors: DataFrame, min_bits: int = 256, seed: int = 0) -> VectorIndex:
     """Encode every row's ``embedding`` under its ``vec_id``, in a bit per dimension or ``min_bits``.
 
-    A row takes no part if its id is null, or if its vector is null, zero, holds a null or non-finite
-    component, or is not of the commonest length. Of vectors with the same id, the greatest counts.
-    Other columns are ignored.
+    A row takes no part if its id is null, or if its vector is null, zero, holds a null or
+    non-finite component, or is not of the commonest length. Of vectors with the same id, the
+    greatest counts. Other columns are ignored, and an empty table gives an empty index.
     """
     usable = _usable(vectors)
     sizes = usable.groupBy(F.size("vector").alias("size")).count()
@@ -148,30 +156,64 @@ class IndexBlock:
             scores[pairs] = (queries[asking[pairs]] * self._vectors[found[pairs]]).sum(axis=1)
         return scores
 
-    def candidates(self, queries: np.ndarray, k: int, confidence: float) -> np.ndarray:
-        """For each query and row, whether the error bound lets the row be among the best ``k``."""
-        if 2 * k >= len(self.ids):
-            return np.ones((len(queries), len(self.ids)), bool)
-        units = queries / np.linalg.norm(queries, axis=1, keepdims=True)
+    def candidates(
+        self, queries: np.ndarray, k: int, confidence: float, floors: np.ndarray | None = None
+    ) -> np.ndarray:
+        """For each query and row, whether the error bound lets the row be among the best ``k``.
+
+        ``floors`` has the k-th best score that each query has found elsewhere, or NaN.
+        """
+        lengths = np.linalg.norm(queries, axis=1)
+        units = queries / lengths[:, None]
         ceilings = self._quantizer.products_with_signs(units, self._code_words) * self._scale
         ceilings += confidence * self._spread
+        kth_best = np.full(len(units), np.nan) if floors is None else floors / lengths
+
+        # For a query without a floor, the most promising few rows set one.
+        new, n_seeds = np.flatnonzero(np.isnan(kth_best)), min(2 * k, len(self.ids))
+        seeds = np.argpartition(ceilings[new], -n_seeds)[:, -n_seeds:]
+        of_seeds = self.scores(units, np.repeat(new, n_seeds), seeds.ravel()).reshape(seeds.shape)
+        kth_best[new] = np.sort(of_seeds)[:, -min(k, n_seeds)]
 
-        # The most promising few set the score that the ceilings of all others have to reach.
-        seeds = np.argpartition(ceilings, -2 * k)[:, -2 * k :]
-        asking = np.repeat(np.arange(len(queries)), 2 * k)
-        kth_best = np.sort(self.scores(units, asking, seeds.ravel()).reshape(seeds.shape))[:, -k]
         to_reach = kth_best - units @ self._quantizer.centre - _ROUNDING * np.abs(kth_best)
         chosen = ceilings >= to_reach[:, None]
-        np.put_along_axis(chosen, seeds, True, axis=1)
+        chosen[new[:, None], seeds] = True
         return chosen
 
+    def search(
+        self, queries: pa.RecordBatch, k: int, exclude_own: bool, confidence: float
+    ) -> pa.RecordBatch:
+        """Each query's best ``k`` rows of this block, as far as they reach its ``floor``."""
+        query_ids, vectors = queries["vec_id"].to_numpy(), _matrix(queries["vector"])
+        floors = queries["floor"].fill_null(np.nan).to_numpy()
+        asking, found = np.nonzero(self.candidates(vectors, k + exclude_own, confidence, floors))
+        scores, ids = self.scores(vectors, asking, found), self.ids[found]
+        counts = ~(scores < floors[asking]) & ~(exclude_own & (ids == query_ids[asking]))
+        asking, scores, ids = asking[counts], scores[counts], ids[counts]
+        order = np.lexsort((ids, -scores, asking))
+        best = order[np.arange(len(order)) - np.searchsorted(asking, asking) < k]
+        columns = [query_ids[asking[best]], ids[best], scores[best]]
+        return pa.record_batch(columns, schema=_NEIGHBOURS)
+
+
+def _block(n_blocks: int) -> Column:
+    return F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks))
+
+
+def _each(blocks: range) -> Column:
+    return F.explode(F.sequence(F.lit(blocks[0]), F.lit(blocks[-1]).cast("long")))
+
+
+def _in_tiles(rows: DataFrame, query_block: Column, index_block: Column) -> GroupedData:
+    tile = {"query_block": query_block, "index_block": index_block}
+    return deal(rows.withColumns(tile), *tile).groupBy(*tile)
+
 
-def _in_tiles(rows: DataFrame, own: str, n_own: int, other: str, n_other: int) -> GroupedData:
-    """The rows of each block, once for every block of the other side, grouped by the two."""
-    others = F.explode(F.sequence(F.lit(0), F.lit(n_other - 1).cast("long")))
-    tiled = rows.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(n_own)))
-    tile = ("query_block", "index_block")
-    return deal(tiled.withColumn(other, others), *tile).groupBy(*tile)
+def _waves(n_blocks: int) -> Iterator[range]:
+    start, stop = 0, _FIRST_WAVE_BLOCKS
+    while start < n_blocks:
+        yield range(start, min(stop, n_blocks))
+        start, stop = stop, stop * _WAVE_GROWTH
 
 
 def nearest_vectors(
@@ -185,33 +227,41 @@ def nearest_vectors(
     """``query_id``, ``rank``, ``vec_id`` and exact ``score`` of each query's ``k`` best found.
 
     Queries are read like the rows of :func:`build_index`, and must have its length. Equal scores
-    rank the smaller id first. A query has fewer rows only if there are fewer candidates, and with
-    ``exclude_own`` its own id is none. The error bound is ``confidence`` standard deviations wide.
+    rank the smaller id first. A query has fewer rows only if there are fewer candidates, so none
+    in an empty index, and with ``exclude_own`` its own id is no candidate. The error bound is
+    ``confidence`` standard deviations wide.
     """
+    spark = queries.sparkSession
     asked = stored(_one_per_id(_usable(queries), len(index.quantizer.centre)), "queries")
-    n_query_blocks, n_index_blocks = (n // block_rows + 1 for n in (asked.count(), index.n_rows))
-    shared = share(queries.sparkSession, index.quantizer)
+    n_queries, n_index_blocks = asked.count(), index.n_rows // block_rows + 1
+    shared, n_cores = share(spark, index.quantizer), spark.sparkContext.defaultParallelism
 
     def search(of_queries: pa.Table, of_index: pa.Table) -> pa.Table:
         if not len(of_queries) or not len(of_index):
             return _NEIGHBOURS.empty_table()
-        block, results = IndexBlock(of_index, shared.value), []
-        step = max(_ESTIMATES_PER_STEP // len(of_index), 1)
-        for batch in of_queries.combine_chunks().to_batches(step):
-            query_ids, vectors = batch["vec_id"].to_numpy(), _matrix(batch["vector"])
-            asking, found = np.nonzero(block.candidates(vectors, k + exclude_own, confidence))
-            if exclude_own:
-                others = query_ids[asking] != block.ids[found]
-                asking, found = asking[others], found[others]
-            scores = block.scores(vectors, asking, found)
-            order = np.lexsort((block.ids[found], -scores, asking))
-            best = order[np.arange(len(order)) - np.searchsorted(asking, asking) < k]
-            columns = [query_ids[asking[best]], block.ids[found[best]], scores[best]]
-            results.append(pa.record_batch(columns, schema=_NEIGHBOURS))
-        return pa.Table.from_batches(results)
-
-    query_tiles = _in_tiles(asked, "query_block", n_query_blocks, "index_block", n_index_blocks)
-    index_tiles = _in_tiles(index.rows, "index_block", n_index_blocks, "query_block", n_query_blocks)
-    found = query_tiles.cogroup(index_tiles).applyInArrow(search, from_arrow_schema(_NEIGHBOURS))
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").filter(F.col("rank") <= k)
+        block = IndexBlock(of_index, shared.value)
+        steps = of_queries.combine_chunks().to_batches(_ESTIMATES_PER_STEP // len(of_index) + 1)
+        return pa.Table.from_batches(block.search(one, k, exclude_own, confidence) for one in steps)
+
+    def best_after(wave: range, best: DataFrame) -> DataFrame:
+        # Queries may be cut finer to occupy all cores: each finds the same in any block.
+        n_blocks = max(n_queries // block_rows, n_cores // len(wave)) + 1
+        floors = best.filter(F.col("rank") == k).select("query_id", "score").toDF("vec_id", "floor")
+        floored = asked.join(floors, "vec_id", "left")
+        rows = index.rows.filter(_block(n_index_blocks).between(wave[0], wave[-1]))
+        found = (
+            _in_tiles(floored, _block(n_blocks), _each(wave))
+            .cogroup(_in_tiles(rows, _each(range(n_blocks)), _block(n_index_blocks)))
+            .applyInArrow(search, from_arrow_schema(_NEIGHBOURS))
+        )
+        return stored(_ranked(found.unionByName(best.drop("rank")), k), "neighbours")
+
+    best = _ranked(no_rows(spark, from_arrow_schema(_NEIGHBOURS)), k)
+    for wave in _waves(n_index_blocks):
+        best = best_after(wave, best)
+    return best
+
+
+def _ranked(found: DataFrame, k: int) -> DataFrame:
+    best = top_k(found, [F.desc("score"), "vec_id"], k, ["query_id"])
+    return best.withColumnRenamed("position", "rank")
