@@ -1,8 +1,11 @@
 """A stored gap-free hourly table that follows the readings table without being rebuilt.
 
-It is laid out by month, and sharded like the readings.
+It is laid out by month, and sharded like the readings. A small table inside it has the first and
+the last hour of each station, so that a refresh need not read the history to find them.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,13 +17,17 @@ from gustline.functions.columns import row_per_label
 from gustline.operators.filters import readings_since
 from gustline.operators.rollups import HOURLY, as_hourly, fill_hours, occupied_hours
 from gustline.operators.spines import extent, hour_range
-from gustline.operators.spreading import each_number
+from gustline.operators.spreading import each_number, likely_in
+from gustline.schema import INSTANT, TEXT, struct_of
 from gustline.sources.dated_table import DatedTable, by_utc_month
 from gustline.sources.inputs import read_files
 from gustline.sources.readings_table import ReadingsTable, scan_readings
+from gustline.sources.results import materialize
 from gustline.sources.scratch import settle
 
 _HOUR_KEY = ["station_id", "hour"]
+_ENDS = struct_of(station_id=TEXT, hour=INSTANT)
+_CURRENT = "current"
 
 
 def _hourly_table(readings: ReadingsTable, path: str) -> DatedTable:
@@ -28,13 +35,40 @@ def _hourly_table(readings: ReadingsTable, path: str) -> DatedTable:
     return DatedTable(readings.spark, path, HOURLY, _HOUR_KEY, layout)
 
 
+def _ends_of(hours: DataFrame) -> DataFrame:
+    both = F.explode(F.array("first", "last")).alias("hour")
+    return extent(hours, "hour").select("station_id", both)
+
+
+def _calendar_ends(hourly: DatedTable) -> DataFrame:
+    """Each station's first and last ``hour``. After an interrupted write they are found afresh."""
+    state = hourly.beside_notes("ends_state")
+    if state.exists() and state.read_text() == _CURRENT:
+        return read_files(hourly.spark, hourly.beside_notes("ends").path, _ENDS)
+    return _ends_of(hourly.read())
+
+
+@contextmanager
+def _lengthening(hourly: DatedTable, ends: DataFrame, hours: DataFrame) -> Iterator[None]:
+    """Note the calendars' new ends, if the ``with`` block succeeds in writing the ``hours``."""
+    hourly.recover()
+    state = hourly.beside_notes("ends_state")
+    lengthened = settle(_ends_of(ends.union(hours[_HOUR_KEY])))
+    state.write_note("")
+    yield
+    materialize(lengthened, hourly.beside_notes("ends").path)
+    state.write_note(_CURRENT)
+
+
 def build_hourly_table(
     spark: SparkSession, table_path: str, hourly_path: str, since: date = ANALYSIS_START
 ) -> DataFrame:
     """Compute and store every hour of the readings table, and return the hourly table."""
     occupied = settle(occupied_hours(scan_readings(spark, table_path, since), since))
     hourly = _hourly_table(ReadingsTable(spark, table_path), hourly_path)
-    hourly.overwrite(fill_hours(occupied))
+    hours = fill_hours(occupied)
+    with _lengthening(hourly, _calendar_ends(hourly), hours):
+        hourly.overwrite(hours)
     return hourly.read()
 
 
@@ -76,10 +110,13 @@ def refresh_hourly_table(
 
     touched = readings_since(incoming, since).withColumn("hour", utc_hour("dateutc"))
     hourly = _hourly_table(readings, hourly_path)
-    changes = (
-        occupied_hours(readings.read(partitions), since)
+    ends, station_hour = _calendar_ends(hourly), ("station_id", hour_number("dateutc"))
+    changes = settle(
+        occupied_hours(likely_in(readings.read(partitions), incoming, *station_hour), since)
         .join(touched.select(*_HOUR_KEY).distinct(), _HOUR_KEY, "semi")
-        .join(_newly_spanned_hours(hourly.read(), touched), _HOUR_KEY, "full")
+        .join(_newly_spanned_hours(ends, touched), _HOUR_KEY, "full")
+        .transform(as_hourly)
     )
-    hourly.upsert(settle(as_hourly(changes)))
+    with _lengthening(hourly, ends, changes):
+        hourly.upsert(changes)
     return hourly.read()

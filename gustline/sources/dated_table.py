@@ -119,8 +119,8 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 class DatedTable:
     """A table with one row per ``key``. It comes into being with its first write."""
 
-    # A folder that holds anything besides these and partitions is not this table.
-    _bookkeeping = (_STAGED, *SPARK_BOOKKEEPING)
+    # The folder for what writers have to remember. Its name also tells kinds of tables apart.
+    notes_name = "_notes"
 
     def __init__(
         self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str], layout: Layout
@@ -145,6 +145,10 @@ class DatedTable:
             rows = rows.filter(~replaced).unionByName(staged)
         return rows if partitions is None else rows.filter(self.layout.is_in(partitions))
 
+    def beside_notes(self, name: str) -> Location:
+        """A place inside the table, hidden from its readers, for what a writer must remember."""
+        return self.folder / self.notes_name / name
+
     def periods(self) -> list[str]:
         """The names of the table's date folders."""
         return [name for name in self.folder.names() if name.startswith(f"{self.layout.name}=")]
@@ -270,8 +274,9 @@ class DatedTable:
 
     def recover(self) -> None:
         """Finish what an interrupted writer left undone. Its staged copy stays, marked as spent."""
+        own = (f"{self.layout.name}=", self.notes_name, _STAGED, *SPARK_BOOKKEEPING)
         for name in self.folder.names():
-            if not name.startswith((f"{self.layout.name}=", *self._bookkeeping)):
+            if not name.startswith(own):
                 raise FileExistsError(f"{self.folder.path} holds {name}, so it is not this table")
         for stage in self._unfinished_stages():
             self._publish(stage)
