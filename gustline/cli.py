@@ -5,18 +5,24 @@ import inspect
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import date
+from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from gustline.jobs import collect, hourly_report, hourly_table, station_report, validate
+from gustline.jobs.clock_repair import repair_clocks
+from gustline.jobs.owner_report import single_station_report
+from gustline.jobs.rain_map import build_rainfall_map
 from gustline.plans.catalog import QUERIES
 from gustline.schema import DOUBLE, INT, TEXT, Fields
 from gustline.session import build_session
+from gustline.sources.access_log import Numbering
 from gustline.sources.compaction import compact_readings
 from gustline.sources.inputs import FORMATS
 from gustline.sources.results import materialize
 from gustline.streaming import collector, feed_rates, live_tables, silence
+from gustline.streaming.captures import capture_service
 from gustline.streaming.feed import Feed
 
 _FIELD_TYPES = {kind.simpleString(): kind for kind in (DOUBLE, INT, TEXT)}
@@ -39,18 +45,23 @@ def parse_fields(text: str) -> Fields:
 
 COMMANDS: dict[str, Callable] = {
     "collect": collect.collect_reports,
+    "collect-access-logs": collect.collect_access_logs,
     "collect-captures": collect.collect_captures,
     "import-copies": collect.import_collector_copies,
     "import-databases": collect.import_collector_databases,
     "load": collect.load_readings,
     "compact": compact_readings,
+    "repair-clocks": repair_clocks,
     "validate": validate.validate_readings,
     "report": station_report.station_report,
+    "station-report": single_station_report,
     "longest-runs": station_report.longest_runs_report,
     "hourly-report": hourly_report.hourly_report,
     "build-hourly": hourly_table.build_hourly_table,
     "refresh-hourly": hourly_table.refresh_hourly_table,
+    "rainfall-map": build_rainfall_map,
     "collector": collector.collector_service,
+    "capture-collector": capture_service,
     "stream-readings": collector.stream_readings,
     "stream-upsert": collector.stream_upsert,
     "stream-status": collector.stream_status,
@@ -76,6 +87,7 @@ _PARAMETERS: dict[str, dict] = {
     "status_path": {"help": "table for each station's row count and last arrival"},
     "report_path": {"help": "folder for the report"},
     "hourly_path": {"help": "stored hourly table"},
+    "map_path": {"help": "table for the rainfall map"},
     "faults_path": {"help": "table for the faults found"},
     "cleaned_path": {"help": "table for the readings without their faulty values"},
     "output_path": {"help": "table that the stream keeps"},
@@ -84,6 +96,7 @@ _PARAMETERS: dict[str, dict] = {
     "every_s": {"type": int, "help": "seconds between batches; omit to catch up and stop"},
     "max_files": {"type": int, "help": "most files in one batch"},
     "file_format": {"choices": FORMATS, "help": "format of the input files"},
+    "numbering": {"choices": get_args(Numbering), "help": "which log has the lowest number"},
     "new_fields": {"type": parse_fields, "help": "fields to add, as pm25:double,battout:int"},
     "shards": {"type": int, "help": "parts into which a new table splits each date"},
     "target_file_bytes": {"type": int, "help": "size of the files to make"},
@@ -92,6 +105,14 @@ _PARAMETERS: dict[str, dict] = {
     "zone": {"help": "IANA time zone of local days and times"},
     "k": {"type": int, "help": "length of the top lists"},
     "gap_s": {"type": int, "help": "seconds between two readings that make an outage"},
+    "min_wind_s": {"type": int, "help": "seconds that a windy spell must last"},
+    "min_rain_s": {"type": int, "help": "seconds that a rainy spell must last"},
+    "station": {"help": "id of the only station to read"},
+    "streak": {"help": "warm, cold, breezy or windy, or else a name for the condition"},
+    "condition": {"help": "what each hour of the streak must meet, as in 'min_temp_f <= 32'"},
+    "plausible_from": {"type": date.fromisoformat, "help": "first UTC date of a sound clock"},
+    "plausible_until": {"type": date.fromisoformat, "help": "first UTC date of a runaway clock"},
+    "radius_km": {"type": float, "help": "how far a rain gauge counts"},
     "silence_s": {"type": int, "help": "seconds of silence that raise an alert"},
     "window_s": {"type": int, "help": "seconds in a window"},
     "late_s": {"type": int, "help": "seconds from reading to receipt that make a report late"},

@@ -8,6 +8,10 @@ OUTAGE_GAP_S = 300
 # Calendar reports ignore earlier readings, which come from consoles whose clock was never set.
 ANALYSIS_START = date(2023, 1, 1)
 
+# A reading dated before the first of these, or from the second on, comes from a wrong clock.
+PLAUSIBLE_FROM = date(2010, 1, 1)
+PLAUSIBLE_UNTIL = date(2040, 1, 1)
+
 # Stands for the end of a reporting segment that no later segment has closed.
 OPEN_END = date(2050, 1, 1)
 
@@ -40,5 +44,8 @@ PLAUSIBLE_RANGES = {
 NEIGHBOUR_COUNT = 5
 NEIGHBOUR_RADIUS_KM = 25.0
 
+# A rain gauge counts for the points of the rainfall map within this distance.
+MAP_RADIUS_KM = 25.0
+
 # Seconds between two compactions by the running collector.
 COMPACTION_INTERVAL_S = 60

@@ -1,5 +1,7 @@
 """Positions and distances on a spherical Earth."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -27,3 +29,11 @@ def great_circle_km(lat_a: Column, lon_a: Column, lat_b: Column, lon_b: Column)
     east = F.sin(F.radians(lon_b - lon_a) / 2) ** 2
     haversine = north + F.cos(F.radians(lat_a)) * F.cos(F.radians(lat_b)) * east
     return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(haversine, F.lit(1.0))))
+
+
+def longitude_reach(latitude: Column, other_latitude: Column, radius_km: float) -> Column:
+    """How many degrees east and west a circle around a place reaches on another latitude."""
+    of_radius = math.sin(min(radius_km / EARTH_RADIUS_KM, math.pi) / 2) ** 2
+    left = of_radius - F.sin(F.radians(other_latitude - latitude) / 2) ** 2
+    haversine = left / (F.cos(F.radians(latitude)) * F.cos(F.radians(other_latitude)))
+    return F.degrees(2 * F.asin(F.sqrt(F.greatest(F.least(haversine, F.lit(1.0)), F.lit(0.0)))))

@@ -13,8 +13,18 @@ from pyspark.sql.types import StructField, StructType
 
 from gustline.jobs.concurrency import side_by_side
 from gustline.operators import ingest
+from gustline.operators.merge import last_versions
 from gustline.operators.ranking import top_k
-from gustline.schema import ARRIVAL_KEY, CAPTURES, COLLECTOR_COPIES, REQUESTS, TEXT, Fields
+from gustline.schema import (
+    ARRIVAL_KEY,
+    CAPTURES,
+    COLLECTOR_COPIES,
+    READING_KEY,
+    REQUESTS,
+    TEXT,
+    Fields,
+)
+from gustline.sources.access_log import Numbering, counted_requests, with_origin
 from gustline.sources.collector_databases import read_collector_databases
 from gustline.sources.dated_table import DatedTable, Partition, by_utc_date
 from gustline.sources.inputs import read_files
@@ -34,6 +44,10 @@ def quarantine_table(spark: SparkSession, path: str, raw: StructType) -> DatedTa
     return _arrivals_table(spark, path, StructType([*raw, StructField("reason", TEXT)]))
 
 
+def _without_accepted_text(screened: DataFrame, raw: str) -> DataFrame:
+    return screened.withColumn(raw, F.when(F.col("reason").isNotNull(), F.col(raw)))
+
+
 def route(
     screened: DataFrame,
     raw: str,
@@ -46,8 +60,7 @@ def route(
     The rows are parsed once and cached, without the ``raw`` text of those that were accepted.
     Returns the partitions of the quarantine that were touched.
     """
-    lean = screened.withColumn(raw, F.when(F.col("reason").isNotNull(), F.col(raw)))
-    with cached(lean):
+    with cached(_without_accepted_text(screened, raw)) as lean:
         _, touched = side_by_side(
             lean.sparkSession,
             lambda: store(ingest.accepted(lean, fields)),
@@ -79,6 +92,35 @@ def collect_reports(
     return table.read()
 
 
+def collect_access_logs(
+    spark: SparkSession,
+    log_path: str,
+    table_path: str,
+    quarantine_path: str,
+    numbering: Numbering = "oldest-first",
+    shards: int = 1,
+) -> DataFrame:
+    """Rebuild readings from a folder of rotated access logs, and return the readings table.
+
+    The last accepted line for a station and second replaces whatever is stored for it, and its
+    place among the station's lines becomes its ``ingest_seq``. The quarantine lists the rejected
+    and the unreadable lines of these logs with their file, in place of those of an earlier run.
+    """
+    table = ReadingsTable(spark, table_path, shards).create_if_absent()
+    requests = counted_requests(with_origin(spark.read.text(log_path)), numbering)
+    reason = F.when(F.col("is_readable"), F.col("reason")).otherwise("unreadable_line")
+    screened = ingest.screen_requests(requests, table.fields).withColumn("reason", reason)
+    with cached(_without_accepted_text(screened.drop("is_readable"), "request")) as lean:
+        readings = ingest.accepted(lean, table.fields)
+        winners = last_versions(readings, READING_KEY, "ingest_seq")
+        side_by_side(
+            spark,
+            lambda: table.upsert(table.conform(winners), partitions=table.partitions_of(readings)),
+            lambda: materialize(ingest.rejected(lean, table.fields), quarantine_path),
+        )
+    return table.read()
+
+
 def collect_captures(
     spark: SparkSession,
     capture_path: str,
@@ -95,7 +137,7 @@ def collect_captures(
     """
     table = ReadingsTable(spark, table_path, shards).create_if_absent()
     fields, remembered = table.fields, ingest.sent_values_schema(table.fields)
-    memory = _arrivals_table(spark, table.beside_notes("last_captures"), remembered)
+    memory = _arrivals_table(spark, table.beside_notes("last_captures").path, remembered)
     memory.recover()
     captures, earlier = read_files(spark, capture_path, CAPTURES, file_format), memory.read()
     in_force = stored(ingest.values_in_force(captures, fields, earlier), "captures")

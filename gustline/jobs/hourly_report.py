@@ -1,4 +1,4 @@
-"""The hourly report on every station: hourly tables, record hours, rain and warm streaks."""
+"""The hourly report on every station: hourly tables, record hours, rain streaks and other streaks."""
 
 from datetime import date
 from functools import reduce
@@ -10,11 +10,9 @@ from gustline.defaults import ANALYSIS_START, HOME_ZONE, LIST_LENGTH
 from gustline.functions.clock import day_number
 from gustline.jobs.concurrency import side_by_side
 from gustline.operators import rollups, streaks
-from gustline.operators.filters import is_complete
 from gustline.operators.ranking import HOURLY_RECORDS, rows_at_extreme
 from gustline.sources.readings_table import scan_readings
 from gustline.sources.results import materialize
-from gustline.sources.scratch import settle
 
 
 def _lines(rows: DataFrame, basis: str, section: Column, hour: str, value: str) -> DataFrame:
@@ -36,19 +34,21 @@ def _streak_lines(found: DataFrame, basis: str, section: str) -> DataFrame:
     return _lines(found, basis, F.lit(section), "first_hour", "n_hours")
 
 
-def report_lines(hourly: DataFrame, complete: DataFrame, k: int) -> DataFrame:
+def report_lines(
+    hourly: DataFrame, complete: DataFrame, k: int, streak: str, wanted: streaks.Conditions
+) -> DataFrame:
     """The report as one table of ``basis``, ``section``, ``hour`` and ``value``.
 
     The basis is ``all`` or ``complete`` readings. A record gives its hour and figure, a streak its
     first hour and its length.
     """
-    warmest = streaks.longest_condition_streaks(complete, streaks.warm(), k)
+    chosen = streaks.longest_condition_streaks(complete, wanted, k)
     sections = [
         _record_lines(hourly, "all"),
         _record_lines(complete, "complete"),
         _streak_lines(streaks.rain_streaks(hourly), "all", "rain streak"),
         _streak_lines(streaks.longest_rain_streaks(complete, k), "complete", "rain streak"),
-        _streak_lines(warmest, "complete", "warm streak"),
+        _streak_lines(chosen, "complete", f"{streak} streak"),
     ]
     return reduce(DataFrame.unionByName, sections)
 
@@ -60,22 +60,22 @@ def hourly_report(
     since: date = ANALYSIS_START,
     zone: str = HOME_ZONE,
     k: int = LIST_LENGTH,
+    streak: str = "warm",
+    condition: Column | str | None = None,
+    station: str | None = None,
 ) -> DataFrame:
     """Analyse the readings table, in one scan, and return the report. A rerun replaces it.
 
-    Under ``report_path`` it writes the tables ``hourly``, ``hourly_complete`` and ``report``.
+    Beside rain streaks it lists those of a ``streak`` or ``condition`` of
+    ``streaks.named_condition``. Under ``report_path`` it writes the tables ``hourly``,
+    ``hourly_complete`` and ``report``.
     """
-    bases = {"all": rollups.hour_figures(), "complete": rollups.hour_figures(only=is_complete())}
-    figures = {f"{basis}_{name}": bases[basis][name] for basis in bases for name in bases[basis]}
-    hours = settle(rollups.per_hour(scan_readings(spark, table_path, since), **figures))
-
-    def filled(basis: str) -> DataFrame:
-        own = (F.col(f"{basis}_{name}").alias(name) for name in bases[basis])
-        return rollups.fill_hours(hours.select("station_id", "hour", *own))
-
+    wanted = streaks.named_condition(streak, condition)
+    readings = scan_readings(spark, table_path, since, station=station)
+    of_all, of_complete = map(rollups.fill_hours, rollups.all_and_complete_hours(readings))
     hourly, complete = side_by_side(
         spark,
-        lambda: materialize(rollups.with_local_hour(filled("all"), zone), f"{report_path}/hourly"),
-        lambda: materialize(filled("complete"), f"{report_path}/hourly_complete"),
+        lambda: materialize(rollups.with_local_hour(of_all, zone), f"{report_path}/hourly"),
+        lambda: materialize(of_complete, f"{report_path}/hourly_complete"),
     )
-    return materialize(report_lines(hourly, complete, k), f"{report_path}/report")
+    return materialize(report_lines(hourly, complete, k, streak, wanted), f"{report_path}/report")

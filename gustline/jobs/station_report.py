@@ -6,13 +6,19 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gustline.defaults import ANALYSIS_START, HOME_ZONE, LIST_LENGTH
+from gustline.defaults import (
+    ANALYSIS_START,
+    HOME_ZONE,
+    LIST_LENGTH,
+    MIN_RAIN_RUN_S,
+    MIN_WIND_RUN_S,
+    OUTAGE_GAP_S,
+)
 from gustline.functions.clock import local_date
 from gustline.functions.columns import ColumnOrName, as_column, row_per_label
 from gustline.jobs.concurrency import side_by_side
 from gustline.operators import rollups, runs
-from gustline.operators.labels import run_labels
-from gustline.operators.merge import reading_count
+from gustline.operators.labels import day_openings, run_labels
 from gustline.sources.readings_table import scan_readings
 from gustline.sources.results import materialize
 from gustline.sources.scratch import settle
@@ -34,6 +40,19 @@ def _lines(
     )
 
 
+def summary_lines(counts: DataFrame, daily: DataFrame, k: int) -> DataFrame:
+    """The :func:`report_lines` other than those of spells."""
+    tallies = {"wet": {"days": F.col("wet_days")}, "dry": {"days": F.col("dry_days")}}
+    months = rollups.wet_dry_days(daily).select("*", row_per_label("section", tallies))
+    rainiest = rollups.rainiest_days(daily, k)
+    sections = [
+        _lines(counts, F.lit("count"), F.lit(1), "n_readings"),
+        _lines(months, F.col("section"), "month", "days"),
+        _lines(rainiest, F.lit("rainiest"), "position", "rain_in", F.col("day")),
+    ]
+    return reduce(DataFrame.unionByName, sections)
+
+
 def report_lines(
     counts: DataFrame, longest: DataFrame, daily: DataFrame, zone: str, k: int
 ) -> DataFrame:
@@ -48,16 +67,9 @@ def report_lines(
     rainiest   place in the top the day        inches
     ========== ================ ============== ==================
     """
-    tallies = {"wet": {"days": F.col("wet_days")}, "dry": {"days": F.col("dry_days")}}
-    months = rollups.wet_dry_days(daily).select("*", row_per_label("section", tallies))
-    rainiest = rollups.rainiest_days(daily, k)
-    sections = [
-        _lines(counts, F.lit("count"), F.lit(1), "n_readings"),
-        _lines(longest, F.col("kind"), "position", "duration_s", local_date("started_utc", zone)),
-        _lines(months, F.col("section"), "month", "days"),
-        _lines(rainiest, F.lit("rainiest"), "position", "rain_in", F.col("day")),
-    ]
-    return reduce(DataFrame.unionByName, sections)
+    started = local_date("started_utc", zone)
+    spells = _lines(longest, F.col("kind"), "position", "duration_s", started)
+    return summary_lines(counts, daily, k).unionByName(spells)
 
 
 def station_report(
@@ -67,37 +79,52 @@ def station_report(
     since: date = ANALYSIS_START,
     zone: str = HOME_ZONE,
     k: int = LIST_LENGTH,
+    gap_s: int = OUTAGE_GAP_S,
+    min_wind_s: int = MIN_WIND_RUN_S,
+    min_rain_s: int = MIN_RAIN_RUN_S,
+    station: str | None = None,
 ) -> DataFrame:
     """Analyse the readings table and return the report. A rerun replaces what it wrote.
 
     Under ``report_path`` it writes the tables ``run_labels``, ``longest_wind_runs``,
     ``longest_rain_runs``, ``daily_rainfall`` and ``report``; see :func:`report_lines`.
     """
-    readings = scan_readings(spark, table_path)
+    readings = scan_readings(spark, table_path, station=station)
+    kinds = runs.run_kinds(min_wind_s, min_rain_s)
 
     def write(rows: DataFrame, name: str) -> DataFrame:
         return materialize(rows, f"{report_path}/{name}")
 
-    def write_labels() -> DataFrame:
-        return write(run_labels(readings), "run_labels")
+    def write_labels_and_count() -> DataFrame:
+        days = settle(day_openings(readings, gap_s))
+        write(run_labels(readings, gap_s, days), "run_labels")
+        return days.groupBy("station_id").agg(F.sum("n_readings").alias("n_readings"))
 
     def write_run_lists() -> DataFrame:
-        longest = settle(runs.longest_runs(runs.find_runs(readings), k))
-        for kind in runs.RUN_KINDS:
+        longest = settle(runs.longest_runs(runs.find_runs(readings, kinds, gap_s), k))
+        for kind in kinds:
             write(runs.run_listing(longest, kind, zone), f"longest_{kind.name}_runs")
         return longest
 
     def write_daily_rainfall() -> DataFrame:
-        recent = scan_readings(spark, table_path, since)
+        recent = scan_readings(spark, table_path, since, station=station)
         return write(rollups.daily_rainfall(recent, since, zone), "daily_rainfall")
 
-    _, longest, daily = side_by_side(spark, write_labels, write_run_lists, write_daily_rainfall)
-    return write(report_lines(reading_count(readings), longest, daily, zone, k), "report")
+    parts = side_by_side(spark, write_labels_and_count, write_run_lists, write_daily_rainfall)
+    return write(report_lines(*parts, zone, k), "report")
 
 
 def longest_runs_report(
-    spark: SparkSession, table_path: str, report_path: str, k: int = LIST_LENGTH
+    spark: SparkSession,
+    table_path: str,
+    report_path: str,
+    k: int = LIST_LENGTH,
+    gap_s: int = OUTAGE_GAP_S,
+    min_wind_s: int = MIN_WIND_RUN_S,
+    min_rain_s: int = MIN_RAIN_RUN_S,
+    station: str | None = None,
 ) -> DataFrame:
     """Write just each station's longest windy and rainy spells to ``report_path``; return them."""
-    longest = runs.longest_runs(runs.find_runs(scan_readings(spark, table_path)), k)
-    return materialize(longest.drop("avg_value", "max_value"), report_path)
+    readings = scan_readings(spark, table_path, station=station)
+    found = runs.find_runs(readings, runs.run_kinds(min_wind_s, min_rain_s), gap_s)
+    return materialize(runs.longest_runs(found, k).drop("avg_value", "max_value"), report_path)

@@ -23,11 +23,11 @@ def _states(kind: RunKind) -> dict[str, Column]:
     }
 
 
-def _day_openings(readings: DataFrame, gap_s: int) -> DataFrame:
+def day_openings(readings: DataFrame, gap_s: int = OUTAGE_GAP_S) -> DataFrame:
     """What each UTC day (``block``) of a station inherits from the days before it.
 
     That is the number of ``earlier_readings``, and for each state the number of readings that
-    the day's first segment already had in it by midnight.
+    the day's first segment already had in it by midnight. The day itself has ``n_readings``.
     """
     states = {name: test for kind in _LABELLED_KINDS for name, test in _states(kind).items()}
     pieces = segment_rule(gap_s, states).pieces(reporting_spans(readings, gap_s, states))
@@ -51,6 +51,7 @@ def _day_openings(readings: DataFrame, gap_s: int) -> DataFrame:
     return at_midnight.select(
         "station_id",
         "block",
+        "n_readings",
         (F.sum("n_readings").over(history) - F.col("n_readings")).alias("earlier_readings"),
         *(
             F.when(F.col("continues"), F.lag(name).over(history)).otherwise(0).alias(name)
@@ -59,20 +60,24 @@ def _day_openings(readings: DataFrame, gap_s: int) -> DataFrame:
     )
 
 
-def run_labels(readings: DataFrame, gap_s: int = OUTAGE_GAP_S) -> DataFrame:
+def run_labels(
+    readings: DataFrame, gap_s: int = OUTAGE_GAP_S, openings: DataFrame | None = None
+) -> DataFrame:
     """Each reading's ``ordinal`` in its station's history, and its rain and wind run ids.
 
     A measure is above zero, not above zero, or null. An id is the ordinal minus the reading's
     place among the readings of its segment in the same state, which stays constant along a run.
     Readings in different states may share an id, so filter on the measure before grouping.
 
-    Days are numbered in parallel, each starting from the counts that it inherits.
+    Days are numbered in parallel, each starting from the counts that it inherits. A caller that
+    has the :func:`day_openings` already saves a scan.
     """
+    openings = day_openings(readings, gap_s) if openings is None else openings
     day = Window.partitionBy("station_id", "block").orderBy("dateutc")
     so_far = day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     dated = readings.withColumn("block", day_number("dateutc"))
     numbered = (
-        join_for_window(dated, _day_openings(readings, gap_s), ["station_id", "block"])
+        join_for_window(dated, openings, ["station_id", "block"])
         .withColumns(
             {
                 "ordinal": F.col("earlier_readings") + F.row_number().over(day),

@@ -82,6 +82,17 @@ def occupied_hours(
     return as_hourly(per_hour(readings_since(readings, since), **hour_figures(only)))
 
 
+def all_and_complete_hours(readings: DataFrame) -> list[DataFrame]:
+    """The occupied hours over all readings and over the complete ones, computed now in one scan."""
+    bases = {"all": hour_figures(), "complete": hour_figures(only=is_complete())}
+    figures = {
+        basis: F.struct(*(figure.alias(name) for name, figure in own.items()))
+        for basis, own in bases.items()
+    }
+    hours = settle(per_hour(readings, **figures))
+    return [as_hourly(hours.select("station_id", "hour", f"{basis}.*")) for basis in bases]
+
+
 def fill_hours(occupied: DataFrame, bounds: Bounds = "padded") -> DataFrame:
     """Add the empty hours of each station's calendar to its occupied ones."""
     hours = fill_gaps(occupied, hour_number("hour"), *hour_range(bounds, "hour", "hour"))

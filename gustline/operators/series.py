@@ -25,10 +25,14 @@ PERIODS_PER_BLOCK = 1024
 
 @dataclass(frozen=True, eq=False)
 class Order:
-    """A whole-number ``position``, unique within a series, and the tiers of blocks it needs."""
+    """A whole-number ``position`` and the tiers of blocks that it needs.
+
+    It is unique within a series, unless ``ties_by`` orders the few rows that share one.
+    """
 
     position: Column
     tiers: int
+    ties_by: Column | None = None
 
 
 def by_time(instant: ColumnOrName = "dateutc") -> Order:
@@ -36,22 +40,29 @@ def by_time(instant: ColumnOrName = "dateutc") -> Order:
     return Order(F.unix_seconds(instant), tiers=1)
 
 
-def by_arrival() -> Order:
+def by_arrival(ties_by: str | None = None) -> Order:
     """Order by ``ingest_seq``.
 
     Arrival numbers can be dense or spread over all 64 bits, with a block to each row. Three
     tiers of blocks of blocks keep every window within 65,536 rows either way.
     """
-    return Order(F.col("ingest_seq"), tiers=3)
+    return Order(F.col("ingest_seq"), tiers=3, ties_by=ties_by and F.col(ties_by))
 
 
 @dataclass(frozen=True, eq=False)
 class Fold:
-    """An aggregate of ``value`` that can be applied again to its own partial results."""
+    """An aggregate of ``value`` that can be applied again to its own partial results.
+
+    ``in_any_order`` is given the rows' places as well, and may be left out if they do not matter.
+    """
 
     value: Column
     in_order: Callable[[Column], Column]
-    in_any_order: Callable[[Column], Column]
+    in_any_order: Callable[[Column, Column], Column] | None = None
+
+    def summary(self, column: Column, place: Column) -> Column:
+        """The aggregate over rows that come in no particular order."""
+        return self.in_any_order(column, place) if self.in_any_order else self.in_order(column)
 
 
 def latest(value: ColumnOrName) -> Fold:
@@ -59,23 +70,23 @@ def latest(value: ColumnOrName) -> Fold:
     return Fold(
         as_column(value),
         lambda column: F.last(column, ignorenulls=True),
-        lambda column: F.max_by(column, F.when(column.isNotNull(), F.col("_position"))),
+        lambda column, place: F.max_by(column, F.when(column.isNotNull(), place)),
     )
 
 
 def total(value: ColumnOrName) -> Fold:
     """The sum of the values."""
-    return Fold(as_column(value), F.sum, F.sum)
+    return Fold(as_column(value), F.sum)
 
 
 def highest(value: ColumnOrName) -> Fold:
     """The greatest value."""
-    return Fold(as_column(value), F.max, F.max)
+    return Fold(as_column(value), F.max)
 
 
 def lowest(value: ColumnOrName) -> Fold:
     """The least value."""
-    return Fold(as_column(value), F.min, F.min)
+    return Fold(as_column(value), F.min)
 
 
 def look_back(
@@ -94,10 +105,12 @@ def look_back(
     shuffled once.
     """
     running = {name: fold.in_order(F.col(name)) for name, fold in folds.items()}
-    summarised = [fold.in_any_order(F.col(name)).alias(name) for name, fold in folds.items()]
+
+    def place_in(placed: DataFrame) -> Column:
+        return F.struct("_position", "_tie") if "_tie" in placed.columns else F.col("_position")
 
     def fold_within(placed: DataFrame, groups: Sequence[str], through: int) -> DataFrame:
-        window = Window.partitionBy(*groups).orderBy("_position")
+        window = Window.partitionBy(*groups).orderBy(place_in(placed))
         frame = window.rowsBetween(Window.unboundedPreceding, through)
         return placed.withColumns({name: column.over(frame) for name, column in running.items()})
 
@@ -105,7 +118,10 @@ def look_back(
         if tiers == 0:
             return fold_within(placed, keys, through)
         blocked = placed.withColumn("_block", F.shiftright("_position", _BLOCK_BITS))
-        summaries = blocked.groupBy(*keys, "_block").agg(*summarised)
+        place = place_in(placed)
+        summaries = blocked.groupBy(*keys, "_block").agg(
+            *(fold.summary(F.col(name), place).alias(name) for name, fold in folds.items())
+        )
         # The summaries are a series in their turn, with block numbers for positions.
         seeds = fold_series(summaries.withColumnRenamed("_block", "_position"), tiers - 1, -1)
         # A seed has no position, so it sorts before the rows of its block.
@@ -116,8 +132,9 @@ def look_back(
         return folded.filter(F.col("_position").isNotNull()).drop("_block")
 
     values = {name: fold.value for name, fold in folds.items()}
-    placed = rows.withColumns({"_position": order.position, **values})
-    return fold_series(placed, order.tiers, through=0 if inclusive else -1).drop("_position")
+    tie = {} if order.ties_by is None else {"_tie": order.ties_by}
+    placed = rows.withColumns({"_position": order.position, **tie, **values})
+    return fold_series(placed, order.tiers, through=0 if inclusive else -1).drop("_position", *tie)
 
 
 def with_adjacent(rows: DataFrame, position: str, block: int) -> DataFrame:

@@ -39,6 +39,18 @@ def windy() -> dict[str, Column]:
     return {"windy": F.col("avg_wind_mph") > 0}
 
 
+STANDARD_CONDITIONS = {"warm": warm, "cold": cold, "breezy": breezy, "windy": windy}
+
+
+def named_condition(name: str, condition: Column | str | None = None) -> dict[str, Column]:
+    """One of the ``STANDARD_CONDITIONS``, or any other, such as ``"min_temp_f <= 32"``."""
+    if condition is not None:
+        return {name: F.expr(condition) if isinstance(condition, str) else condition}
+    if name not in STANDARD_CONDITIONS:
+        raise ValueError(f"{name!r} is none of {list(STANDARD_CONDITIONS)}, so it needs a condition")
+    return STANDARD_CONDITIONS[name]()
+
+
 def _consecutive(
     periods: DataFrame, number: Column, conditions: Conditions, **totals: Callable[[str], Column]
 ) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gustline.defaults import ANALYSIS_START
 from gustline.functions.clock import day_number, hour_number
-from gustline.jobs import collect
+from gustline.jobs import clock_repair, collect
 from gustline.operators import audit, ingest, merge
 from gustline.schema import ARRIVAL_KEY, NEWER_MEASURES, READINGS
 from gustline.sources import compaction
@@ -111,6 +111,14 @@ def compact_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return compaction.compact_readings(spark, path)
 
 
+def repair_clocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of each stored reading when those from wrong clocks were moved or quarantined."""
+    work = scratch_folder(spark, "repair-clocks").path
+    write_readings(load(spark, data_dir, "readings"), f"{work}/readings")
+    outcomes = clock_repair.repair_clocks(spark, f"{work}/readings", f"{work}/quarantine")
+    return outcomes.select("station_id", "reported_utc", "ingest_seq", "status", "dateutc", "tempf")
+
+
 def feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each station's requests were repeated, rejected, sent again or late."""
     return audit.feed_health(load(spark, data_dir, "requests"))

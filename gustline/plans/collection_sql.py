@@ -40,7 +40,7 @@ _SENT = ", ".join(
     for name in REPORT_FIELDS
 )
 
-_CAPTURED = f"""(
+CAPTURED_READINGS = f"""(
     WITH cut AS (
         SELECT DISTINCT station_id, ingest_seq,
                regexp_extract(split_part(capture, chr(10), 1), 'stationtype.* ') AS report
@@ -56,7 +56,7 @@ _CAPTURED = f"""(
         FROM remembered)
     SELECT * FROM typed WHERE dateutc IS NOT NULL)"""
 
-COLLECT_CAPTURES = f"SELECT * FROM {sql.merged(_CAPTURED)}"
+COLLECT_CAPTURES = f"SELECT * FROM {sql.merged(CAPTURED_READINGS)}"
 
 IMPORT_COLLECTOR_COPIES = f"""
     SELECT * FROM (
@@ -81,6 +81,29 @@ READINGS_PER_DATE = f"""
            min(dateutc) AS first_utc, max(dateutc) AS last_utc
     FROM {sql.READINGS} GROUP BY ALL"""
 
+REPAIR_CLOCKS = f"""
+    WITH judged AS (
+        SELECT station_id, dateutc AS reported_utc, ingest_seq, tempf,
+               CASE WHEN year(dateutc) BETWEEN 2010 AND 2039 THEN dateutc END AS sound
+        FROM {sql.READINGS}),
+    anchored AS (
+        SELECT *, last_value(sound IGNORE NULLS) OVER (
+                      PARTITION BY station_id ORDER BY ingest_seq, reported_utc) AS a,
+               last_value(sound IGNORE NULLS) OVER (
+                      PARTITION BY station_id ORDER BY ingest_seq DESC, reported_utc DESC) AS b
+        FROM judged),
+    proposed AS (
+        SELECT *, coalesce(sound, CASE WHEN {sql.seconds("a", "b")} BETWEEN 1 AND 86400 THEN
+                   a + to_seconds(row_number() OVER (gap ORDER BY ingest_seq, reported_utc)
+                       * {sql.seconds("a", "b")} // (count(*) OVER gap + 1)) END) AS wanted
+        FROM anchored WINDOW gap AS (PARTITION BY station_id, a, b))
+    SELECT station_id, reported_utc, ingest_seq, status,
+           CASE WHEN status <> 'collision' THEN wanted END AS dateutc, tempf
+    FROM (SELECT *, CASE WHEN sound IS NOT NULL THEN 'sound' WHEN wanted IS NULL THEN 'unanchored'
+                         WHEN count(*) OVER (PARTITION BY station_id, wanted) > 1 THEN 'collision'
+                         ELSE 'repaired' END AS status
+          FROM proposed)"""
+
 FEED_HEALTH = f"""
     WITH once AS (
         SELECT station_id, ingest_seq, received_at,

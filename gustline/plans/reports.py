@@ -1,10 +1,12 @@
 """Queries that run the analysis jobs from end to end."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from gustline.jobs import collect, hourly_table
+from gustline.jobs import collect, hourly_table, owner_report, rain_map
 from gustline.jobs import hourly_report as hourly_job
 from gustline.jobs import station_report as station_job
+from gustline.operators.merge import reading_count
 from gustline.sources.inputs import input_path, load
 from gustline.sources.readings_table import write_readings
 from gustline.sources.scratch import scratch_folder
@@ -16,6 +18,14 @@ def station_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return station_job.station_report(spark, input_path(data_dir, "readings"), report)
 
 
+def single_station_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The owner's report on the station with most readings, the lowest id among equals."""
+    counts = reading_count(load(spark, data_dir, "readings"))
+    station, _ = counts.orderBy(F.desc("n_readings"), "station_id").first() or ("", 0)
+    table, report = input_path(data_dir, "readings"), scratch_folder(spark, "owner-report").path
+    return owner_report.single_station_report(spark, station, table, report)
+
+
 def hourly_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly report: record hours, rain streaks and warm streaks."""
     report = scratch_folder(spark, "hourly-report").path
@@ -39,3 +49,9 @@ def refresh_hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     hourly_table.build_hourly_table(spark, table, hourly)
     incoming = input_path(data_dir, "incoming_readings")
     return hourly_table.refresh_hourly_table(spark, incoming, table, hourly)
+
+
+def rainfall_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored map of daily rain at every tenth of a degree within 25 km of a gauge."""
+    table, stations = input_path(data_dir, "readings"), input_path(data_dir, "stations")
+    return rain_map.build_rainfall_map(spark, table, stations, scratch_folder(spark, "map").path)

@@ -9,7 +9,7 @@ from gustline.schema import READINGS
 from gustline.sources.inputs import input_path, load, read_files
 from gustline.sources.readings_table import ReadingsTable, write_readings
 from gustline.sources.scratch import scratch_folder
-from gustline.streaming import collector, feed_rates, live_tables, silence
+from gustline.streaming import captures, collector, feed_rates, live_tables, silence
 from gustline.streaming.replay import replay
 
 
@@ -68,6 +68,19 @@ def collector_service(spark: SparkSession, data_dir: str) -> DataFrame:
     return ReadingsTable(spark, table).read()
 
 
+def capture_service(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readings table after the captures were streamed into the history."""
+    work, table, quarantine = _workspace(spark, "capture-service")
+    write_readings(load(spark, data_dir, "readings"), table)
+    replay(
+        load(spark, data_dir, "captures"),
+        work,
+        lambda feed: captures.capture_service(spark, feed, table, quarantine),
+        order="ingest_seq",
+    )
+    return ReadingsTable(spark, table).read()
+
+
 def stream_hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly table that a stream keeps for the incoming reports."""
     work, table, hourly = _workspace(spark, "stream-hourly")

@@ -1,41 +1,133 @@
-"""Requests from the access log of any web server that the stations are pointed at."""
+"""Requests from the access log of any web server that the stations are pointed at.
 
-from pyspark.sql import Column, DataFrame
+A log has no arrival numbers, and its clock has only whole seconds. What came first is told by the
+numbers in the files' names and then by the order of the lines.
+"""
+
+from typing import Literal, get_args
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gustline.functions import report_text as text
+from gustline.operators.spreading import join_for_window
+from gustline.schema import REQUESTS
 
-# How a line begins in the Common and the Combined Log Format: client, time and request line.
-_LINE = r'\A(\S++) \S++ \S++ \[([^\]]++)\] "((?:[^"\\]++|\\.)*+)"'
+# Whether the numbers in the files' names grow with time, as dates do, or with age.
+Numbering = Literal["oldest-first", "newest-first"]
+
+# How a line begins in the Common and the Combined Log Format: client, user, time and request line.
+_LINE = r'\A(\S++) \S++ (\S++) \[([^\]]++)\] "((?:[^"\\]++|\\.)*+)"'
 _TIME_FORMAT = "dd/MMM/yyyy:HH:mm:ss Z"
+_NO_USER, _EMPTY_USER = "-", '""'
+
+# In this order, these turn a server's backslash escapes into those of a URL.
+_AS_URL = {
+    "%": "%25",
+    "+": "%2B",
+    r"\\": "%5C",
+    r"\"": "%22",
+    r"\n": "%0A",
+    r"\r": "%0D",
+    r"\t": "%09",
+    r"\x": "%",
+}
 
-_ARRIVALS_PER_SECOND = 2**30
+_PLACES_PER_SECOND = 2**16
+_MARKS_PER_PLACE = 2**14
 _STATION_ID_DIGITS = 16
 
+# The part of a file that one task reads.
+_SPLIT = ("file", "split_start")
 
-def requests_in_access_log(lines: DataFrame) -> DataFrame:
-    """The lines of log files, read as text in batch or as a stream, in the ``REQUESTS`` schema.
 
-    A station is known by a digest of its ``PASSKEY``, or else by its address. Arrival numbers
-    follow the logged time; within one second the order is arbitrary, but the same on every read.
-    A line in another format is passed on whole, dated like its file, so that it is not lost.
-    """
+def with_origin(lines: DataFrame) -> DataFrame:
+    """Lines that were just read as text, in batch or as a stream, with where they come from."""
+    return lines.select(
+        "value",
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.col("_metadata.file_modification_time").alias("file_time"),
+    )
 
-    def part(group: int) -> Column:
-        return F.nullif(F.regexp_extract("value", _LINE, group), F.lit(""))
 
-    logged_at = F.try_to_timestamp(part(2), F.lit(_TIME_FORMAT))
-    entries = lines.select(
-        part(1).alias("client"),
-        F.coalesce(logged_at, "_metadata.file_modification_time").alias("received_at"),
-        F.coalesce(part(3), "value").alias("request"),
-    )
+def _unescaped(logged: Column) -> Column:
+    as_url = logged
+    for escape, code in _AS_URL.items():
+        as_url = F.replace(as_url, F.lit(escape), F.lit(code))
+    return F.coalesce(F.when(logged.contains("\\"), F.try_url_decode(as_url)), logged)
+
+
+def _entries(lines: DataFrame) -> DataFrame:
+    """Add ``is_readable``, ``received_at``, ``request`` and ``station_id`` to lines with origin.
+
+    A station is known by its user name, or else by a digest of its ``PASSKEY``, or else by its
+    address. A line in another format is kept whole, dated like its file, so that it is not lost.
+    """
+    client, user, time, request = (F.regexp_extract("value", _LINE, n) for n in range(1, 5))
+    is_readable = F.col("is_readable")
+    name = F.when(user == _EMPTY_USER, "").when(user != _NO_USER, F.try_url_decode(user))
     secret = text.text_of(text.request_payload("request"), "PASSKEY")
     digest = F.substring(F.sha2(F.nullif(secret, F.lit("")), 256), 1, _STATION_ID_DIGITS)
-    within_second = F.pmod(F.xxhash64("request"), F.lit(_ARRIVALS_PER_SECOND))
-    return entries.select(
-        F.coalesce(digest, "client", F.lit("unknown")).alias("station_id"),
-        (F.unix_seconds("received_at") * _ARRIVALS_PER_SECOND + within_second).alias("ingest_seq"),
-        "received_at",
-        "request",
+    station = F.when(is_readable, F.coalesce(name, digest, client)).otherwise("unknown")
+    return (
+        lines.withColumn("received_at", F.try_to_timestamp(time, F.lit(_TIME_FORMAT)))
+        .withColumn("is_readable", F.col("received_at").isNotNull())
+        .withColumn("received_at", F.coalesce("received_at", "file_time"))
+        .withColumn("request", F.when(is_readable, _unescaped(request)).otherwise(F.col("value")))
+        .withColumn("station_id", station)
+        .drop("value", "file_time")
     )
+
+
+def _in_line_order(entries: DataFrame) -> DataFrame:
+    """Add ``line``, which grows along a split. A repeated task reads its splits the same way."""
+    return entries.withColumn("line", F.monotonically_increasing_id())
+
+
+def _oldest_split_first(numbering: Numbering) -> list[Column | str]:
+    """A file without a number is the one still being written, and so the last."""
+    if numbering not in get_args(Numbering):
+        raise ValueError(f"numbering must be one of {get_args(Numbering)}, not {numbering!r}")
+    digits = F.regexp_extract_all(F.substring_index("file", "/", -1), F.lit("([0-9]+)"))
+    numbers = digits.try_cast("array<decimal(38,0)>")
+    return [F.size(digits) == 0, numbers if numbering == "oldest-first" else numbers.desc(), *_SPLIT]
+
+
+def counted_requests(lines: DataFrame, numbering: Numbering = "oldest-first") -> DataFrame:
+    """Lines with origin as ``REQUESTS``, each with its ``file`` and whether it ``is_readable``.
+
+    ``ingest_seq`` is a line's place, from 1, among its station's readable ones. Splits are numbered
+    in parallel, each from the count of those before it, so a file may be of any size.
+    """
+    sender = ["station_id", "is_readable"]
+    so_far = Window.partitionBy(*sender).orderBy(*_oldest_split_first(numbering))
+    openings = (
+        _entries(lines)
+        .groupBy(*sender, *_SPLIT)
+        .count()
+        .withColumn("n_earlier", F.sum("count").over(so_far) - F.col("count"))
+    )
+    place = F.row_number().over(Window.partitionBy(*sender, *_SPLIT).orderBy("line"))
+    return (
+        join_for_window(_in_line_order(_entries(lines)), openings, [*sender, *_SPLIT])
+        .withColumn("ingest_seq", F.col("n_earlier") + place)
+        .select(*REQUESTS.names, "file", "is_readable")
+    )
+
+
+def timed_requests(lines: DataFrame) -> DataFrame:
+    """Lines with origin as ``REQUESTS``, with arrival numbers that compare from input to input.
+
+    They follow the logged time and, within a second, the order of files and lines. A hash of the
+    request decides only where that order cannot be seen: in a second that two inputs share, and in
+    a stream that is not handled in batches.
+    """
+    entries, place = _entries(lines), F.lit(0)
+    if not lines.isStreaming:
+        second = Window.partitionBy("station_id", "received_at")
+        entries = _in_line_order(entries)
+        place = F.row_number().over(second.orderBy(*_oldest_split_first("oldest-first"), "line"))
+    position = F.unix_seconds("received_at") * _PLACES_PER_SECOND + place
+    mark = F.pmod(F.xxhash64("request"), F.lit(_MARKS_PER_PLACE))
+    return entries.withColumn("ingest_seq", position * _MARKS_PER_PLACE + mark)[REQUESTS.names]

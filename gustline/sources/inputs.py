@@ -5,7 +5,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from gustline import schema
-from gustline.sources.access_log import requests_in_access_log
+from gustline.sources.access_log import timed_requests, with_origin
 
 SCHEMAS = {
     "readings": schema.READINGS,
@@ -45,7 +45,7 @@ def read_with(
         return reader.load(path, file_format, declared, **FORMAT_OPTIONS[file_format])
     if declared != schema.REQUESTS:
         raise ValueError("an access log holds requests, which this job does not read")
-    return requests_in_access_log(reader.text(path))
+    return timed_requests(with_origin(reader.text(path)))
 
 
 def read_files(

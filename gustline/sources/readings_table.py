@@ -14,16 +14,18 @@ from pyspark.sql.types import StructField, StructType
 
 from gustline.functions.clock import utc_date
 from gustline.operators.filters import readings_since
-from gustline.schema import ARRIVAL_KEY, DOUBLE, INT, READING_KEY, READINGS, TEXT, Fields
+from gustline.schema import ARRIVAL_KEY, DOUBLE, INSTANT, INT, READING_KEY, READINGS, TEXT, Fields
 from gustline.sources.dated_table import DatedTable, Partition, by_utc_date
 from gustline.sources.files import Location
 from gustline.sources.inputs import read_files
 
-_NOTES = "_table"
+# Where a reading that was moved to another time keeps the one that its station reported.
+_REPORTED_TIME = StructField("reported_utc", INSTANT)
 
 # Columns that travel with a report on its way into the table.
 _RESERVED_NAMES = (
     *ARRIVAL_KEY,
+    _REPORTED_TIME.name,
     *("received_at", "request", "capture", "payload", "reason", "position", "date_utc", "shard"),
 )
 
@@ -31,10 +33,10 @@ _RESERVED_NAMES = (
 class ReadingsTable(DatedTable):
     """The readings table at a path. ``shards`` counts only if the table does not exist yet."""
 
-    _bookkeeping = (_NOTES, *DatedTable._bookkeeping)
+    notes_name = "_table"
 
     def __init__(self, spark: SparkSession, path: str, shards: int = 1):
-        self._notes = Location(spark, path) / _NOTES
+        self._notes = Location(spark, path) / self.notes_name
         versions = [name for name in self._notes.names() if name.endswith(".json")]
         self._version = len(versions)
         schema = READINGS
@@ -46,11 +48,8 @@ class ReadingsTable(DatedTable):
     @property
     def fields(self) -> Fields:
         """The report fields that the table stores."""
-        return {f.name: f.dataType for f in self.schema if f.name not in ARRIVAL_KEY}
-
-    def beside_notes(self, name: str) -> str:
-        """A path inside the table, hidden from its readers, for what a collector must remember."""
-        return (self._notes / name).path
+        others = (*ARRIVAL_KEY, _REPORTED_TIME.name)
+        return {field.name: field.dataType for field in self.schema if field.name not in others}
 
     def create_if_absent(self) -> "ReadingsTable":
         """Make sure that the table exists and is ready for a writer, and return it."""
@@ -72,6 +71,13 @@ class ReadingsTable(DatedTable):
             if not is_free or field.dataType not in (DOUBLE, INT, TEXT):
                 raise ValueError(f"{field.simpleString()} cannot be a report field")
             taken.add(field.name.lower())
+        return self._widened(added)
+
+    def with_reported_times(self) -> "ReadingsTable":
+        """Add ``reported_utc``, which is null unless a reading was moved to another time."""
+        return self._widened([] if _REPORTED_TIME.name in self.schema.names else [_REPORTED_TIME])
+
+    def _widened(self, added: list[StructField]) -> "ReadingsTable":
         if not added:
             return self
         self._note(StructType([*self.schema.fields, *added]))
@@ -133,7 +139,7 @@ def scan_readings(
     names = Location(spark, path).names()
     if not names:
         raise FileNotFoundError(f"there is no readings table at {path}")
-    if any(name == _NOTES or name.startswith("date_utc=") for name in names):
+    if any(name == ReadingsTable.notes_name or name.startswith("date_utc=") for name in names):
         table = ReadingsTable(spark, path)
         readings = table.scan()
         if station is not None and table.layout.shards > 1:

@@ -43,7 +43,20 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
 
     Unlike a checkpoint it is compressed, is read by column, and has a size that Spark knows.
     """
+    return _written(rows, scratch_folder(rows.sparkSession, purpose))
+
+
+@contextmanager
+def set_aside(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """Like :func:`stored`, but only for the length of a ``with`` block, as a stream needs it."""
     folder = scratch_folder(rows.sparkSession, purpose)
+    try:
+        yield _written(rows, folder)
+    finally:
+        folder.discard()
+
+
+def _written(rows: DataFrame, folder: FreshFolder) -> DataFrame:
     rows.write.parquet(folder.path, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 

@@ -8,10 +8,12 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from gustline.sources.inputs import read_with
+from gustline.schema import REQUESTS
+from gustline.sources.access_log import timed_requests, with_origin
+from gustline.sources.inputs import ACCESS_LOG, read_with
 
 
 @dataclass(frozen=True)
@@ -34,10 +36,7 @@ class Feed:
 
     def read(self, spark: SparkSession, declared: StructType) -> DataFrame:
         """The landing files as a streaming DataFrame."""
-        reader = spark.readStream
-        if self.max_files is not None:
-            reader = reader.option("maxFilesPerTrigger", self.max_files)
-        return read_with(reader, self.landing, declared, self.file_format)
+        return read_with(self._reader(spark), self.landing, declared, self.file_format)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         """A writer for a stream, with this feed's checkpoint and pace."""
@@ -50,4 +49,17 @@ class Feed:
         self, spark: SparkSession, declared: StructType, handle: Callable[[DataFrame, int], None]
     ) -> StreamingQuery:
         """Start calling ``handle`` with each batch of rows and its number."""
-        return self.writer(self.read(spark, declared)).foreachBatch(handle).start()
+        if self.file_format != ACCESS_LOG or declared != REQUESTS:
+            return self.writer(self.read(spark, declared)).foreachBatch(handle).start()
+
+        # The order of a log's lines can be seen only inside a batch.
+        def handle_lines(lines: DataFrame, batch_id: int) -> None:
+            handle(timed_requests(lines), batch_id)
+
+        lines = with_origin(self._reader(spark).text(self.landing))
+        return self.writer(lines).foreachBatch(handle_lines).start()
+
+    def _reader(self, spark: SparkSession) -> DataStreamReader:
+        if self.max_files is None:
+            return spark.readStream
+        return spark.readStream.option("maxFilesPerTrigger", self.max_files)

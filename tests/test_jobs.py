@@ -5,11 +5,13 @@ import hashlib
 import sqlite3
 from contextlib import closing
 
+import pyarrow.parquet as pq
 import pytest
 
 from gustline import cli
 from gustline.jobs import collect, hourly_table
 from gustline.jobs.hourly_report import hourly_report
+from gustline.jobs.owner_report import single_station_report
 from gustline.jobs.station_report import station_report
 from gustline.jobs.validate import validate_readings
 from gustline.operators.rollups import hourly_rollup
@@ -69,7 +71,9 @@ def test_logs_can_come_in_other_formats(spark, tmp_path, table, quarantine, file
 
 @pytest.mark.parametrize("command", ["collect", "collector"])
 def test_a_web_server_log_can_be_collected(spark, tmp_path, table, quarantine, command):
+    same_second = f'192.0.2.1 - - [01/Feb/2023:10:00:09 +0000] "GET {GOOD}&uv=%d HTTP/1.1" 200 0'
     lines = [
+        *(same_second % uv for uv in range(10, 40)),
         f'192.0.2.1 - - [01/Feb/2023:02:00:09 -0800] "GET {GOOD}&uv=2 HTTP/1.1" 200 0 "-" "agent"',
         f'192.0.2.2 - - [01/Feb/2023:10:00:05 +0000] "GET {GOOD}&uv=1 HTTP/1.1" 200 0',
         '192.0.2.3 - - [01/Feb/2023:10:00:07 +0000] "GET /\\"quoted\\" HTTP/1.1" 404 0',
@@ -84,11 +88,55 @@ def test_a_web_server_log_can_be_collected(spark, tmp_path, table, quarantine, c
     station = hashlib.sha256(b"made-up").hexdigest()[:16]
     assert rows(scan_readings(spark, table), "station_id", "uv") == [(station, 2)]
     assert rows(spark.read.parquet(quarantine), "station_id", "request") == [
-        ("192.0.2.3", 'GET /\\"quoted\\" HTTP/1.1'),
+        ("192.0.2.3", 'GET /"quoted" HTTP/1.1'),
         ("unknown", "server restarted"),
     ]
 
 
+def log_line(request, user="a"):
+    return f'192.0.2.1 - {user} [01/Feb/2023:10:00:05 +0000] "GET {request} HTTP/1.1" 200 0\n'
+
+
+@pytest.mark.parametrize(
+    "numbering, names",
+    [("oldest-first", ["log.9", "log.10", "log"]), ("newest-first", ["log.10", "log.9", "log"])],
+)
+def test_files_and_lines_tell_the_order_of_arrival(spark, tmp_path, quarantine, numbering, names):
+    corrections = [log_line(f"{GOOD}&uv={n}", user) for n in range(300) for user in ("a", "b%20c")]
+    escaped = log_line(rf"{GOOD}&stationtype=1+1%\"\\n\x41\n")
+    contents = [corrections[:500], [*corrections[500:], "server restarted\n", log_line("/")], [escaped]]
+    logs, table = tmp_path / "logs", str(tmp_path / "table")
+    logs.mkdir()
+    for name, lines in zip(names, contents):
+        (logs / name).write_text("".join(lines))
+    small_splits = spark.newSession()
+    small_splits.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+
+    stored = collect.collect_access_logs(small_splits, str(logs), table, quarantine, numbering)
+    assert rows(stored, "station_id", "ingest_seq", "stationtype", "uv") == [
+        ("a", 302, '1+1%"\\nA\n', None),
+        ("b c", 300, "A", 299),
+    ]
+    files = data_files(table)
+    collect.collect_access_logs(spark, str(logs), table, quarantine, numbering)
+    assert data_files(table) == files
+    assert rows(spark.read.parquet(quarantine), "reason", "request", "file") == [
+        ("malformed_pair", "GET / HTTP/1.1", f"file:{logs / names[1]}"),
+        ("unreadable_line", "server restarted", f"file:{logs / names[1]}"),
+    ]
+
+
+def test_captures_collected_in_two_runs_equal_those_collected_in_one(spark, tmp_path, quarantine):
+    later = "GET /?stationtype=A&dateutc=2023-02-01+10:00:20 HTTP/1.1\n"
+    captures = logged("capture", [f"GET {GOOD} HTTP/1.1\n", later])
+    first, second = (write_file(tmp_path / f"log{n}", [captures[n]], CAPTURES) for n in range(2))
+    for log in (first, second, second):
+        in_turn = collect.collect_captures(spark, log, str(tmp_path / "in turn"), quarantine)
+    both = write_file(tmp_path / "both", captures, CAPTURES)
+    at_once = collect.collect_captures(spark, both, str(tmp_path / "at once"), quarantine)
+    assert rows(in_turn) == rows(at_once) and rows(at_once, "tempf") == [(41.5,)] * 2
+
+
 def test_captures_without_a_reading_are_quarantined(spark, tmp_path, table, quarantine):
     log = write_file(tmp_path / "log", logged("capture", [f"GET {GOOD} HTTP/1.1\n", ""]), CAPTURES)
     assert rows(collect.collect_captures(spark, log, table, quarantine), "tempf") == [(41.5,)]
@@ -160,6 +208,59 @@ def test_a_rerun_replaces_all_tables_of_a_report(spark, tmp_path, samples, table
         assert_same(spark.read.parquet(f"{report}/{name}").toArrow(), run_sql(sample, statement))
 
 
+@pytest.fixture
+def frosty_morning(spark, table):
+    """Three hours of two stations, read every ten minutes, with a lull after the first hour."""
+    records = [
+        reading(
+            600 * n,
+            station=station,
+            tempf=30.0 + n // 2,
+            windspeedmph=float(n != 6),
+            windgustmph=2.0,
+            dailyrainin=n / 100 if n not in range(6, 12) else None,
+        )
+        for n in range(18)
+        for station in ("mine", "theirs")
+    ]
+    write_readings(frame(spark, records), table, shards=4)
+    return table
+
+
+def test_an_owner_sets_the_thresholds_of_the_report(spark, tmp_path, frosty_morning):
+    report = str(tmp_path / "report")
+    rain_streaks = [("rain streak", at(0), at(0), 1), ("rain streak", at(7200), at(7200), 1)]
+
+    def lines(**thresholds):
+        found = rows(single_station_report(spark, "mine", frosty_morning, report, **thresholds))
+        assert [row[:2] for row in found] == [("mine", n + 1) for n in range(len(found))]
+        return [row[2:] for row in found]
+
+    assert lines() == [*rain_streaks, ("cold streak", at(0), at(7200), 3)]
+    frost = {"streak": "frost", "condition": "min_temp_f <= 32"}
+    assert lines(gap_s=601, min_wind_s=3000, k=1, **frost) == [
+        ("wind", at(4200), at(10_200), 6000),
+        *rain_streaks,
+        ("frost streak", at(0), at(0), 1),
+    ]
+    summary = pq.read_table(f"{report}/summary").select(["section", "position", "value"])
+    assert [tuple(line.values()) for line in summary.to_pylist()] == [
+        ("count", 1, 18),
+        ("dry", 2, 1),
+        ("rainiest", 1, 0.17),
+        ("wet", 2, 1),
+    ]
+    hours = pq.read_table(f"{report}/record_hours")["hour"].to_pylist()
+    assert hours == sorted(hours) and len(set(hours)) == 3
+
+
+def test_the_hourly_report_can_list_cold_streaks_of_one_station(spark, tmp_path, frosty_morning):
+    report = str(tmp_path / "report")
+    cli.main(["hourly-report", frosty_morning, report, "--streak", "cold", "--station", "mine"], spark)
+    streaks = spark.read.parquet(f"{report}/report").filter("section RLIKE 'cold|warm'")
+    assert rows(streaks) == [("mine", "complete", "cold streak", at(0), 3.0)]
+
+
 def test_a_refresh_equals_a_rebuild_and_leaves_other_months_alone(spark, tmp_path, table):
     hourly = str(tmp_path / "hourly")
     history = [reading(day * DAY + t, windgustmph=9.0 - t) for day in (0, 40, 70) for t in (0, 5)]
@@ -175,6 +276,12 @@ def test_a_refresh_equals_a_rebuild_and_leaves_other_months_alone(spark, tmp_pat
         assert rows(refreshed) == rows(hourly_rollup(scan_readings(spark, table)))
     assert march and march <= data_files(hourly)
 
+    for name in march:
+        # Made-up garbage, on which a refresh that opened the file would fail.
+        (tmp_path / "hourly" / name).write_bytes(b"not parquet")
+    latest = write_file(tmp_path / "latest", [reading(76 * DAY)])
+    hourly_table.refresh_hourly_table(spark, latest, table, hourly)
+
 
 def test_the_cleaned_copy_blanks_impossible_values_and_spikes_only(spark, tmp_path):
     values = [(40.0, 50, 2.0), (70.0, 255, 1.0), (-9999.0, 50, 1.0), (41.0, 50, 1.0)]

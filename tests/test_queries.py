@@ -21,6 +21,7 @@ INEXACT = {
     "daily_summary": ["avg_temp_f", "avg_wind_mph"],
     "monthly_summary": ["rain_in", "avg_low_f", "avg_high_f"],
     "regional_rainfall": ["median_rain_in"],
+    "rainfall_map": ["rain_in"],
     "wind_rose": ["avg_wind_mph"],
     "nearest_neighbours": ["distance_km"],
     "indoor_response": ["slope", "intercept", "r2"],

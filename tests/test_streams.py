@@ -9,9 +9,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from gustline.operators.runs import find_runs
-from gustline.schema import INCOMING_READINGS, REQUESTS, STATIONS
+from gustline.schema import CAPTURES, INCOMING_READINGS, REQUESTS, STATIONS
 from gustline.sources.readings_table import ReadingsTable, scan_readings, write_readings
-from gustline.streaming import collector, feed_rates, live_tables, silence
+from gustline.streaming import captures, collector, feed_rates, live_tables, silence
 from gustline.streaming.feed import Feed
 from gustline.streaming.replay import replay
 from gustline.streaming.upkeep import Upkeep
@@ -145,6 +145,20 @@ def test_values_carry_across_batches_but_never_backwards(spark, stream, table):
     assert [uv for *_, uv in stored] == [None, 2, 2, 2, 5, None]
 
 
+def test_captures_are_filled_across_batches_and_count_once(spark, stream, table, output):
+    sent = ["uv=1", request(0)[2:], "uv=2", request(20)[2:], "dateutc=now&uv=3", request(40)[2:]]
+    texts = [f"GET /?stationtype=A&{pieces} HTTP/1.1\n" for pieces in sent]
+    untimed, first, correction, second, mistimed, third = logged("capture", texts)
+    write_readings(frame(spark, [reading(20, seq=4, uv=9), reading(60, uv=9)]), table)
+    deliver = stream(captures.capture_service, table, output, schema=CAPTURES)
+    deliver(untimed, first, correction, second, mistimed)
+    deliver(untimed, correction, second, third, third)
+    stored = rows(scan_readings(spark, table), "dateutc", "ingest_seq", "uv")
+    assert stored == [(at(0), 3, 2), (at(20), 4, 2), (at(40), 6, 3), (at(60), 1, 9)]
+    quarantined = rows(spark.read.parquet(output), "ingest_seq", "reason")
+    assert quarantined == [(1, "missing_timestamp"), (5, "bad_timestamp")]
+
+
 def test_a_correction_lowers_an_hourly_maximum(spark, stream, table, output):
     deliver = stream(live_tables.stream_hourly_rollup, table, output)
     deliver(reading(0, windgustmph=80.0), reading(20, windgustmph=8.0), reading(DAY))
