@@ -5,11 +5,15 @@ import re
 from contextlib import redirect_stdout
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from gustline.operators import labels, merge, runs, segments, signals
+from gustline.operators import cross_checks, labels, merge, runs, segments, signals, storms
+from gustline.operators.neighbours import neighbour_candidates
 from gustline.plans.catalog import QUERIES
 from gustline.schema import READINGS
+from gustline.sources.readings_table import scan_readings, write_readings
+from tests.support import data_files, frame, reading
 
 # For each query, how many scans of the readings it needs and which measures they decode.
 READS = {
@@ -65,6 +69,48 @@ def test_top_lists_are_cut_before_they_are_shuffled(plan):
     assert re.search(r"row_number\(\), 5, Partial", plan("longest_wind_runs"))
 
 
+def test_a_station_filter_reaches_the_scan_and_skips_other_shards(spark, tmp_path):
+    write_readings(frame(spark, [reading(0)]), str(tmp_path), shards=4)
+    text = plan_of(scan_readings(spark, str(tmp_path), station="a"))
+    assert re.search(r"PushedFilters: .*EqualTo\(station_id,a\)", text)
+    assert re.search(r"PartitionFilters: .*\(shard#\d+ = \d\)", text)
+
+
+def test_records_are_looked_up_without_shuffling_the_readings(plan):
+    assert not re.search(r"^\(\d+\) Exchange", plan("record_readings"), re.MULTILINE)
+
+
+def test_record_hours_fill_the_calendar_once(plan):
+    assert plan("hourly_extremes").count("REPARTITION_BY_NUM") == 1
+
+
+@pytest.fixture
+def steps(spark, monkeypatch):
+    """The plans of all that is written or checkpointed."""
+    plans, frames = [], type(spark.range(0))
+
+    def recorded(action, rows_of):
+        def record(self, *arguments, **options):
+            plans.append(rows_of(self)._jdf.queryExecution().sparkPlan().toString())
+            return action(self, *arguments, **options)
+
+        return record
+
+    monkeypatch.setattr(frames, "checkpoint", recorded(frames.checkpoint, lambda rows: rows))
+    write = recorded(DataFrameWriter.parquet, lambda writer: writer._df)
+    monkeypatch.setattr(DataFrameWriter, "parquet", write)
+    return plans
+
+
+@pytest.mark.parametrize(
+    "name, table, n_scans",
+    [("feed_health", "requests", 1), ("hourly_report", "readings", 1), ("station_report", "readings", 4)],
+)
+def test_a_job_scans_its_input_no_more_often_than_it_must(spark, samples, steps, name, table, n_scans):
+    QUERIES[name](spark, str(samples / "sf0.001")).checkpoint()
+    assert "".join(steps).count(f"{table}.parquet") == n_scans
+
+
 def lone_station(spark):
     """200,000 readings of one station, whose arrival numbers lie far apart."""
     known = {
@@ -81,6 +127,7 @@ def sixteen_tasks(spark):
     settings = {
         "spark.sql.shuffle.partitions": "16",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
     }
     session = spark.newSession()
     for name, value in settings.items():
@@ -88,14 +135,67 @@ def sixteen_tasks(spark):
     return session
 
 
+def rows_per_task(result) -> list[int]:
+    tasks = result.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max(F.hash(*result.columns)))
+    return [size for _, size, _ in tasks.collect()]
+
+
+def assert_shared(sizes):
+    assert len(sizes) > 12 and max(sizes) < sum(sizes) / 5
+
+
 @pytest.mark.parametrize(
     "operator",
     [segments.reading_gaps, labels.run_labels, merge.carry_forward, signals.pressure_tendency],
 )
 def test_one_station_is_shared_among_all_tasks(sixteen_tasks, operator):
-    result = operator(lone_station(sixteen_tasks))
-    tasks = result.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max(F.hash(*result.columns)))
-    sizes = [size for _, size, _ in tasks.collect()]
+    sizes = rows_per_task(operator(lone_station(sixteen_tasks)))
     assert sum(sizes) == 200_000
-    assert len(sizes) > 12
-    assert max(sizes) < 200_000 / 5
+    assert_shared(sizes)
+
+
+def test_one_date_of_one_station_is_written_by_many_tasks(sixteen_tasks, tmp_path):
+    one_date = F.timestamp_seconds(F.col("ingest_seq") / 10**10)
+    backlog = lone_station(sixteen_tasks).filter("ingest_seq < 8e14").withColumn("dateutc", one_date)
+    sixteen_tasks.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
+    table = write_readings(backlog.filter("ingest_seq = 0"), str(tmp_path))
+    table.merge(backlog)
+    assert table.read().count() == 80_000 and len(data_files(tmp_path)) > 8
+
+
+def fleet(spark, size):
+    return spark.range(size).withColumn("station_id", F.col("id").cast("string"))
+
+
+def around_a_hub(spark, size):
+    return fleet(spark, size).filter("id > 0").select("station_id", F.lit("0").alias("neighbour_id"))
+
+
+def test_a_hub_is_shared_among_all_tasks_and_a_wrong_clock_adds_no_rows(sixteen_tasks):
+    hours = F.explode(F.array(F.timestamp_seconds(F.lit(0)), F.lit("2050-01-01").cast("timestamp")))
+    temperatures = fleet(sixteen_tasks, 4000).select("station_id", hours.alias("hour"), "id")
+    sound_hub = temperatures.filter("id > 0 OR year(hour) < 2000").withColumnRenamed("id", "temp_f")
+    sizes = rows_per_task(cross_checks.neighbours_hours(sound_hub, around_a_hub(sixteen_tasks, 4000)))
+    assert sum(sizes) == 3999
+    assert_shared(sizes)
+
+
+def test_a_giant_rain_system_is_shared_among_all_tasks(sixteen_tasks):
+    times = {"started_utc": F.col("id") % 2, "ended_utc": F.lit(900)}
+    rain = fleet(sixteen_tasks, 4000).withColumns({n: F.timestamp_seconds(t) for n, t in times.items()})
+    systems = storms.rain_systems(rain, around_a_hub(sixteen_tasks, 4000))
+    sizes = rows_per_task(systems.filter("n_runs = 4000"))
+    assert sum(sizes) == 4000
+    assert_shared(sizes)
+
+
+def test_a_town_beside_a_lonely_site_is_shared_among_all_tasks(sixteen_tasks):
+    is_lonely = F.col("id") == 0
+    town = fleet(sixteen_tasks, 3000).withColumns(
+        {
+            "latitude": F.when(is_lonely, 45.1).otherwise(45 + F.col("id") % 50 / 10**5),
+            "longitude": F.floor(F.col("id") / 50) / 10**5,
+        }
+    )
+    candidates = neighbour_candidates(town).withColumn("task", F.spark_partition_id())
+    assert_shared([n for _, n in candidates.filter("latitude = 45.1").groupBy("task").count().collect()])
