@@ -1,5 +1,7 @@
 """Building small tables and comparing results. All times here are zoneless UTC."""
 
+import io
+from contextlib import redirect_stdout
 from datetime import datetime, timedelta
 from pathlib import Path
 from uuid import uuid4
@@ -59,6 +61,13 @@ def data_files(folder) -> set[str]:
     return {name for name in found if not name.startswith("_")}
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan, with a paragraph for each operator."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def _zoneless(table: pa.Table) -> pa.Table:
     def plain(kind):
         return pa.timestamp("us") if pa.types.is_timestamp(kind) else kind

@@ -1,8 +1,6 @@
 """What the plans read and shuffle, which decides how they fare on a large fleet."""
 
-import io
 import re
-from contextlib import redirect_stdout
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -13,7 +11,7 @@ from gustline.operators.neighbours import neighbour_candidates
 from gustline.plans.catalog import QUERIES
 from gustline.schema import READINGS
 from gustline.sources.readings_table import scan_readings, write_readings
-from tests.support import data_files, frame, reading
+from tests.support import data_files, frame, plan_of, reading
 
 # For each query, how many scans of the readings it needs and which measures they decode.
 READS = {
@@ -35,12 +33,6 @@ READS = {
 }
 
 
-def plan_of(result) -> str:
-    with redirect_stdout(io.StringIO()) as printed:
-        result.explain("formatted")
-    return printed.getvalue()
-
-
 @pytest.fixture
 def plan(spark, samples):
     return lambda name: plan_of(QUERIES[name](spark, str(samples / "sf0.001")))
