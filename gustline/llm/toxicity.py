@@ -6,6 +6,7 @@ documents, and all the other labelled documents calibrate the thresholds. No tex
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -74,11 +75,13 @@ def _draw_sample(docs: DataFrame, labelled: DataFrame, max_rows: int, max_bytes:
 def _fit_network(
     sample: DataFrame, n_labelled: Mapping[int, int], settings: ConvnetSettings
 ) -> Convnet:
-    examples, texts = sample.toArrow().sort_by("doc_id"), []
-    for batch in examples.to_batches(_TEXTS_PER_BATCH):
-        rows, bounds = hashed_words(batch["text"], settings)
-        texts += [rows[start:end] for start, end in zip(bounds, bounds[1:])]
-    labels = examples["label"].to_numpy().astype(np.int64)
+    examples = {}
+    for some in batched(sample.toLocalIterator(), _TEXTS_PER_BATCH):
+        rows, bounds = hashed_words(pa.array([one.text for one in some]), settings)
+        for one, own in zip(some, np.split(rows, bounds[1:-1])):
+            examples[one.doc_id, one.label] = own
+    texts = [examples[key] for key in sorted(examples)]
+    labels = np.array([label for _, label in sorted(examples)], np.int64)
 
     # Near copies mostly have the same least shingle. Together they count as one text, or else
     # every rare word of a much copied toxic text would look toxic.
