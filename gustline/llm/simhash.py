@@ -13,13 +13,14 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from gustline.llm.batches import Columns, map_rows, map_stream, texts_of
 from gustline.llm.words import bounds_of, flatten, ranges, word_spans
 from gustline.operators.components import connected_components
+from gustline.operators.merge import last_versions
 from gustline.operators.spreading import salt, spread_join
 from gustline.sources.scratch import stored
 
@@ -202,17 +203,14 @@ def drop_near_duplicates(
     doc_id = F.col("doc_id").cast("long")
     identity = F.struct(
         doc_id.isNull().alias("nameless"),
-        doc_id.alias("id"),
+        F.coalesce(doc_id, F.lit(0)).alias("id"),
         F.xxhash64(F.col("text").cast("string")).alias("variant"),
     )
     prints = _fingerprinted(texts_of(docs, identity.alias("identity")), shingle_words)
     distinct = prints.groupBy("fingerprint").agg(F.min("identity").alias("identity"))
     classes = _classes(distinct, max_distance, n_blocks, max_bucket)
     survivors = classes.groupBy("root").agg(F.min("identity").alias("identity"))
-    return (
-        docs.select(identity.alias("identity"), F.struct("*").alias("row"))
-        .withColumn("copy", F.row_number().over(Window.partitionBy("identity").orderBy("identity")))
-        .filter(F.col("copy") == 1)
-        .join(survivors, "identity", "semi")
-        .select("row.*")
-    )
+    # On plain columns, the window and the join share one shuffle of the documents.
+    key = ["nameless", "id", "variant"]
+    rows = docs.select(*(identity[name].alias(name) for name in key), F.struct("*").alias("row"))
+    return last_versions(rows, key).join(survivors.select("identity.*"), key).select("row.*")
