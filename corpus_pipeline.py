@@ -34,8 +34,9 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def substring_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out passages that a smaller id has, and recount ``n_chars``. Emptied rows stay."""
-    cut = remove_repeated_passages(docs, window_words=50, report=False)
-    return cut.withColumn("n_chars", F.length("text").cast("long"))
+    # A column that is dropped only afterwards would cost the texts a second shuffle.
+    cut = remove_repeated_passages(docs.drop("n_chars"), window_words=50, report=False)
+    return cut.withColumn("n_chars", F.length("text")).to(docs.schema.toNullable())
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,6 +1,11 @@
+import re
+
+import pytest
+
 import corpus_pipeline
 from gustline.sources.scratch import stored
 from tests.llm.support import ODD_TEXTS, bag, corpus_folder, documents, prose, with_clashes
+from tests.support import plan_of
 
 LABELS = "doc_id long, toxic int"
 
@@ -35,6 +40,17 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_
     assert bag(plan.filter("piece = 0").select("doc_id")) == bag(docs.select("doc_id"))
 
 
+@pytest.mark.parametrize("stage", [corpus_pipeline.near_dedup, corpus_pipeline.substring_dedup])
+def test_deduplication_shuffles_the_texts_once(spark, samples, stage):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    folder = str(samples / "sf0.001")
+    plan = plan_of(stage(session, session.read.parquet(f"{folder}/documents.parquet"), folder))
+    shuffled = re.findall(r"^\(\d+\) Exchange\nInput .*", plan, re.MULTILINE)
+    assert sum(bool(re.search(r"\b(text|row)#", columns)) for columns in shuffled) == 1
+
+
 def test_an_empty_corpus_gives_an_empty_plan(spark, tmp_path):
     tables = {"documents": documents(spark, []), "labels": spark.createDataFrame([], LABELS)}
     plan = corpus_pipeline.run(spark, corpus_folder(tmp_path, **tables))
