@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from gustline.functions.columns import ColumnOrName, as_column
 
 # The parts of a ``Summand``.
-SUMMAND_PARTS = ("billions", "units", "nanos", "attos", "huge")
+SUMMAND_PARTS = ("billions", "units", "nanos", "attos", "rontos", "huge")
 
 _BILLION = 10**9
+_FRACTION = "decimal(28,27)"
 _HUGE_FROM = 1e18
 # Dividing by a power of two loses nothing, and keeps a sum of the largest doubles finite.
 _HUGE_UNIT = 2.0**64
@@ -49,7 +50,7 @@ def exceeds_by(value: ColumnOrName, other: ColumnOrName, margin: float) -> Colum
 
 @dataclass(frozen=True, eq=False)
 class Summand:
-    """A decimal number as whole numbers of nine digits each, from 1e-18 up to 1e18.
+    """A decimal number as whole numbers of nine digits each, from 1e-27 up to 1e18.
 
     Nine billion of them add up exactly, and faster than Spark adds wide decimals. A value of 1e18
     or more goes into the floating-point part ``huge``, where it cannot swallow the smaller ones.
@@ -67,12 +68,16 @@ class Summand:
         is_huge = F.abs(value) >= _HUGE_FROM
         exact = F.when(is_huge, 0.0).otherwise(value).cast("decimal(36,18)")
         whole = exact.cast("long")
-        attos = ((exact % 1).cast("decimal(18,18)") * _BILLION**2).cast("long")
+        # Only a value below 1 has room for more than 18 decimals.
+        fraction = F.when(F.abs(value) < 1, value.cast(_FRACTION))
+        fraction = fraction.otherwise((exact % 1).cast(_FRACTION)) * _BILLION
+        below_nanos = ((fraction % 1).cast("decimal(18,18)") * _BILLION**2).cast("long")
         short_and_long = {
             "billions": (0, _quotient(whole, _BILLION)),
             "units": (value.cast("long"), whole % _BILLION),
-            "nanos": (nanos.cast("long") % _BILLION, _quotient(attos, _BILLION)),
-            "attos": (0, attos % _BILLION),
+            "nanos": (nanos.cast("long") % _BILLION, fraction.cast("long")),
+            "attos": (0, _quotient(below_nanos, _BILLION)),
+            "rontos": (0, below_nanos % _BILLION),
         }
         parts = {name: F.when(is_short, a).otherwise(b) for name, (a, b) in short_and_long.items()}
         return cls({**parts, "huge": F.when(is_huge, value / _HUGE_UNIT).otherwise(0.0)})
@@ -91,12 +96,13 @@ class Summand:
 
     def rounded(self, places: int, divided_by: Column | int = 1) -> Column:
         """The number over a count, rounded to at most six places; null for a count of zero."""
-        billions, units, nanos, attos, huge = (self.parts[name] for name in SUMMAND_PARTS)
+        billions, units, nanos, attos, rontos, huge = (self.parts[name] for name in SUMMAND_PARTS)
+        attos += _quotient(rontos, _BILLION)
         count = F.nullif(F.lit(divided_by), F.lit(0))
         whole = billions.cast("decimal(19,0)") * _BILLION + units
         total = whole * _BILLION + (nanos + _quotient(attos, _BILLION))
         # Cutting towards zero, here and in the division, never carries a number across a half.
-        short_by = F.signum(attos % _BILLION).cast("int")
+        short_by = F.signum(attos % _BILLION * _BILLION + rontos % _BILLION).cast("int")
         total += F.when(F.signum(total) == -short_by, short_by).otherwise(0)
         exact = F.round((total - total % count) / count, places - 9) * F.lit(Decimal("1e-9"))
         return exact.cast("double") + huge / count * _HUGE_UNIT

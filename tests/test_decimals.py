@@ -51,6 +51,8 @@ def test_large_values_neither_overflow_nor_swallow_small_ones(spark):
         (1e17, 3.0, -1e17): 1.0,
         (1e300, 0.0015, -1e300): 0.001,
         (123456789012.3455, 0.0005, -123456789012.0): 0.115,
+        (0.0009999999999999998, 2e-19): 0.001,
+        (0.001, -1e-27): 0.0,
         (-0.001, 1e-18): 0.0,
         (0.001, -1e-18): 0.0,
         (-0.001, -1e-18): -0.001,
