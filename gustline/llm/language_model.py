@@ -94,15 +94,24 @@ def count_tokens(docs: DataFrame) -> DataFrame:
     return partial.groupBy("word").agg(F.sum("count").alias("count"))
 
 
+def _commonest(counts: DataFrame, n_words: int) -> pa.Table:
+    """At most ``n_words`` rows, by falling count. Words of equal count are all in or all out.
+
+    A histogram gives the least count that is in, so no task has to merge the top lists of all.
+    """
+    short = counts.filter(F.length("word") <= _MAX_COMMON_WORD_BYTES)
+    histogram = short.groupBy("count").agg(F.count("*").alias("n_words"))
+    top = histogram.orderBy(F.desc("count")).limit(n_words).toArrow()
+    admitted = top["count"].to_numpy()[np.cumsum(top["n_words"].to_numpy()) <= n_words]
+    least = int(admitted.min(initial=np.iinfo(np.int64).max))
+    words = short.filter(F.col("count") >= least).toArrow()
+    return words.sort_by([("count", "descending"), ("word", "ascending")])
+
+
 def _choose_vocabulary(
     counts: DataFrame, total_mass: int, n_outcomes: int, n_contexts: int, n_common: int
 ) -> Vocabulary:
-    common = (
-        counts.filter(F.length("word") <= _MAX_COMMON_WORD_BYTES)
-        .orderBy(F.desc("count"), "word")
-        .limit(n_common)
-        .toArrow()
-    )
+    common = _commonest(counts, n_common)
     n_contexts = min(n_contexts, len(common))
     own = common[: min(n_outcomes // 2, n_contexts)]
     endings = (
@@ -216,7 +225,7 @@ def fit_language_model(
 
 
 def _score_common_words(texts: DataFrame, model: LanguageModel) -> DataFrame:
-    """A row of sums for each text, and a row for each rare word of a batch with those who use it."""
+    """A row of sums for each text, and one for each rare word of a batch with its users."""
     shared = share(texts.sparkSession, (model.vocabulary, model.maxent))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -258,7 +267,8 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     add-one unigram model. ``n_known`` counts the tokens that were seen in training.
 
     Every input row gives one row, even if its id is null or repeated. A null or empty text has just
-    its end token. Other columns are ignored.
+    its end token, and a long one is scored to its end. Other columns are ignored, and an empty
+    table gives an empty one.
     """
     partial = _score_common_words(texts_of(docs), model)
     of_rare_words = (
