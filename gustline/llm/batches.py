@@ -105,7 +105,7 @@ def map_rows(
     source: str = "text",
     max_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
-    """Replace the column ``source`` with the columns of ``schema``, computed from it row for row."""
+    """Replace the column ``source`` with those of ``schema``, computed from it row for row."""
     kept = [field for field in rows.schema if field.name != source]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:

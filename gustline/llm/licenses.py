@@ -76,18 +76,22 @@ class _Reader:
             following = codes.take(starts[:, None] + np.arange(len(phrase)), mode="clip")
             found[:, number] = (room >= len(phrase)) & (following == phrase).all(axis=1)
         at, number = np.nonzero(found)
-        places = structs(first_word=words.places[starts[at]], label=self._phrase_labels.take(number))
+        places = structs(
+            first_word=words.places[starts[at]], label=self._phrase_labels.take(number)
+        )
         return lists(places, np.searchsorted(starts[at], words.bounds))
 
     def _blocks_in(self, words: Words, codes: np.ndarray, starts: np.ndarray) -> pa.Array:
         pairs = self._pair(codes[starts], codes[starts + 1])
         is_token = np.isin(pairs, self._pairs)
         starts, tokens = starts[is_token], np.searchsorted(self._pairs, pairs[is_token])
-        # A block is two strides long, so a token lies in the block of its stride and the one before.
+        # A block is two strides long, so a token lies in that of its stride and the one before.
         own = starts - words.places[starts] % self.stride
         before = np.maximum(own - self.stride, starts - words.places[starts])
         radix = self.n_tokens + 1
-        blocks, tokens = np.divmod(np.unique([own * radix + tokens, before * radix + tokens]), radix)
+        blocks, tokens = np.divmod(
+            np.unique([own * radix + tokens, before * radix + tokens]), radix
+        )
         blocks, begins = np.unique(blocks, return_index=True)
         found = structs(
             first_word=words.places[blocks], tokens=lists(tokens, np.append(begins, len(tokens)))

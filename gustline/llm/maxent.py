@@ -110,7 +110,7 @@ class Maxent:
     def _decisions(
         self, tokens: Tokens
     ) -> Iterator[tuple[slice, list[np.ndarray], np.ndarray, np.ndarray]]:
-        """For a step's tokens, the active rows, the prior and the choice made: class, then member."""
+        """For a step's tokens, the active rows, the prior and the choice: class, then member."""
         size = self.settings.step_tokens
         for start in range(0, len(tokens.outcomes), size):
             step = slice(start, start + size)

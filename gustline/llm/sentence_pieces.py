@@ -37,7 +37,9 @@ def _check_supported(model: ModelProto) -> None:
         "rewrites characters": normalizer.precompiled_charsmap,
         "rewrites white space": normalizer.remove_extra_whitespaces,
         "has user-defined or unused pieces": kinds & {_Kind.USER_DEFINED, _Kind.UNUSED},
-        "has pieces across words": any(_SPACE_MARK in piece.lstrip(_SPACE_MARK) for piece in pieces),
+        "has pieces across words": any(
+            _SPACE_MARK in piece.lstrip(_SPACE_MARK) for piece in pieces
+        ),
         "lacks a character of its pieces": not set("".join(pieces)) <= pieces,
     }
     if found := [obstacle for obstacle, applies in obstacles.items() if applies]:
@@ -92,7 +94,9 @@ class SentencePieceModel:
             bounds = bounds + np.append(0, np.cumsum(filled))
         # No piece has a space after anything else, so no token reaches across such a place.
         may_end_space = (letters == ord(" ")) | (letters == _SPACE_MARK.encode()[-1])
-        words = Words.cut(letters.tobytes(), bounds, ~may_end_space[:-1] & (letters[1:] == ord(" ")))
+        words = Words.cut(
+            letters.tobytes(), bounds, ~may_end_space[:-1] & (letters[1:] == ord(" "))
+        )
         ids, bounds = self._cache.encode(words, self._encode_words)
         if add_bos:
             ids, bounds = np.insert(ids, bounds[:-1], self.bos_id), bounds + np.arange(len(bounds))

@@ -64,7 +64,7 @@ def simhashes(texts: pa.Array, shingle_words: int) -> np.ndarray:
 
 
 def _pigeonhole_masks(fixed: int, free: int, n_blocks: int, max_distance: int) -> list[int]:
-    """The ``fixed`` bits with every choice of all but ``max_distance`` blocks of the ``free`` ones."""
+    """The ``fixed`` bits with every choice of all but ``max_distance`` blocks of ``free`` ones."""
     bits = [1 << place for place in range(64) if free >> place & 1]
     blocks = [sum(bits[number::n_blocks]) for number in range(n_blocks)]
     masks = (fixed | sum(chosen) for chosen in combinations(blocks, n_blocks - max_distance))
@@ -154,7 +154,9 @@ def _classes(
     fingerprints = stored(fingerprints, "distinct-fingerprints")
     buckets = _small_buckets(fingerprints, max_distance, n_blocks, max_bucket)
     roots = connected_components(_spanning_links(buckets, max_distance), "one", "other")
-    rooted = fingerprints.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    rooted = fingerprints.join(
+        roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left"
+    )
     return rooted.withColumn("root", F.coalesce("root", "fingerprint"))
 
 

@@ -1,8 +1,8 @@
 """A hidden Markov model of the lines of a chat transcript.
 
 A line's hidden state is who is speaking and what the line does: it opens a turn, continues one, or
-is a blank gap in or after one. What can be seen of it is its speaker marker, if any, its length, and
-how it begins and ends. A marker is evidence, not proof: turns can lack one, and a turn can quote one.
+is a blank gap in or after one. What it shows is its speaker marker, if any, its length, and how it
+begins and ends. A marker is evidence, not proof: turns can lack one, and a turn can quote one.
 """
 
 from __future__ import annotations

@@ -40,7 +40,9 @@ class ByteLevelTokenizer:
             tokenizer.normalizer is not None
             or not (isinstance(splitter, ByteLevel) and splitter.use_regex)
             or splitter.add_prefix_space
-            or any(one.lstrip or one.rstrip or one.content.split() != [one.content] for one in added)
+            or any(
+                one.lstrip or one.rstrip or one.content.split() != [one.content] for one in added
+            )
         ):
             raise ValueError(f"{path} is not a plain byte-level tokenizer")
 

@@ -62,7 +62,7 @@ def fit_speaker_model(labelled: DataFrame) -> SpeakerModel:
 
 
 def _seams(parts: DataFrame, model: SpeakerModel) -> DataFrame:
-    """For each part's ``key``, the state ``before`` it, its ``last``, and the turns begun so far."""
+    """For each part's ``key``, the state ``before`` it, its ``last``, and the turns begun."""
 
     def summarise(texts: pa.Array) -> Columns:
         scores, turns = zip(*(model.crossings(Lines.of(text)) for text in texts.to_pylist()))
@@ -113,7 +113,7 @@ def parse_transcripts(transcripts: DataFrame, model: SpeakerModel | None = None)
     order. A turn's text lacks its speaker marker and the line ends around it. Without a model, one
     that trusts the usual markers is used.
 
-    A null text is skipped, and a blank transcript has no turns. Repeated rows count once. Null is an
+    Null texts are skipped, and a blank one has no turns. Repeated rows count once. Null is an
     id like any other and the first of all parts; different texts under one number follow each other
     in a fixed but arbitrary order. Other columns are ignored.
     """
@@ -121,7 +121,9 @@ def parse_transcripts(transcripts: DataFrame, model: SpeakerModel | None = None)
     text = F.col("text").cast("string")
     numbers = (F.col(name).cast("long").alias(name) for name in ("conv_id", "part"))
     key = F.struct(*numbers, F.xxhash64(text).alias("variant")).cast(_KEY)
-    parts = transcripts.select(key.alias("key"), text.alias("text")).dropna().dropDuplicates(["key"])
+    parts = transcripts.select(
+        key.alias("key"), text.alias("text")
+    ).dropna().dropDuplicates(["key"])
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:

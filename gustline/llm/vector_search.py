@@ -109,7 +109,7 @@ def _matrix(vectors: pa.Array) -> np.ndarray:
 
 
 def build_index(vectors: DataFrame, min_bits: int = 256, seed: int = 0) -> VectorIndex:
-    """Encode every row's ``embedding`` under its ``vec_id``, in a bit per dimension or ``min_bits``.
+    """Encode each ``embedding`` under its ``vec_id``, in a bit per dimension or ``min_bits``.
 
     A row takes no part if its id is null, or if its vector is null, zero, holds a null or
     non-finite component, or is not of the commonest length. Of vectors with the same id, the

@@ -91,7 +91,9 @@ def test_empty_tables(spark):
 
 
 def test_the_model_beats_the_unigram_on_held_out_documents(spark, samples):
-    texts = dict(spark.read.parquet(f"{samples}/sf0.01/documents.parquet")["doc_id", "text"].collect())
+    texts = dict(
+        spark.read.parquet(f"{samples}/sf0.01/documents.parquet")["doc_id", "text"].collect()
+    )
     held_out = {doc_id for doc_id in texts if zlib.crc32(str(doc_id).encode()) % 7 == 2}
     figures, n_tokens = unigram([texts[doc_id] for doc_id in texts.keys() - held_out])
     rows = queries.language_model_scores(spark, f"{samples}/sf0.01").collect()

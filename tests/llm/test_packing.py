@@ -112,7 +112,9 @@ def test_assembled_sequences_give_back_the_documents(spark, tokenizer, ids_of):
     texts = {number: prose(number, 3 + number) for number in range(12)}
     pieces = cut_into_pieces(documents(spark, texts.items()), tokenizer, 64, end_id=50256)
     recovered = {
-        segment.doc_id: np.frombuffer(sequence.ids, "<u4")[segment.offset :][: segment.length].tolist()
+        segment.doc_id: np.frombuffer(
+            sequence.ids, "<u4"
+        )[segment.offset :][: segment.length].tolist()
         for sequence in assemble_sequences(pack_pieces(pieces, 64)).collect()
         for segment in sequence.segments
     }

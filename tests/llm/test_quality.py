@@ -100,5 +100,7 @@ def test_verdicts_follow_the_labels_of_the_sample(spark, samples):
     labels = spark.read.parquet(f"{samples}/sf0.1/labels.parquet")
     rows = queries.quality_verdicts(spark, f"{samples}/sf0.1").join(labels, "doc_id").collect()
     assert not any(row.kept for row in rows if row.base_failed)
-    good, bad = ([row.kept for row in rows if not row.base_failed and row.quality == n] for n in (1, 0))
+    good, bad = (
+        [row.kept for row in rows if not row.base_failed and row.quality == n] for n in (1, 0)
+    )
     assert np.mean(good) > 0.99 and np.mean(bad) < 0.05

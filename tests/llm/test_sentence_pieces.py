@@ -33,7 +33,9 @@ def merged(text, scores):
     """Merging by its definition: the best-scored pair, the leftmost first, until none is left."""
     symbols = list(text)
     while pairs := [
-        (-scores[a + b], at) for at, (a, b) in enumerate(zip(symbols, symbols[1:])) if a + b in scores
+        (-scores[a + b], at) for at, (a, b) in enumerate(
+            zip(symbols, symbols[1:])
+        ) if a + b in scores
     ]:
         at = min(pairs)[1]
         symbols[at : at + 2] = ["".join(symbols[at : at + 2])]
@@ -78,7 +80,9 @@ def test_digests_of_sample_and_odd_documents(spark, samples, library, tmp_path):
     for row in docs.collect():
         ids = library.encode(row.text or "", add_eos=True)
         shown = (" ".join(map(str, ids)), library.decode(ids))
-        expected.append((row.doc_id, len(ids), *(sha256(one.encode()).hexdigest() for one in shown)))
+        expected.append(
+            (row.doc_id, len(ids), *(sha256(one.encode()).hexdigest() for one in shown))
+        )
     folder = corpus_folder(tmp_path, documents=docs)
     assert bag(queries.sentence_piece_round_trip(spark, folder)) == bag(expected)
 

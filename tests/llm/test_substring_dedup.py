@@ -83,7 +83,9 @@ def test_fifty_words_repeat_but_forty_nine_do_not(spark, tmp_path):
 def test_the_sketch_loses_no_repeat_and_passes_few_single_keys(spark):
     keys = spark.range(20_000, numPartitions=3).union(spark.range(500, numPartitions=2))
     passed = sketch_keys(keys, "id").maybe_repeated(keys, "id")
-    repeated, single = passed.agg(F.count_if(F.col("id") < 500), F.count_if(F.col("id") >= 500)).first()
+    repeated, single = passed.agg(
+        F.count_if(F.col("id") < 500), F.count_if(F.col("id") >= 500)
+    ).first()
     assert repeated == 1000 and single < 400
 
 

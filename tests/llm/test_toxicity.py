@@ -34,12 +34,16 @@ def model(spark):
     rows = [(n, sprinkled(n, [INSULTS[n % 3]] if n % 4 == 0 else [])) for n in range(800)]
     labels = [(n, int(n % 4 == 0)) for n in range(800)] + [(0, 0), (1, None), (None, 1), (9999, 1)]
     docs = with_clashes(documents(spark, [*rows, rows[4], (None, "x"), (7, None)]), "label", "rows")
-    return fit_toxicity_model(docs, with_clashes(spark.createDataFrame(labels, LABELS), "text"), SMALL)
+    return fit_toxicity_model(
+        docs, with_clashes(spark.createDataFrame(labels, LABELS), "text"), SMALL
+    )
 
 
 def test_gradients_agree_with_finite_differences():
     network = Convnet(ConvnetSettings(n_buckets=64))
-    texts, labels = pa.array(["red green blue", "blue sky", "green grass grows"]), np.array([1, 0, 1])
+    texts, labels = pa.array(
+        ["red green blue", "blue sky", "green grass grows"]
+    ), np.array([1, 0, 1])
 
     def loss():
         scores = network.scores(texts)
@@ -99,10 +103,14 @@ def test_each_language_gets_the_threshold_that_separates_its_labels(spark):
 
 def test_language_decides_the_threshold_but_not_the_score(spark, model):
     strict = ToxicityModel(model.network, {"de": 0.0}, fallback=0.9)
-    docs = spark.createDataFrame([("ba ko", lang) for lang in ("de", "xx", None)], "text string, lang string")
+    docs = spark.createDataFrame(
+        [("ba ko", lang) for lang in ("de", "xx", None)], "text string, lang string"
+    )
     rows = score_toxicity(docs, strict).collect()
     assert len({row.score for row in rows}) == 1
-    assert [(row.threshold, row.is_toxic) for row in rows] == [(0, True), (0.9, False), (0.9, False)]
+    assert [
+        (row.threshold, row.is_toxic) for row in rows
+    ] == [(0, True), (0.9, False), (0.9, False)]
 
 
 def test_the_sample_respects_both_bounds(spark, monkeypatch):

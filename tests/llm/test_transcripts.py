@@ -95,5 +95,7 @@ def test_odd_rows(spark):
 def test_a_very_long_transcript(spark):
     turns = parsed(spark, [(1, part, "Q: a?\nA: b.\nc.\n" * 500) for part in range(8)])
     assert sorted(turns) == [
-        (1, turn, *(("assistant", "b.\nc.") if turn % 2 else ("user", "a?"))) for turn in range(8000)
+        (
+            1, turn, *(("assistant", "b.\nc.") if turn % 2 else ("user", "a?"))
+        ) for turn in range(8000)
     ]

@@ -35,7 +35,9 @@ def test_a_cache_that_keeps_forgetting_encodes_everything_and_keeps_what_is_used
 
     def lengths(chunks):
         asked.extend(chunks.to_pylist())
-        return pa.array([bytes(np.array([len(one)], ID)) for one in chunks.to_pylist()], chunks.type)
+        return pa.array(
+            [bytes(np.array([len(one)], ID)) for one in chunks.to_pylist()], chunks.type
+        )
 
     for text in ["a bb a ccc", "dddd a bb", "ccc eeeee", "a " + "f" * 99, "", "bb dddd a"]:
         ids, _ = cache.encode(Words.split(pa.array([text])), lengths)
