@@ -1,4 +1,4 @@
-"""The hourly report on every station: hourly tables, record hours, rain streaks and other streaks."""
+"""The hourly report on every station: hourly tables, record hours, rain and other streaks."""
 
 from datetime import date
 from functools import reduce

@@ -145,7 +145,9 @@ def reading_anomalies(
     ``drift``, ``outlier`` or ``normal``, or ``unscored`` if history or a predictor is lacking.
     """
     hours = settle(sensor_hours(readings, neighbours, since))
-    modelled = spread_join(hours, fit_relations(hours, min_training_hours), hour_part(), "left", _MODEL_KEY)
+    modelled = spread_join(
+        hours, fit_relations(hours, min_training_hours), hour_part(), "left", _MODEL_KEY
+    )
     departure = F.col("level") + F.col("by_u") * F.col("u") + F.col("by_v") * F.col("v")
     scored = modelled.withColumn("expected", F.col("nearby") + departure).withColumn(
         "score", (F.col("observed") - F.col("expected")) / F.col("usual_error")

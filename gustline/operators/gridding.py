@@ -40,7 +40,9 @@ def grid_points_around(places: DataFrame, radius_km: float) -> DataFrame:
     )
 
 
-def rainfall_map(days: DataFrame, stations: DataFrame, radius_km: float = MAP_RADIUS_KM) -> DataFrame:
+def rainfall_map(
+    days: DataFrame, stations: DataFrame, radius_km: float = MAP_RADIUS_KM
+) -> DataFrame:
     """The stations' ``rain_in`` per ``day`` at every tenth of a degree that has a gauge in reach.
 
     A gauge weighs one over its squared distance. Stations without a valid position or a value take

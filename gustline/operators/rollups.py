@@ -114,7 +114,7 @@ def hourly_rollup_complete(
 
 
 def record_hours(occupied: DataFrame) -> DataFrame:
-    """The ``hourly_extremes`` of the padded calendar around occupied hours, which is filled once."""
+    """The ``hourly_extremes`` of the padded calendar around occupied hours, filled just once."""
     occupied = settle(occupied)
     # Every padded calendar ends with an empty hour, whose zeros compete too.
     floored = {name: F.greatest(name, F.lit(0)) for name in _ZERO_WITHOUT_VALUES}

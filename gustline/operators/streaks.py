@@ -47,7 +47,9 @@ def named_condition(name: str, condition: Column | str | None = None) -> dict[st
     if condition is not None:
         return {name: F.expr(condition) if isinstance(condition, str) else condition}
     if name not in STANDARD_CONDITIONS:
-        raise ValueError(f"{name!r} is none of {list(STANDARD_CONDITIONS)}, so it needs a condition")
+        raise ValueError(
+            f"{name!r} is none of {list(STANDARD_CONDITIONS)}, so it needs a condition"
+        )
     return STANDARD_CONDITIONS[name]()
 
 

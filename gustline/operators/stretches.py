@@ -86,12 +86,14 @@ class StretchRule:
         return stretches if self.keep is None else stretches.filter(self.keep)
 
     def with_progress(self, pieces: DataFrame) -> DataFrame:
-        """Add ``progress``: the ``start`` and ``totals`` of a piece's stretch, up to its own end."""
+        """Add ``progress``: the ``start`` and ``totals`` of a piece's stretch, up to its end."""
         order = Window.partitionBy(*self.keys, "_group").orderBy("start")
         opens = F.col("prior_end").isNotNull() | ~self._continues(order)
         stretch = Window.partitionBy(*self.keys, "_group", "_stretch").orderBy("start")
         so_far = {"start": F.min, **self.totals}
-        progress = F.struct(*(merge(name).over(stretch).alias(name) for name, merge in so_far.items()))
+        progress = F.struct(
+            *(merge(name).over(stretch).alias(name) for name, merge in so_far.items())
+        )
         return (
             pieces.withColumn("_group", F.when(~_at_block_edge(), F.col("block")))
             .withColumn("_opens", opens)

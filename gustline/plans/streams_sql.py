@@ -16,7 +16,9 @@ STREAM_STATUS = sql.status(sql.merged(sql.READINGS, sql.INCOMING))
 COLLECTOR_SERVICE = f"SELECT {sql.READING_COLUMNS} FROM {sql.merged(sql.READINGS, sql.accepted())}"
 
 CAPTURE_SERVICE = f"""
-    SELECT {sql.READING_COLUMNS} FROM {sql.merged(sql.READINGS, collection_sql.CAPTURED_READINGS)}"""
+    SELECT {sql.READING_COLUMNS} FROM {
+        sql.merged(sql.READINGS, collection_sql.CAPTURED_READINGS)
+    }"""
 
 STREAM_HOURLY_ROLLUP = f"SELECT * FROM {sql.occupied_hours(_CURRENT)}"
 

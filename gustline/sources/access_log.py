@@ -91,7 +91,9 @@ def _oldest_split_first(numbering: Numbering) -> list[Column | str]:
         raise ValueError(f"numbering must be one of {get_args(Numbering)}, not {numbering!r}")
     digits = F.regexp_extract_all(F.substring_index("file", "/", -1), F.lit("([0-9]+)"))
     numbers = digits.try_cast("array<decimal(38,0)>")
-    return [F.size(digits) == 0, numbers if numbering == "oldest-first" else numbers.desc(), *_SPLIT]
+    return [
+        F.size(digits) == 0, numbers if numbering == "oldest-first" else numbers.desc(), *_SPLIT
+    ]
 
 
 def counted_requests(lines: DataFrame, numbering: Numbering = "oldest-first") -> DataFrame:

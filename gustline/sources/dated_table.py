@@ -299,7 +299,9 @@ class DatedTable:
         held = likely_in(self.scan(partitions), asked, *self._key).select(whole)
         return self.partitions_of(asked.select(whole).join(held, "_row", "anti").select("_row.*"))
 
-    def _without(self, partitions: Collection[Partition], gone: DataFrame, n_gone: int) -> DataFrame:
+    def _without(
+        self, partitions: Collection[Partition], gone: DataFrame, n_gone: int
+    ) -> DataFrame:
         """The rows of some partitions, less those with the keys of at most ``n_gone`` others."""
         keys = gone.select(*self._key)
         measured = F.broadcast(keys) if n_gone <= _MAX_BROADCAST_KEYS else keys

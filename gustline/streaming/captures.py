@@ -60,7 +60,9 @@ def capture_service(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         earlier, fresh = memory.before(batch_id), journal.without_repeats(batch, batch_id)
-        with set_aside(ingest.values_in_force(fresh, table.fields, earlier), "captures") as in_force:
+        with set_aside(
+            ingest.values_in_force(fresh, table.fields, earlier), "captures"
+        ) as in_force:
             screened = ingest.screen_values(in_force, table.fields)
             known = earlier.union(in_force[remembered.names])
             quarantined, *_ = side_by_side(

@@ -16,7 +16,9 @@ from gustline.streaming.upkeep import Upkeep
 FEED_RATES = struct_of(
     station_id=TEXT, window_start=INSTANT, n_requests=BIGINT, n_rejected=BIGINT, n_late=BIGINT
 )
-_REQUEST_TIMES = struct_of(station_id=TEXT, ingest_seq=BIGINT, received_at=INSTANT, taken_at=INSTANT)
+_REQUEST_TIMES = struct_of(
+    station_id=TEXT, ingest_seq=BIGINT, received_at=INSTANT, taken_at=INSTANT
+)
 
 
 def feed_rates_table(spark: SparkSession, path: str) -> DatedTable:

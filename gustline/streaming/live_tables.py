@@ -1,9 +1,9 @@
 """Analysis tables that follow a stream of typed reports, corrections included.
 
 A correction can lower a maximum or split a run, which no running aggregate can undo. So each
-batch is upserted into a readings table, and the stations' hours or days that it touched are computed
-again. The first batch also takes in whatever the table already holds. From then on the stream must
-be that table's only writer.
+batch is upserted into a readings table, and the stations' hours or days that it touched are
+computed again. The first batch also takes in whatever the table already holds. From then on the
+stream must be that table's only writer.
 """
 
 from collections.abc import Callable

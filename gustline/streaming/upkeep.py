@@ -48,7 +48,9 @@ class Upkeep:
         self._recent.write_note(_listed(recent))
 
     def _shards_of(self, dates: Collection[date]) -> list[Partition]:
-        return [Partition(day, shard) for day in dates for shard in range(self._table.layout.shards)]
+        return [
+            Partition(day, shard) for day in dates for shard in range(self._table.layout.shards)
+        ]
 
 
 def _listed(dates: Collection[date]) -> str:

@@ -15,7 +15,9 @@ def brute_force(latitude, longitude, radius_km):
     lat_tenths, lon_tenths = np.meshgrid(
         parallels[abs(parallels / 10 - latitude) < 2], np.arange(-1800, 1800)
     )
-    north, east, own = np.radians(lat_tenths / 10), np.radians(lon_tenths / 10), np.radians(latitude)
+    north, east, own = np.radians(lat_tenths / 10), np.radians(
+        lon_tenths / 10
+    ), np.radians(latitude)
     along = np.cos(own) * np.cos(north) * np.cos(east - np.radians(longitude))
     near = 6371 * np.arccos(np.clip(np.sin(own) * np.sin(north) + along, -1, 1)) <= radius_km
     return [(latitude, longitude, *point) for point in zip(lat_tenths[near], lon_tenths[near])]

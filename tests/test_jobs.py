@@ -104,7 +104,9 @@ def log_line(request, user="a"):
 def test_files_and_lines_tell_the_order_of_arrival(spark, tmp_path, quarantine, numbering, names):
     corrections = [log_line(f"{GOOD}&uv={n}", user) for n in range(300) for user in ("a", "b%20c")]
     escaped = log_line(rf"{GOOD}&stationtype=1+1%\"\\n\x41\n")
-    contents = [corrections[:500], [*corrections[500:], "server restarted\n", log_line("/")], [escaped]]
+    contents = [
+        corrections[:500], [*corrections[500:], "server restarted\n", log_line("/")], [escaped]
+    ]
     logs, table = tmp_path / "logs", str(tmp_path / "table")
     logs.mkdir()
     for name, lines in zip(names, contents):
@@ -256,7 +258,9 @@ def test_an_owner_sets_the_thresholds_of_the_report(spark, tmp_path, frosty_morn
 
 def test_the_hourly_report_can_list_cold_streaks_of_one_station(spark, tmp_path, frosty_morning):
     report = str(tmp_path / "report")
-    cli.main(["hourly-report", frosty_morning, report, "--streak", "cold", "--station", "mine"], spark)
+    cli.main(
+        ["hourly-report", frosty_morning, report, "--streak", "cold", "--station", "mine"], spark
+    )
     streaks = spark.read.parquet(f"{report}/report").filter("section RLIKE 'cold|warm'")
     assert rows(streaks) == [("mine", "complete", "cold streak", at(0), 3.0)]
 

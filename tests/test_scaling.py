@@ -98,7 +98,9 @@ def steps(spark, monkeypatch):
     "name, table, n_scans",
     [("feed_health", "requests", 1), ("hourly_report", "readings", 1), ("station_report", "readings", 4)],
 )
-def test_a_job_scans_its_input_no_more_often_than_it_must(spark, samples, steps, name, table, n_scans):
+def test_a_job_scans_its_input_no_more_often_than_it_must(
+    spark, samples, steps, name, table, n_scans
+):
     QUERIES[name](spark, str(samples / "sf0.001")).checkpoint()
     assert "".join(steps).count(f"{table}.parquet") == n_scans
 
@@ -148,7 +150,9 @@ def test_one_station_is_shared_among_all_tasks(sixteen_tasks, operator):
 
 def test_one_date_of_one_station_is_written_by_many_tasks(sixteen_tasks, tmp_path):
     one_date = F.timestamp_seconds(F.col("ingest_seq") / 10**10)
-    backlog = lone_station(sixteen_tasks).filter("ingest_seq < 8e14").withColumn("dateutc", one_date)
+    backlog = lone_station(sixteen_tasks).filter("ingest_seq < 8e14").withColumn(
+        "dateutc", one_date
+    )
     sixteen_tasks.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
     table = write_readings(backlog.filter("ingest_seq = 0"), str(tmp_path))
     table.merge(backlog)
@@ -160,21 +164,27 @@ def fleet(spark, size):
 
 
 def around_a_hub(spark, size):
-    return fleet(spark, size).filter("id > 0").select("station_id", F.lit("0").alias("neighbour_id"))
+    return fleet(spark, size).filter("id > 0").select(
+        "station_id", F.lit("0").alias("neighbour_id")
+    )
 
 
 def test_a_hub_is_shared_among_all_tasks_and_a_wrong_clock_adds_no_rows(sixteen_tasks):
     hours = F.explode(F.array(F.timestamp_seconds(F.lit(0)), F.lit("2050-01-01").cast("timestamp")))
     temperatures = fleet(sixteen_tasks, 4000).select("station_id", hours.alias("hour"), "id")
     sound_hub = temperatures.filter("id > 0 OR year(hour) < 2000").withColumnRenamed("id", "temp_f")
-    sizes = rows_per_task(cross_checks.neighbours_hours(sound_hub, around_a_hub(sixteen_tasks, 4000)))
+    sizes = rows_per_task(
+        cross_checks.neighbours_hours(sound_hub, around_a_hub(sixteen_tasks, 4000))
+    )
     assert sum(sizes) == 3999
     assert_shared(sizes)
 
 
 def test_a_giant_rain_system_is_shared_among_all_tasks(sixteen_tasks):
     times = {"started_utc": F.col("id") % 2, "ended_utc": F.lit(900)}
-    rain = fleet(sixteen_tasks, 4000).withColumns({n: F.timestamp_seconds(t) for n, t in times.items()})
+    rain = fleet(sixteen_tasks, 4000).withColumns(
+        {n: F.timestamp_seconds(t) for n, t in times.items()}
+    )
     systems = storms.rain_systems(rain, around_a_hub(sixteen_tasks, 4000))
     sizes = rows_per_task(systems.filter("n_runs = 4000"))
     assert sum(sizes) == 4000
@@ -190,4 +200,6 @@ def test_a_town_beside_a_lonely_site_is_shared_among_all_tasks(sixteen_tasks):
         }
     )
     candidates = neighbour_candidates(town).withColumn("task", F.spark_partition_id())
-    assert_shared([n for _, n in candidates.filter("latitude = 45.1").groupBy("task").count().collect()])
+    assert_shared(
+        [n for _, n in candidates.filter("latitude = 45.1").groupBy("task").count().collect()]
+    )

@@ -219,7 +219,9 @@ def test_a_fault_in_the_regrouping_raises_and_loses_no_row(spark, fragmented, mo
 def test_the_compacted_copy_stays_until_the_published_rows_match(spark, fragmented, monkeypatch):
     before, write = rows(scan_readings(spark, fragmented)), DatedTable._write
     with monkeypatch.context() as patched, pytest.raises(compaction.CompactionError):
-        patched.setattr(DatedTable, "_write", lambda t, placed, mode: write(t, placed.limit(3), mode))
+        patched.setattr(
+            DatedTable, "_write", lambda t, placed, mode: write(t, placed.limit(3), mode)
+        )
         compaction.compact_readings(spark, fragmented)
     assert rows(scan_readings(spark, fragmented)) == before
     ReadingsTable(spark, fragmented).recover()

@@ -248,7 +248,9 @@ def test_a_rain_system_follows_runs_that_touch_from_neighbour_to_neighbour(given
         row for name in starts for row in steady(starts[name], 600, station=name, hourlyrainin=0.1)
     ]
     query = given(readings=readings, stations=list(map(placed, "abcd", [0, 20, 40, 60])))
-    assert query("rain_systems", "station_id", "system_station_id", "system_started_utc", "n_runs") == [
+    assert query(
+        "rain_systems", "station_id", "system_station_id", "system_started_utc", "n_runs"
+    ) == [
         *((name, "a", at(0), 3) for name in "abc"),
         ("d", "d", at(1801), 1),
         ("unlisted", "unlisted", at(0), 1),
