@@ -11,6 +11,7 @@ import re
 from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
@@ -19,6 +20,7 @@ OPENS, CONTINUES, GAP = range(3)
 N_STATES = 3 * len(ROLES)
 # The state before a transcript's first line. No line can have it.
 START = N_STATES
+_STATES = np.arange(N_STATES + 1)
 
 # What transcripts call each of the roles.
 _ALIASES = {
@@ -76,6 +78,29 @@ class Lines:
         return 3 * ROLES.index(role) + kinds
 
 
+class Crossings(NamedTuple):
+    """For each state before some lines and at their end: the best path's score and new turns."""
+
+    scores: np.ndarray
+    turns: np.ndarray
+
+
+def opens_turn(states: np.ndarray) -> np.ndarray:
+    """Whether a line in each of these states begins a turn."""
+    return (states % 3 == OPENS) & (states != START)
+
+
+def chained(stretches: Iterable[Crossings]) -> Crossings:
+    """The crossings of consecutive stretches of lines, taken as one."""
+    scores = np.where(_STATES[:, None] == _STATES, 0.0, -np.inf)
+    turns = np.zeros(scores.shape, np.int64)
+    for stretch in stretches:
+        paths = scores[:, :, None] + stretch.scores
+        scores, via = paths.max(axis=1), paths.argmax(axis=1)
+        turns = turns[_STATES[:, None], via] + stretch.turns[via, _STATES]
+    return Crossings(scores, turns)
+
+
 def _assumed_counts() -> tuple[np.ndarray, np.ndarray]:
     """What is believed before training, as if it had been counted. Zero means impossible."""
     # Rows are the previous speaker, or nobody; columns are the next one.
@@ -117,16 +142,10 @@ class SpeakerModel:
             step[START, START] = 0.0 if is_blank else -np.inf
             yield step
 
-    def crossings(self, lines: Lines) -> tuple[np.ndarray, np.ndarray]:
-        """For each state before the lines and at their end: the best path's score and new turns."""
-        states = np.arange(N_STATES + 1)
-        scores = np.where(states[:, None] == states, 0.0, -np.inf)
-        turns = np.zeros(scores.shape, np.int32)
-        opens = (states % 3 == OPENS) & (states != START)
-        for step in self.steps(lines):
-            paths = scores[:, :, None] + step
-            scores, turns = paths.max(axis=1), turns[states[:, None], paths.argmax(axis=1)] + opens
-        return scores, turns
+    def crossings(self, lines: Lines) -> Crossings:
+        """All that the rest of a transcript needs to know of these lines."""
+        opens = np.tile(opens_turn(_STATES), (len(_STATES), 1))
+        return chained(Crossings(step, opens) for step in self.steps(lines))
 
     def viterbi(self, lines: Lines, before: int = START, last: int | None = None) -> list[int]:
         """The likeliest state of each line, given the state before them and perhaps the last."""
@@ -137,7 +156,7 @@ def best_path(
     steps: Iterable[np.ndarray], before: int = START, last: int | None = None
 ) -> list[int]:
     """The state after each step on the path with the best sum. Ties go to the lower state."""
-    scores, came_from = np.where(np.arange(N_STATES + 1) == before, 0.0, -np.inf), []
+    scores, came_from = np.where(_STATES == before, 0.0, -np.inf), []
     for step in steps:
         paths = scores[:, None] + step
         scores = paths.max(axis=0)

@@ -4,10 +4,13 @@ A long transcript may come in any number of parts, which are never brought toget
 summarised by its best path from every state to every other. A second Viterbi pass over these
 summaries fixes the states at the seams, and then each part is decoded on its own. The result is the
 likeliest reading of the whole transcript.
+
+Where a transcript has too many summaries for one task, they are chained into sections of bounded
+size, whose seams are found in the same way.
 """
 
-from collections.abc import Iterator
-from itertools import batched, groupby
+from collections.abc import Iterable, Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -18,19 +21,25 @@ from gustline.llm.batches import Columns, map_rows, map_stream
 from gustline.llm.speaker_model import (
     N_SIGNS,
     N_STATES,
-    OPENS,
     ROLES,
     START,
+    Crossings,
     Lines,
     SpeakerModel,
     best_path,
+    chained,
+    opens_turn,
 )
+from gustline.operators.spreading import salt, spread_join
+from gustline.sources.scratch import stored
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 
 _KEY = "struct<conv_id: long, part: long, variant: long>"
 _SQUARE = (N_STATES + 1, N_STATES + 1)
-_SEAMS_PER_BATCH = 10_000
+_SUMMARIES_PER_BATCH = 4096
+# With fewer parts in a section, chaining is not sure to leave fewer summaries than it was given.
+_MIN_SECTION_PARTS = 8
 
 
 def fit_speaker_model(labelled: DataFrame) -> SpeakerModel:
@@ -61,43 +70,93 @@ def fit_speaker_model(labelled: DataFrame) -> SpeakerModel:
     return SpeakerModel(total[:, :N_STATES], total[:N_STATES, N_STATES:])
 
 
-def _seams(parts: DataFrame, model: SpeakerModel) -> DataFrame:
-    """For each part's ``key``, the state ``before`` it, its ``last``, and the turns begun."""
+def _packed(crossings: Iterable[Crossings]) -> Columns:
+    scores, turns = zip(*crossings)
+    return {"scores": list(map(bytes, scores)), "turns": list(map(bytes, turns))}
+
+
+def _unpacked(summary: dict) -> Crossings:
+    scores, turns = np.frombuffer(summary["scores"]), np.frombuffer(summary["turns"], np.int64)
+    return Crossings(scores.reshape(_SQUARE), turns.reshape(_SQUARE))
+
+
+def _summaries(parts: DataFrame, model: SpeakerModel) -> DataFrame:
+    """Each part's ``key``, with the ``scores`` and ``turns`` of its crossings."""
 
     def summarise(texts: pa.Array) -> Columns:
-        scores, turns = zip(*(model.crossings(Lines.of(text)) for text in texts.to_pylist()))
-        return {"scores": list(map(bytes, scores)), "turns": list(map(bytes, turns))}
+        return _packed(model.crossings(Lines.of(text)) for text in texts.to_pylist())
+
+    return stored(map_rows(parts, summarise, "scores binary, turns binary"), "part-summaries")
+
+
+def _members(summaries: DataFrame, *keys: str) -> DataFrame:
+    """The summaries of each group, in order."""
+    members = F.sort_array(F.collect_list(F.struct("key", "scores", "turns")))
+    return summaries.groupBy(*keys).agg(members.alias("members")).select("members")
+
+
+def _sections(summaries: DataFrame, n_summaries: int, section_parts: int) -> DataFrame:
+    """One summary for each run of at most ``section_parts`` ``members`` of a transcript."""
+
+    def summarise(members: pa.Array) -> Columns:
+        crossings = (chained(map(_unpacked, own)) for own in members.to_pylist())
+        return {**_packed(crossings), "members": members}
+
+    n_tasks = int(summaries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    numbered = (
+        summaries.repartitionByRange(min(n_tasks, n_summaries // section_parts), "key")
+        .sortWithinPartitions("key")
+        .withColumn("number", F.monotonically_increasing_id())
+        .withColumn("section", F.col("number") - F.col("number") % section_parts)
+    )
+    sections = _members(numbered, "transcript", "section")
+    schema = f"scores binary, turns binary, members {dict(sections.dtypes)['members']}"
+    named = sections.withColumn("key", F.col("members")[0]["key"])
+    return stored(map_rows(named, summarise, schema, "members", _SUMMARIES_PER_BATCH), "sections")
+
+
+def _stitched(sections: DataFrame) -> DataFrame:
+    """The seams of the ``members`` of sections whose own seams are known."""
+
+    def seams_in(section: dict) -> Iterator[tuple[dict, int, int, int]]:
+        members, before, n_begun = section["members"], section["before"], section["n_begun"]
+        path = best_path((_unpacked(one).scores for one in members), before, section["last"])
+        for member, last in zip(members, path):
+            yield member["key"], before, last, n_begun
+            before, n_begun = last, n_begun + int(_unpacked(member).turns[before, last])
 
     def stitch(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        rows = (row for batch in batches for row in batch.to_pylist())
-        seams = (
-            seam
-            for _, own in groupby(rows, lambda row: row["key"]["conv_id"])
-            for seam in _stitched(list(own))
-        )
-        for some in batched(seams, _SEAMS_PER_BATCH):
-            yield dict(zip(("key", "before", "last", "n_begun"), zip(*some)))
-
-    summaries = map_rows(parts, summarise, "scores binary, turns binary")
-    ordered = summaries.repartition("key.conv_id").sortWithinPartitions("key")
+        for batch in batches:
+            seams = (seam for section in batch.to_pylist() for seam in seams_in(section))
+            yield dict(zip(("key", "before", "last", "n_begun"), zip(*seams)))
+
     schema = f"key {_KEY}, before int, last int, n_begun long"
-    return map_stream(ordered, stitch, schema, "scores")
+    return map_stream(sections, stitch, schema, "members", _SUMMARIES_PER_BATCH)
+
 
+def _seams(summaries: DataFrame, section_parts: int) -> DataFrame:
+    """For each summary's ``key``, the state ``before`` it, its ``last``, and the turns begun."""
+    # In a struct, a null id joins like any other.
+    summaries = summaries.withColumn("transcript", F.struct("key.conv_id"))
+    sizes = summaries.groupBy("transcript").agg(F.count("*").alias("size"))
+    long = stored(sizes.filter(F.col("size") > section_parts), "long-transcripts")
+    n_in_long = long.agg(F.sum("size")).first()[0]
+    open_ends = {"before": F.lit(START), "last": F.lit(None).cast("int"), "n_begun": F.lit(0)}
+    if not n_in_long:
+        return _stitched(_members(summaries, "transcript").withColumns(open_ends))
 
-def _stitched(summaries: list[dict]) -> Iterator[tuple[dict, int, int, int]]:
-    steps = (np.frombuffer(summary["scores"]).reshape(_SQUARE) for summary in summaries)
-    before, n_begun = START, 0
-    for summary, last in zip(summaries, best_path(steps)):
-        yield summary["key"], before, last, n_begun
-        n_begun += int(np.frombuffer(summary["turns"], np.int32).reshape(_SQUARE)[before, last])
-        before = last
+    marked = spread_join(summaries, long, salt("key"), "left", ["transcript"])
+    whole = _members(marked.filter(F.col("size").isNull()), "transcript").withColumns(open_ends)
+    sections = _sections(marked.filter(F.col("size").isNotNull()), n_in_long, section_parts)
+    bounded = sections.join(_seams(sections.drop("members"), section_parts), "key")
+    return _stitched(whole.union(bounded[whole.columns]))
 
 
 def _fragments(part: dict, model: SpeakerModel) -> Iterator[tuple[dict, int, str, str]]:
     """The key, turn, role and text of what a part holds of each turn."""
     lines = Lines.of(part["text"])
     states = np.array(model.viterbi(lines, part["before"], part["last"]))
-    opens = (states % 3 == OPENS) & (states != START)
+    opens = opens_turn(states)
     turns = (part["n_begun"] - 1 + np.cumsum(opens)).tolist()
     for turn, places in groupby(np.flatnonzero(states != START).tolist(), turns.__getitem__):
         first, *others = places
@@ -106,24 +165,28 @@ def _fragments(part: dict, model: SpeakerModel) -> Iterator[tuple[dict, int, str
         yield part["key"], turn, ROLES[states[first] // 3], "\n".join(said)
 
 
-def parse_transcripts(transcripts: DataFrame, model: SpeakerModel | None = None) -> DataFrame:
+def parse_transcripts(
+    transcripts: DataFrame, model: SpeakerModel | None = None, section_parts: int = 4096
+) -> DataFrame:
     """``conv_id``, ``turn`` (from 0), ``role`` and ``text`` of every turn in the transcripts.
 
     The input has ``conv_id``, ``part`` and ``text``; a transcript is the lines of its parts in
     order. A turn's text lacks its speaker marker and the line ends around it. Without a model, one
-    that trusts the usual markers is used.
+    that trusts the usual markers is used. No group holds over ``section_parts`` summaries.
 
     Null texts are skipped, and a blank one has no turns. Repeated rows count once. Null is an
     id like any other and the first of all parts; different texts under one number follow each other
     in a fixed but arbitrary order. Other columns are ignored.
     """
+    if section_parts < _MIN_SECTION_PARTS:
+        raise ValueError(f"a section must hold at least {_MIN_SECTION_PARTS} parts")
     model = model or SpeakerModel()
     text = F.col("text").cast("string")
     numbers = (F.col(name).cast("long").alias(name) for name in ("conv_id", "part"))
     key = F.struct(*numbers, F.xxhash64(text).alias("variant")).cast(_KEY)
-    parts = transcripts.select(
-        key.alias("key"), text.alias("text")
-    ).dropna().dropDuplicates(["key"])
+    keyed = transcripts.select(key.alias("key"), text.alias("text"))
+    parts = keyed.dropna().dropDuplicates(["key"])
+    seams = _seams(_summaries(parts, model), section_parts)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
@@ -131,7 +194,7 @@ def parse_transcripts(transcripts: DataFrame, model: SpeakerModel | None = None)
                 yield dict(zip(("key", "turn", "role", "text"), zip(*found)))
 
     schema = f"key {_KEY}, turn long, role string, text string"
-    fragments = map_stream(parts.join(_seams(parts, model), "key"), decode, schema)
+    fragments = map_stream(parts.join(seams, "key"), decode, schema)
     whole = F.array_join(F.sort_array(F.collect_list(F.struct("key", "text")))["text"], "\n")
     return fragments.groupBy(F.col("key.conv_id").alias("conv_id"), "turn", "role").agg(
         F.btrim(whole, F.lit("\n")).alias("text")

@@ -4,7 +4,9 @@ from itertools import product
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from gustline.llm import transcripts
 from gustline.llm.speaker_model import N_STATES, START, Lines, SpeakerModel
 from gustline.llm.transcripts import fit_speaker_model, format_transcripts, parse_transcripts
 from tests.llm.support import bag, prose, with_clashes
@@ -30,8 +32,8 @@ TURNS = [
 ]
 
 
-def parsed(spark, rows, model=None):
-    return bag(parse_transcripts(spark.createDataFrame(rows, TRANSCRIPTS), model))
+def parsed(spark, rows, model=None, **options):
+    return bag(parse_transcripts(spark.createDataFrame(rows, TRANSCRIPTS), model, **options))
 
 
 @pytest.mark.parametrize("text", ["Q: a?\nb\n\nc", "\nKim: a\nLee: b\nKim: c", "a\nAI: b\nAI: c\n"])
@@ -94,8 +96,21 @@ def test_odd_rows(spark):
 
 def test_a_very_long_transcript(spark):
     turns = parsed(spark, [(1, part, "Q: a?\nA: b.\nc.\n" * 500) for part in range(8)])
-    assert sorted(turns) == [
-        (
-            1, turn, *(("assistant", "b.\nc.") if turn % 2 else ("user", "a?"))
-        ) for turn in range(8000)
-    ]
+    said = [("user", "a?"), ("assistant", "b.\nc.")]
+    assert sorted(turns) == [(1, turn, *said[turn % 2]) for turn in range(8000)]
+
+
+def test_a_transcript_of_many_parts_is_stitched_in_bounded_sections(spark, monkeypatch):
+    lines = (CHAT * 30).split("\n")
+    rows = [(conv_id, 7 * at, line) for conv_id in (None, 1) for at, line in enumerate(lines)]
+    rows += [(2, 0, "Q: a?"), (2, 1, "A: b.")]
+    whole = parsed(spark, [(None, 0, CHAT * 30), (1, 0, CHAT * 30), (2, 0, "Q: a?\nA: b.")])
+    largest, stitched = [], transcripts._stitched
+
+    def measured(sections):
+        largest.append(sections.agg(F.max(F.size("members"))).first()[0])
+        return stitched(sections)
+
+    monkeypatch.setattr(transcripts, "_stitched", measured)
+    assert parsed(spark, rows, section_parts=8) == whole and len(whole) == 242
+    assert len(largest) >= 3 and max(largest) == 8
