@@ -30,7 +30,7 @@ from gustline.llm.speaker_model import (
     chained,
     opens_turn,
 )
-from gustline.operators.spreading import salt, spread_join
+from gustline.operators.spreading import likely_in, salt, spread_join
 from gustline.sources.scratch import stored
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
@@ -186,7 +186,11 @@ def parse_transcripts(
     key = F.struct(*numbers, F.xxhash64(text).alias("variant")).cast(_KEY)
     keyed = transcripts.select(key.alias("key"), text.alias("text"))
     parts = keyed.dropna().dropDuplicates(["key"])
-    seams = _seams(_summaries(parts, model), section_parts)
+    # Most transcripts come in one part. They have no seams, and so need no summary.
+    divided = keyed.groupBy("key.conv_id").count().filter(F.col("count") > 1)
+    pieces = likely_in(parts, divided.select(F.struct("conv_id").alias("key")), "key.conv_id")
+    seams = _seams(_summaries(pieces, model), section_parts)
+    bounded = parts.join(seams, "key", "left").fillna({"before": START, "n_begun": 0})
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
@@ -194,7 +198,7 @@ def parse_transcripts(
                 yield dict(zip(("key", "turn", "role", "text"), zip(*found)))
 
     schema = f"key {_KEY}, turn long, role string, text string"
-    fragments = map_stream(parts.join(seams, "key"), decode, schema)
+    fragments = map_stream(bounded, decode, schema)
     whole = F.array_join(F.sort_array(F.collect_list(F.struct("key", "text")))["text"], "\n")
     return fragments.groupBy(F.col("key.conv_id").alias("conv_id"), "turn", "role").agg(
         F.btrim(whole, F.lit("\n")).alias("text")
