@@ -1,19 +1,27 @@
-"""From raw documents to a plan of packed training sequences.
+"""From raw documents to packed training sequences.
 
 Each stage gets all that the one before it kept, read back from Parquet in the shared folder, so a
 lost executor never costs more than a part of one stage. All stages but the last return the columns
 that they were given, extra ones included. An empty table stays empty throughout.
 """
 
+import argparse
+from collections.abc import Callable
+from functools import partial
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gustline.llm.corpus import read_table
+from gustline.llm.packing import assemble_sequences, pack_pieces
 from gustline.llm.quality import drop_low_quality, plan_cascade
-from gustline.llm.queries import packing_plan, toxicity_model
+from gustline.llm.queries import SEQUENCE_TOKENS, packing_plan, toxicity_model, training_pieces
 from gustline.llm.simhash import drop_near_duplicates
 from gustline.llm.substring_dedup import remove_repeated_passages
 from gustline.llm.toxicity import drop_toxic
+from gustline.session import build_session
+from gustline.sources.files import Location
 from gustline.sources.scratch import stored
 
 
@@ -59,3 +67,45 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         rows = stored(stage(spark, rows, sf_dir), name)
     return rows
+
+
+def export(spark: SparkSession, sf_dir: str, output_dir: str) -> DataFrame:
+    """Write what a trainer reads, and return how many documents each cleaning stage left.
+
+    Under ``output_dir``, each cleaning stage gets a table of the documents that it kept, and
+    ``sequences`` holds the packed token ids. Run again after an interruption, it takes up the
+    tables that were finished and goes on from there; a changed corpus needs a new folder.
+    """
+
+    def finished(name: str, compute: Callable[[], DataFrame]) -> DataFrame:
+        """The stage's table. An unfinished attempt stays as it is, and the next one goes beside."""
+        for attempt in count(1):
+            table = Location(spark, output_dir) / (name if attempt == 1 else f"{name}-{attempt}")
+            if not table.exists():
+                compute().write.parquet(table.path, compression="zstd")
+            elif not (table / "_SUCCESS").exists():
+                continue
+            return spark.read.parquet(table.path)
+
+    docs = read_table(spark, sf_dir, "documents")
+    left = [("input", docs.count())]
+    for name, stage in STAGES[:-1]:
+        docs = finished(name, partial(stage, spark, docs, sf_dir))
+        left.append((name, docs.count()))
+    pieces = training_pieces(docs)
+    finished("sequences", lambda: assemble_sequences(pack_pieces(pieces, SEQUENCE_TOKENS)))
+    return spark.createDataFrame(left, "stage string, n_documents long")
+
+
+def main() -> None:
+    """Run :func:`export` from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
+    parser.add_argument("corpus_dir", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output_dir", help="folder for the cleaned documents and the sequences")
+    arguments = parser.parse_args()
+    export(build_session(arguments.local), arguments.corpus_dir, arguments.output_dir).show()
+
+
+if __name__ == "__main__":
+    main()

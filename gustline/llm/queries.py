@@ -86,11 +86,16 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary.withColumnsRenamed({"n_phrases": "n_base", "phrase_labels": "base_labels"})
 
 
+def training_pieces(docs: DataFrame) -> DataFrame:
+    """The documents' byte-level token ids, in pieces that fit a training sequence."""
+    tokenizer = ByteLevelTokenizer(tokenizer_file("byte_bpe_50k.json"))
+    return cut_into_pieces(docs, tokenizer, SEQUENCE_TOKENS, END_ID)
+
+
 def packing_plan(docs: DataFrame) -> DataFrame:
     """Where each piece of the documents goes, with a checksum in place of its ids."""
-    tokenizer = ByteLevelTokenizer(tokenizer_file("byte_bpe_50k.json"))
-    pieces = cut_into_pieces(docs, tokenizer, SEQUENCE_TOKENS, END_ID)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    pieces = training_pieces(docs).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return pack_pieces(pieces, SEQUENCE_TOKENS)
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -254,7 +254,5 @@ def remove_repeated_passages(
             return F.when(F.col("text").isNotNull(), result["text"]).alias(name)
         return F.col(f"_{number}").alias(name)
 
-    return marked.select(
-        *(restored(*column) for column in enumerate(docs.columns) if column[1].lower() not in added),
-        *(result[name].alias(name) for name in added),
-    )
+    kept = [restored(at, name) for at, name in enumerate(docs.columns) if name.lower() not in added]
+    return marked.select(*kept, *(result[name].alias(name) for name in added))

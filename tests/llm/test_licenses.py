@@ -43,7 +43,9 @@ def test_labels_of_usual_notices(spark):
         "This work is licensed under the GNU General Public License, version 3.": "gpl,gpl-3",
         "# Redistribution and use in source or binary forms, with or\n# without modification, are "
         "permitted provided that the following\n# conditions are met": "bsd",
-        "GNU Lesser General Public License. (c) Nobody, ALL RIGHTS RESERVED": "all-rights-reserved,lgpl",
+        "GNU Lesser General Public License. (c) Nobody, ALL RIGHTS RESERVED": (
+            "all-rights-reserved,lgpl"
+        ),
         "Licensed under CC BY-NC 4.0.": "cc-by-nc",
         "the license under which MIT was released": "",
     }

@@ -1,10 +1,21 @@
 import re
 
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from gustline.llm.corpus import tokenizer_file
 from gustline.sources.scratch import stored
-from tests.llm.support import ODD_TEXTS, bag, corpus_folder, documents, prose, with_clashes
+from tests.llm.support import (
+    DOCUMENTS,
+    ODD_TEXTS,
+    bag,
+    corpus_folder,
+    documents,
+    prose,
+    with_clashes,
+)
 from tests.support import plan_of
 
 LABELS = "doc_id long, toxic int"
@@ -55,3 +66,36 @@ def test_an_empty_corpus_gives_an_empty_plan(spark, tmp_path):
     tables = {"documents": documents(spark, []), "labels": spark.createDataFrame([], LABELS)}
     plan = corpus_pipeline.run(spark, corpus_folder(tmp_path, **tables))
     assert plan.count() == 0 and plan.columns[-2:] == ["sequence_id", "offset"]
+
+
+def test_an_interrupted_export_resumes_and_packs_rows_with_nulls_in_any_column(
+    spark, tmp_path, monkeypatch
+):
+    sound = [(n, prose(n, 60 + 400 * n), "en", "test", 1) for n in range(5)]
+    rows = [(*row[:at], None, *row[at + 1 :]) for at, row in enumerate(sound)]
+    docs = spark.createDataFrame([*rows, rows[2], (None,) * 5], DOCUMENTS)
+    labels = spark.createDataFrame([(None, 1), (2, None), (3, 0)], LABELS)
+    folder, output = corpus_folder(tmp_path, documents=docs, labels=labels), tmp_path / "output"
+    stages = corpus_pipeline.STAGES
+
+    def failing(spark, docs, sf_dir):
+        return docs.selectExpr("assert_true(doc_id < 0, 'interrupted') IS NULL AS never")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [*stages[:2], *[("near_dedup", failing)] * 2])
+    with pytest.raises(Exception, match="interrupted"):
+        corpus_pipeline.export(spark, folder, str(output))
+    not_again = [(name, failing) for name, _ in stages[:2]]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [*not_again, *stages[2:]])
+    left = corpus_pipeline.export(spark, folder, str(output))
+    assert [row.n_documents for row in left.collect()] == [7, 7, 5, 4, 4]
+
+    tokenizer = Tokenizer.from_file(str(tokenizer_file("byte_bpe_50k.json")))
+    expected = []
+    for doc_id, text, *_ in (row for row in rows if row[1]):
+        ids = [*tokenizer.encode(text, add_special_tokens=False).ids, 2]
+        expected += [(doc_id, ids[max(end - 1024, 0) : end]) for end in range(len(ids), 0, -1024)]
+    assert bag(expected) == bag(
+        (one.doc_id, np.frombuffer(sequence.ids, "<u4")[one.offset :][: one.length].tolist())
+        for sequence in spark.read.parquet(str(output / "sequences")).collect()
+        for one in sequence.segments
+    )
