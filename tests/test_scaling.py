@@ -96,13 +96,18 @@ def steps(spark, monkeypatch):
 
 @pytest.mark.parametrize(
     "name, table, n_scans",
-    [("feed_health", "requests", 1), ("hourly_report", "readings", 1), ("station_report", "readings", 4)],
+    [
+        ("feed_health", "requests", 1),
+        ("hourly_report", "readings", 1),
+        ("station_report", "readings", 4),
+        ("correction_audit", "readings", 1),
+    ],
 )
 def test_a_job_scans_its_input_no_more_often_than_it_must(
     spark, samples, steps, name, table, n_scans
 ):
     QUERIES[name](spark, str(samples / "sf0.001")).checkpoint()
-    assert "".join(steps).count(f"{table}.parquet") == n_scans
+    assert "".join(steps).count(f"/{table}.parquet") == n_scans
 
 
 def lone_station(spark):
@@ -148,14 +153,14 @@ def test_one_station_is_shared_among_all_tasks(sixteen_tasks, operator):
     assert_shared(sizes)
 
 
-def test_one_date_of_one_station_is_written_by_many_tasks(sixteen_tasks, tmp_path):
+@pytest.mark.parametrize("n_stored", [0, 1])
+def test_one_date_of_one_station_is_written_by_many_tasks(sixteen_tasks, tmp_path, n_stored):
     one_date = F.timestamp_seconds(F.col("ingest_seq") / 10**10)
-    backlog = lone_station(sixteen_tasks).filter("ingest_seq < 8e14").withColumn(
-        "dateutc", one_date
-    )
+    early = lone_station(sixteen_tasks).filter("ingest_seq < 8e14")
+    backlog = early.withColumn("dateutc", one_date)
     sixteen_tasks.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
-    table = write_readings(backlog.filter("ingest_seq = 0"), str(tmp_path))
-    table.merge(backlog)
+    write_readings(backlog.limit(n_stored), str(tmp_path))
+    table = write_readings(backlog, str(tmp_path))
     assert table.read().count() == 80_000 and len(data_files(tmp_path)) > 8
 
 
@@ -164,9 +169,8 @@ def fleet(spark, size):
 
 
 def around_a_hub(spark, size):
-    return fleet(spark, size).filter("id > 0").select(
-        "station_id", F.lit("0").alias("neighbour_id")
-    )
+    spokes = fleet(spark, size).filter("id > 0")
+    return spokes.select("station_id", F.lit("0").alias("neighbour_id"))
 
 
 def test_a_hub_is_shared_among_all_tasks_and_a_wrong_clock_adds_no_rows(sixteen_tasks):

@@ -11,6 +11,7 @@ from gustline.operators.rollups import occupied_hours
 from gustline.schema import DOUBLE, INT
 from gustline.sources import compaction
 from gustline.sources.dated_table import DatedTable
+from gustline.sources.files import Location
 from gustline.sources.readings_table import (
     ReadingsTable,
     merge_readings,
@@ -279,3 +280,11 @@ def test_scratch_space_lies_in_the_shared_folder_which_a_cluster_must_name(spark
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_a_folder_lists_its_names_as_they_are(spark, tmp_path):
+    folder, names = Location(spark, str(tmp_path)), ["_mark", "a, b", "c%20d", "é=1"]
+    assert folder.names() == (folder / "absent").names() == []
+    for name in names:
+        (tmp_path / name).touch()
+    assert folder.names() == names and (folder / "a, b").names() == ["a, b"]
