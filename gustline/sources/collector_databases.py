@@ -32,7 +32,10 @@ def read_collector_databases(
 
     # These functions are nested so that they travel with the job; executors need no library.
     def select(uri: str, columns: str, condition: str = "true") -> list[tuple]:
-        read_only = f"file:{urlparse(uri).path}?mode=ro&immutable=1"
+        address = urlparse(uri)
+        if address.scheme != "file":
+            raise ValueError(f"SQLite can open only mounted files, not {uri}")
+        read_only = f"file:{address.path}?mode=ro&immutable=1"
         with closing(sqlite3.connect(read_only, uri=True)) as database:
             database.text_factory = lambda raw: raw.decode(errors="replace")
             tables = database.execute(_FIND_READINGS).fetchall()
