@@ -1,68 +1,90 @@
 """Scoring of documents by a language model that is trained on the corpus itself.
 
-A text's tokens are its words, with A to Z lower-cased, and then one end token. The most frequent
-words are outcomes of the maximum-entropy model on their own. Rarer ones share an outcome with the
-words that end alike, and divide its probability by their add-one counts, in which an unknown word
-has its place too. So the model has a bounded size, while the counts cover the whole vocabulary and
-stay in a table.
+A text's tokens are its words, with A to Z lower-cased, and then one end token. Every token seen in
+training has an id of its own, by which the maximum-entropy model predicts it and knows it as
+history. One more id stands for all that were never seen. The vocabulary stays in a table: its most
+frequent words are broadcast to save work, and the others are looked up by a join.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gustline.llm.batches import Columns, lists, map_stream, share, texts_of
+from gustline.llm.batches import Columns, lists, map_stream, share, structs, texts_of
+from gustline.llm.class_tree import run_of
 from gustline.llm.maxent import Maxent, MaxentSettings, Tokens
-from gustline.llm.words import Words, bounds_of
-from gustline.sources.scratch import stored
+from gustline.llm.words import Words, bounds_of, flatten, ranges, unflatten
+from gustline.sources.scratch import set_aside, stored
 
 # No word is empty, so the empty string can stand for the end of a text.
 END = b""
 
+# How much of its end places a word among the classes, and how much is a feature beside the word.
 _ENDING_BYTES = 3
+_ENDING_FEATURE_BYTES = 2
 _MAX_COMMON_WORD_BYTES = 64
 _BATCH_BYTES = 2**21
 _ROWS_PER_BLOCK = 1024
 _TOKENS_PER_COPY = 20_000_000
 _COPIES_PER_MEAN = 500
+# A monotonically increasing id has the partition above these bits, and the row within them.
+_ROW_BITS = 33
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 @dataclass(frozen=True)
-class Vocabulary:
-    """The bounded part of the vocabulary, which every task holds."""
-
-    # The most frequent words, most frequent first, and their counts.
-    common: pa.Array
-    counts: np.ndarray
-    # How many of them are outcomes on their own, and how many are told apart as history.
-    n_own: int
-    n_contexts: int
-    endings: pa.Array
-    # The add-one count of each outcome: own words, then endings, then all the rest.
+class IdRuns:
+    """Runs of ids with the same ending and add-one count. The last is just the unknown word."""
+
+    sizes: np.ndarray
+    endings: np.ndarray
     masses: np.ndarray
 
-    def tokens(self, words: Words) -> Tokens:
-        """The words as the maximum-entropy model sees them."""
-        rank = _index(words.distinct, self.common[: self.n_contexts])
-        ending = _index(pc.binary_slice(words.distinct, -_ENDING_BYTES), self.endings)
-        outcomes = np.where(rank < self.n_own, rank, self.n_own + ending)
-        contexts = np.where(rank < self.n_contexts, rank, self.n_contexts + ending)
-        return Tokens(outcomes[words.codes], contexts[words.codes], words.places)
+    @property
+    def unknown(self) -> int:
+        """The id of all words that were never seen, which follows those of the others."""
+        return int(self.sizes.sum()) - 1
+
+    def of(self, ids: np.ndarray) -> np.ndarray:
+        """The run that each id lies in."""
+        return run_of(bounds_of(self.sizes), ids)
+
+    def tokens(self, encoded: pa.RecordBatch) -> Tokens:
+        """Encoded texts as the maximum-entropy model sees them, with the rare words filled in."""
+        data, byte_bounds = flatten(encoded["ids"])
+        packed = np.frombuffer(data, np.min_scalar_type(self.unknown))
+        ids, bounds = packed.astype(np.int64), byte_bounds // packed.itemsize
+        n_rare = pc.list_value_length(encoded["rare"]).fill_null(0).to_numpy()
+        rare_places, rare_ids = (part.to_numpy() for part in encoded["rare"].flatten().flatten())
+        ids[np.repeat(bounds[:-1], n_rare) + rare_places] = rare_ids
+        places = ranges(np.zeros(len(encoded), np.int64), np.diff(bounds))
+        return Tokens(ids, self.endings[self.of(ids)], places)
+
+
+@dataclass(frozen=True)
+class Vocabulary:
+    """``words`` has the ``id`` and ``count`` of every training ``word``, as UTF-8 bytes."""
+
+    words: DataFrame
+    # The most frequent words and their ids, which every task holds.
+    common: pa.Table
+    runs: IdRuns
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``counts`` has the ``count`` of every training ``word``, as UTF-8 bytes."""
+    """What was learnt from ``n_tokens`` tokens."""
 
-    counts: DataFrame
     n_tokens: int
-    n_distinct: int
     vocabulary: Vocabulary
     maxent: Maxent
 
@@ -90,111 +112,174 @@ def count_tokens(docs: DataFrame) -> DataFrame:
             words = _ended_words(batch["text"])
             yield {"word": words.distinct, "count": np.bincount(words.codes)}
 
-    partial = map_stream(texts_of(docs), count, "word binary, count long", max_bytes=_BATCH_BYTES)
-    return partial.groupBy("word").agg(F.sum("count").alias("count"))
+    parts = map_stream(texts_of(docs), count, "word binary, count long", max_bytes=_BATCH_BYTES)
+    return parts.groupBy("word").agg(F.sum("count").alias("count"))
 
 
-def _commonest(counts: DataFrame, n_words: int) -> pa.Table:
-    """At most ``n_words`` rows, by falling count. Words of equal count are all in or all out.
+def _commonest(words: DataFrame, n_words: int) -> pa.Table:
+    """At most ``n_words`` words with their ids. Words of equal count are all in or all out.
 
     A histogram gives the least count that is in, so no task has to merge the top lists of all.
     """
-    short = counts.filter(F.length("word") <= _MAX_COMMON_WORD_BYTES)
+    short = words.filter(F.length("word") <= _MAX_COMMON_WORD_BYTES)
     histogram = short.groupBy("count").agg(F.count("*").alias("n_words"))
     top = histogram.orderBy(F.desc("count")).limit(n_words).toArrow()
     admitted = top["count"].to_numpy()[np.cumsum(top["n_words"].to_numpy()) <= n_words]
     least = int(admitted.min(initial=np.iinfo(np.int64).max))
-    words = short.filter(F.col("count") >= least).toArrow()
-    return words.sort_by([("count", "descending"), ("word", "ascending")])
-
-
-def _choose_vocabulary(
-    counts: DataFrame, total_mass: int, n_outcomes: int, n_contexts: int, n_common: int
-) -> Vocabulary:
-    common = _commonest(counts, n_common)
-    n_contexts = min(n_contexts, len(common))
-    own = common[: min(n_outcomes // 2, n_contexts)]
-    endings = (
-        counts.join(F.broadcast(counts.sparkSession.createDataFrame(own)), "word", "anti")
-        .groupBy(F.substring("word", -_ENDING_BYTES, _ENDING_BYTES).alias("ending"))
-        .agg(F.sum(F.col("count") + 1).alias("mass"))
-        .orderBy(F.desc("mass"), "ending")
-        .limit(n_outcomes - len(own) - 1)
+    return short.filter(F.col("count") >= least).select("word", "id").toArrow()
+
+
+def _number_words(counts: DataFrame, n_common: int) -> Vocabulary:
+    """Give all words consecutive ids. Those that end alike are neighbours, and so share classes."""
+    backwards = F.concat(*(F.substring("word", -1 - back, 1) for back in range(_ENDING_BYTES)))
+    ordered = counts.withColumn("ending", backwards).orderBy("ending", F.desc("count"), "word")
+    placed = stored(ordered.withColumn("place", F.monotonically_increasing_id()), "vocabulary")
+    partition = F.shiftright("place", _ROW_BITS).alias("partition")
+    runs = (
+        placed.groupBy(partition, "ending", "count")
+        .agg(F.min("place").alias("place"), F.count("*").alias("size"))
         .toArrow()
+        .sort_by("place")
     )
-    own_masses, shared_masses = own["count"].to_numpy() + 1, endings["mass"].to_numpy()
-    rest = total_mass - own_masses.sum() - shared_masses.sum()
-    return Vocabulary(
-        common=common["word"].combine_chunks(),
-        counts=common["count"].to_numpy(),
-        n_own=len(own),
-        n_contexts=n_contexts,
-        endings=endings["ending"].combine_chunks(),
-        masses=np.concatenate([own_masses, np.append(shared_masses, rest) + 1]),
+    masses = np.append(runs["count"].to_numpy() + 1, 1)
+    short = pc.binary_slice(runs["ending"].combine_chunks(), 0, _ENDING_FEATURE_BYTES)
+    endings = np.append(short.dictionary_encode().indices.to_numpy() + 1, 0)
+    sizes = np.append(runs["size"].to_numpy(), 1)
+    partitions, firsts = np.unique(runs["partition"].to_numpy(), return_index=True)
+    shifts = bounds_of(sizes)[firsts] - runs["place"].to_numpy()[firsts]
+    moves = placed.sparkSession.createDataFrame(pa.table({"partition": partitions, "by": shifts}))
+    words = (
+        placed.select("*", partition)
+        .join(F.broadcast(moves), "partition")
+        .select("word", (F.col("place") + F.col("by")).alias("id"), "count")
     )
+    return Vocabulary(words, _commonest(words, n_common), IdRuns(sizes, endings, masses))
+
 
+def _encode_common_words(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """A row of packed ``ids`` for each text, and one for each rare word of a batch with its uses.
+
+    Rare words stand in ``ids`` as unknown ones.
+    """
+    shared, unknown = share(texts.sparkSession, vocabulary.common), vocabulary.runs.unknown
 
-def _mean_changes(texts: DataFrame, vocabulary: Vocabulary, maxent: Maxent) -> pa.Table:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        common = shared.value["word"].combine_chunks()
+        common_ids = np.append(shared.value["id"].to_numpy(), unknown)
+        for batch in batches:
+            words = _ended_words(batch["text"])
+            ids = common_ids[_index(words.distinct, common)][words.codes]
+            packed = ids.astype(np.min_scalar_type(unknown))
+            yield {
+                "row_id": batch["row_id"],
+                "doc_id": batch["doc_id"],
+                "ids": unflatten(packed, words.bounds * packed.itemsize),
+            }
+            rare = np.flatnonzero(ids == unknown)
+            rare = rare[np.argsort(words.codes[rare], kind="stable")]
+            codes, times = np.unique(words.codes[rare], return_counts=True)
+            users = batch["row_id"].take(words.owners[rare])
+            yield {
+                "word": words.distinct.take(codes),
+                "uses": lists(structs(row_id=users, place=words.places[rare]), bounds_of(times)),
+            }
+
+    schema = """row_id long, doc_id long, ids binary, word binary,
+        uses array<struct<row_id: long, place: int>>"""
+    numbered = texts.withColumn("row_id", F.monotonically_increasing_id())
+    return map_stream(numbered, encode, schema, max_bytes=_BATCH_BYTES)
+
+
+def _with_rare_words(begun: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Each text's ``doc_id`` and ``ids``, with the place and id of its known ``rare`` words."""
+    found = (
+        begun.select("word", "uses")
+        .join(vocabulary.words, "word")
+        .select("id", F.inline("uses"))
+        .repartition("row_id")
+        .groupBy("row_id")
+        .agg(F.collect_list(F.struct("place", "id")).alias("rare"))
+    )
+    texts = begun.filter(F.col("row_id").isNotNull())
+    return texts.join(found, "row_id", "left").select("doc_id", "ids", "rare")
+
+
+def _mean_changes(encoded: DataFrame, runs: IdRuns, maxent: Maxent) -> pa.Table:
     """Let each partition train its own copy of the model, and average what they change.
 
     A row of weights is averaged by how often each copy used it (after McDonald et al.,
-    "Distributed Training Strategies for the Structured Perceptron", 2010).
+    "Distributed Training Strategies for the Structured Perceptron", 2010). Each copy is slowed by
+    the whole of ``prior_uses``, which would drown a rare word whose uses are spread over many. So
+    the mean is scaled to the pace that they would have had with one prior between them.
     """
-    shared = share(texts.sparkSession, (vocabulary, maxent))
-    shape = maxent.factors.shape
+    shared = share(encoded.sparkSession, (runs, maxent))
+    shape = (_ROWS_PER_BLOCK, maxent.settings.width)
     schema = "block int, uses binary, change binary"
 
-    def blocks(uses: np.ndarray, change: np.ndarray) -> Iterator[Columns]:
-        for block in np.unique(np.flatnonzero(uses) // _ROWS_PER_BLOCK):
-            rows = slice(block * _ROWS_PER_BLOCK, (block + 1) * _ROWS_PER_BLOCK)
-            used = change[rows][uses[rows] > 0].astype(np.float16)
-            yield {"block": [block], "uses": [uses[rows].tobytes()], "change": [used.tobytes()]}
+    def packed(block: int, uses: np.ndarray, change: np.ndarray) -> Columns:
+        used = change[uses > 0].astype(np.float16)
+        return {"block": [block], "uses": [uses.tobytes()], "change": [used.tobytes()]}
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         known, start = shared.value
         model = start.trainable_copy()
         random = np.random.default_rng(TaskContext.get().partitionId())
         for batch in batches:
-            model.learn(known.tokens(_ended_words(batch["text"])), random)
-        model.factors /= start.factors
-        return blocks(model.uses - start.uses, np.log(model.factors, out=model.factors))
+            model.learn(known.tokens(batch), random)
+        uses = model.uses - start.uses
+        for block in np.unique(np.flatnonzero(uses) // _ROWS_PER_BLOCK):
+            rows = slice(block * _ROWS_PER_BLOCK, (block + 1) * _ROWS_PER_BLOCK)
+            yield packed(block, uses[rows], np.log(model.factors[rows]) - start.weights[rows])
 
-    def average(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        total, most = np.zeros((2, shape[0]), np.int64)
-        weighted = np.zeros(shape, np.float32)
+    def average(batches: Iterator[pa.RecordBatch], prior: float) -> Iterator[Columns]:
+        sums = defaultdict(lambda: (*np.zeros((3, shape[0]), int), np.zeros(shape, np.float32)))
         for batch in batches:
-            for rows, uses, change in _unpacked(batch):
+            for block, rows, uses, change in _unpacked(batch):
+                n_copies, total, most, weighted = sums[block]
+                n_copies[rows] += 1
                 total[rows] += uses
                 most[rows] = np.maximum(most[rows], uses)
                 weighted[rows] += change * uses[:, None]
-        used = np.flatnonzero(total)
-        weighted[used] /= total[used, None]
-        return blocks(most, weighted)
+        for block, (n_copies, total, most, weighted) in sums.items():
+            total = np.maximum(total, 1)
+            scale = np.sqrt((n_copies * prior + total) / (prior + total)) / total
+            yield packed(block, most, weighted * scale[:, None])
 
-    changes = map_stream(texts, train, schema)
+    changes = map_stream(encoded, train, schema, sized_by="ids")
     # Averaging in two steps keeps a task's share bounded, however many copies there are.
-    for team in (F.floor(F.spark_partition_id() / _COPIES_PER_MEAN), F.lit(0)):
+    teams = (F.floor(F.spark_partition_id() / _COPIES_PER_MEAN), F.lit(0))
+    for team, prior in zip(teams, (maxent.settings.prior_uses, 0)):
         dealt = changes.withColumn("team", team).repartition("block", "team")
-        changes = map_stream(dealt, average, schema, sized_by=None)
+        changes = map_stream(dealt, partial(average, prior=prior), schema, sized_by=None)
     means = changes.toArrow()
     shared.destroy()
     return means
 
 
-def _unpacked(blocks: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """The used rows of each block, how often they were used, and their change."""
+def _unpacked(blocks: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """Each block, its used rows, how often they were used, and their change."""
     for block in blocks.to_pylist():
         uses = np.frombuffer(block["uses"], np.int64)
         used = np.flatnonzero(uses)
         change = np.frombuffer(block["change"], np.float16).reshape(len(used), -1)
-        yield block["block"] * _ROWS_PER_BLOCK + used, uses[used], change
+        yield block["block"], used, uses[used], change
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark free a step's shuffle files when it ends, not at some later garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
 def fit_language_model(
     docs: DataFrame,
     settings: MaxentSettings = MaxentSettings(),
     n_updates: int = 2,
-    n_contexts: int = 2048,
     n_common: int = 2**18,
 ) -> LanguageModel:
     """Count all tokens of the documents, and train on every one of them once.
@@ -202,62 +287,30 @@ def fit_language_model(
     The documents are dealt into ``n_updates`` shares. Each task trains on its part of a share, and
     the mean change is applied before the next. The weights therefore depend slightly on how the
     input is partitioned; the counts do not. At most ``n_common`` words of at most 64 bytes are
-    broadcast, of which the first ``n_contexts`` are told apart in a token's history.
+    broadcast, which spares them a join; the model treats all other words just the same.
 
     A null text counts as an empty one, and a repeated row each time. Without documents, the model
     gives every text the probability 1.
     """
-    counts = stored(count_tokens(docs), "token-counts")
-    n_tokens, n_distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    vocabulary = _choose_vocabulary(
-        counts, n_tokens + n_distinct, settings.width**2, n_contexts, n_common
-    )
-    maxent = Maxent(vocabulary.masses, settings)
-    cores = docs.sparkSession.sparkContext.defaultParallelism
+    spark = docs.sparkSession
+    with _releasing_shuffles(spark), set_aside(count_tokens(docs), "token-counts") as counts:
+        vocabulary = _number_words(counts, n_common)
+    runs = vocabulary.runs
+    n_tokens = int((runs.masses - 1) @ runs.sizes)
+    maxent = Maxent(runs.masses, settings, runs.sizes)
+    cores = spark.sparkContext.defaultParallelism
     n_copies = cores * (n_tokens // (n_updates * cores * _TOKENS_PER_COPY) + 1)
     for update in range(n_updates):
         texts = texts_of(docs).filter(F.pmod(F.xxhash64("doc_id"), F.lit(n_updates)) == update)
-        for batch in _mean_changes(texts.coalesce(n_copies), vocabulary, maxent).to_batches():
-            for rows, uses, change in _unpacked(batch):
-                maxent.uses[rows] += uses
-                maxent.factors[rows] *= np.exp(change, dtype=np.float32)
-    return LanguageModel(counts, n_tokens, n_distinct, vocabulary, maxent)
-
-
-def _score_common_words(texts: DataFrame, model: LanguageModel) -> DataFrame:
-    """A row of sums for each text, and one for each rare word of a batch with its users."""
-    shared = share(texts.sparkSession, (model.vocabulary, model.maxent))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        vocabulary, maxent = shared.value
-        counts, log_masses = np.append(vocabulary.counts, 0), np.log10(vocabulary.masses)
-        for batch in batches:
-            words = _ended_words(batch["text"])
-            tokens = vocabulary.tokens(words)
-            log_shares = maxent.log10_probabilities(tokens) - log_masses[tokens.outcomes]
-            count = counts[_index(words.distinct, vocabulary.common)]
-            is_rare = (count == 0)[words.codes]
-            yield {
-                "row_id": batch["row_id"],
-                "doc_id": batch["doc_id"],
-                "n_tokens": words.counts,
-                "n_known": words.total(~is_rare),
-                "log_counts": np.bincount(words.owners, np.log10(count + 1)[words.codes]),
-                "log_shares": np.bincount(words.owners, log_shares),
-            }
-            rare, users = np.divmod(
-                np.sort(words.codes[is_rare] * len(batch) + words.owners[is_rare]), len(batch)
-            )
-            codes, times = np.unique(rare, return_counts=True)
-            yield {
-                "word": words.distinct.take(codes),
-                "users": lists(batch["row_id"].take(users), bounds_of(times)),
-            }
-
-    schema = """row_id long, doc_id long, n_tokens long, n_known long, log_counts double,
-        log_shares double, word binary, users array<long>"""
-    numbered = texts.withColumn("row_id", F.monotonically_increasing_id())
-    return stored(map_stream(numbered, score, schema, max_bytes=_BATCH_BYTES), "token-scores")
+        common = _encode_common_words(texts, vocabulary)
+        with _releasing_shuffles(spark), set_aside(common, "token-ids") as begun:
+            encoded = _with_rare_words(begun, vocabulary).coalesce(n_copies)
+            for batch in _mean_changes(encoded, runs, maxent).to_batches():
+                for block, used, uses, change in _unpacked(batch):
+                    rows = block * _ROWS_PER_BLOCK + used
+                    maxent.uses[rows] += uses
+                    maxent.weights[rows] += change
+    return LanguageModel(n_tokens, vocabulary, maxent)
 
 
 def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -270,31 +323,24 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     its end token, and a long one is scored to its end. Other columns are ignored, and an empty
     table gives an empty one.
     """
-    partial = _score_common_words(texts_of(docs), model)
-    of_rare_words = (
-        partial.select("word", "users")
-        .join(model.counts, "word")
-        .select(
-            F.explode("users").alias("row_id"),
-            F.lit(1).cast("long").alias("n_known"),
-            F.log10(F.col("count") + 1).alias("log_counts"),
-        )
-    )
-    sums = ("n_tokens", "n_known", "log_counts", "log_shares")
-    totals = (
-        partial.filter(F.col("row_id").isNotNull())
-        .select("row_id", "doc_id", *sums)
-        .unionByName(of_rare_words, allowMissingColumns=True)
-        .groupBy("row_id")
-        .agg(F.max("doc_id").alias("doc_id"), *(F.sum(name).alias(name) for name in sums))
-    )
-    log_total = float(np.log10(model.n_tokens + model.n_distinct + 1))
-    score = F.least(F.col("log_counts") + F.col("log_shares"), F.lit(0.0))
-    return totals.select(
-        "doc_id",
-        "n_tokens",
-        "n_known",
-        (F.col("log_counts") - F.col("n_tokens") * log_total).alias("base_score"),
-        score.alias("score"),
-        F.pow(10.0, -score / F.col("n_tokens")).alias("perplexity"),
-    )
+    vocabulary = model.vocabulary
+    shared = share(docs.sparkSession, (vocabulary.runs, model.maxent))
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        runs, maxent = shared.value
+        unigram = np.log10(runs.masses / (runs.masses @ runs.sizes))
+        for batch in batches:
+            tokens = runs.tokens(batch)
+            starts = np.flatnonzero(tokens.places == 0)
+            yield {
+                "doc_id": batch["doc_id"],
+                "n_tokens": np.diff(starts, append=len(tokens.places)),
+                "n_known": np.add.reduceat(tokens.outcomes != runs.unknown, starts),
+                "base_score": np.add.reduceat(unigram[runs.of(tokens.outcomes)], starts),
+                "score": np.minimum(np.add.reduceat(maxent.log10_probabilities(tokens), starts), 0),
+            }
+
+    begun = stored(_encode_common_words(texts_of(docs), vocabulary), "token-ids")
+    schema = "doc_id long, n_tokens long, n_known long, base_score double, score double"
+    scores = map_stream(_with_rare_words(begun, vocabulary), score, schema, sized_by="ids")
+    return scores.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))

@@ -1,87 +1,104 @@
 """A maximum-entropy model of the next token, with hashed features and a class-factored softmax.
 
-An outcome is predicted in two steps, its class and then its place in the class, so a token costs
-two short softmaxes instead of one long one (Goodman, "Classes for Fast Maximum Entropy Training",
-2001). Every feature of the history is hashed to a row of weights, which holds one weight for each
-class or, when hashed together with a class, for each of its members (Mikolov et al., "Strategies
-for Training Large Scale Neural Network Language Models", 2011).
+An outcome is predicted in steps, from its widest class down to its place in the narrowest, so a
+token costs a few short softmaxes instead of one long one (Goodman, "Classes for Fast Maximum
+Entropy Training", 2001). Every feature of the history is hashed together with a class to a row of
+weights, which holds one weight for each of its members (Mikolov et al., "Strategies for Training
+Large Scale Neural Network Language Models", 2011).
 """
 
 from collections.abc import Iterator
 from copy import copy
 from dataclasses import dataclass
+from functools import cached_property
+from math import isqrt
 from typing import NamedTuple, Self
 
 import numpy as np
 
+from gustline.llm.class_tree import ClassTree
 from gustline.llm.words import mix
 
 # Keeps the product of a token's factors well within single precision.
 _MAX_LOG_ODDS = 36.0
 
+_MIN_ROWS = 2**17
+_ROWS_PER_ROOT_OF_MASS = 32
+
 
 @dataclass(frozen=True)
 class MaxentSettings:
     """The shape of the model and the pace of its training."""
 
-    # There are this many classes, of this many outcomes each.
+    # A class has at most this many members, which are outcomes or narrower classes.
     width: int = 32
     # How far back the tokens of each feature lie: a bigram, a trigram and a skip bigram.
     features: tuple[tuple[int, ...], ...] = ((1,), (1, 2), (2,))
-    rows_per_feature: int = 2**16
+    # Unless given, it grows with the square root of the number of training tokens.
+    rows_per_feature: int | None = None
     learning_rate: float = 1.5
     # A row learns as slowly as if it had been used this often, so that rare contexts count little.
     prior_uses: float = 50.0
     step_tokens: int = 2048
 
     @property
-    def n_rows(self) -> int:
-        """The number of rows in the table of weights."""
-        return len(self.features) * self.rows_per_feature
+    def n_features(self) -> int:
+        """The ``features``, and the last token's ending for when that token is too rare."""
+        return len(self.features) + 1
 
 
 class Tokens(NamedTuple):
-    """Texts laid end to end: how each token is predicted, how it counts as history, its place."""
+    """Texts laid end to end: each token, a number for its ending, and its place in its text."""
 
     outcomes: np.ndarray
-    contexts: np.ndarray
+    endings: np.ndarray
     places: np.ndarray
 
 
 class Maxent:
     """The weights, and how often each of their rows has been trained.
 
-    Weights are held as ``factors``, their exponentials, so that a softmax needs only products.
+    The ``weights`` travel in half precision. Prediction and training work on ``factors``, their
+    exponentials, so that a softmax needs only products.
     With all weights at zero, outcomes are predicted in proportion to the given masses.
+    With ``sizes``, each mass stands for that many outcomes in a row.
     """
 
-    def __init__(self, masses: np.ndarray, settings: MaxentSettings):
+    def __init__(
+        self, masses: np.ndarray, settings: MaxentSettings, sizes: np.ndarray | None = None
+    ):
+        sizes = np.ones(len(masses), np.int64) if sizes is None else sizes
+        grown = _ROWS_PER_ROOT_OF_MASS * isqrt(int((masses * sizes).sum()))
         self.settings = settings
-        grid = np.zeros(settings.width**2)
-        grid[: len(masses)] = masses
-        grid = grid.reshape(settings.width, settings.width)
-        of_class = grid.sum(axis=1, keepdims=True)
-        # Row 0 has the prior of the classes, row 1 + c that of the members of class c.
-        priors = np.vstack([of_class.T / of_class.sum(), grid / np.maximum(of_class, 1)])
-        self._priors = priors.astype(np.float32)
-        self.factors = np.ones((settings.n_rows, settings.width), np.float32)
-        self.uses = np.zeros(settings.n_rows, np.int64)
+        self.rows_per_feature = settings.rows_per_feature or max(_MIN_ROWS, grown)
+        self._tree = ClassTree(masses, sizes, settings.width)
+        n_rows = settings.n_features * self.rows_per_feature
+        self.weights = np.zeros((n_rows, settings.width), np.float16)
+        self.uses = np.zeros(n_rows, np.int64)
+
+    @cached_property
+    def factors(self) -> np.ndarray:
+        """The exponentials of the weights at first use, and what has been learnt since."""
+        limit = _MAX_LOG_ODDS / self.settings.n_features
+        weights = self.weights.astype(np.float32)
+        return np.exp(weights.clip(-limit, limit, out=weights), out=weights)
 
     def trainable_copy(self) -> Self:
-        """A copy with weights of its own."""
+        """A copy that starts from ``weights``, with factors of its own."""
         twin = copy(self)
+        vars(twin).pop("factors", None)
         # An unpickled array has a type object of its own, for which ``ufunc.at`` has no fast loop.
-        twin.factors, twin.uses = self.factors.astype(np.float32), self.uses.astype(np.int64)
+        twin.uses = self.uses.astype(np.int64)
         return twin
 
     def log10_probabilities(self, tokens: Tokens) -> np.ndarray:
         """The decimal logarithm of each outcome's probability after the tokens before it."""
         result = np.ones(len(tokens.outcomes))
         ones = np.ones(self.settings.width, np.float32)
-        for step, rows, prior, chosen in self._decisions(tokens):
+        for at, rows, prior, chosen in self._decisions(tokens):
             odds = self._odds(rows, prior)
-            result[step] *= odds[np.arange(len(chosen)), chosen]
-            result[step] /= odds @ ones
+            result[at] *= odds[np.arange(len(chosen)), chosen]
+            result[at] /= odds @ ones
         return np.log10(result)
 
     def learn(self, tokens: Tokens, random: np.random.Generator) -> None:
@@ -92,8 +109,9 @@ class Maxent:
         """
         settings = self.settings
         factors = self.factors.reshape(-1)
+        running_sum = np.triu(np.ones((settings.width, settings.width), np.float32))
         for _, rows, prior, chosen in self._decisions(tokens):
-            sums = self._odds(rows, prior).cumsum(axis=1)
+            sums = self._odds(rows, prior) @ running_sum
             drawn = (sums > sums[:, -1:] * random.random((len(sums), 1), np.float32)).argmax(axis=1)
             for row in rows:
                 before = self.uses[row]
@@ -104,35 +122,36 @@ class Maxent:
                 gain = np.exp((settings.learning_rate / pace).astype(np.float32))
                 np.multiply.at(factors, row * settings.width + chosen, gain)
                 np.divide.at(factors, row * settings.width + drawn, gain)
-        limit = np.exp(_MAX_LOG_ODDS / len(settings.features), dtype=np.float32)
+        limit = np.exp(_MAX_LOG_ODDS / settings.n_features, dtype=np.float32)
         np.clip(self.factors, 1 / limit, limit, out=self.factors)
 
     def _decisions(
         self, tokens: Tokens
-    ) -> Iterator[tuple[slice, list[np.ndarray], np.ndarray, np.ndarray]]:
-        """For a step's tokens, the active rows, the prior and the choice: class, then member."""
+    ) -> Iterator[tuple[np.ndarray, list[np.ndarray], np.ndarray, np.ndarray]]:
+        """For each step and level of classes: its tokens, their active rows, prior and choice."""
         size = self.settings.step_tokens
+        sources = [(tokens.outcomes, distances) for distances in self.settings.features]
+        sources.append((tokens.endings, (1,)))
         for start in range(0, len(tokens.outcomes), size):
             step = slice(start, start + size)
-            classes, members = np.divmod(tokens.outcomes[step], self.settings.width)
-            histories = [self._history(tokens, step, feature) for feature in self.settings.features]
-            yield step, self._rows(histories, 0), self._priors[0], classes
-            within = classes + 1
-            rows = self._rows(histories, within.astype(np.uint64))
-            yield step, rows, self._priors.take(within, axis=0), members
+            histories = [self._history(*source, tokens.places[step], start) for source in sources]
+            for at, classes, priors, members in self._tree.choices(tokens.outcomes[step]):
+                rows = self._rows([history[at] for history in histories], classes.astype(np.uint64))
+                yield start + at, rows, priors, members
 
     @staticmethod
-    def _history(tokens: Tokens, step: slice, distances: tuple[int, ...]) -> np.ndarray:
-        places = tokens.places[step]
-        at = np.arange(step.start, step.start + len(places))
+    def _history(
+        values: np.ndarray, distances: tuple[int, ...], places: np.ndarray, start: int
+    ) -> np.ndarray:
+        at = np.arange(start, start + len(places))
         code = np.ones(len(places), np.uint64)
         for distance in distances:
-            earlier = tokens.contexts.take(at - distance, mode="clip") + 1
+            earlier = values.take(at - distance, mode="clip") + 1
             code = mix(code, np.where(places >= distance, earlier, 0).astype(np.uint64))
         return code
 
-    def _rows(self, histories: list[np.ndarray], within: np.ndarray | int) -> list[np.ndarray]:
-        size = self.settings.rows_per_feature
+    def _rows(self, histories: list[np.ndarray], within: np.ndarray) -> list[np.ndarray]:
+        size = self.rows_per_feature
         return [
             (mix(history, within) % size).astype(np.int64) + number * size
             for number, history in enumerate(histories)

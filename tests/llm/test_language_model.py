@@ -42,6 +42,26 @@ def test_probabilities_sum_to_one_after_any_history():
         assert sum(10**value for value in last) == pytest.approx(1, abs=1e-5)
 
 
+def test_classes_nest_until_every_outcome_has_a_probability_of_its_own():
+    masses, sizes = np.array([2, 900, 7, 3, 40, 1]), np.array([130, 1, 21, 50, 3, 1])
+    model, chance = Maxent(masses, SMALL, sizes), np.random.default_rng(0)
+    each = np.repeat(masses, sizes)
+
+    def after(token):
+        pairs = (as_tokens([token, next_]) for next_ in range(len(each)))
+        return np.array([10 ** model.log10_probabilities(pair)[-1] for pair in pairs])
+
+    assert after(5) == pytest.approx(each / each.sum(), rel=1e-5)
+    model.learn(as_tokens([5, 77, 6, 78] * 200), chance)
+    assert after(5).sum() == pytest.approx(1, abs=1e-5)
+    assert (after(5).argmax(), after(6).argmax()) == (77, 78)
+
+
+def test_the_table_of_weights_grows_with_the_corpus():
+    small, large = (Maxent(np.full(100, mass), MaxentSettings()) for mass in (10, 10**6))
+    assert len(large.uses) > 2 * len(small.uses)
+
+
 def test_only_the_skip_feature_sees_past_the_previous_token():
     chance = np.random.default_rng(1)
     keys, noise = chance.integers(0, 4, 4000), chance.integers(8, 16, 4000)
@@ -83,6 +103,21 @@ def test_word_order_matters(spark):
     assert jumbled.score < fluent.score - 4
 
 
+@pytest.mark.parametrize("broadcast", [{}, {"n_common": 20}])
+def test_rare_words_that_end_alike_are_told_apart(spark, broadcast):
+    # Made-up words: 2,100 frequent ones, and rarer ones that all have one count and one ending.
+    frequent = " ".join(f"w{number}" for number in range(2100))
+    seen = ["anation betion", "cotion dution", "elation w0 fition", "gotion w0 hution"]
+    crossed = ["anation dution", "cotion betion", "elation w0 hution", "gotion w0 fition"]
+    training = documents(spark, enumerate([frequent] * 50 + seen * 40))
+    model = fit_language_model(training, MaxentSettings(step_tokens=64), **broadcast)
+    scored = score_documents(documents(spark, enumerate(seen + crossed)), model)
+    rows = scored.orderBy("doc_id").collect()
+    for right, wrong in zip(rows[:4], rows[4:]):
+        assert right.base_score == pytest.approx(wrong.base_score)
+        assert right.score > wrong.score + 1
+
+
 def test_empty_tables(spark):
     model = fit_language_model(documents(spark, []), SMALL)
     assert score_documents(documents(spark, []), model).count() == 0
