@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gustline.sources.dated_table import DatedTable, Layout, Partition
 from gustline.sources.readings_table import ReadingsTable
 from gustline.sources.scratch import settle
+from gustline.sources.task_sizes import MAX_FILE_ROWS
 
 TARGET_FILE_BYTES = 128 * 2**20
 
@@ -76,6 +77,41 @@ def _into_files(rows: DataFrame, layout: Layout, needed: Mapping[Partition, int]
     return rows.repartitionById(tasks, task.cast("int"))
 
 
+def _outsized(
+    table: DatedTable, among: Collection[Partition]
+) -> dict[Partition, tuple[int, float]]:
+    """The partitions with too many rows for one file: the files they need, and their loose share.
+
+    Here a file is small by its rows, since one that is full of rows can still have few bytes.
+    """
+    n_rows = F.col("count")
+    loose = F.when(n_rows < MAX_FILE_ROWS * _SMALL_SHARE, n_rows).otherwise(0)
+    counted = (
+        table.scan(among)
+        .groupBy(*table.layout.names, "_metadata.file_name")
+        .count()
+        .groupBy(*table.layout.partition)
+        .agg(F.ceil(F.sum(n_rows) / MAX_FILE_ROWS).alias("n_needed"), F.sum(loose) / F.sum(n_rows))
+    )
+    return {Partition(*row[:2]): row[2:] for row in counted.filter("n_needed > 1").collect()}
+
+
+def _files_needed(
+    table: DatedTable, fragmented: DataFrame, busy: Collection[Partition]
+) -> dict[Partition, int]:
+    """The number of files for each partition of a census that stays worth compacting."""
+    listed = fragmented.select(*table.layout.partition, "n_files", "n_needed").collect()
+    by_bytes = {Partition(*row[:2]): row[2:] for row in listed}
+    by_rows, needed = _outsized(table, by_bytes) if by_bytes else {}, {}
+    for partition, (n_files, for_bytes) in by_bytes.items():
+        for_rows, loose_share = by_rows.get(partition, (1, 0.0))
+        if for_rows <= for_bytes:
+            needed[partition] = for_bytes
+        elif n_files > for_rows and (loose_share >= _DUE_SHARE or partition not in busy):
+            needed[partition] = for_rows
+    return needed
+
+
 def compact(
     table: DatedTable,
     target_file_bytes: int = TARGET_FILE_BYTES,
@@ -84,6 +120,8 @@ def compact(
 ) -> list[Partition]:
     """Rewrite each partition with several small files into as few as it needs; return those.
 
+    A file is full at the target size or at about ``MAX_FILE_ROWS`` rows, whichever comes first.
+
     Only the dates of the partitions ``among`` are looked at, by default all. A ``busy`` partition
     is still growing, so it waits until its loose files make up a quarter of it. A row is thereby
     rewritten a few times in all, however often compaction runs.
@@ -98,10 +136,7 @@ def compact(
     is_due = ~layout.is_in(busy) | (F.col("loose_share") >= _DUE_SHARE)
     census = file_census(table, target_file_bytes, among)
     fragmented = census.filter("n_small > 1 AND n_files > n_needed").filter(is_due)
-    needed = {
-        Partition(period, shard): n_needed
-        for period, shard, n_needed in fragmented.select(*layout.partition, "n_needed").collect()
-    }
+    needed = _files_needed(table, fragmented, set(busy))
     if not needed:
         return []
     rows, read = table.scan(needed), Observation()

@@ -26,6 +26,7 @@ from gustline.operators.merge import last_versions
 from gustline.operators.spreading import likely_in
 from gustline.sources.files import SPARK_BOOKKEEPING, FreshFolder, Location
 from gustline.sources.scratch import cached
+from gustline.sources.task_sizes import MAX_FILE_ROWS, bounded_tasks
 
 _STAGED = "_staged"
 _READY = "_READY"
@@ -317,7 +318,9 @@ class DatedTable:
         """Write the new content of some partitions aside, and mark it as ready."""
         stage = FreshFolder(self.folder / _STAGED, "rows")
         try:
-            placed.write.partitionBy(*partition_by).parquet(stage.path)
+            # The slack keeps a compacted file whole that was dealt a little more than its share.
+            writer = placed.write.option("maxRecordsPerFile", MAX_FILE_ROWS * 5 // 4)
+            writer.partitionBy(*partition_by).parquet(stage.path)
             if verify:
                 verify(self._read_stage(stage))
         except Exception:
@@ -327,7 +330,8 @@ class DatedTable:
         return stage
 
     def _publish(self, stage: Location) -> None:
-        self._write(self._read_stage(stage), "overwrite")
+        with bounded_tasks(self.spark):
+            self._write(self._read_stage(stage), "overwrite")
         # A dynamic overwrite passes over a partition for which it gets no row.
         for partition in self._emptied_by(stage):
             folder = self.folder / self.layout.folder(partition)

@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 from gustline.schema import REQUESTS
 from gustline.sources.access_log import timed_requests, with_origin
 from gustline.sources.inputs import ACCESS_LOG, read_with
+from gustline.sources.task_sizes import bounded_tasks
 
 
 @dataclass(frozen=True)
@@ -49,15 +50,26 @@ class Feed:
         self, spark: SparkSession, declared: StructType, handle: Callable[[DataFrame, int], None]
     ) -> StreamingQuery:
         """Start calling ``handle`` with each batch of rows and its number."""
+
+        def start(stream: DataFrame, step: Callable[[DataFrame, int], None]) -> StreamingQuery:
+            # A batch comes in a session of its own, and meets tables that were read in this one.
+            def sized(batch: DataFrame, batch_id: int) -> None:
+                with bounded_tasks(spark, batch.sparkSession, n_rows=batch.count()):
+                    step(batch, batch_id)
+
+            # The stream keeps the settings that it starts with for its scans of the landing files.
+            with bounded_tasks(spark):
+                return self.writer(stream).foreachBatch(sized).start()
+
         if self.file_format != ACCESS_LOG or declared != REQUESTS:
-            return self.writer(self.read(spark, declared)).foreachBatch(handle).start()
+            return start(self.read(spark, declared), handle)
 
         # The order of a log's lines can be seen only inside a batch.
         def handle_lines(lines: DataFrame, batch_id: int) -> None:
             handle(timed_requests(lines), batch_id)
 
         lines = with_origin(self._reader(spark).text(self.landing))
-        return self.writer(lines).foreachBatch(handle_lines).start()
+        return start(lines, handle_lines)
 
     def _reader(self, spark: SparkSession) -> DataStreamReader:
         if self.max_files is None:
