@@ -76,3 +76,13 @@ def test_settings_return_only_when_the_last_of_overlapping_blocks_ends(session):
         assert session.conf.get("spark.sql.files.maxPartitionBytes") == "65536"
         raise ConnectionError
     assert session.conf.getAll == before
+
+
+@pytest.mark.parametrize("n_files, is_due", [(10, False), (40, True)])
+def test_a_large_growing_date_is_rewritten_only_for_files_of_few_rows(
+    session, tmp_path, n_files, is_due
+):
+    table = in_files(session, tmp_path, n_files)
+    today = table.partitions_of(table.read())
+    assert compaction.compact(table, busy=today) == (today if is_due else [])
+    assert len(data_files(tmp_path)) == (4 if is_due else n_files)
