@@ -8,7 +8,7 @@ from gustline.functions.clock import day_number, seconds_between
 from gustline.functions.columns import any_of, row_per_label
 from gustline.operators.runs import RAIN, RUN_KINDS, WIND, RunKind
 from gustline.operators.segments import reporting_spans, segment_rule
-from gustline.operators.spreading import join_for_window
+from gustline.operators.spreading import deal, join_for_window
 from gustline.schema import READING_KEY
 
 _LABELLED_KINDS = (RAIN, WIND)
@@ -76,8 +76,9 @@ def run_labels(
     day = Window.partitionBy("station_id", "block").orderBy("dateutc")
     so_far = day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     dated = readings.withColumn("block", day_number("dateutc"))
+    dealt = deal(dated, "station_id", "block", n_rows=readings.count())
     numbered = (
-        join_for_window(dated, openings, ["station_id", "block"])
+        join_for_window(dealt, openings, ["station_id", "block"])
         .withColumns(
             {
                 "ordinal": F.col("earlier_readings") + F.row_number().over(day),

@@ -10,6 +10,7 @@ from gustline.defaults import OPEN_END, OUTAGE_GAP_S
 from gustline.functions.clock import DAY_S, seconds_between, slot_of, utc_midnight
 from gustline.operators.intervals import interval_join
 from gustline.operators.series import by_time, highest, look_back
+from gustline.operators.spreading import deal
 from gustline.operators.stretches import StretchRule
 
 
@@ -28,19 +29,21 @@ def reporting_spans(
     """Readings condensed into spans, with ``n_readings`` and a count for each given condition.
 
     No outage fits inside a slot that is ``gap_s`` wide, so a slot's first and last second say all
-    there is to say about it. That is a partial aggregate: the readings are never shuffled.
+    there is to say about it. The readings are dealt by station and UTC day (``block``) to tasks of
+    bounded size, and the spans need no further shuffle to be merged into pieces.
     """
     second = F.unix_seconds("dateutc")
-    slots = [slot_of(second, DAY_S).alias("_day"), slot_of(second, gap_s).alias("_slot")]
+    dated = readings.withColumn("block", slot_of(second, DAY_S))
     return (
-        readings.groupBy("station_id", *slots)
+        deal(dated, "station_id", "block", n_rows=readings.count())
+        .groupBy("station_id", "block", slot_of(second, gap_s).alias("_slot"))
         .agg(
             F.min(second).alias("start"),
             F.max(second).alias("end"),
             F.count("*").alias("n_readings"),
             *(F.count_if(condition).alias(name) for name, condition in (counts or {}).items()),
         )
-        .drop("_day", "_slot")
+        .drop("_slot")
     )
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gustline.functions.clock import DAY_S, slot_of
 from gustline.functions.columns import ColumnOrName, single_bit, sum_of
+from gustline.sources.task_sizes import tasks_for
 
 # A table with a row per station grows with the fleet, so it is broadcast only below this size.
 BROADCAST_LIMIT_BYTES = 32 * 2**20
@@ -30,13 +31,13 @@ def hour_part() -> Column:
     return slot_of(F.unix_seconds("hour"), 32 * DAY_S)
 
 
-def deal(rows: DataFrame, *keys: ColumnOrName) -> DataFrame:
-    """Shuffle rows by keys to the configured number of tasks.
+def deal(rows: DataFrame, *keys: ColumnOrName, n_rows: int = 0) -> DataFrame:
+    """Shuffle rows by keys to the configured number of tasks, or to more if ``n_rows`` fill more.
 
     Adaptive execution merges tasks that read few bytes. This is for rows that cause far more work
     than their size suggests.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(tasks_for(rows.sparkSession, n_rows), *keys)
 
 
 def join_for_window(rows: DataFrame, summaries: DataFrame, on: Sequence[str]) -> DataFrame:

@@ -58,9 +58,14 @@ class StretchRule:
         return self.stitch(self.pieces(spans))
 
     def pieces(self, spans: DataFrame) -> DataFrame:
-        """The stretches within each block. They depend on no other block, so they can be stored."""
+        """The stretches within each block. They depend on no other block, so they can be stored.
+
+        Spans that were dealt to tasks by their ``block`` bring that column, which saves a shuffle.
+        """
+        if "block" not in spans.columns:
+            spans = spans.withColumn("block", slot_of("start", self.block))
         order = Window.partitionBy(*self.keys, "block").orderBy("start")
-        marked = spans.withColumn("block", slot_of("start", self.block)).withColumns(
+        marked = spans.withColumns(
             {
                 "_opens": ~self._continues(order),
                 "prior_end": F.lag("end").over(order),

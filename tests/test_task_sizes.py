@@ -4,6 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from gustline.operators import labels, segments
 from gustline.schema import READINGS
 from gustline.sources import compaction, task_sizes
 from gustline.sources.readings_table import ReadingsTable
@@ -86,3 +87,12 @@ def test_a_large_growing_date_is_rewritten_only_for_files_of_few_rows(
     today = table.partitions_of(table.read())
     assert compaction.compact(table, busy=today) == (today if is_due else [])
     assert len(data_files(tmp_path)) == (4 if is_due else n_files)
+
+
+def test_readings_are_labelled_by_as_many_tasks_as_they_fill(session):
+    assert largest_task(labels.run_labels(one_day(session))) < 2000
+
+
+def test_spans_are_merged_by_as_many_tasks_as_their_readings_fill(session):
+    pieces = segments.segment_rule(60).pieces(segments.reporting_spans(one_day(session), 60))
+    assert pieces.count() == 12_000 and largest_task(pieces) < 2000
