@@ -100,7 +100,9 @@ def run_labels(
 
 def attach_run_labels(readings: DataFrame, labels: DataFrame) -> DataFrame:
     """Join readings with their stored :func:`run_labels`."""
-    return readings.join(labels, list(READING_KEY))
+    n_rows = max(readings.count(), labels.count())
+    left, right = (deal(side, *READING_KEY, n_rows=n_rows) for side in (readings, labels))
+    return left.join(right.hint("shuffle_hash"), list(READING_KEY))
 
 
 def active_readings(labelled: DataFrame) -> DataFrame:

@@ -96,3 +96,9 @@ def test_readings_are_labelled_by_as_many_tasks_as_they_fill(session):
 def test_spans_are_merged_by_as_many_tasks_as_their_readings_fill(session):
     pieces = segments.segment_rule(60).pieces(segments.reporting_spans(one_day(session), 60))
     assert pieces.count() == 12_000 and largest_task(pieces) < 2000
+
+
+def test_labels_are_attached_by_as_many_tasks_as_the_readings_fill(session):
+    stored = one_day(session).select("station_id", "dateutc", F.col("uv").alias("ordinal"))
+    labelled = labels.attach_run_labels(one_day(session), stored)
+    assert labelled.count() == 12_000 and largest_task(labelled) < 1500
