@@ -60,7 +60,7 @@ def run_spans(readings: DataFrame, kinds: Sequence[RunKind] = RUN_KINDS) -> Data
     timed = readings.withColumn("start", F.unix_seconds("dateutc"))
     return (
         # Shuffling before the kinds fan out moves each reading once; the windows reuse it.
-        deal(timed, "station_id", slot_of("start", DAY_S))
+        deal(timed, "station_id", slot_of("start", DAY_S), n_rows=readings.count() * len(kinds))
         .select("station_id", "start", row_per_label("kind", values))
         .select(
             "station_id",

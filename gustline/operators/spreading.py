@@ -48,18 +48,27 @@ def join_for_window(rows: DataFrame, summaries: DataFrame, on: Sequence[str]) ->
     return rows.join(summaries.hint("shuffle_hash"), list(on))
 
 
+def _sifted(rows: DataFrame, wanted: DataFrame, key: Sequence[ColumnOrName], how: str) -> DataFrame:
+    code = F.xxhash64(*key)
+    word = F.pmod(F.shiftright(code, 6), F.lit(_SIEVE_WORDS))
+    bit = single_bit(code)
+    sieve = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    return rows.join(F.broadcast(sieve), is_set, how)
+
+
 def likely_in(rows: DataFrame, wanted: DataFrame, *key: ColumnOrName) -> DataFrame:
     """All rows whose key occurs in ``wanted``, and a few others, found without shuffling the rows.
 
     Each wanted key sets one bit in a sieve of bounded size, which is broadcast. With a million
     keys, one in seventy of the other rows slips through; more keys only let more slip through.
     """
-    code = F.xxhash64(*key)
-    word = F.pmod(F.shiftright(code, 6), F.lit(_SIEVE_WORDS))
-    bit = single_bit(code)
-    sieve = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
-    return rows.join(F.broadcast(sieve), is_set, "semi")
+    return _sifted(rows, wanted, key, "semi")
+
+
+def surely_not_in(rows: DataFrame, wanted: DataFrame, *key: ColumnOrName) -> DataFrame:
+    """Exactly the rows that :func:`likely_in` leaves out, likewise without shuffling them."""
+    return _sifted(rows, wanted, key, "anti")
 
 
 def spread_join(

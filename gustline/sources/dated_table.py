@@ -23,10 +23,10 @@ from pyspark.sql.types import DateType, IntegerType, StructField, StructType
 from gustline.functions.clock import utc_date
 from gustline.functions.columns import ColumnOrName
 from gustline.operators.merge import last_versions
-from gustline.operators.spreading import likely_in
+from gustline.operators.spreading import likely_in, surely_not_in
 from gustline.sources.files import SPARK_BOOKKEEPING, FreshFolder, Location
 from gustline.sources.scratch import cached
-from gustline.sources.task_sizes import MAX_FILE_ROWS, bounded_tasks
+from gustline.sources.task_sizes import MAX_FILE_ROWS, bounded_tasks, full_tasks, tasks_for
 
 _STAGED = "_staged"
 _READY = "_READY"
@@ -156,10 +156,7 @@ class DatedTable:
 
     def partitions_of(self, rows: DataFrame) -> list[Partition]:
         """The partitions that rows belong in. There is at most one per date and shard."""
-        [partitions] = self._count(rows.withColumns(self.layout.columns), F.lit(True))
-        if any(partition.period is None for partition in partitions):
-            raise ValueError(f"rows without a time cannot be stored in {self.folder.path}")
-        return sorted(partitions)
+        return sorted(self._sizes_of(rows))
 
     def partitions_from(self, starts: Collection[Partition], days_before: int) -> list[Partition]:
         """For each shard of the starts, the table's dates from shortly before its earliest on."""
@@ -184,7 +181,11 @@ class DatedTable:
         self.recover()
         # In date order, one task would get all the sparse early dates and a file to open for each.
         scattered = [F.hash(*self.layout.names), *self.layout.names, *self._key]
-        self._write(self._placed(rows).repartitionByRange(*scattered), "append")
+        n_tasks = full_tasks(rows.count())
+        # A small load is left to adaptive execution, which makes fewer files of it.
+        n_usual = min(tasks_for(self.spark, 0), self.spark.sparkContext.defaultParallelism)
+        ranges = scattered if n_tasks <= n_usual else [n_tasks, *scattered]
+        self._write(self._placed(rows).repartitionByRange(*ranges), "append")
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the partitions that rows fall in, unstaged: for rows that a rerun makes again."""
@@ -203,15 +204,27 @@ class DatedTable:
         The rows are compared with the stored keys and versions. Stale ones and exact repeats are
         dropped and new keys are appended, so only a partition in which a stored row loses is
         rewritten. ``version`` and ``replace_equal`` are those of ``merge.upsert``. A caller that
-        already knows the rows' ``partitions`` saves a pass over them.
+        already knows the rows' ``partitions`` saves grouping them.
         """
         self.recover()
-        touched = self.partitions_of(rows) if partitions is None else sorted(partitions)
+        if partitions is None:
+            partitions = self._sizes_of(rows)
+            n_rows = partitions.total()
+        else:
+            n_rows = rows.count()
+        touched = sorted(partitions)
+        with bounded_tasks(self.spark, rows.sparkSession, n_rows=n_rows):
+            self._upsert(rows, version, touched, replace_equal)
+        return touched
+
+    def _upsert(
+        self, rows: DataFrame, version: str | None, touched: list[Partition], replace_equal: bool
+    ) -> None:
         winners = last_versions(self._placed(rows), self._key, version)
         if not self.folders(touched):
             if touched:
                 self._write(self._in_few_files(winners), "append")
-            return touched
+            return
 
         rank = F.struct((F.col(version) if version else F.lit(0)).alias("version"))
         rivals = likely_in(self.scan(touched), self._placed(rows), *self._key)
@@ -232,7 +245,6 @@ class DatedTable:
         if stage:
             self._publish(stage)
             stage.discard(first=_READY)
-        return touched
 
     def replace(self, old: DataFrame, new: DataFrame) -> None:
         """Put ``new`` rows in place of ``old`` ones that the table holds, all at once for readers.
@@ -291,6 +303,13 @@ class DatedTable:
             for number in range(len(conditions))
         ]
 
+    def _sizes_of(self, rows: DataFrame) -> Counter[Partition]:
+        """How many of the rows belong in each partition."""
+        [sizes] = self._count(rows.withColumns(self.layout.columns), F.lit(True))
+        if any(partition.period is None for partition in sizes):
+            raise ValueError(f"rows without a time cannot be stored in {self.folder.path}")
+        return sizes
+
     def _differing(self, rows: DataFrame, partitions: Collection[Partition]) -> list[Partition]:
         """Those of the partitions in which one of the rows is not stored exactly as it is."""
         if not partitions:
@@ -303,10 +322,15 @@ class DatedTable:
     def _without(
         self, partitions: Collection[Partition], gone: DataFrame, n_gone: int
     ) -> DataFrame:
-        """The rows of some partitions, less those with the keys of at most ``n_gone`` others."""
-        keys = gone.select(*self._key)
-        measured = F.broadcast(keys) if n_gone <= _MAX_BROADCAST_KEYS else keys
-        return self.scan(partitions).join(measured, self._key, "anti")[self._stored_schema.names]
+        """The rows of some partitions, less those with the keys of at most ``n_gone`` others.
+
+        If the keys are too many to broadcast, only the rows that may have one are shuffled.
+        """
+        held, keys, names = self.scan(partitions), gone[self._key], self._stored_schema.names
+        if n_gone <= _MAX_BROADCAST_KEYS:
+            return held.join(F.broadcast(keys), self._key, "anti")[names]
+        spared = likely_in(held, keys, *self._key).join(keys, self._key, "anti")
+        return surely_not_in(held, keys, *self._key)[names].union(self._in_few_files(spared))
 
     def _stage(
         self,

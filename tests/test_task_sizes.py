@@ -4,10 +4,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from gustline.operators import labels, segments
+from gustline.operators import labels, runs, segments
 from gustline.schema import READINGS
 from gustline.sources import compaction, task_sizes
-from gustline.sources.readings_table import ReadingsTable
+from gustline.sources.readings_table import ReadingsTable, write_readings
 from gustline.streaming.feed import Feed
 from tests.support import data_files, rows
 
@@ -102,3 +102,12 @@ def test_labels_are_attached_by_as_many_tasks_as_the_readings_fill(session):
     stored = one_day(session).select("station_id", "dateutc", F.col("uv").alias("ordinal"))
     labelled = labels.attach_run_labels(one_day(session), stored)
     assert labelled.count() == 12_000 and largest_task(labelled) < 1500
+
+
+def test_runs_are_found_by_as_many_tasks_as_their_spans_fill(session):
+    assert largest_task(runs.run_spans(one_day(session))) < 2000
+
+
+def test_a_first_load_is_sorted_by_as_many_tasks_as_it_fills(session, tmp_path):
+    write_readings(one_day(session), str(tmp_path))
+    assert sum(rows_per_file(tmp_path)) == 12_000 and max(rows_per_file(tmp_path)) < 2000
