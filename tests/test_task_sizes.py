@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from gustline.operators import labels, runs, segments
 from gustline.schema import READINGS
-from gustline.sources import compaction, task_sizes
+from gustline.sources import compaction, dated_table, task_sizes
 from gustline.sources.readings_table import ReadingsTable, write_readings
 from gustline.streaming.feed import Feed
 from tests.support import data_files, rows
@@ -111,3 +111,32 @@ def test_runs_are_found_by_as_many_tasks_as_their_spans_fill(session):
 def test_a_first_load_is_sorted_by_as_many_tasks_as_it_fills(session, tmp_path):
     write_readings(one_day(session), str(tmp_path))
     assert sum(rows_per_file(tmp_path)) == 12_000 and max(rows_per_file(tmp_path)) < 2000
+
+
+def rows_shuffled(plan) -> int:
+    """The rows that all shuffles of an executed plan wrote."""
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        return rows_shuffled(plan.executedPlan())
+    if plan.nodeName().endswith("QueryStage"):
+        return rows_shuffled(plan.plan())
+    written, children = plan.metrics().get("shuffleRecordsWritten"), plan.children()
+    below = sum(rows_shuffled(children.apply(n)) for n in range(children.size()))
+    return below + (written.get().value() if written.isDefined() else 0)
+
+
+def test_many_corrections_do_not_shuffle_the_rows_that_stay(session, tmp_path, monkeypatch):
+    stage, shuffled = dated_table.DatedTable._stage, []
+
+    def measured(table, placed):
+        placed.collect()
+        shuffled.append(rows_shuffled(placed._jdf.queryExecution().executedPlan()))
+        return stage(table, placed)
+
+    monkeypatch.setattr(dated_table, "_MAX_BROADCAST_KEYS", 10)
+    monkeypatch.setattr(dated_table.DatedTable, "_stage", measured)
+    is_corrected = F.col("station_id").endswith("77")
+    corrections = one_day(session, seq=2).filter(is_corrected)
+    table = write_readings(one_day(session), str(tmp_path))
+    table.merge(corrections)
+    assert rows(table.read()) == rows(one_day(session).filter(~is_corrected).union(corrections))
+    assert 0 < sum(shuffled) < 1200
