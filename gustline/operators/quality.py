@@ -4,11 +4,12 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from gustline.defaults import OUTAGE_GAP_S, PLAUSIBLE_RANGES
-from gustline.functions.clock import HOUR_S, seconds_between
+from gustline.functions.clock import HOUR_S, day_number, seconds_between
 from gustline.functions.columns import any_of, row_per_label
 from gustline.functions.decimals import exceeds_by
 from gustline.operators.filters import is_plausible, plausible
 from gustline.operators.series import by_time, latest, look_around, look_back
+from gustline.operators.spreading import deal
 from gustline.operators.stretches import StretchRule, at, length
 from gustline.schema import READING_KEY
 
@@ -91,10 +92,10 @@ def _unchanged(
 ) -> DataFrame:
     """The stretches over which a field keeps its value, ignoring readings that lack it."""
     spans = readings.filter(F.col(field).isNotNull()).withColumns(
-        {**at(F.unix_seconds("dateutc")), "n_readings": F.lit(1)}
+        {**at(F.unix_seconds("dateutc")), "block": day_number("dateutc"), "n_readings": F.lit(1)}
     )
     rule = StretchRule(gap=gap_s, same=(field,), totals={"n_readings": F.sum}, keep=keep)
-    return rule.stretches(spans)
+    return rule.stretches(deal(spans, "station_id", "block", n_rows=readings.count()))
 
 
 def stuck_sensors(

@@ -8,7 +8,7 @@ from gustline.functions.clock import day_number
 from gustline.operators.components import connected_components
 from gustline.operators.intervals import overlap_join
 from gustline.operators.runs import RAIN, RUN_KINDS, WIND, RunKind
-from gustline.operators.spreading import salt, spread_join
+from gustline.operators.spreading import deal, salt, spread_join
 from gustline.operators.stretches import StretchRule, at, length
 from gustline.sources.scratch import settle
 
@@ -32,7 +32,9 @@ def wind_driven_rain(readings: DataFrame, gap_s: int = OUTAGE_GAP_S) -> DataFram
     peaks = {"max_gust_mph": F.col("windgustmph"), "max_rain_rate": F.col(RAIN.measure)}
     spans = readings.withColumns({**at(F.unix_seconds("dateutc")), **active, **peaks})
     steady_rule = StretchRule(gap=gap_s, same=tuple(active), totals=dict.fromkeys(peaks, F.max))
-    steady = settle(steady_rule.stretches(spans).drop("prior_end", "next_start"))
+    dated = spans.withColumn("block", day_number("dateutc"))
+    dealt = deal(dated, "station_id", "block", n_rows=readings.count())
+    steady = settle(steady_rule.stretches(dealt).drop("prior_end", "next_start"))
 
     def runs(kind: RunKind) -> DataFrame:
         long_enough = F.col(kind.name) & (length() >= kind.min_duration_s)

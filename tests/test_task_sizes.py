@@ -1,15 +1,17 @@
 """More rows must make more tasks, not larger ones."""
 
+import re
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from gustline.operators import labels, runs, segments
+from gustline.operators import labels, quality, runs, segments
 from gustline.schema import READINGS
 from gustline.sources import compaction, dated_table, task_sizes
 from gustline.sources.readings_table import ReadingsTable, write_readings
 from gustline.streaming.feed import Feed
-from tests.support import data_files, rows
+from tests.support import data_files, plan_of, rows
 
 
 @pytest.fixture
@@ -140,3 +142,10 @@ def test_many_corrections_do_not_shuffle_the_rows_that_stay(session, tmp_path, m
     table.merge(corrections)
     assert rows(table.read()) == rows(one_day(session).filter(~is_corrected).union(corrections))
     assert 0 < sum(shuffled) < 1200
+
+
+@pytest.mark.parametrize("operator", [quality.stuck_sensors, quality.firmware_history])
+def test_unchanged_values_are_found_by_as_many_tasks_as_the_readings_fill(session, operator):
+    plan = plan_of(operator(one_day(session)))
+    shuffles = re.findall(r"hashpartitioning\(.*, (\d+)\), (\w+)", plan)
+    assert shuffles == [("12", "REPARTITION_BY_NUM"), ("2", "ENSURE_REQUIREMENTS")]
