@@ -24,6 +24,7 @@ from gustline.sources.inputs import read_files
 from gustline.sources.readings_table import ReadingsTable, scan_readings
 from gustline.sources.results import materialize
 from gustline.sources.scratch import settle
+from gustline.sources.task_sizes import bounded_tasks
 
 _HOUR_KEY = ["station_id", "hour"]
 _ENDS = struct_of(station_id=TEXT, hour=INSTANT)
@@ -64,11 +65,12 @@ def build_hourly_table(
     spark: SparkSession, table_path: str, hourly_path: str, since: date = ANALYSIS_START
 ) -> DataFrame:
     """Compute and store every hour of the readings table, and return the hourly table."""
-    occupied = settle(occupied_hours(scan_readings(spark, table_path, since), since))
+    readings = scan_readings(spark, table_path, since)
     hourly = _hourly_table(ReadingsTable(spark, table_path), hourly_path)
-    hours = fill_hours(occupied)
-    with _lengthening(hourly, _calendar_ends(hourly), hours):
-        hourly.overwrite(hours)
+    with bounded_tasks(spark, n_rows=readings.count()):
+        hours = fill_hours(settle(occupied_hours(readings, since)))
+        with _lengthening(hourly, _calendar_ends(hourly), hours):
+            hourly.overwrite(hours)
     return hourly.read()
 
 
@@ -111,12 +113,13 @@ def refresh_hourly_table(
     touched = readings_since(incoming, since).withColumn("hour", utc_hour("dateutc"))
     hourly = _hourly_table(readings, hourly_path)
     ends, station_hour = _calendar_ends(hourly), ("station_id", hour_number("dateutc"))
-    changes = settle(
-        occupied_hours(likely_in(readings.read(partitions), incoming, *station_hour), since)
-        .join(touched.select(*_HOUR_KEY).distinct(), _HOUR_KEY, "semi")
-        .join(_newly_spanned_hours(ends, touched), _HOUR_KEY, "full")
-        .transform(as_hourly)
-    )
+    with bounded_tasks(spark, n_rows=incoming.count()):
+        changes = settle(
+            occupied_hours(likely_in(readings.read(partitions), incoming, *station_hour), since)
+            .join(touched.select(*_HOUR_KEY).distinct(), _HOUR_KEY, "semi")
+            .join(_newly_spanned_hours(ends, touched), _HOUR_KEY, "full")
+            .transform(as_hourly)
+        )
     with _lengthening(hourly, ends, changes):
         hourly.upsert(changes)
     return hourly.read()

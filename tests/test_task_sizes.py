@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from gustline.jobs import hourly_table
 from gustline.operators import labels, quality, runs, segments
 from gustline.schema import READINGS
 from gustline.sources import compaction, dated_table, task_sizes
@@ -149,3 +150,18 @@ def test_unchanged_values_are_found_by_as_many_tasks_as_the_readings_fill(sessio
     plan = plan_of(operator(one_day(session)))
     shuffles = re.findall(r"hashpartitioning\(.*, (\d+)\), (\w+)", plan)
     assert shuffles == [("12", "REPARTITION_BY_NUM"), ("2", "ENSURE_REQUIREMENTS")]
+
+
+def test_hours_are_summed_by_as_many_tasks_as_the_readings_fill(session, tmp_path, monkeypatch):
+    settle, n_tasks = hourly_table.settle, []
+
+    def counted(result):
+        settled = settle(result)
+        n_tasks.append(settled.rdd.getNumPartitions())
+        return settled
+
+    monkeypatch.setattr(hourly_table, "settle", counted)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    table = write_readings(one_day(session), str(tmp_path / "readings"))
+    hourly = hourly_table.build_hourly_table(session, table.folder.path, str(tmp_path / "hourly"))
+    assert (n_tasks[0], hourly.count()) == (12, 1200)
