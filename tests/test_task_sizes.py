@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gustline.jobs import hourly_table
-from gustline.operators import labels, quality, runs, segments
+from gustline.operators import ingest, labels, quality, runs, segments
 from gustline.schema import READINGS
 from gustline.sources import compaction, dated_table, task_sizes
 from gustline.sources.readings_table import ReadingsTable, write_readings
@@ -165,3 +165,17 @@ def test_hours_are_summed_by_as_many_tasks_as_the_readings_fill(session, tmp_pat
     table = write_readings(one_day(session), str(tmp_path / "readings"))
     hourly = hourly_table.build_hourly_table(session, table.folder.path, str(tmp_path / "hourly"))
     assert (n_tasks[0], hourly.count()) == (12, 1200)
+
+
+def test_requests_are_shuffled_whole_and_split_afterwards(session):
+    # A made-up request, which each of 600 stations sends twice.
+    requests = session.range(1200).select(
+        (F.col("id") % 600).cast("string").alias("station_id"),
+        (F.col("id") % 3).alias("ingest_seq"),
+        F.lit("/data/a=1&b=2&c=3&d=&a=5").alias("request"),
+    )
+    parsed = ingest.parse_reports(requests)
+    pairs = sorted((row.field, row.value) for row in parsed.collect())
+    assert pairs == sorted([("a", "5"), ("b", "2"), ("c", "3"), ("d", "")] * 600)
+    assert rows_shuffled(parsed._jdf.queryExecution().executedPlan()) == 1200
+    assert largest_task(parsed) < 400
