@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from gustline.llm import queries
+from gustline.llm import language_model, queries
 from gustline.llm.language_model import fit_language_model, score_documents
 from gustline.llm.maxent import Maxent, MaxentSettings, Tokens
 from tests.llm.support import ODD_TEXTS, documents, prose, with_clashes, words_of
@@ -118,6 +118,25 @@ def test_rare_words_that_end_alike_are_told_apart(spark, broadcast):
         assert right.score > wrong.score + 1
 
 
+def test_the_changes_of_the_weights_are_fetched_a_little_at_a_time(spark, monkeypatch):
+    training = documents(spark, [(n, prose(n, 3000)) for n in range(8)]).coalesce(1)
+    settings = MaxentSettings(rows_per_feature=8192)
+    at_once = fit_language_model(training, settings, n_updates=1).maxent
+    to_arrow, fetched = type(training).toArrow, []
+
+    def recorded(rows):
+        table = to_arrow(rows)
+        if "change" in table.column_names:
+            fetched.append(table.nbytes)
+        return table
+
+    monkeypatch.setattr(type(training), "toArrow", recorded)
+    monkeypatch.setattr(language_model, "_FETCH_BYTES", at_once.weights.nbytes // 8)
+    in_parts = fit_language_model(training, settings, n_updates=1).maxent
+    assert max(fetched) < sum(fetched) / 3
+    assert at_once.weights.any() and np.array_equal(in_parts.weights, at_once.weights)
+
+
 def test_empty_tables(spark):
     model = fit_language_model(documents(spark, []), SMALL)
     assert score_documents(documents(spark, []), model).count() == 0
