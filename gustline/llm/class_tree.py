@@ -12,14 +12,43 @@ import numpy as np
 from gustline.llm.words import bounds_of
 
 
+class RunIndex:
+    """Finds the run of a number below the last of some bounds, at two bits a number.
+
+    A bit marks where each run begins, so counting the marks up to a number replaces a search.
+    """
+
+    def __init__(self, bounds: np.ndarray):
+        begins = bounds[1:-1].astype(np.uint64)
+        self._marks = np.zeros(bounds[-1] // 64 + 1, np.uint64)
+        np.bitwise_or.at(self._marks, begins >> 6, 1 << (begins & 63))
+        self._before = bounds_of(np.bitwise_count(self._marks))
+
+    def of(self, numbers: np.ndarray) -> np.ndarray:
+        """The run that each number lies in. No run may be empty."""
+        words = numbers >> 6
+        marks = self._marks.take(words) << (~numbers & 63).astype(np.uint64)
+        return self._before.take(words) + np.bitwise_count(marks)
+
+
 class _Level(NamedTuple):
     """The members of a level's classes are its own outcomes, then the classes of the next."""
 
     depth: int
     n_outcomes: int
     n_deeper_classes: int
-    # Where each run of classes with the same prior begins, and that prior.
-    starts: np.ndarray
+    # The runs of classes with the same prior, and that prior.
+    runs: RunIndex
+    priors: np.ndarray
+
+
+class Choices(NamedTuple):
+    """The outcomes that pass a level, their class, its row of ``priors`` and their place in it."""
+
+    passing: np.ndarray
+    classes: np.ndarray
+    prior_rows: np.ndarray
+    members: np.ndarray
     priors: np.ndarray
 
 
@@ -46,7 +75,8 @@ class ClassTree:
 
     def __init__(self, masses: np.ndarray, sizes: np.ndarray, width: int):
         self._width = width
-        self._starts = bounds_of(sizes)[:-1]
+        firsts = bounds_of(sizes)
+        self._runs = RunIndex(firsts)
         self._depths = _depths(masses, sizes, width)
         # What turns the number of an outcome into its place in its level.
         self._shifts = np.zeros(len(masses), np.int64)
@@ -56,7 +86,7 @@ class ClassTree:
         for depth in range(self._depths.max(), 0, -1):
             own = self._depths == depth
             bounds = bounds_of(sizes[own])
-            self._shifts[own] = bounds[:-1] - self._starts[own]
+            self._shifts[own] = bounds[:-1] - firsts[:-1][own]
             edges = np.concatenate([bounds[:-1], bounds[-1] + np.append(starts, n_classes)])
             of_member = np.concatenate([masses[own], of_class, [0]])
             class_edges = np.union1d(edges // width, -(-edges // width))
@@ -64,19 +94,19 @@ class ClassTree:
             grid = of_member[run_of(edges, starts[:, None] * width + np.arange(width))]
             of_class = grid.sum(axis=1)
             priors = (grid / of_class[:, None]).astype(np.float32)
-            self._levels.append(_Level(depth, bounds[-1], n_deeper, starts, priors))
+            self._levels.append(_Level(depth, bounds[-1], n_deeper, RunIndex(class_edges), priors))
             n_deeper += n_classes
 
-    def choices(
-        self, outcomes: np.ndarray
-    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-        """For each level, which outcomes pass it, their class, its prior and their place in it."""
-        runs = run_of(self._starts, outcomes)
-        depths, places = self._depths[runs], outcomes + self._shifts[runs]
-        for level in self._levels:
+    def choices(self, outcomes: np.ndarray) -> Iterator[Choices]:
+        """The choices that lead to the outcomes, from the deepest level up."""
+        runs = self._runs.of(outcomes)
+        depths, places = self._depths.take(runs), outcomes + self._shifts.take(runs)
+        for level, above in zip(self._levels, [*self._levels[1:], None]):
             passing = np.flatnonzero(depths >= level.depth)
-            among_all = places[passing] + level.n_outcomes * (depths[passing] > level.depth)
-            classes, members = np.divmod(among_all, self._width)
-            places[passing] = classes
-            priors = level.priors.take(run_of(level.starts, classes), axis=0)
-            yield passing, level.n_deeper_classes + classes, priors, members
+            among_all = places.take(passing)
+            classes = among_all // self._width
+            members = among_all - classes * self._width
+            if above:
+                places[passing] = classes + above.n_outcomes
+            numbers = level.n_deeper_classes + classes
+            yield Choices(passing, numbers, level.runs.of(classes), members, level.priors)

@@ -11,13 +11,14 @@ from collections.abc import Iterator
 from copy import copy
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import pairwise
 from math import isqrt
 from typing import NamedTuple, Self
 
 import numpy as np
 
-from gustline.llm.class_tree import ClassTree
-from gustline.llm.words import mix
+from gustline.llm.class_tree import Choices, ClassTree
+from gustline.llm.words import mix, mix_into, stir
 
 # Keeps the product of a token's factors well within single precision.
 _MAX_LOG_ODDS = 36.0
@@ -25,6 +26,11 @@ _MAX_LOG_ODDS = 36.0
 _MIN_ROWS = 2**17
 _ROWS_PER_ROOT_OF_MASS = 32
 
+# About so many tokens are hashed at a time, and so many scored, to stay within the CPU's cache.
+_HASHED_TOKENS = 2**13
+_SCORED_TOKENS = 2**10
+_CACHE_LINE_PAIR_BYTES = 128
+
 
 @dataclass(frozen=True)
 class MaxentSettings:
@@ -55,6 +61,16 @@ class Tokens(NamedTuple):
     places: np.ndarray
 
 
+def _aligned_copy(values: np.ndarray) -> np.ndarray:
+    """Values in single precision, placed so that a row spans as few cache lines as it can."""
+    n_bytes = values.size * np.dtype(np.float32).itemsize
+    room = np.empty(n_bytes + _CACHE_LINE_PAIR_BYTES, np.uint8)
+    start = -room.ctypes.data % _CACHE_LINE_PAIR_BYTES
+    aligned = room[start : start + n_bytes].view(np.float32).reshape(values.shape)
+    aligned[:] = values
+    return aligned
+
+
 class Maxent:
     """The weights, and how often each of their rows has been trained.
 
@@ -80,7 +96,7 @@ class Maxent:
     def factors(self) -> np.ndarray:
         """The exponentials of the weights at first use, and what has been learnt since."""
         limit = _MAX_LOG_ODDS / self.settings.n_features
-        weights = self.weights.astype(np.float32)
+        weights = _aligned_copy(self.weights)
         return np.exp(weights.clip(-limit, limit, out=weights), out=weights)
 
     def trainable_copy(self) -> Self:
@@ -94,11 +110,19 @@ class Maxent:
     def log10_probabilities(self, tokens: Tokens) -> np.ndarray:
         """The decimal logarithm of each outcome's probability after the tokens before it."""
         result = np.ones(len(tokens.outcomes))
-        ones = np.ones(self.settings.width, np.float32)
-        for at, rows, prior, chosen in self._decisions(tokens):
-            odds = self._odds(rows, prior)
-            result[at] *= odds[np.arange(len(chosen)), chosen]
-            result[at] /= odds @ ones
+        width = self.settings.width
+        ones, row_starts = np.ones(width, np.float32), np.arange(_SCORED_TOKENS) * width
+        room = np.empty((2, _SCORED_TOKENS, width), np.float32)
+        for start in range(0, len(result), _HASHED_TOKENS):
+            span = slice(start, start + _HASHED_TOKENS)
+            for level, rows in self._decisions(tokens, span):
+                chosen, totals = np.empty((2, len(level.passing)), np.float32)
+                for first in range(0, len(chosen), _SCORED_TOKENS):
+                    part = slice(first, first + _SCORED_TOKENS)
+                    odds = self._odds(level, rows, part, room)
+                    chosen[part] = odds.take(row_starts[: len(odds)] + level.members[part])
+                    totals[part] = odds @ ones
+                result[span][level.passing] = result[span].take(level.passing) * chosen / totals
         return np.log10(result)
 
     def learn(self, tokens: Tokens, random: np.random.Generator) -> None:
@@ -108,36 +132,55 @@ class Maxent:
         in for the latter without bias, so a token moves two weights of a row instead of all.
         """
         settings = self.settings
-        factors = self.factors.reshape(-1)
-        running_sum = np.triu(np.ones((settings.width, settings.width), np.float32))
-        for _, rows, prior, chosen in self._decisions(tokens):
-            sums = self._odds(rows, prior) @ running_sum
-            drawn = (sums > sums[:, -1:] * random.random((len(sums), 1), np.float32)).argmax(axis=1)
-            for row in rows:
-                before = self.uses[row]
-                np.add.at(self.uses, row, 1)
-                after = self.uses[row]
-                # A row that many tokens of one step share moves by about their mean gradient.
-                pace = np.sqrt(settings.prior_uses + after) + (after - before)
-                gain = np.exp((settings.learning_rate / pace).astype(np.float32))
-                np.multiply.at(factors, row * settings.width + chosen, gain)
-                np.divide.at(factors, row * settings.width + drawn, gain)
+        width, factors = settings.width, self.factors.reshape(-1)
+        running_sum = np.tril(np.ones((width, width), np.float32))
+        room = np.empty((2, settings.step_tokens, width), np.float32)
+        for level, all_rows, step in self._steps(tokens):
+            odds = self._odds(level, all_rows, step, room)
+            # With a token to each column, the draw runs along whole rows of memory.
+            sums = np.matmul(running_sum, odds.T, out=room[1, : len(odds)].reshape(width, -1))
+            passed = sums[:-1] <= sums[-1] * random.random(len(odds), np.float32)
+            drawn = np.add.reduce(passed.view(np.uint8), dtype=np.min_scalar_type(width))
+            rows = all_rows[:, step].ravel()
+            before = self.uses.take(rows, mode="clip")
+            np.add.at(self.uses, rows, 1)
+            after = self.uses.take(rows, mode="clip")
+            # A row that many tokens of one step share moves by about their mean gradient.
+            pace = np.sqrt(settings.prior_uses + after)
+            pace += after - before
+            gain = np.exp((settings.learning_rate / pace).astype(np.float32))
+            row_starts = all_rows[:, step] * width
+            np.multiply.at(factors, (row_starts + level.members[step]).ravel(), gain)
+            np.divide.at(factors, (row_starts + drawn.astype(np.int64)).ravel(), gain)
         limit = np.exp(_MAX_LOG_ODDS / settings.n_features, dtype=np.float32)
         np.clip(self.factors, 1 / limit, limit, out=self.factors)
 
-    def _decisions(
-        self, tokens: Tokens
-    ) -> Iterator[tuple[np.ndarray, list[np.ndarray], np.ndarray, np.ndarray]]:
-        """For each step and level of classes: its tokens, their active rows, prior and choice."""
+    def _steps(self, tokens: Tokens) -> Iterator[tuple[Choices, np.ndarray, slice]]:
+        """For each step of training and each level, its part of some :meth:`_decisions`."""
         size = self.settings.step_tokens
+        edges = size * np.arange(max(_HASHED_TOKENS // size, 1) + 1)
+        for start in range(0, len(tokens.outcomes), edges[-1]):
+            decisions = list(self._decisions(tokens, slice(start, start + edges[-1])))
+            bounds = [pairwise(level.passing.searchsorted(edges)) for level, _ in decisions]
+            for of_step in zip(*bounds):
+                for (level, rows), (first, end) in zip(decisions, of_step):
+                    if first < end:
+                        yield level, rows, slice(first, end)
+
+    def _decisions(self, tokens: Tokens, span: slice) -> Iterator[tuple[Choices, np.ndarray]]:
+        """For each level of classes, the choices of some tokens and each feature's active rows."""
         sources = [(tokens.outcomes, distances) for distances in self.settings.features]
         sources.append((tokens.endings, (1,)))
-        for start in range(0, len(tokens.outcomes), size):
-            step = slice(start, start + size)
-            histories = [self._history(*source, tokens.places[step], start) for source in sources]
-            for at, classes, priors, members in self._tree.choices(tokens.outcomes[step]):
-                rows = self._rows([history[at] for history in histories], classes.astype(np.uint64))
-                yield start + at, rows, priors, members
+        places, size = tokens.places[span], self.rows_per_feature
+        histories = stir(np.stack([self._history(*own, places, span.start) for own in sources]))
+        first_rows = size * np.arange(len(sources))[:, None]
+        for level in self._tree.choices(tokens.outcomes[span]):
+            codes = mix_into(histories.take(level.passing, axis=1), level.classes.astype(np.uint64))
+            # NumPy divides by a constant several times faster than it takes a remainder.
+            codes -= codes // size * size
+            rows = codes.view(np.int64)
+            rows += first_rows
+            yield level, rows
 
     @staticmethod
     def _history(
@@ -147,19 +190,17 @@ class Maxent:
         code = np.ones(len(places), np.uint64)
         for distance in distances:
             earlier = values.take(at - distance, mode="clip") + 1
-            code = mix(code, np.where(places >= distance, earlier, 0).astype(np.uint64))
+            earlier[places < distance] = 0
+            code = mix(code, earlier.astype(np.uint64))
         return code
 
-    def _rows(self, histories: list[np.ndarray], within: np.ndarray) -> list[np.ndarray]:
-        size = self.rows_per_feature
-        return [
-            (mix(history, within) % size).astype(np.int64) + number * size
-            for number, history in enumerate(histories)
-        ]
-
-    def _odds(self, rows: list[np.ndarray], prior: np.ndarray) -> np.ndarray:
-        odds = self.factors.take(rows[0], axis=0)
-        for row in rows[1:]:
-            odds *= self.factors.take(row, axis=0)
-        odds *= prior
+    def _odds(self, level: Choices, rows: np.ndarray, part: slice, room: np.ndarray) -> np.ndarray:
+        """The odds of all members for a part of the choices, in the first half of ``room``."""
+        first, *others = rows[:, part]
+        odds, factor = room[:, : len(first)]
+        # No row is out of range, and only a mode that cannot raise writes straight to its output.
+        self.factors.take(first, 0, odds, "clip")
+        for row in others:
+            odds *= self.factors.take(row, 0, factor, "clip")
+        odds *= level.priors.take(level.prior_rows[part], 0, factor, "clip")
         return odds

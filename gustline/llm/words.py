@@ -143,14 +143,24 @@ def hash_values(values: pa.Array) -> np.ndarray:
     return np.fromiter(map(xxh3_64_intdigest, each), np.uint64, len(values))
 
 
+def stir(left: np.ndarray) -> np.ndarray:
+    """The part of :func:`mix` that depends on its left number alone."""
+    stirred = left * _STEP
+    stirred ^= stirred >> 29
+    return stirred
+
+
+def mix_into(stirred: np.ndarray, right: np.ndarray | int) -> np.ndarray:
+    """The rest of :func:`mix`, done in place."""
+    stirred += right
+    stirred *= _SCRAMBLE
+    stirred ^= stirred >> 32
+    return stirred
+
+
 def mix(left: np.ndarray, right: np.ndarray | int) -> np.ndarray:
     """A hash of two unsigned 64-bit numbers that depends on their order."""
-    mixed = left * _STEP
-    mixed ^= mixed >> 29
-    mixed += right
-    mixed *= _SCRAMBLE
-    mixed ^= mixed >> 32
-    return mixed
+    return mix_into(stir(left), right)
 
 
 def over_windows(

@@ -6,9 +6,11 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from gustline.llm import language_model, queries
+from gustline.llm import language_model, maxent, queries
+from gustline.llm.class_tree import RunIndex
 from gustline.llm.language_model import fit_language_model, score_documents
 from gustline.llm.maxent import Maxent, MaxentSettings, Tokens
+from gustline.llm.words import bounds_of
 from tests.llm.support import ODD_TEXTS, documents, prose, with_clashes, words_of
 
 SMALL = MaxentSettings(width=4, rows_per_feature=1024, step_tokens=64)
@@ -137,6 +139,44 @@ def test_the_changes_of_the_weights_are_fetched_a_little_at_a_time(spark, monkey
     assert at_once.weights.any() and np.array_equal(in_parts.weights, at_once.weights)
 
 
+def test_the_run_of_every_number_is_found_without_a_search():
+    sizes = np.array([1, 62, 1, 1, 63, 200, 1, 55, 64])
+    found = RunIndex(bounds_of(sizes)).of(np.arange(sizes.sum()))
+    assert np.array_equal(found, np.repeat(np.arange(len(sizes)), sizes))
+
+
+def test_hashing_many_steps_at_once_changes_no_weight_and_no_score(monkeypatch):
+    tokens = as_tokens(np.random.default_rng(2).integers(0, 14, 3001) ** 2)
+
+    def trained():
+        model = Maxent(np.arange(1, 171), SMALL)
+        model.learn(tokens, np.random.default_rng(3))
+        return model.factors, model.log10_probabilities(tokens)
+
+    factors, scores = trained()
+    monkeypatch.setattr(maxent, "_HASHED_TOKENS", SMALL.step_tokens)
+    stepwise_factors, stepwise_scores = trained()
+    assert np.array_equal(factors, stepwise_factors)
+    assert scores == pytest.approx(stepwise_scores)
+
+
+def test_few_copies_are_averaged_in_one_step_to_the_weights_of_two(spark, monkeypatch):
+    training = documents(spark, [(n, prose(n, 500)) for n in range(4)]).coalesce(1)
+    map_stream, n_means = language_model.map_stream, Counter()
+
+    def counted(rows, *arguments, **options):
+        n_means[language_model._COPIES_PER_MEAN] += "team" in rows.columns
+        return map_stream(rows, *arguments, **options)
+
+    monkeypatch.setattr(language_model, "map_stream", counted)
+    monkeypatch.setattr(language_model, "_TOKENS_PER_COPY", 500)
+    in_one = fit_language_model(training, SMALL, n_updates=1).maxent
+    monkeypatch.setattr(language_model, "_COPIES_PER_MEAN", 1)
+    in_two = fit_language_model(training, SMALL, n_updates=1).maxent
+    assert list(n_means.values()) == [1, 2]
+    assert in_one.weights.any() and np.array_equal(in_one.weights, in_two.weights)
+
+
 def test_empty_tables(spark):
     model = fit_language_model(documents(spark, []), SMALL)
     assert score_documents(documents(spark, []), model).count() == 0
