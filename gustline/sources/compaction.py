@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gustline.sources.dated_table import DatedTable, Layout, Partition
 from gustline.sources.readings_table import ReadingsTable
 from gustline.sources.scratch import settle
-from gustline.sources.task_sizes import MAX_FILE_ROWS
+from gustline.sources.task_sizes import MAX_FILE_ROWS, Share
 
 TARGET_FILE_BYTES = 128 * 2**20
 
@@ -64,23 +64,15 @@ def _fingerprint(rows: DataFrame) -> list[Column]:
     return [F.count("*").alias("n_rows"), F.sum(row_hash.cast("decimal(38,0)")).alias("hash_sum")]
 
 
-def _into_files(rows: DataFrame, layout: Layout, needed: Mapping[Partition, int]) -> DataFrame:
+def _into_files(rows: DataFrame, layout: Layout, needed: Mapping[Partition, Share]) -> DataFrame:
     """The rows dealt to tasks in such a way that each partition gets the files that it needs."""
-    spark = rows.sparkSession
-    tasks = sum(needed.values()) - len(needed) + spark.sparkContext.defaultParallelism
-    n_files = F.lit(1)
-    for count in set(needed.values()) - {1}:
-        alike = [partition for partition, own in needed.items() if own == count]
-        n_files = F.when(layout.is_in(alike), count).otherwise(n_files)
-    # The files of a partition go to consecutive tasks, so no two of them can run into one.
-    task = F.pmod(F.hash(*layout.names), F.lit(tasks)) + F.pmod(F.hash(*rows.columns), n_files)
-    return rows.repartitionById(tasks, task.cast("int"))
-
-
-def _outsized(
+    return layout.deal(rows, needed, F.hash(*rows.columns))
+
+
+def _row_census(
     table: DatedTable, among: Collection[Partition]
 ) -> dict[Partition, tuple[int, float]]:
-    """The partitions with too many rows for one file: the files they need, and their loose share.
+    """The rows of each partition, and their loose share.
 
     Here a file is small by its rows, since one that is full of rows can still have few bytes.
     """
@@ -91,24 +83,25 @@ def _outsized(
         .groupBy(*table.layout.names, "_metadata.file_name")
         .count()
         .groupBy(*table.layout.partition)
-        .agg(F.ceil(F.sum(n_rows) / MAX_FILE_ROWS).alias("n_needed"), F.sum(loose) / F.sum(n_rows))
+        .agg(F.sum(n_rows), F.sum(loose) / F.sum(n_rows))
     )
-    return {Partition(*row[:2]): row[2:] for row in counted.filter("n_needed > 1").collect()}
+    return {Partition(*row[:2]): row[2:] for row in counted.collect()}
 
 
 def _files_needed(
     table: DatedTable, fragmented: DataFrame, busy: Collection[Partition]
-) -> dict[Partition, int]:
-    """The number of files for each partition of a census that stays worth compacting."""
+) -> dict[Partition, Share]:
+    """The rows and files for each partition of a census that stays worth compacting."""
     listed = fragmented.select(*table.layout.partition, "n_files", "n_needed").collect()
     by_bytes = {Partition(*row[:2]): row[2:] for row in listed}
-    by_rows, needed = _outsized(table, by_bytes) if by_bytes else {}, {}
+    by_rows, needed = _row_census(table, by_bytes) if by_bytes else {}, {}
     for partition, (n_files, for_bytes) in by_bytes.items():
-        for_rows, loose_share = by_rows.get(partition, (1, 0.0))
+        n_rows, loose_share = by_rows.get(partition, (0, 1.0))
+        for_rows = -(-n_rows // MAX_FILE_ROWS)
         if for_rows <= for_bytes:
-            needed[partition] = for_bytes
+            needed[partition] = Share(n_rows, for_bytes)
         elif n_files > for_rows and (loose_share >= _DUE_SHARE or partition not in busy):
-            needed[partition] = for_rows
+            needed[partition] = Share(n_rows, for_rows)
     return needed
 
 

@@ -11,11 +11,12 @@ A table has one writer at a time.
 
 import json
 from collections import Counter, defaultdict
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, StructField, StructType
@@ -26,7 +27,14 @@ from gustline.operators.merge import last_versions
 from gustline.operators.spreading import likely_in, surely_not_in
 from gustline.sources.files import SPARK_BOOKKEEPING, FreshFolder, Location
 from gustline.sources.scratch import cached
-from gustline.sources.task_sizes import MAX_FILE_ROWS, bounded_tasks, full_tasks, tasks_for
+from gustline.sources.task_sizes import (
+    MAX_FILE_ROWS,
+    Share,
+    bounded_tasks,
+    first_tasks,
+    full_tasks,
+    tasks_for,
+)
 
 _STAGED = "_staged"
 _READY = "_READY"
@@ -100,6 +108,24 @@ class Layout:
         own_flags = F.try_element_at(F.expr(f"map({entries})"), period)
         return F.substring(own_flags, shard + 1, 1).eqNullSafe("1")
 
+    def deal(
+        self, placed: DataFrame, shares: Mapping[Partition, Share], spread: Column
+    ) -> DataFrame:
+        """Shuffle rows to the tasks that write their files. The hash ``spread`` picks the file."""
+        spark = placed.sparkSession
+        firsts, n_tasks = first_tasks([*shares.values()], spark.sparkContext.defaultParallelism)
+        entries = {
+            "_period": pa.array([partition.period for partition in shares], pa.date32()),
+            "_shard": [partition.shard for partition in shares],
+            "_first": firsts,
+            "_n_files": [share.n_files for share in shares.values()],
+        }
+        period, shard = self.partition
+        is_own = period.eqNullSafe(F.col("_period")) & (shard == F.col("_shard"))
+        joined = placed.join(F.broadcast(spark.createDataFrame(pa.table(entries))), is_own, "left")
+        task = F.coalesce(F.col("_first") + F.pmod(spread, "_n_files"), F.lit(0))
+        return joined.repartitionById(n_tasks, task.cast("int"))[placed.columns]
+
 
 def by_utc_date(instant: ColumnOrName, shards: int = 1) -> Layout:
     """A folder ``date_utc=...`` for each UTC date of an instant."""

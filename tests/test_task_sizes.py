@@ -12,7 +12,7 @@ from gustline.schema import READINGS
 from gustline.sources import compaction, dated_table, task_sizes
 from gustline.sources.readings_table import ReadingsTable, write_readings
 from gustline.streaming.feed import Feed
-from tests.support import data_files, plan_of, rows
+from tests.support import DAY, data_files, plan_of, rows
 
 
 @pytest.fixture
@@ -179,3 +179,30 @@ def test_requests_are_shuffled_whole_and_split_afterwards(session):
     assert pairs == sorted([("a", "5"), ("b", "2"), ("c", "3"), ("d", "")] * 600)
     assert rows_shuffled(parsed._jdf.queryExecution().executedPlan()) == 1200
     assert largest_task(parsed) < 400
+
+
+def over_days(spark, n_days):
+    """The readings of :func:`one_day`, with the stations spread evenly over some dates."""
+    later = F.col("station_id").cast("long") % n_days * DAY
+    return one_day(spark).withColumn(
+        "dateutc", F.timestamp_seconds(F.unix_seconds("dateutc") + later)
+    )
+
+
+def test_many_middling_dates_are_compacted_by_as_many_tasks_as_they_fill(
+    session, tmp_path, monkeypatch
+):
+    into_files, sizes = compaction._into_files, []
+
+    def measured(observed, *plan):
+        sizes.append(largest_task(into_files(table.scan(), *plan)))
+        return into_files(observed, *plan)
+
+    monkeypatch.setattr(task_sizes, "ROWS_PER_TASK", 400)
+    monkeypatch.setattr(compaction, "_into_files", measured)
+    table, readings = ReadingsTable(session, str(tmp_path / "readings")), over_days(session, 30)
+    placed = readings.withColumns(table.layout.columns).repartition(2)
+    placed.write.parquet(table.folder.path, partitionBy="date_utc")
+    assert len(compaction.compact(table)) == len(data_files(table.folder.path)) == 30
+    assert sizes == [400]
+    assert rows(table.read()) == rows(readings)
