@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gustline.functions.columns import one_if
 from gustline.operators.ranking import top_k
 from gustline.operators.series import by_arrival, latest, look_back
+from gustline.operators.spreading import likely_in
 from gustline.schema import MEASURES, READING_KEY
 
 # What a typed report can omit. Its time is always its own.
@@ -82,9 +83,17 @@ def _status_of(counted: DataFrame, precedence: Column) -> DataFrame:
 
 
 def station_status(readings: DataFrame) -> DataFrame:
-    """Each station's row count and the report that arrived last, which need not be the newest."""
-    counted = readings.withColumn("n_readings", F.lit(1))
-    return _status_of(counted, F.struct("ingest_seq", "dateutc"))
+    """Each station's row count and the report that arrived last, which need not be the newest.
+
+    Spark sorts its input to pick a whole report, so that is done only among the few readings that
+    may carry their station's highest arrival number.
+    """
+    highest = readings.groupBy("station_id").agg(F.max("ingest_seq").alias("ingest_seq"))
+    last = likely_in(readings, highest, "station_id", "ingest_seq").select(
+        "station_id", "ingest_seq", *STATUS_FIELDS, F.struct("ingest_seq", "dateutc").alias("_rank")
+    )
+    counted = last.unionByName(reading_count(readings), allowMissingColumns=True)
+    return _status_of(counted, F.col("_rank"))
 
 
 def advance_status(status: DataFrame, stored: DataFrame, incoming: DataFrame) -> DataFrame:

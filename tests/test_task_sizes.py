@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gustline.jobs import hourly_table
-from gustline.operators import ingest, labels, quality, runs, segments
+from gustline.operators import ingest, labels, merge, quality, runs, segments
 from gustline.schema import READINGS
 from gustline.sources import compaction, dated_table, task_sizes
 from gustline.sources.readings_table import ReadingsTable, write_readings
@@ -206,3 +206,22 @@ def test_many_middling_dates_are_compacted_by_as_many_tasks_as_they_fill(
     assert len(compaction.compact(table)) == len(data_files(table.folder.path)) == 30
     assert sizes == [400]
     assert rows(table.read()) == rows(readings)
+
+
+def rows_sorted(plan, is_sorted=False) -> int:
+    """The rows that all sorts of an executed plan were given."""
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        return rows_sorted(plan.executedPlan())
+    if plan.nodeName().endswith("QueryStage"):
+        return rows_sorted(plan.plan(), is_sorted)
+    given, children = plan.metrics().get("numOutputRows"), plan.children()
+    own = given.get().value() if is_sorted and given.isDefined() else 0
+    is_sorted = plan.nodeName() == "Sort" or (is_sorted and not given.isDefined())
+    return own + sum(rows_sorted(children.apply(n), is_sorted) for n in range(children.size()))
+
+
+def test_the_status_is_found_without_sorting_the_history(session):
+    status = merge.station_status(one_day(session, seq=7 - F.floor(F.col("id") / 600)))
+    found = [(row.n_readings, row.ingest_seq) for row in status.collect()]
+    assert found == [(20, 7)] * 600
+    assert rows_sorted(status._jdf.queryExecution().executedPlan()) < 3000
