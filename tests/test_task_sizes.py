@@ -11,6 +11,7 @@ from gustline.operators import ingest, labels, merge, quality, runs, segments
 from gustline.schema import READINGS
 from gustline.sources import compaction, dated_table, task_sizes
 from gustline.sources.readings_table import ReadingsTable, write_readings
+from gustline.sources.results import materialize
 from gustline.streaming.feed import Feed
 from tests.support import DAY, data_files, plan_of, rows
 
@@ -225,3 +226,17 @@ def test_the_status_is_found_without_sorting_the_history(session):
     found = [(row.n_readings, row.ingest_seq) for row in status.collect()]
     assert found == [(20, 7)] * 600
     assert rows_sorted(status._jdf.queryExecution().executedPlan()) < 3000
+
+
+@pytest.fixture
+def export(session, tmp_path, monkeypatch):
+    """Twelve files that the session would scan in one task, although each fills one."""
+    monkeypatch.setitem(task_sizes._MOST_BYTES, "spark.sql.files.maxPartitionBytes", 2**17)
+    session.conf.set("spark.sql.files.minPartitionNum", "1")
+    one_day(session).repartition(12).write.parquet(str(tmp_path / "export"))
+    return str(tmp_path / "export")
+
+
+def test_a_stored_result_scans_its_input_in_small_tasks(session, export, tmp_path):
+    scanned = session.read.parquet(export).select(F.spark_partition_id().alias("task"))
+    assert materialize(scanned, str(tmp_path / "result")).distinct().count() == 12
