@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from gustline.jobs import hourly_table
+from gustline.jobs import hourly_table, station_report
 from gustline.operators import ingest, labels, merge, quality, runs, segments
 from gustline.schema import READINGS
 from gustline.sources import compaction, dated_table, task_sizes
@@ -240,3 +240,16 @@ def export(session, tmp_path, monkeypatch):
 def test_a_stored_result_scans_its_input_in_small_tasks(session, export, tmp_path):
     scanned = session.read.parquet(export).select(F.spark_partition_id().alias("task"))
     assert materialize(scanned, str(tmp_path / "result")).distinct().count() == 12
+
+
+def test_the_report_scans_the_readings_in_small_tasks(session, export, tmp_path, monkeypatch):
+    day_openings, sizes = station_report.day_openings, []
+
+    def measured(readings, gap_s):
+        sizes.append(largest_task(readings.select("station_id")))
+        return day_openings(readings, gap_s)
+
+    monkeypatch.setattr(station_report, "day_openings", measured)
+    report = station_report.station_report(session, export, str(tmp_path / "report"))
+    assert rows(report.filter("section = 'count'"), "value") == [(20.0,)] * 600
+    assert len(sizes) == 1 and sizes[0] < 1500
