@@ -98,9 +98,11 @@ def _files_needed(
     for partition, (n_files, for_bytes) in by_bytes.items():
         n_rows, loose_share = by_rows.get(partition, (0, 1.0))
         for_rows = -(-n_rows // MAX_FILE_ROWS)
+        if partition in busy and loose_share < _DUE_SHARE:
+            continue
         if for_rows <= for_bytes:
             needed[partition] = Share(n_rows, for_bytes)
-        elif n_files > for_rows and (loose_share >= _DUE_SHARE or partition not in busy):
+        elif n_files > for_rows:
             needed[partition] = Share(n_rows, for_rows)
     return needed
 

@@ -253,3 +253,13 @@ def test_the_report_scans_the_readings_in_small_tasks(session, export, tmp_path,
     report = station_report.station_report(session, export, str(tmp_path / "report"))
     assert rows(report.filter("section = 'count'"), "value") == [(20.0,)] * 600
     assert len(sizes) == 1 and sizes[0] < 1500
+
+
+def test_a_middling_date_in_well_filled_files_waits_until_it_stops_growing(
+    session, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(compaction, "MAX_FILE_ROWS", 12_000)
+    table = in_files(session, tmp_path, 3)
+    today = table.partitions_of(table.read())
+    assert compaction.compact(table, busy=today) == []
+    assert compaction.compact(table) == today and rows_per_file(tmp_path) == [12_000]
