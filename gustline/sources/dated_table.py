@@ -205,13 +205,19 @@ class DatedTable:
     def append(self, rows: DataFrame) -> None:
         """Add rows whose keys the table does not hold yet, without reading it."""
         self.recover()
-        # In date order, one task would get all the sparse early dates and a file to open for each.
-        scattered = [F.hash(*self.layout.names), *self.layout.names, *self._key]
-        n_tasks = full_tasks(rows.count())
+        placed = self._placed(rows)
         # A small load is left to adaptive execution, which makes fewer files of it.
         n_usual = min(tasks_for(self.spark, 0), self.spark.sparkContext.defaultParallelism)
-        ranges = scattered if n_tasks <= n_usual else [n_tasks, *scattered]
-        self._write(self._placed(rows).repartitionByRange(*ranges), "append")
+        if full_tasks(rows.count()) <= n_usual:
+            # In date order, one task would get all the sparse early dates and a file for each.
+            scattered = [F.hash(*self.layout.names), *self.layout.names, *self._key]
+            self._write(placed.repartitionByRange(*scattered), "append")
+            return
+        # Counting by date reads one column, where a sample for ranges would decode all of them.
+        [sizes] = self._count(placed, F.lit(True))
+        shares = {partition: Share(n, full_tasks(n)) for partition, n in sizes.items()}
+        with bounded_tasks(self.spark, rows.sparkSession):
+            self._write(self.layout.deal(placed, shares, F.hash("station_id")), "append")
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the partitions that rows fall in, unstaged: for rows that a rerun makes again."""

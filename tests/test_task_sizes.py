@@ -263,3 +263,10 @@ def test_a_middling_date_in_well_filled_files_waits_until_it_stops_growing(
     today = table.partitions_of(table.read())
     assert compaction.compact(table, busy=today) == []
     assert compaction.compact(table) == today and rows_per_file(tmp_path) == [12_000]
+
+
+@pytest.mark.parametrize("shards", [1, 2])
+def test_a_large_load_splits_no_partition_that_fits_one_task(session, tmp_path, shards):
+    table = write_readings(over_days(session, 15), str(tmp_path), shards)
+    assert len(data_files(tmp_path)) == 15 * shards
+    assert rows(table.read()) == rows(over_days(session, 15))
