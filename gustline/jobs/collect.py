@@ -31,6 +31,7 @@ from gustline.sources.inputs import read_files
 from gustline.sources.readings_table import ReadingsTable
 from gustline.sources.results import materialize
 from gustline.sources.scratch import cached, settle, stored
+from gustline.sources.task_sizes import bounded_tasks
 
 _BEFORE_ALL_ARRIVALS = -(2**63)
 
@@ -60,7 +61,9 @@ def route(
     The rows are parsed once and cached, without the ``raw`` text of those that were accepted.
     Returns the partitions of the quarantine that were touched.
     """
-    with cached(_without_accepted_text(screened, raw)) as lean:
+    lean = _without_accepted_text(screened, raw)
+    # The cache keeps the tasks of its scan, each of which later sorts its rows by key.
+    with bounded_tasks(screened.sparkSession), cached(lean):
         _, touched = side_by_side(
             lean.sparkSession,
             lambda: store(ingest.accepted(lean, fields)),

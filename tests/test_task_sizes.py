@@ -6,9 +6,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from gustline.jobs import hourly_table, station_report
+from gustline.jobs import collect, hourly_table, station_report
 from gustline.operators import ingest, labels, merge, quality, runs, segments
-from gustline.schema import READINGS
+from gustline.schema import READINGS, REPORT_FIELDS, REQUESTS
 from gustline.sources import compaction, dated_table, task_sizes
 from gustline.sources.readings_table import ReadingsTable, write_readings
 from gustline.sources.results import materialize
@@ -270,3 +270,19 @@ def test_a_large_load_splits_no_partition_that_fits_one_task(session, tmp_path,
     table = write_readings(over_days(session, 15), str(tmp_path), shards)
     assert len(data_files(tmp_path)) == 15 * shards
     assert rows(table.read()) == rows(over_days(session, 15))
+
+
+def test_a_log_is_parsed_and_cached_in_small_tasks(session, export, tmp_path):
+    # A made-up request in place of each reading.
+    request = F.lit("/data/dateutc=2023-02-01+10:00:00&tempf=40").alias("request")
+    received = F.col("dateutc").alias("received_at")
+    log = session.read.parquet(export).select("station_id", "ingest_seq", received, request)
+    log.repartition(12).write.parquet(str(tmp_path / "log"))
+    screened = ingest.screen_requests(session.read.parquet(str(tmp_path / "log")), REPORT_FIELDS)
+    quarantine, sizes = collect.quarantine_table(session, str(tmp_path / "refused"), REQUESTS), []
+
+    def store(readings):
+        sizes.append(largest_task(readings))
+
+    collect.route(screened, "request", REPORT_FIELDS, store, quarantine)
+    assert len(sizes) == 1 and sizes[0] < 1500
