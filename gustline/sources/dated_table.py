@@ -259,7 +259,11 @@ class DatedTable:
             return
 
         rank = F.struct((F.col(version) if version else F.lit(0)).alias("version"))
-        rivals = likely_in(self.scan(touched), self._placed(rows), *self._key)
+        # Keys on dates that the table lacks have no rival, and would only clog the sieve.
+        periods = set(self.periods())
+        held = [own for own in touched if f"{self.layout.name}={own.period}" in periods]
+        contested = self._placed(rows).filter(self.layout.is_in(held))
+        rivals = likely_in(self.scan(held), contested, *self._key)
         compared = winners.join(rivals.select(*self._key, rank.alias("_rival")), self._key, "left")
         rival = F.col("_rival")
         is_new, wins = rival.isNull(), rank >= rival if replace_equal else rank > rival

@@ -286,3 +286,19 @@ def test_a_log_is_parsed_and_cached_in_small_tasks(session, export, tmp_path):
 
     collect.route(screened, "request", REPORT_FIELDS, store, quarantine)
     assert len(sizes) == 1 and sizes[0] < 1500
+
+
+def test_rows_of_new_dates_are_not_looked_for_among_the_stored(session, tmp_path, monkeypatch):
+    likely_in, n_wanted = dated_table.likely_in, []
+
+    def counted(held, wanted, *key):
+        n_wanted.append(wanted.count())
+        return likely_in(held, wanted, *key)
+
+    monkeypatch.setattr(dated_table, "likely_in", counted)
+    batch = over_days(session, 4).withColumn("ingest_seq", F.lit(2))
+    first_day = over_days(session, 4).filter(F.col("station_id").cast("long") % 4 == 0)
+    table = write_readings(first_day, str(tmp_path))
+    table.merge(batch)
+    assert rows(table.read()) == rows(batch)
+    assert n_wanted == [3000]
