@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gustline.sources.dated_table import DatedTable, Layout, Partition
 from gustline.sources.readings_table import ReadingsTable
 from gustline.sources.scratch import settle
-from gustline.sources.task_sizes import MAX_FILE_ROWS, Share
+from gustline.sources.task_sizes import MAX_FILE_ROWS, Share, bounded_tasks
 
 TARGET_FILE_BYTES = 128 * 2**20
 
@@ -143,7 +143,8 @@ def compact(
         if found.asDict() != read.get and found != table.scan(needed).agg(*fingerprint).first():
             raise CompactionError(f"compacting {table.folder.path} would have changed its rows")
 
-    table.rewrite(_into_files(rows.observe(read, *fingerprint), layout, needed), verify)
+    with bounded_tasks(table.spark):
+        table.rewrite(_into_files(rows.observe(read, *fingerprint), layout, needed), verify)
     return sorted(needed)
 
 

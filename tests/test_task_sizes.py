@@ -302,3 +302,17 @@ def test_rows_of_new_dates_are_not_looked_for_among_the_stored(session, tmp_path
     table.merge(batch)
     assert rows(table.read()) == rows(batch)
     assert n_wanted == [3000]
+
+
+def test_compaction_scans_its_files_in_small_tasks(session, export, tmp_path, monkeypatch):
+    table, sizes = in_files(session, tmp_path / "readings", 12), []
+    rewrite = table.rewrite
+
+    def measured(*arguments):
+        sizes.append(largest_task(table.read()))
+        rewrite(*arguments)
+
+    monkeypatch.setattr(table, "rewrite", measured)
+    assert compaction.compact(table)
+    assert rows(table.read()) == rows(session.read.parquet(export))
+    assert len(sizes) == 1 and sizes[0] < 1500
