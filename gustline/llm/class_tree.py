@@ -11,11 +11,14 @@ import numpy as np
 
 from gustline.llm.words import bounds_of
 
+_MAX_LISTED_NUMBERS = 2**16
+
 
 class RunIndex:
     """Finds the run of a number below the last of some bounds, at two bits a number.
 
     A bit marks where each run begins, so counting the marks up to a number replaces a search.
+    For few numbers, the run of each is simply listed.
     """
 
     def __init__(self, bounds: np.ndarray):
@@ -23,12 +26,17 @@ class RunIndex:
         self._marks = np.zeros(bounds[-1] // 64 + 1, np.uint64)
         np.bitwise_or.at(self._marks, begins >> 6, 1 << (begins & 63))
         self._before = bounds_of(np.bitwise_count(self._marks))
+        self._listed = None
+        if bounds[-1] <= _MAX_LISTED_NUMBERS:
+            self._listed = self.of(np.arange(bounds[-1]))
 
     def of(self, numbers: np.ndarray) -> np.ndarray:
         """The run that each number lies in. No run may be empty."""
+        if self._listed is not None:
+            return self._listed.take(numbers, mode="clip")
         words = numbers >> 6
-        marks = self._marks.take(words) << (~numbers & 63).astype(np.uint64)
-        return self._before.take(words) + np.bitwise_count(marks)
+        marks = self._marks.take(words, mode="clip") << (~numbers & 63).astype(np.uint64)
+        return self._before.take(words, mode="clip") + np.bitwise_count(marks)
 
 
 class _Level(NamedTuple):
@@ -77,7 +85,7 @@ class ClassTree:
         self._width = width
         firsts = bounds_of(sizes)
         self._runs = RunIndex(firsts)
-        self._depths = _depths(masses, sizes, width)
+        self._depths = _depths(masses, sizes, width).astype(np.int8)
         # What turns the number of an outcome into its place in its level.
         self._shifts = np.zeros(len(masses), np.int64)
         self._levels: list[_Level] = []
@@ -100,10 +108,11 @@ class ClassTree:
     def choices(self, outcomes: np.ndarray) -> Iterator[Choices]:
         """The choices that lead to the outcomes, from the deepest level up."""
         runs = self._runs.of(outcomes)
-        depths, places = self._depths.take(runs), outcomes + self._shifts.take(runs)
+        depths = self._depths.take(runs, mode="clip")
+        places = outcomes + self._shifts.take(runs, mode="clip")
         for level, above in zip(self._levels, [*self._levels[1:], None]):
             passing = np.flatnonzero(depths >= level.depth)
-            among_all = places.take(passing)
+            among_all = places.take(passing, mode="clip")
             classes = among_all // self._width
             members = among_all - classes * self._width
             if above:

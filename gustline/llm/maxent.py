@@ -7,18 +7,18 @@ weights, which holds one weight for each of its members (Mikolov et al., "Strate
 Large Scale Neural Network Language Models", 2011).
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from copy import copy
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import pairwise
-from math import isqrt
+from math import isqrt, prod
 from typing import NamedTuple, Self
 
 import numpy as np
 
 from gustline.llm.class_tree import Choices, ClassTree
-from gustline.llm.words import mix, mix_into, stir
+from gustline.llm.words import mix_into, stir
 
 # Keeps the product of a token's factors well within single precision.
 _MAX_LOG_ODDS = 36.0
@@ -30,6 +30,12 @@ _ROWS_PER_ROOT_OF_MASS = 32
 _HASHED_TOKENS = 2**13
 _SCORED_TOKENS = 2**10
 _CACHE_LINE_PAIR_BYTES = 128
+# The CPU remembers where about so many scattered rows lie, from their first move to their second.
+_MOVED_ROWS = 1536
+_WIDENED_ROWS = 2**10
+
+with np.errstate(invalid="ignore"):
+    _ALL_HALVES = np.arange(2**16, dtype=np.uint16).view(np.float16).astype(np.float32)
 
 
 @dataclass(frozen=True)
@@ -61,14 +67,17 @@ class Tokens(NamedTuple):
     places: np.ndarray
 
 
-def _aligned_copy(values: np.ndarray) -> np.ndarray:
-    """Values in single precision, placed so that a row spans as few cache lines as it can."""
-    n_bytes = values.size * np.dtype(np.float32).itemsize
+def widened(halves: np.ndarray) -> np.ndarray:
+    """Half precision as single. Looking values up is several times faster than converting them."""
+    return _ALL_HALVES.take(halves.view(np.uint16), mode="clip")
+
+
+def _aligned(*shape: int) -> np.ndarray:
+    """Room for single precision, placed so that a row spans as few cache lines as it can."""
+    n_bytes = prod(shape) * np.dtype(np.float32).itemsize
     room = np.empty(n_bytes + _CACHE_LINE_PAIR_BYTES, np.uint8)
     start = -room.ctypes.data % _CACHE_LINE_PAIR_BYTES
-    aligned = room[start : start + n_bytes].view(np.float32).reshape(values.shape)
-    aligned[:] = values
-    return aligned
+    return room[start : start + n_bytes].view(np.float32).reshape(shape)
 
 
 class Maxent:
@@ -96,8 +105,11 @@ class Maxent:
     def factors(self) -> np.ndarray:
         """The exponentials of the weights at first use, and what has been learnt since."""
         limit = _MAX_LOG_ODDS / self.settings.n_features
-        weights = _aligned_copy(self.weights)
-        return np.exp(weights.clip(-limit, limit, out=weights), out=weights)
+        factors = _aligned(*self.weights.shape)
+        for first in range(0, len(factors), _WIDENED_ROWS):
+            part = slice(first, first + _WIDENED_ROWS)
+            np.exp(widened(self.weights[part]).clip(-limit, limit), out=factors[part])
+        return factors
 
     def trainable_copy(self) -> Self:
         """A copy that starts from ``weights``, with factors of its own."""
@@ -112,7 +124,7 @@ class Maxent:
         result = np.ones(len(tokens.outcomes))
         width = self.settings.width
         ones, row_starts = np.ones(width, np.float32), np.arange(_SCORED_TOKENS) * width
-        room = np.empty((2, _SCORED_TOKENS, width), np.float32)
+        room = _aligned(2, _SCORED_TOKENS, width)
         for start in range(0, len(result), _HASHED_TOKENS):
             span = slice(start, start + _HASHED_TOKENS)
             for level, rows in self._decisions(tokens, span):
@@ -134,7 +146,7 @@ class Maxent:
         settings = self.settings
         width, factors = settings.width, self.factors.reshape(-1)
         running_sum = np.tril(np.ones((width, width), np.float32))
-        room = np.empty((2, settings.step_tokens, width), np.float32)
+        room = _aligned(2, settings.step_tokens, width)
         for level, all_rows, step in self._steps(tokens):
             odds = self._odds(level, all_rows, step, room)
             # With a token to each column, the draw runs along whole rows of memory.
@@ -150,8 +162,12 @@ class Maxent:
             pace += after - before
             gain = np.exp((settings.learning_rate / pace).astype(np.float32))
             row_starts = all_rows[:, step] * width
-            np.multiply.at(factors, (row_starts + level.members[step]).ravel(), gain)
-            np.divide.at(factors, (row_starts + drawn.astype(np.int64)).ravel(), gain)
+            raised = (row_starts + level.members[step]).ravel()
+            lowered = (row_starts + drawn.astype(np.int64)).ravel()
+            for first in range(0, len(rows), _MOVED_ROWS):
+                part = slice(first, first + _MOVED_ROWS)
+                np.multiply.at(factors, raised[part], gain[part])
+                np.divide.at(factors, lowered[part], gain[part])
         limit = np.exp(_MAX_LOG_ODDS / settings.n_features, dtype=np.float32)
         np.clip(self.factors, 1 / limit, limit, out=self.factors)
 
@@ -161,38 +177,50 @@ class Maxent:
         edges = size * np.arange(max(_HASHED_TOKENS // size, 1) + 1)
         for start in range(0, len(tokens.outcomes), edges[-1]):
             decisions = list(self._decisions(tokens, slice(start, start + edges[-1])))
-            bounds = [pairwise(level.passing.searchsorted(edges)) for level, _ in decisions]
-            for of_step in zip(*bounds):
+            bounds = [level.passing.searchsorted(edges).tolist() for level, _ in decisions]
+            for of_step in zip(*map(pairwise, bounds)):
                 for (level, rows), (first, end) in zip(decisions, of_step):
                     if first < end:
                         yield level, rows, slice(first, end)
 
     def _decisions(self, tokens: Tokens, span: slice) -> Iterator[tuple[Choices, np.ndarray]]:
         """For each level of classes, the choices of some tokens and each feature's active rows."""
-        sources = [(tokens.outcomes, distances) for distances in self.settings.features]
-        sources.append((tokens.endings, (1,)))
-        places, size = tokens.places[span], self.rows_per_feature
-        histories = stir(np.stack([self._history(*own, places, span.start) for own in sources]))
-        first_rows = size * np.arange(len(sources))[:, None]
+        histories, size = self._histories(tokens, span), self.rows_per_feature
+        first_rows = size * np.arange(len(histories))[:, None]
         for level in self._tree.choices(tokens.outcomes[span]):
-            codes = mix_into(histories.take(level.passing, axis=1), level.classes.astype(np.uint64))
+            codes = histories.take(level.passing, axis=1, mode="clip")
+            mix_into(codes, level.classes.view(np.uint64))
             # NumPy divides by a constant several times faster than it takes a remainder.
-            codes -= codes // size * size
+            wholes = codes // size
+            wholes *= size
+            codes -= wholes
             rows = codes.view(np.int64)
             rows += first_rows
             yield level, rows
 
-    @staticmethod
-    def _history(
-        values: np.ndarray, distances: tuple[int, ...], places: np.ndarray, start: int
-    ) -> np.ndarray:
-        at = np.arange(start, start + len(places))
-        code = np.ones(len(places), np.uint64)
-        for distance in distances:
-            earlier = values.take(at - distance, mode="clip") + 1
-            earlier[places < distance] = 0
-            code = mix(code, earlier.astype(np.uint64))
-        return code
+    def _histories(self, tokens: Tokens, span: slice) -> np.ndarray:
+        """For each feature, a stirred hash of what it sees before each of some tokens."""
+        places = tokens.places[span]
+
+        def earlier(values: np.ndarray, distance: int) -> np.ndarray:
+            found = np.zeros(len(places), np.int64)
+            start = span.start - distance
+            held = values[max(start, 0) : max(start + len(places), 0)]
+            np.add(held, 1, out=found[len(places) - len(held) :])
+            found[places < distance] = 0
+            return found.view(np.uint64)
+
+        def hashed(values: np.ndarray, features: Sequence[Sequence[int]]) -> Iterator[np.ndarray]:
+            # Features that begin with the same distances share that part of the work.
+            known = {(): stir(np.ones(1, np.uint64))}
+            for distances in map(tuple, features):
+                for length, distance in enumerate(distances):
+                    if (begun := distances[: length + 1]) not in known:
+                        known[begun] = stir(mix_into(earlier(values, distance), known[begun[:-1]]))
+                yield np.broadcast_to(known[distances], len(places))
+
+        of_words = hashed(tokens.outcomes, self.settings.features)
+        return np.stack([*of_words, *hashed(tokens.endings, [(1,)])])
 
     def _odds(self, level: Choices, rows: np.ndarray, part: slice, room: np.ndarray) -> np.ndarray:
         """The odds of all members for a part of the choices, in the first half of ``room``."""

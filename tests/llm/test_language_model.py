@@ -4,13 +4,15 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from gustline.llm import language_model, maxent, queries
 from gustline.llm.class_tree import RunIndex
 from gustline.llm.language_model import fit_language_model, score_documents
 from gustline.llm.maxent import Maxent, MaxentSettings, Tokens
-from gustline.llm.words import bounds_of
+from gustline.llm.word_index import Spans, WordIndex
+from gustline.llm.words import bounds_of, mix, stir
 from tests.llm.support import ODD_TEXTS, documents, prose, with_clashes, words_of
 
 SMALL = MaxentSettings(width=4, rows_per_feature=1024, step_tokens=64)
@@ -177,6 +179,73 @@ def test_few_copies_are_averaged_in_one_step_to_the_weights_of_two(spark, monkey
     assert in_one.weights.any() and np.array_equal(in_one.weights, in_two.weights)
 
 
+def test_rare_words_wait_for_their_ids_without_a_row_of_their_own(spark):
+    texts = documents(spark, [(n, prose(n, 300)) for n in range(4)])
+    vocabulary = language_model._number_words(language_model.count_tokens(texts), n_common=20)
+    assert language_model._encode_common_words(texts["doc_id", "text"], vocabulary).count() == 4
+
+
+@pytest.mark.parametrize("n_common", [0, 20])
+def test_every_token_is_counted_and_numbered_across_batches(spark, monkeypatch, n_common):
+    monkeypatch.setattr(language_model, "_BATCH_BYTES", 500)
+    texts = [*ODD_TEXTS, *(prose(n, 200) for n in range(6))]
+    training = documents(spark, enumerate(texts[::2])).coalesce(1)
+    vocabulary = language_model._number_words(language_model.count_tokens(training), n_common)
+    known = {bytes(row.word).decode() or None: row for row in vocabulary.words.collect()}
+    counts = Counter(token for text in texts[::2] for token in tokens_of(text))
+    assert {word: row["count"] for word, row in known.items()} == counts
+
+    begun = language_model._encode_common_words(documents(spark, enumerate(texts)), vocabulary)
+    encoded = language_model._with_rare_words(begun, vocabulary).toArrow().sort_by("doc_id")
+    [batch] = encoded.combine_chunks().to_batches()
+    ids, unknown = {word: row.id for word, row in known.items()}, vocabulary.runs.unknown
+    expected = [ids.get(token, unknown) for text in texts[1:] for token in tokens_of(text)]
+    assert vocabulary.runs.tokens(batch[1:]).outcomes.tolist() == expected
+
+
+@pytest.mark.parametrize("n_known", [0, 1, 255, 256, 3000])
+def test_the_index_tells_apart_words_that_differ_in_any_byte_or_in_size(n_known):
+    # Made-up words: runs of one byte, of zeros too, with another in each place.
+    words = sorted(
+        {
+            (bytes([fill]) * place + bytes([other])).ljust(size, bytes([fill]))[:size]
+            for size in range(34)
+            for place in range(size + 1)
+            for fill in (0, 97, 255)
+            for other in (0, 15, 16, 98)
+        }
+    )
+    known = random.Random(0).sample(words, n_known)
+    bounds = bounds_of([*map(len, words)])
+    index = WordIndex(pa.array(known, pa.binary()))
+    found = index.find(Spans(b"".join(words), bounds[:-1], bounds[1:]))
+    positions = {word: position for position, word in enumerate(known)}
+    assert found.tolist() == [positions.get(word, n_known) for word in words]
+
+
+def test_runs_are_found_among_too_many_numbers_to_list():
+    sizes = np.array([1, 62, 70_000, 1, 64, 3])
+    found = RunIndex(bounds_of(sizes)).of(np.arange(sizes.sum()))
+    assert np.array_equal(found, np.repeat(np.arange(len(sizes)), sizes))
+
+
+@pytest.mark.parametrize("span", [slice(0, 1), slice(0, 9), slice(1, 3), slice(6, 99)])
+def test_features_that_share_their_hashing_see_only_their_own_text(span):
+    features, places = ((1,), (1, 3), (3, 1), ()), np.array([0, 1, 2, 3, 0, 0, 1, 2, 3])
+    tokens = Tokens(np.arange(9), np.arange(9) % 2, places)
+
+    def history(values, distances):
+        code = np.ones(9, np.uint64)
+        for distance in distances:
+            earlier = np.where(places < distance, 0, np.roll(values, distance) + 1)
+            code = mix(code, earlier.astype(np.uint64))
+        return stir(code)[span]
+
+    expected = [*(history(tokens.outcomes, own) for own in features), history(tokens.endings, [1])]
+    model = Maxent(np.ones(9), MaxentSettings(4, features, 64))
+    assert np.array_equal(model._histories(tokens, span), expected)
+
+
 def test_empty_tables(spark):
     model = fit_language_model(documents(spark, []), SMALL)
     assert score_documents(documents(spark, []), model).count() == 0
