@@ -8,13 +8,23 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from gustline.operators.spreading import deal
 from gustline.schema import REQUESTS
 from gustline.sources.access_log import timed_requests, with_origin
 from gustline.sources.inputs import ACCESS_LOG, read_with
-from gustline.sources.task_sizes import bounded_tasks
+from gustline.sources.task_sizes import bounded_tasks, full_tasks
+
+# A scan cannot split a row group or a gzip file. Beyond so many tasks' rows, a shuffle does it.
+_MAX_OVERFILL = 2
+
+
+def _rows_per_task(batch: DataFrame) -> list[int]:
+    counted = batch.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+    return [n_rows for _, n_rows in counted.collect()]
 
 
 @dataclass(frozen=True)
@@ -50,18 +60,23 @@ class Feed:
         self, spark: SparkSession, declared: StructType, handle: Callable[[DataFrame, int], None]
     ) -> StreamingQuery:
         """Start calling ``handle`` with each batch of rows and its number."""
+        is_log = self.file_format == ACCESS_LOG and declared == REQUESTS
 
         def start(stream: DataFrame, step: Callable[[DataFrame, int], None]) -> StreamingQuery:
             # A batch comes in a session of its own, and meets tables that were read in this one.
             def sized(batch: DataFrame, batch_id: int) -> None:
-                with bounded_tasks(spark, batch.sparkSession, n_rows=batch.count()):
+                sizes = _rows_per_task(batch)
+                with bounded_tasks(spark, batch.sparkSession, n_rows=sum(sizes)):
+                    if not is_log and full_tasks(max(sizes, default=0)) > _MAX_OVERFILL:
+                        # Dealing by position spreads even the copies of one row.
+                        batch = deal(batch, F.monotonically_increasing_id())
                     step(batch, batch_id)
 
             # The stream keeps the settings that it starts with for its scans of the landing files.
             with bounded_tasks(spark):
                 return self.writer(stream).foreachBatch(sized).start()
 
-        if self.file_format != ACCESS_LOG or declared != REQUESTS:
+        if not is_log:
             return start(self.read(spark, declared), handle)
 
         # The order of a log's lines can be seen only inside a batch.

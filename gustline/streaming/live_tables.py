@@ -29,6 +29,7 @@ from gustline.sources.dated_table import DatedTable, Layout, Partition, by_utc_d
 from gustline.sources.inputs import read_files
 from gustline.sources.readings_table import ReadingsTable
 from gustline.sources.scratch import cached
+from gustline.sources.task_sizes import bounded_tasks
 from gustline.streaming.feed import Feed
 from gustline.streaming.upkeep import Upkeep
 
@@ -61,7 +62,8 @@ def _follow(
         written = readings.merge(batch)
         if batch_id == 0 and has_history:
             keys = readings.read().select(*READING_KEY)
-            refresh(keys, readings.partitions_of(keys))
+            with bounded_tasks(readings.spark, n_rows=keys.count()):
+                refresh(keys, readings.partitions_of(keys))
         else:
             refresh(batch.select(*READING_KEY), written)
         upkeep.after_batch(written)

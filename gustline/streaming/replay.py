@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gustline.functions.columns import one_if
+from gustline.sources import task_sizes
 from gustline.streaming.feed import Feed
 
 
@@ -29,5 +30,6 @@ def replay(
     # The first and the last delivery are open-ended, so inexact bounds cannot lose a row.
     delivery = sum((one_if(position > bound) for bound in lower_bounds[1:]), F.lit(0))
     for number in range(len(lower_bounds)):
-        recorded.filter(delivery == number).write.mode("append").parquet(feed.landing)
+        writer = recorded.filter(delivery == number).write.mode("append")
+        writer.option("maxRecordsPerFile", task_sizes.ROWS_PER_TASK).parquet(feed.landing)
         start(feed).awaitTermination()

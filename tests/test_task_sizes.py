@@ -12,7 +12,9 @@ from gustline.schema import READINGS, REPORT_FIELDS, REQUESTS
 from gustline.sources import compaction, dated_table, task_sizes
 from gustline.sources.readings_table import ReadingsTable, write_readings
 from gustline.sources.results import materialize
+from gustline.streaming import live_tables
 from gustline.streaming.feed import Feed
+from gustline.streaming.replay import replay
 from tests.support import DAY, data_files, plan_of, rows
 
 
@@ -316,3 +318,56 @@ def test_compaction_scans_its_files_in_small_tasks(session, export, tmp_path, mo
     assert compaction.compact(table)
     assert rows(table.read()) == rows(session.read.parquet(export))
     assert len(sizes) == 1 and sizes[0] < 1500
+
+
+@pytest.fixture
+def feed(tmp_path):
+    return Feed(str(tmp_path / "landing"), str(tmp_path / "checkpoint"))
+
+
+def test_one_large_landing_file_is_sorted_by_several_tasks(session, feed, tmp_path, monkeypatch):
+    last_versions, sizes = dated_table.last_versions, []
+
+    def measured(placed, *order):
+        sizes.append(largest_task(placed))
+        return last_versions(placed, *order)
+
+    monkeypatch.setattr(dated_table, "last_versions", measured)
+    one_day(session).coalesce(1).write.parquet(feed.landing)
+    table, output = str(tmp_path / "readings"), str(tmp_path / "hourly")
+    live_tables.stream_hourly_rollup(session, feed, table, output).awaitTermination()
+    assert rows(ReadingsTable(session, table).read()) == rows(one_day(session))
+    assert max(sizes) < 1500
+
+
+def test_a_replay_lands_files_that_each_fit_a_task(session, tmp_path):
+    def start(feed):
+        return feed.for_each_batch(session, READINGS, lambda *_: None)
+
+    replay(one_day(session).coalesce(1), str(tmp_path), start, order="dateutc")
+    sizes = rows_per_file(tmp_path / "landing")
+    assert sum(sizes) == 12_000 and max(sizes) <= 1000
+
+
+@pytest.fixture
+def refreshed(monkeypatch):
+    """The most rows that one task computed, for each refresh of an hourly or a daily table."""
+    upsert, sizes = dated_table.DatedTable.upsert, []
+
+    def measured(table, fresh, *arguments, **options):
+        if not isinstance(table, ReadingsTable):
+            sizes.append(largest_task(fresh))
+        return upsert(table, fresh, *arguments, **options)
+
+    monkeypatch.setattr(dated_table.DatedTable, "upsert", measured)
+    return sizes
+
+
+def test_a_history_is_taken_in_by_as_many_tasks_as_it_fills(session, feed, tmp_path, refreshed):
+    table, output = str(tmp_path / "readings"), str(tmp_path / "hourly")
+    write_readings(one_day(session), table)
+    one_day(session).limit(1).write.parquet(feed.landing)
+    live_tables.stream_hourly_rollup(session, feed, table, output).awaitTermination()
+    hourly = live_tables.live_hourly_table(session, output).read()
+    assert rows(hourly, "n_readings") == [(20,)] * 600
+    assert len(refreshed) == 1 and refreshed[0] < 100
