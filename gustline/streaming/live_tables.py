@@ -136,7 +136,11 @@ def stream_daily_rainfall(
             nearby = readings.read(readings.partitions_of(wanted))
             stale = likely_in(nearby, wanted, "station_id", day_number("dateutc"))
             days = local_days(stale, stations, since).join(wanted, ["station_id", "day"], "semi")
-            with cached(days.fillna({"rain_in": 0.0})[DAILY_RAIN.names]) as fresh:
+            # One report calls up its station's whole day, so the stored rows size the tasks.
+            with (
+                bounded_tasks(spark, n_rows=nearby.count()),
+                cached(days.fillna({"rain_in": 0.0})[DAILY_RAIN.names]) as fresh,
+            ):
                 upkeep.after_batch(daily.upsert(fresh))
 
     return _follow(feed, readings, refresh)

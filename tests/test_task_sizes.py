@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 
 from gustline.jobs import collect, hourly_table, station_report
 from gustline.operators import ingest, labels, merge, quality, runs, segments
-from gustline.schema import READINGS, REPORT_FIELDS, REQUESTS
+from gustline.schema import READINGS, REPORT_FIELDS, REQUESTS, STATIONS
 from gustline.sources import compaction, dated_table, task_sizes
 from gustline.sources.readings_table import ReadingsTable, write_readings
 from gustline.sources.results import materialize
 from gustline.streaming import live_tables
 from gustline.streaming.feed import Feed
 from gustline.streaming.replay import replay
-from tests.support import DAY, data_files, plan_of, rows
+from tests.support import DAY, data_files, plan_of, rows, write_file
 
 
 @pytest.fixture
@@ -371,3 +371,17 @@ def test_a_history_is_taken_in_by_as_many_tasks_as_it_fills(session, feed, tmp_p
     hourly = live_tables.live_hourly_table(session, output).read()
     assert rows(hourly, "n_readings") == [(20,)] * 600
     assert len(refreshed) == 1 and refreshed[0] < 100
+
+
+def test_the_days_of_a_small_batch_are_summed_by_as_many_tasks_as_they_fill(
+    session, feed, tmp_path, refreshed
+):
+    table, output = str(tmp_path / "readings"), str(tmp_path / "daily")
+    stations = write_file(tmp_path / "stations", [{"station_id": "0"}], STATIONS)
+    corrections = one_day(session, seq=2).limit(600).withColumn("dailyrainin", F.lit(31.0))
+    for delivery in (one_day(session), corrections):
+        delivery.write.mode("append").parquet(feed.landing)
+        live_tables.stream_daily_rainfall(session, feed, table, output, stations).awaitTermination()
+    daily = live_tables.live_daily_table(session, output).read()
+    assert rows(daily, "n_readings", "rain_in") == [(20, 31.0)] * 600
+    assert len(refreshed) == 2 and max(refreshed) < 100
