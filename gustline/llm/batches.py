@@ -19,6 +19,7 @@ from gustline.sources.scratch import scratch_folder
 
 # Array code needs some tens of bytes for each byte of text, and is fastest within the CPU's cache.
 BATCH_BYTES = 2**20
+_SHARED_PART_BYTES = 2**22
 
 Values = pa.Array | np.ndarray | Sequence
 Columns = Mapping[str, Values]
@@ -48,6 +49,34 @@ def share[T](spark: SparkSession, model: T) -> Broadcast[T]:
     return spark.sparkContext.broadcast(model)
 
 
+class SharedRows:
+    """A large array, broadcast in parts. A task reads slices of it and holds one part at a time."""
+
+    def __init__(self, spark: SparkSession, rows: np.ndarray):
+        self.shape = rows.shape
+        self._size = size = max(_SHARED_PART_BYTES // rows[0].nbytes, 1)
+        self._parts = [share(spark, rows[at : at + size]) for at in range(0, len(rows), size)]
+        self._held: dict[int, np.ndarray] = {}
+
+    def __getitem__(self, span: slice) -> np.ndarray:
+        start, stop, _ = span.indices(self.shape[0])
+        firsts = range(start - start % self._size, stop, self._size)
+        return np.concatenate([self._part(at)[max(start - at, 0) : stop - at] for at in firsts])
+
+    def _part(self, first: int) -> np.ndarray:
+        if first not in self._held:
+            part = self._parts[first // self._size]
+            # A worker would keep ``value`` for good. Only an encrypted broadcast has no file.
+            path = getattr(part, "_path", None)
+            self._held = {first: part.load_from_path(path) if path else part.value}
+        return self._held[first]
+
+    def destroy(self) -> None:
+        """Free all parts, wherever they are."""
+        for part in self._parts:
+            part.destroy()
+
+
 def texts_of(docs: DataFrame, *more: Column | str) -> DataFrame:
     """Just ``doc_id`` and ``text``, so that no other column can clash with an operator's own."""
     return docs.select(

@@ -86,12 +86,13 @@ class ClassTree:
         firsts = bounds_of(sizes)
         self._runs = RunIndex(firsts)
         self._depths = _depths(masses, sizes, width).astype(np.int8)
+        self.depth = int(self._depths.max())
         # What turns the number of an outcome into its place in its level.
         self._shifts = np.zeros(len(masses), np.int64)
         self._levels: list[_Level] = []
         starts, of_class = np.zeros((2, 0), np.int64)
         n_classes = n_deeper = 0
-        for depth in range(self._depths.max(), 0, -1):
+        for depth in range(self.depth, 0, -1):
             own = self._depths == depth
             bounds = bounds_of(sizes[own])
             self._shifts[own] = bounds[:-1] - firsts[:-1][own]

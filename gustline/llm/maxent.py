@@ -11,7 +11,7 @@ from collections.abc import Iterator, Sequence
 from copy import copy
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import pairwise
+from itertools import batched, pairwise
 from math import isqrt, prod
 from typing import NamedTuple, Self
 
@@ -27,8 +27,12 @@ _MIN_ROWS = 2**17
 _ROWS_PER_ROOT_OF_MASS = 32
 
 # About so many tokens are hashed at a time, and so many scored, to stay within the CPU's cache.
-_HASHED_TOKENS = 2**13
+_HASHED_TOKENS = 2**15
 _SCORED_TOKENS = 2**10
+# The odds of so few tokens are summed up where they lie; BLAS first copies a larger matrix.
+_DRAWN_TOKENS = 960
+# The uses of so many steps are counted in a row, before the factors push them out of that cache.
+_COUNTED_STEPS = 64
 _CACHE_LINE_PAIR_BYTES = 128
 # The CPU remembers where about so many scattered rows lie, from their first move to their second.
 _MOVED_ROWS = 1536
@@ -84,7 +88,8 @@ class Maxent:
     """The weights, and how often each of their rows has been trained.
 
     The ``weights`` travel in half precision. Prediction and training work on ``factors``, their
-    exponentials, so that a softmax needs only products.
+    exponentials, so that a softmax needs only products. The weights are only read in slices, so a
+    task need not hold them beside the factors.
     With all weights at zero, outcomes are predicted in proportion to the given masses.
     With ``sizes``, each mass stands for that many outcomes in a row.
     """
@@ -97,6 +102,7 @@ class Maxent:
         self.settings = settings
         self.rows_per_feature = settings.rows_per_feature or max(_MIN_ROWS, grown)
         self._tree = ClassTree(masses, sizes, settings.width)
+        self._running_sum = np.triu(np.ones((settings.width, settings.width), np.float32))
         n_rows = settings.n_features * self.rows_per_feature
         self.weights = np.zeros((n_rows, settings.width), np.float16)
         self.uses = np.zeros(n_rows, np.int64)
@@ -116,7 +122,7 @@ class Maxent:
         twin = copy(self)
         vars(twin).pop("factors", None)
         # An unpickled array has a type object of its own, for which ``ufunc.at`` has no fast loop.
-        twin.uses = self.uses.astype(np.int64)
+        twin.uses = self.uses[:].astype(np.int64)
         return twin
 
     def log10_probabilities(self, tokens: Tokens) -> np.ndarray:
@@ -143,34 +149,57 @@ class Maxent:
         The gradient is the observed choice less the expected one. One draw from the model stands
         in for the latter without bias, so a token moves two weights of a row instead of all.
         """
-        settings = self.settings
-        width, factors = settings.width, self.factors.reshape(-1)
-        running_sum = np.tril(np.ones((width, width), np.float32))
-        room = _aligned(2, settings.step_tokens, width)
-        for level, all_rows, step in self._steps(tokens):
-            odds = self._odds(level, all_rows, step, room)
-            # With a token to each column, the draw runs along whole rows of memory.
-            sums = np.matmul(running_sum, odds.T, out=room[1, : len(odds)].reshape(width, -1))
-            passed = sums[:-1] <= sums[-1] * random.random(len(odds), np.float32)
-            drawn = np.add.reduce(passed.view(np.uint8), dtype=np.min_scalar_type(width))
-            rows = all_rows[:, step].ravel()
-            before = self.uses.take(rows, mode="clip")
-            np.add.at(self.uses, rows, 1)
-            after = self.uses.take(rows, mode="clip")
-            # A row that many tokens of one step share moves by about their mean gradient.
-            pace = np.sqrt(settings.prior_uses + after)
-            pace += after - before
-            gain = np.exp((settings.learning_rate / pace).astype(np.float32))
-            row_starts = all_rows[:, step] * width
-            raised = (row_starts + level.members[step]).ravel()
-            lowered = (row_starts + drawn.astype(np.int64)).ravel()
-            for first in range(0, len(rows), _MOVED_ROWS):
-                part = slice(first, first + _MOVED_ROWS)
-                np.multiply.at(factors, raised[part], gain[part])
-                np.divide.at(factors, lowered[part], gain[part])
-        limit = np.exp(_MAX_LOG_ODDS / settings.n_features, dtype=np.float32)
+        width, factors = self.settings.width, self.factors.reshape(-1)
+        room = _aligned(2, _DRAWN_TOKENS, width)
+        most_uses = int(self.uses.max()) + len(tokens.outcomes) * self._tree.depth
+        self.uses = self.uses.astype(np.int32 if most_uses < 2**31 else np.int64, copy=False)
+        for steps in batched(self._steps(tokens), _COUNTED_STEPS):
+            gains = [self._count_uses(rows[:, step].ravel()) for _, rows, step in steps]
+            for (level, rows, step), gain in zip(steps, gains):
+                drawn = self._draw(level, rows, step, random, room)
+                row_starts = rows[:, step] * width
+                raised = (row_starts + level.members[step]).ravel()
+                lowered = np.add(row_starts, drawn, out=row_starts).ravel()
+                for first in range(0, len(gain), _MOVED_ROWS):
+                    part = slice(first, first + _MOVED_ROWS)
+                    np.multiply.at(factors, raised[part], gain[part])
+                    np.divide.at(factors, lowered[part], gain[part])
+        limit = np.exp(_MAX_LOG_ODDS / self.settings.n_features, dtype=np.float32)
         np.clip(self.factors, 1 / limit, limit, out=self.factors)
 
+    def _draw(
+        self,
+        level: Choices,
+        rows: np.ndarray,
+        step: slice,
+        random: np.random.Generator,
+        room: np.ndarray,
+    ) -> np.ndarray:
+        """For each choice of a step, a member drawn by the odds that the model gives it."""
+        chances = random.random(step.stop - step.start, np.float32)
+        drawn = np.empty(len(chances), np.int64)
+        for first in range(0, len(drawn), _DRAWN_TOKENS):
+            end = min(first + _DRAWN_TOKENS, len(drawn))
+            odds = self._odds(level, rows, slice(step.start + first, step.start + end), room)
+            sums = np.matmul(odds, self._running_sum, out=room[1, : len(odds)])
+            passed = sums <= (sums[:, -1] * chances[first:end])[:, None]
+            passed[:, -1] = False
+            passed.argmin(1, drawn[first:end])
+        return drawn
+
+    def _count_uses(self, rows: np.ndarray) -> np.ndarray:
+        """Count the rows of one step as used, and give the factor by which each use moves one."""
+        before = self.uses.take(rows, mode="clip")
+        np.add.at(self.uses, rows, self.uses.dtype.type(1))
+        after = self.uses.take(rows, mode="clip")
+        # A row that many tokens of one step share moves by about their mean gradient.
+        pace = after.astype(np.float64)
+        pace += self.settings.prior_uses
+        np.sqrt(pace, out=pace)
+        pace += np.subtract(after, before, out=after)
+        gain = np.divide(self.settings.learning_rate, pace, out=pace).astype(np.float32)
+        return np.exp(gain, out=gain)
+
     def _steps(self, tokens: Tokens) -> Iterator[tuple[Choices, np.ndarray, slice]]:
         """For each step of training and each level, its part of some :meth:`_decisions`."""
         size = self.settings.step_tokens

@@ -1,5 +1,6 @@
 import math
 import random
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -7,7 +8,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from gustline.llm import language_model, maxent, queries
+from gustline.llm import batches, language_model, maxent, queries
+from gustline.llm.batches import SharedRows
 from gustline.llm.class_tree import RunIndex
 from gustline.llm.language_model import fit_language_model, score_documents
 from gustline.llm.maxent import Maxent, MaxentSettings, Tokens
@@ -141,6 +143,45 @@ def test_the_changes_of_the_weights_are_fetched_a_little_at_a_time(spark, monkey
     assert at_once.weights.any() and np.array_equal(in_parts.weights, at_once.weights)
 
 
+def test_a_task_holds_little_more_of_the_model_than_its_factors(spark, monkeypatch, tmp_path):
+    map_stream = language_model.map_stream
+
+    def traced(rows, compute, *arguments, **options):
+        def run(parts):
+            tracemalloc.start()
+            yield from compute(parts)
+            (tmp_path / f"{compute.__name__}.{tracemalloc.get_traced_memory()[1]}").touch()
+            tracemalloc.stop()
+
+        return map_stream(rows, run if "ids" in rows.columns else compute, *arguments, **options)
+
+    monkeypatch.setattr(language_model, "map_stream", traced)
+    texts = documents(spark, [(n, prose(n, 50)) for n in range(8)], partitions=1)
+    model = fit_language_model(texts, MaxentSettings(rows_per_feature=2**18))
+    assert len(score_documents(texts, model).collect()) == 8
+    for task in ("train", "score"):
+        peak = max(int(note.suffix[1:]) for note in tmp_path.glob(f"{task}.*"))
+        assert 1 < peak / model.maxent.factors.nbytes < 1.3
+
+
+def test_shared_rows_are_read_in_any_slices_and_more_than_once(spark, monkeypatch):
+    rows = np.arange(46).reshape(23, 2)
+    monkeypatch.setattr(batches, "_SHARED_PART_BYTES", rows[:5].nbytes)
+    shared = SharedRows(spark, rows)
+    spans = [slice(None), slice(0, 5), slice(4, 16), slice(20, 99), slice(6, 7)] * 2
+    batches.ship_package(spark)
+    read = spark.sparkContext.parallelize(spans, 2).map(lambda span: shared[span].tolist())
+    assert read.collect() == [rows[span].tolist() for span in spans]
+
+
+def test_uses_are_counted_beyond_32_bits():
+    model, chance = Maxent(np.ones(4), SMALL), np.random.default_rng(0)
+    model.uses += 2**31 - 150
+    for _ in range(2):
+        model.learn(as_tokens([1] * 100), chance)
+    assert (model.uses.min(), model.uses.max()) == (2**31 - 150, 2**31 + 48)
+
+
 def test_the_run_of_every_number_is_found_without_a_search():
     sizes = np.array([1, 62, 1, 1, 63, 200, 1, 55, 64])
     found = RunIndex(bounds_of(sizes)).of(np.arange(sizes.sum()))
